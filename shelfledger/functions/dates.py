@@ -1,7 +1,7 @@
 """Dates and zoneless times from export text, and calendar arithmetic.
 
 Each reader accepts exactly one spelling of a real Gregorian date in the years 0001 to 9999. They check the shape and
-then cast, which is about twice as fast as a format parser and never passes through the session's time zone.
+then convert, which is faster than a format parser and never passes through the session's time zone.
 """
 
 from datetime import date
@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfledger.functions.columns import ColumnOrName, as_column
+from shelfledger.functions.columns import ColumnOrName, as_column, quotient
 from shelfledger.functions.text import matches
 
 _YEAR = "(?!0000)[0-9]{4}"
@@ -19,9 +19,11 @@ _CLOCK_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 def compact_date(text: ColumnOrName) -> Column:
     """A date written as yyyyMMdd."""
-    text = as_column(text)
-    dashed = F.concat(text.substr(1, 4), F.lit("-"), text.substr(5, 2), F.lit("-"), text.substr(7, 2))
-    return F.when(matches(text, _YEAR + "[0-9]{4}"), dashed.try_cast("date"))
+    number = as_column(text).try_cast("int")
+    year, month, day = quotient(number, 10_000), quotient(number, 100) % 100, number % 100
+    # Counting on from the year 1 can't fail, and an impossible day or month lands in another month than it names.
+    counted = F.date_add(F.add_months(date_literal(date.min), ((year - 1) * 12 + month - 1).cast("int")), day - 1)
+    return F.when(matches(text, _YEAR + "[0-9]{4}") & (F.month(counted) == month), counted)
 
 
 def iso_date(text: ColumnOrName) -> Column:

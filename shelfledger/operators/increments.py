@@ -1,29 +1,15 @@
-"""Turning a load into the rows that a stored table must gain or replace."""
+"""Keeping stored running balances right when changes arrive late."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.operators.joins import null_safe_join
 from shelfledger.operators.ordered import so_far
 from shelfledger.sources.scratch import temporary_table
 from shelfledger.sources.stored_table import StoredTable
 
 
-def add_unseen_rows(table: StoredTable, load: str, rows: DataFrame) -> DataFrame:
-    """Add the distinct rows that the table lacks, and return them. A repeated load returns the same rows again."""
-    table.commit(load, null_safe_join(rows.distinct(), table.lookup(rows), rows.columns, "left_anti"))
-    return table.read_load(load)
-
-
-def add_to_totals(table: StoredTable, load: str, increments: DataFrame) -> None:
-    """Add every non-key column of `increments` to the stored total of its key. Only those keys are rewritten."""
-    keys = table.layout.keys
-    sums = (F.sum(name).alias(name) for name in increments.columns if name not in keys)
-    table.commit(load, table.lookup(increments.select(*keys)).unionByName(increments).groupBy(*keys).agg(*sums))
-
-
 def add_to_balances(table: StoredTable, load: str, changes: DataFrame, change: str, balance: str) -> None:
     """Add changes per period to a table of running balances, whose keys are a series and then a calendar period.
 

@@ -11,10 +11,15 @@ _KNOWN_SCHEMAS = {name: text_schema(columns) for name, columns in CSV_EXPORTS.it
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a source table lies, as a file or a folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`, a file or a folder. Known layouts skip schema discovery."""
+    """A source table. Known layouts skip schema discovery."""
     reader = spark.read.schema(_KNOWN_SCHEMAS[name]) if name in _KNOWN_SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(table_path(data_dir, name))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current while files keep arriving.
 
-Tills and stores send rows weeks late, and none may be dropped, so no job has a watermark. What would grow without
-bound in a state store is kept in tables on shared storage instead, and each batch rewrites only the rows it changes.
+Tills and stores send rows weeks late, and none may be dropped, so no job has a watermark. Sums, deduplication and joins
+run in Spark's state store. Jobs that must take earlier results back, which it can't express, work against their
+stored tables instead. Either way, a batch writes only the rows that it changes.
 """

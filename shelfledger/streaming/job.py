@@ -5,8 +5,19 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfledger.session import session_settings
 from shelfledger.sources.stored_table import StoredTable, TableLayout
 
+# State never expires, so it is kept off the heap, and a batch saves only what it has changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 class StreamJob(ABC):
     """A job whose tables and checkpoint lie together in `folder`, on storage that every executor can reach.
@@ -33,17 +44,18 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result as of the last finished batch. It can be read while the job runs."""
 
-    def start(self, arrivals: DataFrame, every: str | None = "1 minute") -> StreamingQuery:
+    def start(self, arrivals: DataFrame, every: str | None = "10 minutes") -> StreamingQuery:
         """Start or resume the job. With `every=None`, it ends once it has worked through what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(arrivals)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda batch, batch_id: self.apply(batch, f"batch-{batch_id}"))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with session_settings(self.spark, _STATE_SETTINGS):
+            return writer.start()
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
         """Work through everything that has arrived since the last run, and return the result."""
@@ -53,3 +65,23 @@ class StreamJob(ABC):
     def table(self, name: str, layout: TableLayout) -> StoredTable:
         """One of the job's tables."""
         return StoredTable(self.spark, f"{self.folder}/{name}", layout)
+
+
+class StatefulJob(StreamJob):
+    """A job that runs wholly on the stream, and stores the rows that each batch emits in one table.
+
+    Its state is divided by `spark.sql.shuffle.partitions` as that is set at the first start.
+    """
+
+    layout: TableLayout
+
+    def apply(self, batch: DataFrame, load: str) -> None:
+        table = self.table("result", self.layout)
+        if load in table.loads():
+            # Spark saves a batch's state only when its rows are read, even if the table already has them.
+            batch.write.format("noop").save(mode="append")
+        else:
+            table.commit(load, batch)
+
+    def result(self) -> DataFrame:
+        return self.table("result", self.layout).read()

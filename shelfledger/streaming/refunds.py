@@ -3,61 +3,51 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.dates import seconds_between
-from shelfledger.operators.increments import add_unseen_rows
+from shelfledger.functions.columns import quotient
+from shelfledger.functions.dates import second_number, seconds_between
+from shelfledger.plans.tender_lines import is_order_type
 from shelfledger.sources.stored_table import TableLayout
-from shelfledger.streaming.job import StreamJob
-from shelfledger.streaming.till_events import PERIOD_SECONDS, period_of, timed_lines
+from shelfledger.streaming.job import StatefulJob
+from shelfledger.streaming.till_events import distinct_events, timed_lines
 
-# No longer than one period, so that a partner always lies in the same period or an adjacent one.
-RETURN_SECONDS = PERIOD_SECONDS
+RETURN_SECONDS = 30 * 86_400
+# Part of the stored state's key, so it can't change once a job has started.
+_SALTS = 8
 
 
-class RefundPairs(StreamJob):
-    """Every refund with each sale of the same order_id in the 30 days before it."""
+class RefundPairs(StatefulJob):
+    """Every refund with each sale of the same order_id in the 30 days before it.
 
-    _EVENTS = TableLayout(
-        "order_id string, is_refund boolean, order_unique_id string, at timestamp_ntz, period bigint", period="period"
-    )
-    _PAIRS = TableLayout(
+    Time is cut into periods as long as the return period, so a refund only searches its own and the one before. The
+    sales of a period are salted as well, in case tills put a single placeholder order_id on many of them.
+    """
+
+    layout = TableLayout(
         "order_id string, sale_order string, sold_at timestamp_ntz, refund_order string, refunded_at timestamp_ntz,"
         " wait_seconds bigint"
     )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        order_type = F.col("order_type")
-        return timed_lines(arrivals.where(order_type.isin("sale", "refund")), "order_id", "order_unique_id").select(
-            "order_id", (order_type == "refund").alias("is_refund"), "order_unique_id", "at", period_of("at").alias("period")
+        sales = (
+            _orders(arrivals, "sale")
+            .toDF("order_id", "sale_order", "sold_at", "period")
+            .withColumn("salt", F.pmod(F.hash("sale_order", "sold_at"), _SALTS))
         )
-
-    def apply(self, batch: DataFrame, load: str) -> None:
-        # Only events not seen before look for partners, so no pair of an earlier batch can come up again.
-        events = self.table("events", self._EVENTS)
-        is_refund, period = F.col("is_refund"), F.col("period")
-        event = F.struct("order_unique_id", "at")
-        wanted = ["order_id", "is_refund", "period"]
-        searches = add_unseen_rows(events, load, batch).select(
-            "order_id",
-            (~is_refund).alias("is_refund"),
-            F.explode(F.array(period, F.when(is_refund, period - 1).otherwise(period + 1))).alias("period"),
-            event.alias("seeker"),
+        refunds = (
+            _orders(arrivals, "refund")
+            .toDF("order_id", "refund_order", "refunded_at", "period")
+            .withColumn("period", F.explode(F.array("period", F.col("period") - 1)))
+            .withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
         )
-        sale, refund = (F.when(found, event).otherwise(F.col("seeker")) for found in (~is_refund, is_refund))
-        pairs = (
-            searches.join(events.lookup(searches.select("period")), wanted)
-            .select(
-                "order_id",
-                sale["order_unique_id"].alias("sale_order"),
-                sale["at"].alias("sold_at"),
-                refund["order_unique_id"].alias("refund_order"),
-                refund["at"].alias("refunded_at"),
-            )
+        return (
+            sales.join(refunds, ["order_id", "period", "salt"])
             .withColumn("wait_seconds", seconds_between("sold_at", "refunded_at"))
             .where(F.col("wait_seconds").between(0, RETURN_SECONDS))
-            # A sale and a refund of the same batch find each other.
-            .distinct()
+            .drop("period", "salt")
         )
-        self.table("pairs", self._PAIRS).commit(load, pairs)
 
-    def result(self) -> DataFrame:
-        return self.table("pairs", self._PAIRS).read()
+
+def _orders(tenders: DataFrame, order_type: str) -> DataFrame:
+    """The different (order_id, order_unique_id, at, period) of one type of order."""
+    events = distinct_events(timed_lines(tenders.where(is_order_type(order_type)), "order_id", "order_unique_id"))
+    return events.withColumn("period", quotient(second_number("at"), RETURN_SECONDS))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.text import with_empty_as_null
 from shelfledger.operators.groups import first_rows
-from shelfledger.operators.increments import add_to_balances, add_to_totals
+from shelfledger.operators.increments import add_to_balances
 from shelfledger.plans.intake.uploads import body_digest, has_movement_header, is_csv, uploaded_movements, with_header
 from shelfledger.plans.movements import PRODUCT, STORE_PRODUCT
 from shelfledger.plans.stock.weekly_balance import BALANCE_SCHEMA, SERIES, weekly_changes
@@ -42,7 +42,9 @@ class UploadedStock(StreamJob):
 
     _FILES = TableLayout("file_key string, landed_at timestamp_ntz, digest string, header_fields int, outcome string")
     _LEVELS = TableLayout(
-        "stockid string, kuanid string, color string, line_count bigint, net_quantity bigint", keys=STORE_PRODUCT
+        "stockid string, kuanid string, color string, line_count bigint, net_quantity bigint",
+        keys=STORE_PRODUCT,
+        additive=True,
     )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -60,8 +62,7 @@ class UploadedStock(StreamJob):
             .groupBy(*STORE_PRODUCT)
             .agg(F.count("*").alias("line_count"), F.sum("numbian").alias("net_quantity"))
         )
-        with temporary_table(changes) as increments:
-            add_to_totals(self.table("levels", self._LEVELS), load, increments)
+        self.table("levels", self._LEVELS).commit(load, changes)
 
     def result(self) -> DataFrame:
         return self.table("levels", self._LEVELS).read()

@@ -3,39 +3,33 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.numbers import MONEY_TOTAL, money
+from shelfledger.functions.columns import sum_where
+from shelfledger.functions.numbers import MONEY_TOTAL
 from shelfledger.functions.text import with_empty_as_null
-from shelfledger.operators.increments import add_to_totals
 from shelfledger.plans.payments.daily_totals import DAY_AND_STORE, tender_totals
 from shelfledger.plans.payments.versions import newer_versions
+from shelfledger.plans.tender_lines import with_amount
 from shelfledger.sources.layouts import TENDERS, text_schema
 from shelfledger.sources.stored_table import TableLayout
-from shelfledger.streaming.job import StreamJob
+from shelfledger.streaming.job import StatefulJob, StreamJob
 
 _BOOKING = [*DAY_AND_STORE, "tender_detail_amount"]
 
 
-class TenderTotals(StreamJob):
+class TenderTotals(StatefulJob):
     """The total and line count per sale date and store, in which every line counts as it is sent."""
 
     output_mode = "update"
-    _TOTALS = TableLayout(
-        f"sale_date string, store_code string, tender_detail_amount {MONEY_TOTAL}, line_count bigint", keys=DAY_AND_STORE
+    layout = TableLayout(
+        f"sale_date string, store_code string, tender_detail_amount {MONEY_TOTAL}, line_count bigint",
+        keys=DAY_AND_STORE,
     )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return tender_totals(with_empty_as_null(arrivals.select(*_BOOKING)))
 
-    def apply(self, batch: DataFrame, load: str) -> None:
-        totals = self.table("totals", self._TOTALS)
-        if load in totals.loads():
-            # Spark saves the running sums only when their batch is read, even if the table already has them.
-            batch.write.format("noop").save(mode="append")
-        totals.commit(load, batch)
-
     def result(self) -> DataFrame:
-        totals = self.table("totals", self._TOTALS).read()
-        return totals.withColumn("tender_detail_amount", F.col("tender_detail_amount").cast("double"))
+        return super().result().withColumn("tender_detail_amount", F.col("tender_detail_amount").cast("double"))
 
 
 class CorrectedTakings(StreamJob):
@@ -48,6 +42,7 @@ class CorrectedTakings(StreamJob):
     _TOTALS = TableLayout(
         f"sale_date string, store_code string, line_count bigint, amount_count bigint, amount {MONEY_TOTAL}",
         keys=DAY_AND_STORE,
+        additive=True,
         live="line_count > 0",
     )
 
@@ -57,25 +52,31 @@ class CorrectedTakings(StreamJob):
     def apply(self, batch: DataFrame, load: str) -> None:
         lines = self.table("lines", self._LINES)
         lines.commit(load, newer_versions(lines, batch))
-
-        def entry(booking: Column, sign: int) -> Column:
-            return F.struct(booking.alias("booking"), F.lit(sign).alias("sign"))
-
-        sign, amount = F.col("sign"), F.col("amount")
-        increments = (
-            lines.read_load(load)
-            .select(F.inline(F.array(entry(F.struct(*_BOOKING), 1), entry(F.col("replaced"), -1))))
-            .where(F.col("booking").isNotNull())
-            .select("booking.*", sign, money("booking.tender_detail_amount").alias("amount"))
-            .select(
-                *DAY_AND_STORE,
-                sign.alias("line_count"),
-                F.when(amount.isNotNull(), sign).alias("amount_count"),
-                (amount * sign).alias("amount"),
-            )
-        )
-        add_to_totals(self.table("totals", self._TOTALS), load, increments)
+        self.table("totals", self._TOTALS).commit(load, _increments(lines.read_load(load)))
 
     def result(self) -> DataFrame:
         amount = F.when(F.col("amount_count") > 0, F.col("amount")).cast("double")
         return self.table("totals", self._TOTALS).read().select(*DAY_AND_STORE, "line_count", amount.alias("amount"))
+
+
+def _increments(versions: DataFrame) -> DataFrame:
+    """What the new versions add to each total, less what the versions that they replace had added."""
+
+    def entry(booking: Column, sign: int) -> Column:
+        return F.struct(booking.alias("booking"), F.lit(sign).alias("sign"))
+
+    sign, amount = F.col("sign"), F.col("amount")
+    entries = (
+        versions.select(F.inline(F.array(entry(F.struct(*_BOOKING), 1), entry(F.col("replaced"), -1))))
+        .where(F.col("booking").isNotNull())
+        .select("booking.*", sign)
+    )
+    return (
+        with_amount(entries)
+        .groupBy(*DAY_AND_STORE)
+        .agg(
+            F.sum(sign).alias("line_count"),
+            sum_where(amount.isNotNull(), sign).alias("amount_count"),
+            F.sum(amount * sign).alias("amount"),
+        )
+    )

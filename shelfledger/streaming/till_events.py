@@ -1,21 +1,30 @@
 """Payment lines as timed events."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.columns import ColumnOrName, all_present, quotient, with_parsed
-from shelfledger.functions.dates import second_number
+from shelfledger.functions.columns import all_present, with_parsed
 from shelfledger.plans.tender_lines import line_time
 
-# Stored events are sorted into periods of this length, so that a batch reads only those near its own rows.
-PERIOD_SECONDS = 30 * 86_400
 
+def timed_lines(tenders: DataFrame, *required: str, optional: Sequence[str] = ()) -> DataFrame:
+    """The named columns and the time, as `at`, of the lines that have a time and all required values."""
+    timed = with_parsed(tenders.where(all_present(*required)), at=line_time())
+    return timed.where(F.col("at").isNotNull()).select(*required, *optional, "at")
+
+
+def distinct_events(events: DataFrame) -> DataFrame:
+    """Each different row of a stream, once.
 
-def timed_lines(tenders: DataFrame, *required: str) -> DataFrame:
-    """The lines that have a readable time, as `at`, and a value in each required column."""
-    return with_parsed(tenders.where(all_present(*required)), at=line_time()).where(F.col("at").isNotNull())
+    On a stream, `distinct` shuffles every copy of a row to the same task. Copies are therefore thinned out first
+    where they are read, so that a till stuck resending one line doesn't hold up the batch.
+    """
 
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-def period_of(moment: ColumnOrName) -> Column:
-    """The number of the period that a time lies in."""
-    return quotient(second_number(moment), PERIOD_SECONDS)
+    return events.mapInArrow(thin_out, events.schema).distinct()

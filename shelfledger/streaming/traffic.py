@@ -3,37 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.operators.increments import add_to_totals, add_unseen_rows
 from shelfledger.plans.tender_lines import is_order_type
 from shelfledger.sources.stored_table import TableLayout
-from shelfledger.streaming.job import StreamJob
-from shelfledger.streaming.till_events import period_of, timed_lines
+from shelfledger.streaming.job import StatefulJob
+from shelfledger.streaming.till_events import distinct_events, timed_lines
 
 
-class StoreTraffic(StreamJob):
+class StoreTraffic(StatefulJob):
     """Each store's checkouts in the hour from every full quarter of an hour.
 
     A checkout is an order at one time in one store, so split payments, resent lines and corrections count once.
     """
 
-    _CHECKOUTS = TableLayout("store_code string, order_unique_id string, at timestamp_ntz, period bigint", period="period")
-    _COUNTS = TableLayout(
-        "store_code string, period_start timestamp_ntz, period bigint, checkouts bigint",
-        keys=["store_code", "period_start", "period"],
-        period="period",
+    output_mode = "update"
+    layout = TableLayout(
+        "store_code string, period_start timestamp_ntz, checkouts bigint", keys=["store_code", "period_start"]
     )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        lines = timed_lines(arrivals.where(is_order_type("sale")), "store_code", "order_unique_id")
-        return lines.select("store_code", "order_unique_id", "at", period_of("at").alias("period"))
-
-    def apply(self, batch: DataFrame, load: str) -> None:
-        increments = (
-            add_unseen_rows(self.table("checkouts", self._CHECKOUTS), load, batch)
-            .select("store_code", F.window("at", "60 minutes", "15 minutes")["start"].alias("period_start"))
-            .withColumns({"period": period_of("period_start"), "checkouts": F.lit(1)})
+        return (
+            distinct_events(timed_lines(arrivals.where(is_order_type("sale")), "store_code", "order_unique_id"))
+            .groupBy("store_code", F.window("at", "60 minutes", "15 minutes")["start"].alias("period_start"))
+            .agg(F.count("*").alias("checkouts"))
         )
-        add_to_totals(self.table("counts", self._COUNTS), load, increments)
-
-    def result(self) -> DataFrame:
-        return self.table("counts", self._COUNTS).read().drop("period")

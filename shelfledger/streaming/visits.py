@@ -10,11 +10,13 @@ from shelfledger.plans.tender_lines import PAYER
 from shelfledger.sources.scratch import temporary_table
 from shelfledger.sources.stored_table import StoredTable, TableLayout
 from shelfledger.streaming.job import StreamJob
-from shelfledger.streaming.till_events import PERIOD_SECONDS, timed_lines
+from shelfledger.streaming.till_events import timed_lines
 
 PAUSE_SECONDS = 30 * 60
 
 _VISITOR = ["store_code", PAYER]
+# Stored orders are sorted into weeks, so that a batch reads only those near its own rows.
+_SLOTS_PER_PERIOD = 7 * 86_400 // PAUSE_SECONDS
 
 
 class PayerVisits(StreamJob):
@@ -37,7 +39,7 @@ class PayerVisits(StreamJob):
     )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return timed_lines(arrivals, *_VISITOR).select(*_VISITOR, _slot("at").alias("slot"), "order_unique_id", "at")
+        return timed_lines(arrivals, *_VISITOR, optional=["order_unique_id"]).withColumn("slot", _slot("at"))
 
     def apply(self, batch: DataFrame, load: str) -> None:
         orders, visits = self.table("orders", self._ORDERS), self.table("visits", self._VISITS)
@@ -62,7 +64,7 @@ def _slot(moment: ColumnOrName) -> Column:
 
 
 def _period_of_slot() -> Column:
-    return quotient("slot", PERIOD_SECONDS // PAUSE_SECONDS)
+    return quotient("slot", _SLOTS_PER_PERIOD)
 
 
 def _changed_spans(stored_visits: DataFrame, arrived_orders: DataFrame) -> DataFrame:
