@@ -46,5 +46,7 @@ def with_parsed(rows: DataFrame, **parsed: Column) -> DataFrame:
     Spark copies a plain projection into every filter that it pushes below it, so a date would be parsed up to four
     times. It doesn't do that with the output of a generator. Filters on the other columns still reach the scan.
     """
-    fields = F.struct(*(value.alias(name) for name, value in parsed.items()))
-    return rows.select("*", F.inline(F.array(fields)))
+    # The values are projected first because only a projection shares the work of repeated subexpressions.
+    values = {f"_parsed_{name}": value for name, value in parsed.items()}
+    fields = F.struct(*(F.col(value).alias(name) for name, value in zip(parsed, values)))
+    return rows.withColumns(values).select("*", F.inline(F.array(fields))).drop(*values)

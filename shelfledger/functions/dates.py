@@ -19,11 +19,12 @@ _CLOCK_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 def compact_date(text: ColumnOrName) -> Column:
     """A date written as yyyyMMdd."""
-    number = as_column(text).try_cast("int")
+    number = F.when(F.octet_length(text) == 8, as_column(text).try_cast("int"))
     year, month, day = quotient(number, 10_000), quotient(number, 100) % 100, number % 100
-    # Counting on from the year 1 can't fail, and an impossible day or month lands in another month than it names.
-    counted = F.date_add(F.add_months(date_literal(date.min), ((year - 1) * 12 + month - 1).cast("int")), day - 1)
-    return F.when(matches(text, _YEAR + "[0-9]{4}") & (F.month(counted) == month), counted)
+    # Eight bytes that make an eight-digit number leave no room for a sign or a space, so few need the pattern.
+    is_digits = (number >= 10_000_000) | matches(text, _YEAR + "[0-9]{4}")
+    is_in_month = (day <= 28) | (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
+    return F.when(is_digits & month.between(1, 12) & (day >= 1), F.when(is_in_month, F.make_date(year, month, day)))
 
 
 def iso_date(text: ColumnOrName) -> Column:

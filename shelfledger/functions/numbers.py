@@ -9,6 +9,10 @@ from shelfledger.functions.text import matches
 MONEY = "decimal(18,4)"
 MONEY_TOTAL = "decimal(38,4)"
 
+# Nearly all quantities are one of these, and a set lookup is several times cheaper than a pattern.
+_SINGLE_DIGITS = [str(number) for number in range(-9, 10)]
+_WHOLE_NUMBER = r" *[+-]?[0-9]+(?:\.[0-9]*)? *"
+
 _MANTISSA = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 _ZERO_MANTISSA = r"[+-]?(?:0+(?:\.0*)?|\.0+)"
 _EXPONENT = r"[eE][+-]?[0-9]+"
@@ -17,7 +21,9 @@ _VANISHING_EXPONENT = r"[eE]-0*[1-9][0-9]{5,}"
 
 def whole_number(text: ColumnOrName) -> Column:
     """A 32-bit integer from ASCII digits with an optional sign and outer spaces; a fraction is dropped."""
-    return F.when(matches(text, r" *[+-]?[0-9]+(?:\.[0-9]*)? *"), F.substring_index(text, ".", 1).try_cast("int"))
+    text = as_column(text)
+    without_fraction = F.substring_index(text, ".", 1).try_cast("int")
+    return F.when(text.isin(_SINGLE_DIGITS), text.try_cast("int")).when(matches(text, _WHOLE_NUMBER), without_fraction)
 
 
 def money(text: ColumnOrName) -> Column:

@@ -27,7 +27,8 @@ def with_empty_as_null(rows: DataFrame) -> DataFrame:
 
 def ascii_upper(text: ColumnOrName) -> Column:
     """Upper-case a to z and leave every other letter alone."""
-    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+    by_letter = F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(F.length(text) == F.octet_length(text), F.upper(text)).otherwise(by_letter)
 
 
 def ascii_lower(text: ColumnOrName) -> Column:

@@ -9,6 +9,8 @@ from shelfledger.operators.hot_keys import HotKeys, find_hot_keys
 from shelfledger.session import shuffle_width
 
 _SALT = "_salt"
+# Salts are hashed to partitions, so it takes several per partition for the load to even out.
+_SALTS_PER_PARTITION = 4
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,19 +29,29 @@ def lookup_join(
     hot: HotKeys | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
-    """An inner or left join that salts the hot keys of `facts`.
+    """An inner or left join that keeps the hot keys of `facts` spread out.
 
-    A hot key's rows take the number of their current partition as salt, so they stay as widely spread as they
-    arrive, even if they are identical, and a retried task salts them the same way. Only the lookup rows of hot keys
-    are repeated. Spark still broadcasts the lookup when it finds it small enough.
+    A lookup within `spark.sql.autoBroadcastJoinThreshold` is left to Spark to broadcast. Beyond that, a hot key's
+    rows are salted by their values and their current partition, so identical rows spread too and a retried task
+    salts them the same way. Only the lookup rows of hot keys are repeated. Select the needed columns of `facts` first.
 
     Pass `hot` when the hot keys are cheaper to find in the table that `facts` is derived from.
     """
-    hot = find_hot_keys(facts, keys) if hot is None else hot
+    if _is_broadcast_size(lookup):
+        hot = HotKeys()
+    elif hot is None:
+        hot = find_hot_keys(facts, keys)
     if hot:
-        salts = shuffle_width(facts.sparkSession)
-        facts = facts.withColumn(_SALT, F.when(hot.matches, F.spark_partition_id() % salts).otherwise(0))
+        salts = _SALTS_PER_PARTITION * shuffle_width(facts.sparkSession)
+        salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
+        facts = facts.withColumn(_SALT, F.when(hot.matches, salt).otherwise(0))
         lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(hot.matches, salts - 1).otherwise(0))))
         keys = [*keys, _SALT]
     joined = null_safe_join(facts, lookup, keys, how) if null_safe else facts.join(lookup, list(keys), how)
     return joined.drop(_SALT)
+
+
+def _is_broadcast_size(rows: DataFrame) -> bool:
+    """The planner's own test, which PySpark doesn't expose."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.columns import ColumnOrName, as_column, or_zero
 from shelfledger.operators.hot_keys import HotKeys, find_hot_keys
 from shelfledger.operators.joins import lookup_join, null_safe_join
-from shelfledger.sources.scratch import checkpoint
+from shelfledger.sources.scratch import checkpoint, materialize
 
 _SLICE = "_slice"
 
@@ -121,7 +121,8 @@ def scan_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnO
     carried = (
         sliced.groupBy(*keys, _SLICE)
         .agg(*(scan.summary(name, F.struct(*order)).alias(name) for name, scan in scans.items()))
-        .select(*keys, _SLICE, *(scan.across_slices(name, slices).alias(received[name]) for name, scan in scans.items()))
+        .withColumns({received[name]: scan.across_slices(name, slices) for name, scan in scans.items()})
+        .drop(*scans)
     )
     local = _scan_groups(sliced, [*keys, _SLICE], order, scans)
     return (
@@ -158,21 +159,22 @@ def sort_and_number(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -
 
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], step: str, value: str, name: str, *, hot: HotKeys | None = None
+    rows: DataFrame, keys: Sequence[str], period: str, value: str, name: str, *, hot: HotKeys | None = None
 ) -> DataFrame:
-    """Add the sum of `value` over the group's rows of this and all lower steps, so that ties share one total.
+    """Add the sum of `value` over the group's rows of this and all earlier calendar periods.
 
-    The null step is lowest, and the total is null until a value appears.
+    Rows of one period share one total. The null period is earliest, and the total is null until a value appears.
+    A hot group is summed per period where its rows lie, and only those sums go through the window.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
-    through_step = Window.partitionBy(*keys).orderBy(step).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    ordinary = rows.where(~hot.matches).withColumn(name, F.sum(value).over(through_step))
+    to_date = Window.partitionBy(*keys).orderBy(period).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ordinary = rows.where(~hot.matches).withColumn(name, F.sum(value).over(to_date))
     if not hot:
         return ordinary
     hot_rows = rows.where(hot.matches)
-    steps = hot_rows.groupBy(*keys, step).agg(F.sum(value).alias(name))
-    totals = scan_in_slices(steps, keys, [step], **{name: running_sum(name)})
-    return ordinary.unionByName(lookup_join(hot_rows, totals, [*keys, step], null_safe=True))
+    sums = hot_rows.groupBy(*keys, period).agg(F.sum(value).alias(name))
+    totals = materialize(sums.withColumn(name, F.sum(name).over(to_date)))
+    return ordinary.unionByName(lookup_join(hot_rows, totals, [*keys, period], null_safe=True))
 
 
 def missing_ranges(rows: DataFrame, keys: Sequence[str], number: str, *, hot: HotKeys | None = None) -> DataFrame:

@@ -14,7 +14,9 @@ _TYPED_INPUTS = Path(__file__).parent / "plans" / "typed_inputs.sql"
 def plain_sql(report: Callable) -> str | None:
     """The complete statement for a report, or None if SQL can't state its result."""
     file = Path(inspect.getfile(report)).with_name(f"{report.__name__}.sql")
-    if not file.exists():
-        return None
-    inputs, statement = (path.read_text(encoding="utf-8") for path in (_TYPED_INPUTS, file))
-    return f"{inputs}SELECT * FROM (\n{statement})"
+    return over_typed_inputs(file.read_text(encoding="utf-8")) if file.exists() else None
+
+
+def over_typed_inputs(statement: str) -> str:
+    """The statement with the named subqueries put before it."""
+    return f"{_TYPED_INPUTS.read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"

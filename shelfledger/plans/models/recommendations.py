@@ -17,6 +17,8 @@ from shelfledger.sources.tables import read_table
 
 # Styles that a store first sold on these days of a month are withheld, to measure how many the model finds.
 HOLDOUT_DAYS = (7, 17, 27)
+# A store with many times the range, such as the online store, overlaps with everybody and says nothing about taste.
+_COMPARABLE_RANGE = 3
 
 
 def styles_sold(moves: DataFrame, holdout_days: Sequence[int] = ()) -> DataFrame:
@@ -61,7 +63,15 @@ def recommend_styles(sold: DataFrame, places: int = 10, neighbours: int = 10) ->
 
 
 def _neighbour_votes(members: DataFrame, neighbours: int, hot_stores: HotKeys) -> DataFrame:
-    nearest = first_rows(affinities(members), ["peer"], [F.desc("links"), "owner"], neighbours)
+    """One vote per style of each neighbour, which is at most a fixed multiple of the store's own rows."""
+    ranges = members.groupBy("owner").count()
+    comparable = (
+        affinities(members)
+        .join(ranges, "owner")
+        .join(ranges.toDF("peer", "peer_count"), "peer")
+        .where(F.col("count") <= F.col("peer_count") * _COMPARABLE_RANGE)
+    )
+    nearest = first_rows(comparable, ["peer"], [F.desc("links"), "owner"], neighbours)
     voted = lookup_join(members, nearest, ["owner"], hot=hot_stores)
     return voted.select(F.col("peer").alias("owner"), "item", (F.col("links") * F.col("links")).alias("votes"))
 

@@ -7,41 +7,46 @@ from shelfledger.operators.sql_chain import SqlChain, Step
 from shelfledger.sources.scratch import checkpoint
 from shelfledger.sources.tables import read_table
 
-# Both sides are summed before they meet, so a best-seller brings one row per store to the join. The only result
-# that is read twice is the small one per region, and that is the one kept.
+# Both sides are summed before they meet, so a best-seller brings one row per store to the join, and a key that is
+# listed many times becomes a factor. Its codes are joined once per region, not once per store.
 AREA_SUMMARY_STEPS = (
+    Step("listings", "SELECT typeid AS kuanid, color, typecolorid FROM goods"),
     Step(
-        "store_products",
+        "matched_stock",
         """
-        SELECT area, stockid, kuanid, color, count(*) AS movements, sum(quantity) AS quantity
-        FROM stock_moves
-        GROUP BY area, stockid, kuanid, color
+        SELECT area, stockid, kuanid, color, movements * listed AS movements, quantity * listed AS quantity
+        FROM (
+            SELECT area, stockid, kuanid, color, count(*) AS movements, sum(quantity) AS quantity
+            FROM stock_moves
+            GROUP BY ALL
+        )
+        JOIN (SELECT kuanid, color, count(*) AS listed FROM listings GROUP BY ALL) USING (kuanid, color)
         """,
+        keep=True,
     ),
     Step(
-        "product_codes",
+        "area_totals",
         """
-        SELECT typeid AS kuanid, color, typecolorid, count(*) AS listings
-        FROM goods
-        GROUP BY typeid, color, typecolorid
+        SELECT area, sum(movements) AS movements, count(DISTINCT stockid) AS stores, sum(quantity) AS net_quantity
+        FROM matched_stock
+        GROUP BY area
         """,
     ),
     Step(
-        "area_totals",
+        "area_products",
         """
-        SELECT area,
-               sum(movements * listings) AS movements,
-               count(DISTINCT stockid) AS stores,
-               count(DISTINCT typecolorid) AS products,
-               sum(quantity * listings) AS net_quantity
-        FROM store_products JOIN product_codes USING (kuanid, color)
+        SELECT area, count(DISTINCT typecolorid) AS products
+        FROM (SELECT DISTINCT area, kuanid, color FROM matched_stock) JOIN listings USING (kuanid, color)
         GROUP BY area
         """,
-        keep=True,
     ),
     Step(
         "area_summary",
-        "SELECT *, movements / (SELECT sum(movements) FROM area_totals) AS movement_share FROM area_totals",
+        """
+        SELECT t.area, movements, stores, products, net_quantity,
+               movements / (SELECT sum(movements) FROM matched_stock) AS movement_share
+        FROM area_totals t JOIN area_products p ON t.area <=> p.area
+        """,
     ),
 )
 

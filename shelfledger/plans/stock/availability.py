@@ -20,16 +20,15 @@ def find_stockouts(moves: DataFrame) -> DataFrame:
     null while it lasts.
     """
     to_date = so_far(STORE_PRODUCT, "day")
-    closing = F.col("closing")
-    runs_out = (closing <= 0) & (closing - F.col("change") > 0)
+    closing, opening = F.col("closing"), F.col("closing") - F.col("change")
     return (
         store_movements(moves)
         .groupBy(*STORE_PRODUCT, "day")
         .agg(F.sum("quantity").alias("change"))
         .withColumn("closing", F.sum("change").over(to_date))
-        .withColumn("start_day", F.max(F.when(runs_out, F.col("day"))).over(to_date))
+        .where((opening <= 0) | (closing <= 0))
+        .withColumn("start_day", F.max(F.when(opening > 0, F.col("day"))).over(to_date))
         .where(F.col("start_day").isNotNull())
-        # A group runs on to the next spell, but its days back in stock can't lower the minimum.
         .groupBy(*STORE_PRODUCT, "start_day")
         .agg(F.min(F.when(closing > 0, F.col("day"))).alias("end_day"), F.min(closing).alias("lowest_balance"))
         .select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.operators.ordered import sort_and_number
-from shelfledger.plans.stock.weekly_balance import BALANCE_SCHEMA, SERIES, weekly_balances, weekly_changes
+from shelfledger.plans.stock.weekly_balance import BALANCE_SCHEMA, SERIES, sorted_weekly_balances, weekly_changes
 from shelfledger.sources import layouts
 from shelfledger.sources.csv_files import (
     SOURCE_FORMAT,
@@ -40,8 +40,7 @@ def export_weekly_balance(
     require_unused(spark, output)
     goods = read_export(spark, goods_path, layouts.GOODS, csv_format)
     moves = read_export(spark, moves_path, layouts.STOCK_MOVES, csv_format)
-    delivery = weekly_balances(goods, moves).toDF(*DELIVERY_HEADER)
-    write_csv_per_key(delivery, output, "area", ["smallLei", "typeColorId", "weekofyear"], one_file)
+    write_csv_per_key(sorted_weekly_balances(goods, moves).toDF(*DELIVERY_HEADER), output, "area", one_file)
     return read_delivery(spark, output, BALANCE_SCHEMA)
 
 

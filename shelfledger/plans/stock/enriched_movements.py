@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.dates import iso_year
-from shelfledger.functions.text import folder_name
 from shelfledger.operators.joins import lookup_join
 from shelfledger.plans.movements import PRODUCT, typed_movements
 from shelfledger.plans.products import listed_products
 from shelfledger.sources.scratch import new_path
 from shelfledger.sources.tables import read_table, write_table
 
-# Folder names can't hold every region name exactly, so the name itself stays in the files.
-_AREA_FOLDER = "area_folder"
+# Folder names can't hold every region name exactly, so folders go by its hash and the name stays in the files.
+_AREA_FOLDER = "area_hash"
 
 
 def enrich_movements(goods: DataFrame, moves: DataFrame) -> DataFrame:
@@ -36,13 +35,14 @@ def enrich_movements(goods: DataFrame, moves: DataFrame) -> DataFrame:
 
 def store_by_area(enriched: DataFrame, path: str) -> DataFrame:
     """Write a folder per region and return the table. Each task writes its own rows, so no region is gathered."""
-    labelled = enriched.withColumn(_AREA_FOLDER, folder_name("area"))
+    labelled = enriched.withColumn(_AREA_FOLDER, F.xxhash64("area"))
     return write_table(labelled, path, [_AREA_FOLDER]).drop(_AREA_FOLDER)
 
 
 def read_area(spark: SparkSession, path: str, area: str | None) -> DataFrame:
     """One region of a table that `store_by_area` wrote, without scanning the others."""
-    return spark.read.parquet(path).where(F.col(_AREA_FOLDER) == folder_name(F.lit(area))).drop(_AREA_FOLDER)
+    in_folder = spark.read.parquet(path).where(F.col(_AREA_FOLDER) == F.xxhash64(F.lit(area)))
+    return in_folder.where(F.col("area").eqNullSafe(area)).drop(_AREA_FOLDER)
 
 
 def enriched_movements_table(spark: SparkSession, data_dir: str) -> DataFrame:

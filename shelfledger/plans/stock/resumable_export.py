@@ -11,11 +11,11 @@ A file moves to its final place only when it is whole. What a stopped run leaves
 the next run writes those regions afresh.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.text import folder_name, with_empty_as_null
-from shelfledger.plans.stock.weekly_balance import weekly_changes
+from shelfledger.plans.stock.weekly_balance import SERIES, weekly_changes
 from shelfledger.sources.csv_files import KEY_FOLDER, read_delivery, write_csv_per_key
 from shelfledger.sources.folders import Folder
 from shelfledger.sources.scratch import materialize
@@ -47,8 +47,8 @@ def export_pending_regions(lines: DataFrame, output: str, stop_after: int | None
     if not folder.exists(COMPLETE_MARKER):
         run = max(map(int, folder.names("_runs")), default=0) + 1
         folder.mark(f"_runs/{run}/_STARTED")
-        regions = lines.select("area").distinct().orderBy("area").select(folder_name("area"))
-        pending = [region for (region,) in regions.collect() if not _csv_files(folder, f"regions/{region}")]
+        regions = lines.select("area").distinct().select("area", folder_name("area").alias("name")).orderBy("area")
+        pending = [region for region in regions.collect() if not _csv_files(folder, f"regions/{region.name}")]
         chosen = pending[:stop_after]
         _write_regions(lines, folder, run, chosen)
         _record_regions(lines, folder, run)
@@ -57,14 +57,15 @@ def export_pending_regions(lines: DataFrame, output: str, stop_after: int | None
     return read_manifest(spark, output)
 
 
-def _write_regions(lines: DataFrame, folder: Folder, run: int, regions: list[str]) -> None:
+def _write_regions(lines: DataFrame, folder: Folder, run: int, regions: list[Row]) -> None:
     staging = f"_runs/{run}/files"
-    chosen = lines.where(folder_name("area").isin(regions))
-    write_csv_per_key(chosen, f"{folder.path}/{staging}", "area", ["smalllei", "typecolorid", "weekofyear"])
+    area, areas = F.col("area"), [region.area for region in regions]
+    chosen = lines.where(area.isin(areas) | (area.isNull() & F.lit(None in areas)))
+    write_csv_per_key(chosen.orderBy(*SERIES, "weekofyear"), f"{folder.path}/{staging}", "area")
     for region in regions:
-        written = f"{staging}/{KEY_FOLDER}={region}"
+        written = f"{staging}/{KEY_FOLDER}={region.name}"
         (file,) = _csv_files(folder, written)
-        folder.publish(f"{written}/{file}", f"regions/{region}/run-{run}.csv")
+        folder.publish(f"{written}/{file}", f"regions/{region.name}/run-{run}.csv")
 
 
 def _record_regions(lines: DataFrame, folder: Folder, run: int) -> None:

@@ -33,30 +33,41 @@ def match_transfers(moves: DataFrame, max_days: int = 7) -> DataFrame:
         .groupBy("reasonbian", "stockid", *_PARCEL, "day")
         .agg(F.count("*").alias("dispatches"))
     )
-    options = _arrival_options(transfers.where(~is_dispatch), max_days)
-    match = F.array_min(F.filter("options", lambda option: option["to_store"] != F.col("stockid")))
+    span_days = max_days + 1
+    dispatches = transfers.where(is_dispatch).withColumn("span", _span_of_day(span_days))
+    options = _arrival_options(transfers.where(~is_dispatch), span_days)
+
+    def fits(option: Column) -> Column:
+        in_time = F.datediff(option["arrived_day"], "day").between(0, max_days)
+        return in_time & (option["to_store"] != F.col("stockid"))
+
     return (
-        lookup_join(transfers.where(is_dispatch), options, [*_PARCEL, "day"], "left")
-        .withColumn("match", match)
+        lookup_join(dispatches, options, [*_PARCEL, "span"], "left")
+        .withColumn("match", F.array_min(F.filter("options", fits)))
         .withColumnsRenamed({"stockid": "from_store", "day": "sent_day"})
         .select("from_store", *PRODUCT, "sent_day", "units", "dispatches", "match.to_store", "match.arrived_day")
     )
 
 
-def _arrival_options(arrivals: DataFrame, max_days: int) -> DataFrame:
-    """For each parcel and day of dispatch, the arrivals that can be its match: at most two per later day.
+def _arrival_options(arrivals: DataFrame, span_days: int) -> DataFrame:
+    """For each parcel and span of days, the arrivals in that span and the next that can be a match: two per day.
 
     A dispatch rules out only its own store, so a day's two lowest stores always include its best choice.
     """
+    span = _span_of_day(span_days)
     return (
         first_rows(arrivals, [*_PARCEL, "day"], ["stockid"], limit=2)
         .withColumn("option", F.struct(F.col("day").alias("arrived_day"), F.col("stockid").alias("to_store")))
-        .withColumn("days_in_transit", F.explode(F.sequence(F.lit(0), F.lit(max_days))))
-        .groupBy(*_PARCEL, F.date_sub("day", "days_in_transit").alias("day"))
+        .withColumn("span", F.explode(F.array(span, span - 1)))
+        .groupBy(*_PARCEL, "span")
         .agg(F.collect_list("option").alias("options"))
     )
 
 
+def _span_of_day(span_days: int) -> Column:
+    return F.floor(F.unix_date("day") / span_days)
+
+
 def plan_rebalancing(moves: DataFrame, report_day: date = REPORT_DAY, recent_weeks: int = 4) -> DataFrame:
     """Transfers within each region from stores that hold more of a product than they recently sold to those with less.
 

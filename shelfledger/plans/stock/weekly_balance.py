@@ -27,7 +27,17 @@ def weekly_changes(goods: DataFrame, moves: DataFrame) -> DataFrame:
 
 def weekly_balances(goods: DataFrame, moves: DataFrame) -> DataFrame:
     """`weekly_changes` with the running balance (sumsumstock), which starts from zero and the null week."""
-    return weekly_changes(goods, moves).withColumn("sumsumstock", F.sum("sumstock").over(so_far(SERIES, "weekofyear")))
+    return _with_balance(weekly_changes(goods, moves))
+
+
+def sorted_weekly_balances(goods: DataFrame, moves: DataFrame) -> DataFrame:
+    """`weekly_balances`, ascending by series and week. The running sum and the sort share one shuffle."""
+    in_ranges = weekly_changes(goods, moves).repartitionByRange(*SERIES)
+    return _with_balance(in_ranges).sortWithinPartitions(*SERIES, "weekofyear")
+
+
+def _with_balance(changes: DataFrame) -> DataFrame:
+    return changes.withColumn("sumsumstock", F.sum("sumstock").over(so_far(SERIES, "weekofyear")))
 
 
 def calendar_balances(goods: DataFrame, moves: DataFrame) -> DataFrame:

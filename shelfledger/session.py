@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +37,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, readers list a tree of many folders with one task per core rather than one per folder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

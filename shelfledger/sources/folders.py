@@ -38,6 +38,13 @@ class Folder:
         if not self._files.rename(self._locate(name), self._locate(new_name)):
             raise OSError(f"could not move {name} to {new_name} in {self.path}")
 
+    def change_suffix(self, stem_pattern: str, suffix: str, new_suffix: str) -> None:
+        """Rename the files that match the glob pattern plus the suffix."""
+        for status in self._files.globStatus(self._locate(stem_pattern + suffix)):
+            file = status.getPath()
+            if not self._files.rename(file, self._hadoop_path(str(file).removesuffix(suffix) + new_suffix)):
+                raise OSError(f"could not rename {file}")
+
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

@@ -22,7 +22,8 @@ def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.session import batched_listing
 from shelfledger.sources.folders import Folder
 
 WHOLE_FILE_OPTIONS = {"wholetext": True, "recursiveFileLookup": True}
@@ -10,12 +11,14 @@ WHOLE_FILE_OPTIONS = {"wholetext": True, "recursiveFileLookup": True}
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row (value) per line of a UTF-8 file, or of all files below a folder. Large files are split over tasks."""
-    return spark.read.text(path, recursiveFileLookup=True)
+    with batched_listing(spark):
+        return spark.read.text(path, recursiveFileLookup=True)
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row (file_key, landed_at, body) per non-empty file below the folder."""
-    return as_landing_files(spark.read.text(folder, **WHOLE_FILE_OPTIONS), folder)
+    with batched_listing(spark):
+        return as_landing_files(spark.read.text(folder, **WHOLE_FILE_OPTIONS), folder)
 
 
 def as_landing_files(whole_texts: DataFrame, folder: str) -> DataFrame:
