@@ -7,6 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from shelfledger.plain_sql import over_typed_inputs
+
 SOURCE_TABLES = ("goods", "stock_moves", "tenders", "students", "offers", "landing_files")
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -20,6 +22,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The sorted rows of a statement over the source tables and their typed subqueries."""
+    with connect(data_dir) as connection:
+        return in_order(connection.sql(over_typed_inputs(statement)).fetchall())
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The result's rows as sorted tuples."""
     return in_order(zip(*(column.to_pylist() for column in result.toArrow().columns)))

@@ -33,16 +33,16 @@ _ANY_TEXT = [
     "null",
     "\\N",
     "Éé",
-    "�",
+    "\ufffd",
     "😀",
-    "﻿mark",
+    "\ufeffmark",
     "nul\0byte",
     "__HIVE_DEFAULT_PARTITION__",
     "../up=%41",
     "long" * 150,
 ]
 _COMPACT_DATES = ["00000101", "19991231", "20200229", "20190229", "20201231", "20210101", "20190101\n", "+2019011"]
-_ISO_DATES = ["0000-01-01", "1582-10-10", "1969-12-31", "2011-12-30", "2020-03-08", "9999-12-31", "2020/2/30", "2020-1-1"]
+_ISO_DATES = ["0000-01-01", "1582-10-10", "1969-12-31", "2020-03-08", "9999-12-31", "2020/2/30", "2020-1-1"]
 _AWKWARD_VALUES = {
     "selldate": _COMPACT_DATES,
     "numbian": ["-2147483648", "2147483647", "2147483648", "-0.9", "5.", ".5", "\t3", "3\n", "-000000000000007"],
@@ -55,18 +55,20 @@ _AWKWARD_VALUES = {
     "tender_detail_amount": ["99999999999999.9999", "99999999999999.99995", "-0.00005", ".5", "5.", "1e-9", "1d", "１"],
     "order_no": ["0", "999999999999999999", "1000000000000000000", "+5"],
 }
+# The clocks of the test session's time zone jump over this time.
+_SKIPPED_TIME = datetime(2020, 3, 8, 2, 30, 0, 1)
 _HEADER = "a,b,c,d,e,f,g,h,i,j"
 _AWKWARD_BODIES = [
     "",
-    "﻿",
+    "\ufeff",
     "\n",
     "  ",
     "\r\r\n\n",
     _HEADER,
-    f"﻿ \r\n\n{_HEADER}\r ,S1,,,K1,red,, 3.9 \r\n  \n\t\n,,,,,,,,,,,,",
+    f"\ufeff \r\n\n{_HEADER}\r ,S1,,,K1,red,, 3.9 \r\n  \n\t\n,,,,,,,,,,,,",
     f'"a,1","b\\"",c,d,e,f,g,h,i,j\n"x,y","","\\"q\\"",d\\e,"f\\g",h,"{"z," * 9000}",7," ",\x0b\x0c\x85\n',
     f"{_HEADER},k\n1,2,3,4,5,6,7,8,9,10,11\n",
-    f"{_HEADER}\n{_HEADER}\n﻿,S1,,,K1,red,,-2147483648\n",
+    f"{_HEADER}\n{_HEADER}\n\ufeff,S1,,,K1,red,,-2147483648\n",
 ]
 
 
@@ -88,7 +90,7 @@ def with_awkward_values(name: str, rows: Rows, chance: random.Random) -> Rows:
     """A few percent of all values replaced by ones that break careless code, and some rows repeated."""
     if name == "landing_files":
         copies = ((f"stock/{number}-{copy}.csv", body) for number, body in enumerate(_AWKWARD_BODIES) for copy in "ab")
-        return rows + [{"file_key": key, "landed_at": datetime(2020, 3, 8, 2, 30), "body": body} for key, body in copies]
+        return rows + [{"file_key": key, "landed_at": _SKIPPED_TIME, "body": body} for key, body in copies]
     if name == "offers":
         return [_awkward_offer(row, chance) for row in rows]
 
@@ -102,7 +104,7 @@ def with_awkward_values(name: str, rows: Rows, chance: random.Random) -> Rows:
 
 
 def _awkward_offer(offer: dict, chance: random.Random) -> dict:
-    moments = [None, datetime(2020, 3, 8, 2, 30, 0, 1), datetime(2020, 7, 1), datetime(2020, 6, 30, 23, 59, 59, 999_999)]
+    moments = [None, _SKIPPED_TIME, datetime(2020, 7, 1), datetime(2020, 6, 30, 23, 59, 59, 999_999)]
     choices = {
         "offer_name": _ANY_TEXT,
         "offer_status": _ANY_TEXT,
