@@ -59,7 +59,9 @@ def split_fields(line: ColumnOrName) -> Column:
 
 def field_count(line: ColumnOrName) -> Column:
     """The number of fields in the line; null for a null line."""
-    return F.array_size(split_fields(line))
+    line = as_column(line)
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), F.array_size(split_fields(line))).otherwise(commas + 1)
 
 
 def field_value(field: ColumnOrName) -> Column:

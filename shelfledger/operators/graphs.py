@@ -5,12 +5,12 @@ Every pass is written to shared storage, so a lost executor costs part of one pa
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import all_present
 from shelfledger.operators.groups import with_group_values
-from shelfledger.operators.hot_keys import find_hot_keys
+from shelfledger.operators.hot_keys import HotKeys
 from shelfledger.operators.joins import lookup_join
 from shelfledger.sources.scratch import materialize
 
@@ -46,14 +46,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The component is named after that lowest node. This alternates the large-star and small-star steps of Kiveris
     et al., "Connected Components in MapReduce and Beyond" (2014), under which the edges never grow in number.
     """
-    edges = materialize(edges.where(F.col("node") != F.col("neighbour")).distinct())
-    edge_count = moved = edges.count()
+    edges, edge_count, moved = _store_pass(edges.where(F.col("node") != F.col("neighbour")).distinct(), F.lit(True))
     while moved:
-        edges = materialize(_tighten(edges, edge_count))
-        edge_count, moved = edges.agg(F.count("*"), F.count_if("moved")).first()
+        edges, edge_count, moved = _store_pass(_tighten(edges, edge_count), F.col("moved"))
     return edges.select("node", F.col("neighbour").alias("component"))
 
 
+def _store_pass(rows: DataFrame, is_unsettled: Column) -> tuple[DataFrame, int, int]:
+    """The rows as a stored table, their number, and the number that need another pass, counted while writing."""
+    counts = Observation()
+    stored = materialize(rows.observe(counts, F.count("*").alias("all"), F.count_if(is_unsettled).alias("unsettled")))
+    return stored, counts.get["all"], counts.get["unsettled"]
+
+
 def _tighten(edges: DataFrame, edge_count: int) -> DataFrame:
     """Re-attach each node's larger neighbours, then its smaller ones, to the lowest node that it knows."""
     node, neighbour, lowest = F.col("node"), F.col("neighbour"), F.col("lowest")
@@ -61,7 +66,7 @@ def _tighten(edges: DataFrame, edge_count: int) -> DataFrame:
         F.inline(F.array(F.struct(node, neighbour), F.struct(neighbour.alias("node"), node.alias("neighbour"))))
     )
     # The first step gives no node more smaller neighbours than it had, so one search serves both.
-    hot = find_hot_keys(both_ways, ["node"], row_count=edge_count)
+    hot = HotKeys(both_ways, ["node"], row_count=edge_count)
     downward = (
         with_group_values(both_ways, ["node"], hot=hot, lowest=F.min(neighbour))
         .where(neighbour > node)
@@ -83,20 +88,20 @@ def trace_ancestors(rows: DataFrame, key: str, parent: str) -> DataFrame:
     Each pass doubles the distance covered. While any chain that ends is still open, the shortest of them closes in
     the next pass, so a pass that closes none proves that the rest are circular.
     """
-    chains = materialize(
-        rows.select(
-            F.col(key).alias("node"),
-            F.col(key).alias("root"),
-            F.col(parent).alias("next"),
-            F.lit(0).cast("bigint").alias("depth"),
-            F.when(F.col(parent).isNull(), "rooted").alias("ending"),
-        )
+    unwalked = rows.select(
+        F.col(key).alias("node"),
+        F.col(key).alias("root"),
+        F.col(parent).alias("next"),
+        F.lit(0).cast("bigint").alias("depth"),
+        F.when(F.col(parent).isNull(), "rooted").alias("ending"),
     )
     is_open = F.col("ending").isNull()
-    open_before, open_count = None, chains.where(is_open).count()
+    chains, _, open_count = _store_pass(unwalked, is_open)
+    open_before = None
     while open_count not in (0, open_before):
-        chains = materialize(chains.where(~is_open).unionByName(_jump(chains.where(is_open), chains, open_count)))
-        open_before, open_count = open_count, chains.where(is_open).count()
+        walked = chains.where(~is_open).unionByName(_jump(chains.where(is_open), chains, open_count))
+        open_before = open_count
+        chains, _, open_count = _store_pass(walked, is_open)
     return chains.select(
         F.col("node").alias(key),
         F.coalesce("ending", F.lit("circular")).alias("ending"),
@@ -108,7 +113,7 @@ def trace_ancestors(rows: DataFrame, key: str, parent: str) -> DataFrame:
 def _jump(open_chains: DataFrame, chains: DataFrame, open_count: int) -> DataFrame:
     """Extend each open chain by the chain that starts at its next row."""
     onward = chains.select(F.col("node").alias("next"), F.struct("root", "next", "depth", "ending").alias("onward"))
-    hot = find_hot_keys(open_chains, ["next"], row_count=open_count)
+    hot = HotKeys(open_chains, ["next"], row_count=open_count)
     return lookup_join(open_chains, onward, ["next"], "left", hot=hot).select(
         "node",
         F.coalesce("onward.root", "root").alias("root"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import ColumnOrName
-from shelfledger.operators.hot_keys import HotKeys, find_hot_keys
+from shelfledger.operators.hot_keys import HotKeys
 from shelfledger.operators.joins import null_safe_join
 
 
@@ -32,7 +32,7 @@ def with_group_values(
     Ordinary groups take one window. Hot groups are aggregated where their rows lie and never shuffled; their
     values, one row per hot key, are broadcast back.
     """
-    hot = find_hot_keys(rows, keys) if hot is None else hot
+    hot = HotKeys(rows, keys) if hot is None else hot
     group = Window.partitionBy(*keys)
     ordinary = rows.where(~hot.matches).withColumns({name: value.over(group) for name, value in aggregates.items()})
     if not hot:

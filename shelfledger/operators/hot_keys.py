@@ -5,11 +5,10 @@ keys count as hot changes the plan, never the result.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from shelfledger.session import shuffle_width
 
@@ -18,44 +17,41 @@ _DEFAULT_HOT_KEY_ROWS = 20_000
 _PROBES_PER_HOT_KEY = 200
 
 
-@dataclass(frozen=True)
 class HotKeys:
-    """Key values, held as 64-bit fingerprints. False if there are none."""
+    """The keys of `rows` that have more rows than both half a shuffle partition and `spark.shelfledger.hotKeyRows`.
 
-    fields: Sequence[StructField] = ()
-    fingerprints: Sequence[int] = ()
+    There can be at most two such keys per shuffle partition, which bounds what is collected here and broadcast
+    later. On first use, sizes are estimated from a thin probe of the key columns; a small known `row_count` saves
+    even that. False if there are none.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], row_count: int | None = None):
+        self._key_rows = rows.select(*keys)
+        self._row_count = row_count
 
     def __bool__(self) -> bool:
-        return bool(self.fingerprints)
+        return bool(self._fingerprints)
 
     @property
     def matches(self) -> Column:
         """True for the rows of a hot key, in any table that has the key columns; never null."""
-        return _fingerprint(self.fields).isin(*self.fingerprints) if self else F.lit(False)
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
-    """The keys with more rows than both half a shuffle partition and `spark.shelfledger.hotKeyRows`.
-
-    There can be at most two such keys per shuffle partition, which bounds what is collected here and broadcast
-    later. Sizes are estimated from a thin probe of the key columns; a small known `row_count` saves even that.
-    """
-    spark = rows.sparkSession
-    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    if row_count is not None and row_count < least_rows:
-        return HotKeys()
-
-    key_rows = rows.select(*keys)
-    fields = key_rows.schema.fields
-    fraction = min(1.0, _PROBES_PER_HOT_KEY / least_rows)
-    most_keys = 2 * shuffle_width(spark)
-    probes = key_rows.sample(fraction=fraction, seed=0).select(_fingerprint(fields).alias("fingerprint"))
-    # The grand total of the rollup has a null fingerprint and is always among the largest counts.
-    sizes = dict(probes.rollup("fingerprint").count().orderBy(F.desc("count")).limit(most_keys + 1).collect())
-    bar = max(least_rows * fraction, sizes.pop(None, 0) / most_keys)
-    return HotKeys(fields, sorted(fingerprint for fingerprint, size in sizes.items() if size >= bar))
-
-
-def _fingerprint(fields: Sequence[StructField]) -> Column:
-    # Equal numbers of different types hash differently, so every table is read with the types first seen.
-    return F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in fields))
+        return self._fingerprint().isin(self._fingerprints) if self else F.lit(False)
+
+    def _fingerprint(self) -> Column:
+        # Equal numbers of different types hash differently, so every table is read with the types first seen.
+        return F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in self._key_rows.schema))
+
+    @cached_property
+    def _fingerprints(self) -> list[int]:
+        spark = self._key_rows.sparkSession
+        least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+        if self._row_count is not None and self._row_count < least_rows:
+            return []
+
+        fraction = min(1.0, _PROBES_PER_HOT_KEY / least_rows)
+        most_keys = 2 * shuffle_width(spark)
+        probes = self._key_rows.sample(fraction=fraction, seed=0).select(self._fingerprint().alias("fingerprint"))
+        # The grand total of the rollup has a null fingerprint and is always among the largest counts.
+        sizes = dict(probes.rollup("fingerprint").count().orderBy(F.desc("count")).limit(most_keys + 1).collect())
+        bar = max(least_rows * fraction, sizes.pop(None, 0) / most_keys)
+        return sorted(fingerprint for fingerprint, size in sizes.items() if size >= bar)

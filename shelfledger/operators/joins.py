@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.operators.hot_keys import HotKeys, find_hot_keys
+from shelfledger.operators.hot_keys import HotKeys
 from shelfledger.session import shuffle_width
 
 _SALT = "_salt"
@@ -37,11 +37,8 @@ def lookup_join(
 
     Pass `hot` when the hot keys are cheaper to find in the table that `facts` is derived from.
     """
-    if _is_broadcast_size(lookup):
-        hot = HotKeys()
-    elif hot is None:
-        hot = find_hot_keys(facts, keys)
-    if hot:
+    hot = HotKeys(facts, keys) if hot is None else hot
+    if not _is_broadcast_size(lookup) and hot:
         salts = _SALTS_PER_PARTITION * shuffle_width(facts.sparkSession)
         salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
         facts = facts.withColumn(_SALT, F.when(hot.matches, salt).otherwise(0))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import ColumnOrName, as_column, or_zero
-from shelfledger.operators.hot_keys import HotKeys, find_hot_keys
+from shelfledger.operators.hot_keys import HotKeys
 from shelfledger.operators.joins import lookup_join, null_safe_join
 from shelfledger.sources.scratch import checkpoint, materialize
 
@@ -102,7 +102,7 @@ def scan_in_order(
     Nulls form groups and sort first; negate a number to descend. Ordinary groups take one window, and only hot
     groups are sliced.
     """
-    hot = find_hot_keys(rows, keys) if hot is None else hot
+    hot = HotKeys(rows, keys) if hot is None else hot
     ordinary = _scan_groups(_with_values(rows.where(~hot.matches), scans), keys, order, scans)
     return ordinary.unionByName(scan_in_slices(rows.where(hot.matches), keys, order, **scans)) if hot else ordinary
 
@@ -166,7 +166,7 @@ def with_running_total(
     Rows of one period share one total. The null period is earliest, and the total is null until a value appears.
     A hot group is summed per period where its rows lie, and only those sums go through the window.
     """
-    hot = find_hot_keys(rows, keys) if hot is None else hot
+    hot = HotKeys(rows, keys) if hot is None else hot
     to_date = Window.partitionBy(*keys).orderBy(period).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     ordinary = rows.where(~hot.matches).withColumn(name, F.sum(value).over(to_date))
     if not hot:
@@ -180,7 +180,7 @@ def with_running_total(
 def missing_ranges(rows: DataFrame, keys: Sequence[str], number: str, *, hot: HotKeys | None = None) -> DataFrame:
     """The runs of integers that each group lacks between its lowest and highest: first_missing, last_missing."""
     present = rows.select(*keys, number).distinct()
-    hot = find_hot_keys(rows, keys) if hot is None else hot
+    hot = HotKeys(rows, keys) if hot is None else hot
     return (
         scan_in_order(present, keys, [number], hot=hot, below=previous(number))
         .select(*keys, (F.col("below") + 1).alias("first_missing"), (F.col(number) - 1).alias("last_missing"))

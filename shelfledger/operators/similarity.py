@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import quotient
 from shelfledger.operators.groups import with_group_values
-from shelfledger.operators.hot_keys import find_hot_keys
+from shelfledger.operators.hot_keys import HotKeys
 from shelfledger.operators.joins import lookup_join
 from shelfledger.operators.ordered import group_sum, position, previous, scan_in_order
 from shelfledger.sources.scratch import materialize
@@ -24,7 +24,7 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    hot_owners = find_hot_keys(members, ["owner"])
+    hot_owners = HotKeys(members, ["owner"])
     counted = with_group_values(members, ["item"], owners=F.count("*"))
     ranked = scan_in_order(
         counted, ["owner"], ["owners", "item"], hot=hot_owners, place=position(), size=group_sum(F.lit(1))

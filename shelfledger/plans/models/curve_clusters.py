@@ -3,13 +3,13 @@
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import quotient, sum_where
 from shelfledger.functions.dates import date_literal
 from shelfledger.plans.fiscal_calendar import REPORT_DAY
+from shelfledger.plans.models.fitting import with_features
 from shelfledger.plans.movements import PRODUCT
 from shelfledger.plans.sales.life_cycle import sales_by_age
 from shelfledger.sources.scratch import checkpoint
@@ -44,7 +44,7 @@ def cluster_curves(
     if curves.isEmpty():
         assigned = curves.withColumn("cluster_id", F.lit(0))
     else:
-        points = VectorAssembler(inputCols=_SHARES, outputCol="features").transform(curves)
+        points = with_features(curves, _SHARES)
         model = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-4, predictionCol="cluster_id").fit(points)
         assigned = model.transform(points)
 

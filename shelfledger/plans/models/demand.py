@@ -2,13 +2,12 @@
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import all_present, or_zero
 from shelfledger.functions.dates import date_literal
-from shelfledger.plans.models.fitting import predict_units
+from shelfledger.plans.models.fitting import predict_units, with_features
 from shelfledger.plans.movements import PRODUCT, sales
 from shelfledger.plans.products import listed_products
 from shelfledger.sources.scratch import checkpoint
@@ -33,7 +32,7 @@ def forecast_demand(
         f"last_{span}": F.log1p(or_zero(F.avg("actual_units").over(by_week.rowsBetween(-span, -1))))
         for span in _LOOK_BACKS
     }
-    rows = VectorAssembler(inputCols=list(means), outputCol="features").transform(checkpoint(history.withColumns(means)))
+    rows = with_features(checkpoint(history.withColumns(means)), means)
     training, targets = rows.where(F.col("week").between(-training_weeks, -1)), rows.where(F.col("week") >= 0)
     week_start = F.date_add(date_literal(first_week), F.col("week") * 7).alias("week_start")
     forecast = predict_units(training, targets, "actual_units", "forecast_units", penalty=0.001)

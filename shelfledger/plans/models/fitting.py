@@ -1,5 +1,8 @@
 """Model fitting that several forecasts share."""
 
+from collections.abc import Iterable
+
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +11,11 @@ from pyspark.sql import functions as F
 _MAX_LOG_UNITS = 44.0
 
 
+def with_features(rows: DataFrame, inputs: Iterable[str]) -> DataFrame:
+    """The rows with the named columns as one `features` vector."""
+    return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(rows)
+
+
 def predict_units(training: DataFrame, targets: DataFrame, units: str, name: str, penalty: float) -> DataFrame:
     """Fit a ridge regression of ln(1 + units) on the `features` vector, and add its prediction to the targets.
 
@@ -15,7 +23,8 @@ def predict_units(training: DataFrame, targets: DataFrame, units: str, name: str
     """
     if training.isEmpty():
         return targets.withColumn(name, F.lit(0.0))
-    model = GeneralizedLinearRegression(regParam=penalty).fit(training.select("features", F.log1p(units).alias("label")))
+    examples = training.select("features", F.log1p(units).alias("label"))
+    model = GeneralizedLinearRegression(regParam=penalty).fit(examples)
     return model.transform(targets).withColumn(name, F.expm1(clamp(F.col("prediction"), 0.0, _MAX_LOG_UNITS)))
 
 
@@ -24,11 +33,15 @@ def predict_probability(training: DataFrame, targets: DataFrame, outcome: str, n
 
     Unless both outcomes occur in training, every target gets the smoothed share of true ones.
     """
-    rows, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
-    if positives in (0, rows):
-        return targets.withColumn(name, F.lit((positives + 1) / (rows + 2)))
-    regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-4, predictionCol=name)
-    return regression.fit(training.select("features", F.col(outcome).cast("double").alias("label"))).transform(targets)
+    examples = training.select("features", F.col(outcome).cast("double").alias("label")).cache()
+    try:
+        rows, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        if positives in (0, rows):
+            return targets.withColumn(name, F.lit((positives + 1) / (rows + 2)))
+        regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-4, predictionCol=name)
+        return regression.fit(examples).transform(targets)
+    finally:
+        examples.unpersist()
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

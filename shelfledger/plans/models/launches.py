@@ -2,14 +2,14 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import all_present, or_zero, sum_where
 from shelfledger.functions.dates import date_literal
 from shelfledger.functions.numbers import plain_decimal, whole_number
-from shelfledger.plans.models.fitting import clamp, predict_units
+from shelfledger.plans.models.fitting import clamp, predict_units, with_features
 from shelfledger.plans.movements import PRODUCT, sales
 from shelfledger.plans.products import product_master
 from shelfledger.plans.sales.life_cycle import sales_by_age
@@ -35,18 +35,17 @@ def predict_launches(
 
     The model learns from products whose first `days` were over before `first_launch`, and sees only attributes.
     """
-    launches = (
-        sales_by_age(moves).groupBy(*PRODUCT, "launch_day").agg(sum_where(F.col("age") < days, "units").alias("actual_units"))
-    )
+    early_units = sum_where(F.col("age") < days, "units")
+    launches = sales_by_age(moves).groupBy(*PRODUCT, "launch_day").agg(early_units.alias("actual_units"))
     attributes = product_master(goods, [*_LABELS, *_SCORES, "sellprice", "selltpt"])
-    products = _with_features(checkpoint(launches.join(attributes, PRODUCT)))
+    products = _encode_attributes(checkpoint(launches.join(attributes, PRODUCT)))
     training = products.where(F.col("launch_day") <= date_literal(first_launch - timedelta(days)))
     targets = products.where(F.col("launch_day").between(date_literal(first_launch), date_literal(last_launch)))
     predicted = predict_units(training, targets, "actual_units", "predicted_units", penalty=0.05)
     return predicted.select(*PRODUCT, "launch_day", "actual_units", "predicted_units")
 
 
-def _with_features(products: DataFrame) -> DataFrame:
+def _encode_attributes(products: DataFrame) -> DataFrame:
     """Labels are hashed, so dirty ones can't widen the model. Each number comes with a flag for being unreadable."""
     numbers = {
         **{name: clamp(plain_decimal(name), 0, 10) for name in _SCORES},
@@ -56,7 +55,7 @@ def _with_features(products: DataFrame) -> DataFrame:
     inputs = {f"{name}_value": or_zero(value).cast("double") for name, value in numbers.items()}
     inputs |= {f"{name}_unknown": value.isNull() for name, value in numbers.items()}
     hashed = FeatureHasher(inputCols=_LABELS, outputCol="labels", numFeatures=_LABEL_SLOTS).transform(products)
-    return VectorAssembler(inputCols=[*inputs, "labels"], outputCol="features").transform(hashed.withColumns(inputs))
+    return with_features(hashed.withColumns(inputs), [*inputs, "labels"])
 
 
 def score_effects(goods: DataFrame, moves: DataFrame) -> DataFrame:
@@ -83,7 +82,7 @@ def score_effects(goods: DataFrame, moves: DataFrame) -> DataFrame:
     return (
         products.where(all_present(*_SCORES))
         .groupBy("midlei")
-        .agg(F.count("*").alias("products"), has_fit.alias("has_fit"), *(value.alias(name) for name, value in fit.items()))
+        .agg(F.count("*").alias("products"), has_fit.alias("has_fit"), *(fit[name].alias(name) for name in fit))
         .select("midlei", "products", *(F.when(F.col("has_fit"), F.col(name)).alias(name) for name in fit))
     )
 

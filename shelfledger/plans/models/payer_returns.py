@@ -2,12 +2,11 @@
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.dates import date_literal
-from shelfledger.plans.models.fitting import predict_probability
+from shelfledger.plans.models.fitting import predict_probability, with_features
 from shelfledger.plans.tender_lines import PAYER, purchases
 from shelfledger.sources.scratch import checkpoint
 from shelfledger.sources.tables import read_table
@@ -42,7 +41,7 @@ def predict_returns(tenders: DataFrame, cutoff: date = date(2020, 10, 1), horizo
     )
 
     inputs = {f"log_{name}": F.log1p(name) for name in habits}
-    rows = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(payers.withColumns(inputs))
+    rows = with_features(payers.withColumns(inputs), inputs)
     training, targets = rows.where("for_training"), rows.where(~F.col("for_training"))
     predicted = predict_probability(training, targets, "came_back", "probability", penalty=0.001)
     return predicted.select(PAYER, "visit_days", "came_back", "probability")

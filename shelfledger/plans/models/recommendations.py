@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.columns import all_present
 from shelfledger.functions.dates import compact_date
 from shelfledger.operators.groups import first_rows
-from shelfledger.operators.hot_keys import HotKeys, find_hot_keys
+from shelfledger.operators.hot_keys import HotKeys
 from shelfledger.operators.joins import lookup_join
 from shelfledger.operators.ordered import missing_ranges, sort_and_number
 from shelfledger.operators.similarity import affinities
@@ -44,7 +44,7 @@ def recommend_styles(sold: DataFrame, places: int = 10, neighbours: int = 10) ->
     # From here on a style goes by its rank in popularity, `item`.
     styles = sort_and_number(known.groupBy("kuanid").count(), [F.desc("count"), "kuanid"], "item")
     members = materialize(lookup_join(known, styles, ["kuanid"]).select("owner", "item"))
-    hot_stores = find_hot_keys(members, ["owner"])
+    hot_stores = HotKeys(members, ["owner"])
 
     unsold = (
         _neighbour_votes(members, neighbours, hot_stores)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.columns import all_present, with_parsed
+from shelfledger.functions.columns import all_present, sum_where, with_parsed
 from shelfledger.functions.dates import compact_date, date_literal
 from shelfledger.functions.numbers import whole_number
 
@@ -39,6 +39,11 @@ def is_sale() -> Column:
     return (F.col("reasonbian") == "sale") & (F.col("quantity") < 0)
 
 
+def net_units_sold() -> Column:
+    """The units that a group of typed movements sold, less those that came back."""
+    return -sum_where(F.col("reasonbian").isin("sale", "return"), "quantity")
+
+
 def sales(moves: DataFrame) -> DataFrame:
     """The readable sales that name a product, with the positive number of `units` sold."""
     booked = moves.where((F.col("reasonbian") == "sale") & all_present(*PRODUCT))

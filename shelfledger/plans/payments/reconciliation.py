@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.columns import all_present, or_zero, sum_where
 from shelfledger.functions.dates import iso_date, month_start
 from shelfledger.functions.numbers import plain_decimal
-from shelfledger.operators.hot_keys import find_hot_keys
+from shelfledger.operators.hot_keys import HotKeys
 from shelfledger.operators.joins import lookup_join
 from shelfledger.plans.movements import PRODUCT, store_movements
 from shelfledger.plans.products import listed_products
@@ -42,7 +42,7 @@ def _list_values(goods: DataFrame, moves: DataFrame) -> DataFrame:
         .groupBy(F.col("stockid").alias("store_code"), month_start("day").alias("month_start"), *PRODUCT)
         .agg((-F.sum("quantity")).alias("units"))
     )
-    priced = lookup_join(net_sold, prices.where(all_present("price")), PRODUCT, hot=find_hot_keys(trade, PRODUCT))
+    priced = lookup_join(net_sold, prices.where(all_present("price")), PRODUCT, hot=HotKeys(trade, PRODUCT))
     return priced.select("store_code", "month_start", (F.col("units") * F.col("price")).alias("list_value"))
 
 

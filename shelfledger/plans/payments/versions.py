@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.columns import all_present, with_parsed
 from shelfledger.functions.dates import iso_timestamp
 from shelfledger.operators.groups import first_rows
-from shelfledger.operators.hot_keys import find_hot_keys
+from shelfledger.operators.hot_keys import HotKeys
 from shelfledger.operators.ordered import following, position, previous, scan_in_order
 from shelfledger.plans.tender_lines import latest_versions, line_amount, version_columns
 from shelfledger.sources.layouts import TENDERS, text_schema
@@ -14,7 +14,7 @@ from shelfledger.sources.scratch import new_path
 from shelfledger.sources.stored_table import StoredTable, TableLayout
 from shelfledger.sources.tables import read_table, write_table
 
-_LATEST = TableLayout(text_schema(TENDERS), keys=["id"])
+_LATEST = TableLayout(text_schema(TENDERS), keys=["id"], serial="id")
 _QUARANTINE = TableLayout(text_schema(TENDERS))
 
 
@@ -66,7 +66,7 @@ def version_history(tenders: DataFrame) -> DataFrame:
         versions.select("id", "valid_from", *shown, line_amount().alias("amount")),
         ["id"],
         ["valid_from"],
-        hot=find_hot_keys(tenders.where(all_present("id")), ["id"]),
+        hot=HotKeys(tenders.where(all_present("id")), ["id"]),
         version_no=position(),
         valid_to=following("valid_from"),
         earlier=previous(F.struct("amount")),

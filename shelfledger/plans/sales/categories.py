@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import ratio, sum_where
 from shelfledger.functions.numbers import plain_decimal
-from shelfledger.plans.movements import PRODUCT, readable_movements, sales
+from shelfledger.plans.movements import PRODUCT, net_units_sold, readable_movements, sales
 from shelfledger.plans.products import product_master
 from shelfledger.sources.tables import read_table
 
@@ -35,14 +35,11 @@ def roll_up_sales(goods: DataFrame, moves: DataFrame) -> DataFrame:
 
 def sell_through(goods: DataFrame, moves: DataFrame) -> DataFrame:
     """Units sold net of returns, as a share of units received, per season, release wave and subcategory."""
-    reason = F.col("reasonbian")
+    received = sum_where(F.col("reasonbian") == "receipt", "quantity")
     return (
         readable_movements(moves)
         .groupBy(*PRODUCT)
-        .agg(
-            sum_where(reason == "receipt", "quantity").alias("received"),
-            (-sum_where(reason.isin("sale", "return"), "quantity")).alias("net_sold"),
-        )
+        .agg(received.alias("received"), net_units_sold().alias("net_sold"))
         .join(product_master(goods, _WAVE), PRODUCT)
         .groupBy(*_WAVE)
         .agg(F.count("*").alias("products"), F.sum("received").alias("received"), F.sum("net_sold").alias("net_sold"))

@@ -35,7 +35,8 @@ def weekly_charts(moves: DataFrame, places: int = 10) -> DataFrame:
     last_week = weekly.select(
         "area", F.date_add("week_start", 7).alias("week_start"), *PRODUCT, F.struct(*_best_first()).alias("standing")
     )
-    own_standings = leaders.join(last_week, [*_CHART, *PRODUCT]).select(*_CHART, "place", F.col("standing").alias("own"))
+    own = F.col("standing").alias("own")
+    own_standings = leaders.join(last_week, [*_CHART, *PRODUCT]).select(*_CHART, "place", own)
     earlier_places = (
         lookup_join(last_week.drop(*PRODUCT), own_standings, _CHART)
         .where(F.col("standing") <= F.col("own"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.operators.ordered import sort_and_number
 from shelfledger.plans.stock.weekly_balance import BALANCE_SCHEMA, SERIES, sorted_weekly_balances, weekly_changes
+from shelfledger.session import session_settings, shuffle_width
 from shelfledger.sources import layouts
 from shelfledger.sources.csv_files import (
     SOURCE_FORMAT,
@@ -20,6 +21,8 @@ from shelfledger.sources.tables import read_table
 
 # The header line that the regions expect.
 DELIVERY_HEADER = ["area", "smallLei", "typeColorId", "weekofyear", "sumstock", "sumsumstock"]
+# Spark pads file numbers to five digits, so more files than this would not sort by name.
+_MOST_FILES = 100_000
 
 
 def export_weekly_balance(
@@ -49,8 +52,10 @@ def export_change_listing(goods: DataFrame, moves: DataFrame, output: str) -> Da
 
     `output` must not exist yet. Returns the listing.
     """
-    require_unused(moves.sparkSession, output)
-    listing = sort_and_number(weekly_changes(goods, moves), [*SERIES, "weekofyear"], "line_no")
+    spark = moves.sparkSession
+    require_unused(spark, output)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(min(shuffle_width(spark), _MOST_FILES))}):
+        listing = sort_and_number(weekly_changes(goods, moves), [*SERIES, "weekofyear"], "line_no")
     write_csv(listing, output)
     return listing
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import sum_where
 from shelfledger.functions.dates import month_start, week_start
-from shelfledger.operators.hot_keys import find_hot_keys
+from shelfledger.operators.hot_keys import HotKeys
 from shelfledger.operators.ordered import so_far, with_running_total
 from shelfledger.plans.movements import STORE_PRODUCT, readable_movements, store_movements, typed_movements
 from shelfledger.sources.tables import read_table
@@ -25,7 +25,7 @@ def movement_ledger(moves: DataFrame) -> DataFrame:
     Movements with an unreadable date count before all others, and unreadable quantities are skipped.
     """
     entries = typed_movements(moves).select(*STORE_PRODUCT, "reasonbian", F.col("day").alias("sell_day"), "quantity")
-    hot = find_hot_keys(moves, STORE_PRODUCT)
+    hot = HotKeys(moves, STORE_PRODUCT)
     return with_running_total(entries, STORE_PRODUCT, "sell_day", "quantity", "balance", hot=hot)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import all_present
 from shelfledger.operators.groups import first_rows
-from shelfledger.operators.hot_keys import find_hot_keys
+from shelfledger.operators.hot_keys import HotKeys
 from shelfledger.operators.joins import lookup_join
 from shelfledger.operators.ordered import previous, running_sum, scan_in_order
 from shelfledger.plans.fiscal_calendar import REPORT_DAY
@@ -82,7 +82,7 @@ def plan_rebalancing(moves: DataFrame, report_day: date = REPORT_DAY, recent_wee
         .select(*_MARKET, "stockid", (F.greatest("on_hand", F.lit(0)) - F.col("recent_units")).alias("surplus"))
         .where(surplus != 0)
     )
-    hot = find_hot_keys(stores, _MARKET)
+    hot = HotKeys(stores, _MARKET)
     gives, size = surplus > 0, F.abs(surplus)
     stretches = (
         scan_in_order(

@@ -4,9 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.plans.intake import profiles, uploads, validation
+from shelfledger.plans.intake import completeness, profiles, uploads, validation
 from shelfledger.plans.models import curve_clusters, demand, launches, payer_returns, recommendations
-from shelfledger.plans.offers import usage
+from shelfledger.plans.offers import coverage, usage
 from shelfledger.plans.payers import head_counts, loyalty
 from shelfledger.plans.payments import audits, orders, reconciliation, store_delivery, takings, versions
 from shelfledger.plans.sales import categories, life_cycle, rankings
@@ -14,8 +14,10 @@ from shelfledger.plans.stock import (
     area_summary,
     availability,
     deliveries,
+    efficiency,
     enriched_movements,
     ledgers,
+    replenishment,
     stores,
     transfers,
     weekly_balance,
@@ -27,6 +29,8 @@ Report = Callable[[SparkSession, str], DataFrame]
 REPORTS: dict[str, Report] = {
     report.__name__: report
     for report in (
+        completeness.late_booking_profile,
+        completeness.missing_payment_days,
         profiles.approx_dominant_styles,
         profiles.goods_match_audit,
         profiles.source_column_profile,
@@ -40,6 +44,7 @@ REPORTS: dict[str, Report] = {
         launches.score_effect_regression,
         payer_returns.payer_return_prediction,
         recommendations.store_style_recommendations,
+        coverage.campaign_coverage,
         usage.offer_lineage,
         usage.offer_redemptions,
         head_counts.approx_distinct_payers,
@@ -70,10 +75,13 @@ REPORTS: dict[str, Report] = {
         availability.stockout_spells,
         availability.weeks_of_cover,
         deliveries.sorted_weekly_change_export,
+        efficiency.stock_turnover,
+        efficiency.store_shrinkage,
         enriched_movements.enriched_movements_table,
         ledgers.floored_stock_balance,
         ledgers.monthly_stock_roll_forward,
         ledgers.store_stock_ledger,
+        replenishment.reorder_proposals,
         stores.similar_store_assortments,
         stores.store_history,
         transfers.store_rebalancing_plan,

@@ -1,4 +1,6 @@
-"""File names and marker files on any file system that Spark can reach. No data passes through here."""
+"""File names, marker files and header lines on any file system that Spark can reach. No rows pass through here."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -8,6 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._locate("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -26,6 +29,20 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._locate(subfolder)))
 
+    def first_lines(self, uris: list[str]) -> dict[str, str]:
+        """The first line that isn't blank of each of these text files in the folder, which may be compressed."""
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._files.getConf())
+        java_io, as_uri = self._jvm.java.io, self._jvm.java.net.URI
+
+        def first_line(file) -> str | None:
+            codec, stream = codecs.getCodec(file), self._files.open(file)
+            text = java_io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+            with closing(java_io.BufferedReader(text)) as reader:
+                lines = (line.removeprefix("\ufeff").strip(" ") for line in iter(reader.readLine, None))
+                return next(filter(None, lines), None)
+
+        return {uri: line for uri in uris if (line := first_line(self._hadoop_path(as_uri(uri))))}
+
     def mark(self, name: str) -> None:
         """Create an empty file, which appears whole or not at all. An existing file is an error."""
         self._files.create(self._locate(name), False).close()

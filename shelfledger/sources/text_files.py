@@ -1,13 +1,19 @@
 """Text files, as lines or as whole bodies."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.session import batched_listing
+from shelfledger.session import batched_listing, session_settings
 from shelfledger.sources.folders import Folder
 
 WHOLE_FILE_OPTIONS = {"wholetext": True, "recursiveFileLookup": True}
 
+# Opening this many files in turn takes about as long as starting a job.
+_FEW_FILES = 200
+_ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row (value) per line of a UTF-8 file, or of all files below a folder. Large files are split over tasks."""
@@ -15,6 +21,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.text(path, recursiveFileLookup=True)
 
 
+def first_lines(spark: SparkSession, path: str, few_files: int = _FEW_FILES) -> dict[str, str]:
+    """Each file's first line that isn't blank, without outer spaces. The rest of a large file is never read.
+
+    Beyond `few_files`, each file gets a task that stops early, which no DataFrame operator can express.
+    """
+    lines = spark.read.text(path)
+    if len(files := lines.inputFiles()) <= few_files:
+        return Folder(spark, path).first_lines(files)
+    filled = lines.select("_metadata.file_path", F.trim("value").alias("line")).where(F.col("line") != "")
+    with session_settings(spark, _ONE_TASK_PER_FILE):
+        return dict(filled.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect())
+
+
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row (file_key, landed_at, body) per non-empty file below the folder."""
     with batched_listing(spark):

@@ -44,7 +44,8 @@ def test_impossible_dates_can_be_filtered_on(spark):
 
 
 def test_repaired_date_knows_the_tills_spellings(spark):
-    readable = dict.fromkeys(["2019-01-05", "20190105", "2019/1/5", "2019/01/05", "2019-01-05 00:00:00"], date(2019, 1, 5))
+    spellings = ["2019-01-05", "20190105", "2019/1/5", "2019/01/05", "2019-01-05 00:00:00"]
+    readable = dict.fromkeys(spellings, date(2019, 1, 5))
     unreadable = dict.fromkeys(["2019-1-5", "2019/2/30", "2019-01-05 00:00:01", "05.01.2019", "2019-01-05T", None])
     assert evaluate(spark, dates.repaired_date("text"), readable | unreadable) == readable | unreadable
 

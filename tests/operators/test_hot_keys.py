@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfledger.operators.groups import first_rows, with_group_values
-from shelfledger.operators.hot_keys import find_hot_keys
+from shelfledger.operators.hot_keys import HotKeys
 from shelfledger.operators.joins import lookup_join
 from shelfledger.operators.ordered import position, scan_in_order, with_running_total
 from shelfledger.session import session_settings
@@ -26,9 +26,9 @@ def facts(spark):
 
 
 def test_only_the_large_keys_are_hot(facts):
-    hot = find_hot_keys(facts, ["key"])
+    hot = HotKeys(facts, ["key"])
     assert rows_of(facts.where(hot.matches).select("key").distinct()) == [(None,), ("hot",)]
-    assert not find_hot_keys(facts, ["number"])
+    assert not HotKeys(facts, ["number"])
 
 
 @pytest.mark.parametrize("null_safe", [False, True])

@@ -74,5 +74,8 @@ def test_rows_of_one_period_share_a_running_total(rows):
 
 def test_missing_ranges(rows):
     assert rows_of(ordered.missing_ranges(rows.union(rows), ["key"], "step")) == [
-        (key, low + 1, high - 1) for group in _GROUPS for (key, low, _), (_, high, _) in pairwise(group) if high > low + 1
+        (key, low + 1, high - 1)
+        for group in _GROUPS
+        for (key, low, _), (_, high, _) in pairwise(group)
+        if high > low + 1
     ]

@@ -11,8 +11,9 @@ from tests.comparison import in_order, rows_of
 def test_each_day_gets_its_best_period(spark):
     chance, origin = random.Random(4), date(2019, 1, 1)
     starts = (origin + timedelta(chance.randrange(600)) for _ in range(90))
+    spans = ((start, start + timedelta(chance.choice([-3, 0, 7, 40, 300]))) for start in starts)
     periods = [
-        *((f"k{rank % 9}", start, start + timedelta(chance.choice([-3, 0, 7, 40, 300])), rank) for rank, start in enumerate(starts)),
+        *((f"k{rank % 9}", *span, rank) for rank, span in enumerate(spans)),
         ("k0", None, origin + timedelta(30), 100),
         ("k1", origin + timedelta(500), None, 100),
         ("k2", None, None, -1),

@@ -62,9 +62,8 @@ def test_quantiles_on_the_tables(spark, tables):
 
 
 def test_quantiles_of_a_group_far_larger_than_the_sketch(spark):
-    lines = many_lines(
-        spark, 300_000, store_code="NULL", tender_dept_name="'cash'", order_type="'sale'", tender_detail_amount="id * id"
-    )
+    group = {"store_code": "NULL", "tender_dept_name": "'cash'", "order_type": "'sale'"}
+    lines = many_lines(spark, 300_000, **group, tender_detail_amount="id * id")
     (row,) = rows_of(takings.amount_quantiles(lines))
     assert_quantiles(row, [number**2 for number in range(300_000)])
 

@@ -68,14 +68,16 @@ class TestLaunchPrediction:
     def test_it_beats_the_training_mean(self, spark, large_sample):
         training = sql_rows(_LAUNCHES.format("launch_day <= '2020-05-06'"), large_sample)
         mean = np.mean([math.log1p(units) for *_, units in training])
-        actual, predicted = np.log1p([row[3:] for row in rows_of(launches.launch_sales_prediction(spark, large_sample))]).T
+        rows = rows_of(launches.launch_sales_prediction(spark, large_sample))
+        actual, predicted = np.log1p([row[3:] for row in rows]).T
         assert np.linalg.norm(actual - predicted) / np.linalg.norm(actual - mean) <= 0.8
 
 
 class TestScoreEffects:
     def test_against_least_squares(self, spark, tables):
         categories = sql_rows(
-            """SELECT midlei, list([1, TRY_CAST(dingscore AS DOUBLE), TRY_CAST(yunyingscore AS DOUBLE)]), list(ln(units))
+            """SELECT midlei, list([1, TRY_CAST(dingscore AS DOUBLE), TRY_CAST(yunyingscore AS DOUBLE)]),
+                list(ln(units))
             FROM (SELECT kuanid, color, sum(units) AS units FROM sales GROUP BY ALL)
             JOIN product_master USING (kuanid, color)
             WHERE regexp_full_match(COLUMNS('score$'), '[0-9]{1,9}([.][0-9]{1,2})?') GROUP BY ALL""",
@@ -93,7 +95,8 @@ class TestScoreEffects:
     def test_scores_on_one_line_have_no_fit_and_equal_sales_no_r_squared(self, spark):
         products = [(f"L{n}", "line", f"{n * 0.1:.1f}", f"{n * 0.3 + 1:.1f}", n) for n in range(1, 8)]
         products += [(f"F{n}", "flat", str(n), str(n * n), 3) for n in range(1, 8)]
-        goods = source(spark, GOODS, "color typeid midlei dingscore yunyingscore", (("red", *row[:4]) for row in products))
+        listings = (("red", *row[:4]) for row in products)
+        goods = source(spark, GOODS, "color typeid midlei dingscore yunyingscore", listings)
         sales = ((row[0], "red", "sale", "20200101", f"-{row[4]}") for row in products)
         moves = source(spark, STOCK_MOVES, "kuanid color reasonbian selldate numbian", sales)
         flat, line = rows_of(launches.score_effects(goods, moves))
@@ -104,7 +107,7 @@ class TestScoreEffects:
 class TestCurveClusters:
     @staticmethod
     def checked_clusters(spark, data_dir: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The curves, their clusters and their distances, after checking the products and distances."""
+        """The curves, the clusters' means and the distances, after checking the products and distances."""
         shares = ", ".join(f"sum(if(age // 14 = {fortnight}, units, 0)) / sum(units)" for fortnight in range(13))
         exact = sql_rows(
             f"""SELECT kuanid, color, sum(units), [{shares}] FROM {_AGED_SALES}

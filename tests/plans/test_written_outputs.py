@@ -67,14 +67,16 @@ def test_unreadable_payment_lines_are_quarantined_unchanged(spark, tmp_path):
     tenders = source(spark, TENDERS, columns, [row[:-1] for row in rejected] + accepted)
     typed, quarantine = load_typed_tenders(tenders, str(tmp_path))
     assert rows_of(quarantine.select(*columns.split(), "problem")) == rejected
-    assert rows_of(typed.select("store_code", "sold_at")) == [("S1", datetime(2019, 2, 3, 10)), ("S1", datetime(2020, 1, 1))]
+    repaired = [("S1", datetime(2019, 2, 3, 10)), ("S1", datetime(2020, 1, 1))]
+    assert rows_of(typed.select("store_code", "sold_at")) == repaired
     assert {file.parent.name for file in data_files(tmp_path / "typed")} == {"sale_month=2019-02", "sale_month=2020-01"}
 
 
 def test_rejected_uploads_are_listed_with_their_width(spark, tmp_path):
     bodies = {"good.csv": "," * 9 + "\neast", "narrow.csv": "a,b\n1,2", "empty.csv": "", "log.txt": "started"}
     files = frame(spark, LANDING_FILES_SCHEMA, ((key, datetime(2020, 1, 1), body) for key, body in bodies.items()))
-    assert rows_of(ingest_uploads(files, str(tmp_path)).select("file_key", "line_no", "area")) == [("good.csv", 2, "east")]
+    movements = ingest_uploads(files, str(tmp_path))
+    assert rows_of(movements.select("file_key", "line_no", "area")) == [("good.csv", 2, "east")]
     assert rows_of(spark.read.parquet(str(tmp_path / "rejected_files"))) == [("empty.csv", None), ("narrow.csv", 2)]
 
 

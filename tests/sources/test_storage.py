@@ -1,5 +1,6 @@
 """Text files, object-store settings and the shared folder."""
 
+import gzip
 import os
 from datetime import datetime
 from types import SimpleNamespace
@@ -9,7 +10,7 @@ import pytest
 from shelfledger.sources import scratch
 from shelfledger.sources.folders import Folder
 from shelfledger.sources.object_store import ObjectStore, attach_store
-from shelfledger.sources.text_files import read_landing_folder
+from shelfledger.sources.text_files import first_lines, read_landing_folder
 from tests.comparison import rows_of
 
 # The address and keys are made up for the test.
@@ -25,6 +26,16 @@ def test_landing_files_keep_their_key_time_and_text(spark, tmp_path):
     assert found == [("stock/a+b 100%.csv", datetime(1970, 1, 2), "one\r\ntwo")]
 
 
+@pytest.mark.parametrize("few_files", [0, 10], ids=["by_tasks", "in_turn"])
+def test_first_lines(spark, tmp_path, few_files):
+    (tmp_path / "a b.csv").write_text("\ufeff \r\n\r 华东 \r" + "more\n" * 500_000, encoding="utf-8")
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"packed"))
+    (tmp_path / "d.csv").write_text("one\u2028line\x85", encoding="utf-8")
+    (tmp_path / "blank.csv").write_text("\n \n")
+    found = {file.rsplit("/", 1)[1]: line for file, line in first_lines(spark, str(tmp_path), few_files).items()}
+    assert found == {"a%20b.csv": "华东", "c.csv.gz": "packed", "d.csv": "one\u2028line\x85"}
+
+
 def test_store_settings_reach_hadoop(spark):
     session = spark.newSession()
     attach_store(session, _STORE)

@@ -60,26 +60,29 @@ def at(clock: str, day: str = "2020-03-08") -> datetime:
 
 
 def test_tender_totals_count_every_line_once(spark, folder, feed):
+    columns = "sale_date store_code tender_detail_amount"
     early = [("d1", "S1", "1.10"), ("d1", "S1", "1.10"), ("d2", None, "NaN"), ("d3", "S1", "4")]
     late = [("d1", "S1", "-0.2"), ("d2", "", "x"), ("d0", "S1", "3")]
-    midway, final = feed(TenderTotals(spark, folder), "sale_date store_code tender_detail_amount", early, late)
+    midway, final = feed(TenderTotals(spark, folder), columns, early, late)
     assert midway == [("d1", "S1", 2.2, 2), ("d2", None, None, 1), ("d3", "S1", 4, 1)]
     assert final == [("d0", "S1", 3, 1), ("d1", "S1", 2, 3), ("d2", None, None, 2), ("d3", "S1", 4, 1)]
 
 
 def test_a_correction_withdraws_the_version_before_it(spark, folder, feed):
+    columns = "id modified_time store_code tender_detail_amount"
     early = [("1", "t1", "S1", "10"), ("2", "t5", "S2", "20"), ("3", "t1", "S3", "5"), (None, "t1", "S2", "99")]
     late = [("1", "t2", "S2", "11"), ("1", "t2", "S2", "11"), ("2", "t4", "S4", "7"), ("3", "t2", "S3", "void")]
-    midway, final = feed(CorrectedTakings(spark, folder), "id modified_time store_code tender_detail_amount", early, late)
+    midway, final = feed(CorrectedTakings(spark, folder), columns, early, late)
     assert midway == [(None, "S1", 1, 10), (None, "S2", 1, 20), (None, "S3", 1, 5)]
     assert final == [(None, "S2", 2, 31), (None, "S3", 1, None)]
 
 
 def test_a_late_movement_restates_later_weeks(spark, folder, feed):
     goods = source(spark, GOODS, "typeid color typecolorid smalllei", [("K1", "red", "K1-R", "")] * 2)
+    columns = "kuanid color selldate numbian"
     early = [("K1", "red", "20190108", "x"), ("K1", "red", "20190122", "5")]
     late = [("K1", "red", "20200115", "-1"), ("K1", "red", "20200122", "1"), ("K9", "red", "20200115", "9")]
-    results = feed(WeeklyBalances(spark, folder, goods), "kuanid color selldate numbian", early, late, STOCK_MOVES)
+    results = feed(WeeklyBalances(spark, folder, goods), columns, early, late, STOCK_MOVES)
     series = (None, None, "K1-R")
     assert results == (
         [(*series, 2, None, None), (*series, 4, 10, 10)],
@@ -91,9 +94,10 @@ def test_each_checkout_counts_in_four_periods(spark, folder, feed):
     def line(order: str, clock: str, order_type: str = "sale") -> tuple:
         return "S1", order, order_type, "2020-03-08", clock
 
+    columns = "store_code order_unique_id order_type sale_date sale_time"
     early = [line("A", "02:15:00")] * 2
     late = [line("A", "02:15:00"), line("B", "02:14:59"), line("C", "02:00:00", "void")]
-    _, final = feed(StoreTraffic(spark, folder), "store_code order_unique_id order_type sale_date sale_time", early, late)
+    _, final = feed(StoreTraffic(spark, folder), columns, early, late)
     counts = {"01:15": 1, "01:30": 2, "01:45": 2, "02:00": 2, "02:15": 1}
     assert final == [("S1", at(clock), count) for clock, count in counts.items()]
 
@@ -102,15 +106,17 @@ def test_a_late_line_unites_two_visits(spark, folder, feed):
     def lines(*orders: tuple) -> list[tuple]:
         return [("S1", "P", "2020-03-08", clock, order) for clock, order in orders]
 
+    columns = "store_code tender_openid sale_date sale_time order_unique_id"
     early = lines(("01:40:00", "A"), ("02:30:00", "B"), ("03:00:00", "B"), ("09:00:00", None))
     late = lines(("02:05:00", "A"), ("08:45:00", None), ("03:00:00", "B"))
-    midway, final = feed(PayerVisits(spark, folder), "store_code tender_openid sale_date sale_time order_unique_id", early, late)
+    midway, final = feed(PayerVisits(spark, folder), columns, early, late)
     assert len(midway) == 4
     visits = [("01:40", "02:30", 2), ("03:00", "03:00", 1), ("08:45", "09:00", 0)]
     assert final == [("S1", "P", at(first), at(last), orders) for first, last, orders in visits]
 
 
 def test_a_refund_pairs_with_its_sale_whichever_comes_first(spark, folder, feed):
+    columns = "order_id order_unique_id order_type sale_date sale_time"
     early = [
         ("1", "sold", "sale", "2020-03-01", "12:00:00"),
         ("2", "returned at once", "refund", "2020-03-08", "02:30:00"),
@@ -122,7 +128,7 @@ def test_a_refund_pairs_with_its_sale_whichever_comes_first(spark, folder, feed)
         ("1", "too early", "refund", "2020-03-01", "11:59:59"),
         ("2", "sold", "sale", "2020-03-08", "02:30:00"),
     ]
-    midway, final = feed(RefundPairs(spark, folder), "order_id order_unique_id order_type sale_date sale_time", early, late)
+    midway, final = feed(RefundPairs(spark, folder), columns, early, late)
     assert midway == []
     assert final == [
         ("1", "sold", at("12:00", "2020-03-01"), "just in time", at("12:00", "2020-03-31"), 30 * 86_400),
@@ -142,4 +148,5 @@ def test_an_upload_that_is_sent_again_counts_once(spark, folder, tmp_path):
     for name, body in {"3.csv": upload, "4.csv": upload.replace("5", "x")}.items():
         (inbox / name).write_bytes(body.encode())
     assert crash_and_resume(job, arrivals) == [("S1", "K1", "red", 4, 3)]
-    assert rows_of(job.skipped_files()) == [("2.csv", 10, "copy"), ("3.csv", 10, "copy"), ("narrow.csv", 2, "wrong_width")]
+    skipped = [("2.csv", 10, "copy"), ("3.csv", 10, "copy"), ("narrow.csv", 2, "wrong_width")]
+    assert rows_of(job.skipped_files()) == skipped
