@@ -8,9 +8,11 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from shelfledger.operators.sql_chain import SqlChain, Step
 from shelfledger.plans.intake.line_count import report_line_count
 from shelfledger.plans.nightly import run_nightly
 from shelfledger.plans.offers.extracts import extract_table, preview_table
@@ -20,14 +22,15 @@ from shelfledger.plans.payments.restatement import restate_totals
 from shelfledger.plans.payments.versions import upsert_tenders
 from shelfledger.plans.stock.deliveries import export_weekly_balance
 from shelfledger.plans.stock.incremental_balance import load_movements
+from shelfledger.plans.stock.resumable_export import resume_export
 from shelfledger.plans.students.cohorts import report_birth_cohorts
-from shelfledger.reports import REPORTS
+from shelfledger.reports import REPORTS, run_report
 from shelfledger.session import build_session
 from shelfledger.sources.csv_files import DELIVERY_FORMAT, SOURCE_FORMAT, CsvFormat, read_export
 from shelfledger.sources.database import Database
 from shelfledger.sources.layouts import CSV_EXPORTS, GOODS, STOCK_MOVES, TENDERS
 from shelfledger.sources.object_store import ObjectStore, attach_store
-from shelfledger.sources.tables import table_path, write_table
+from shelfledger.sources.tables import read_table, read_tables, table_path, write_table
 from shelfledger.sources.text_files import read_landing_folder
 from shelfledger.streaming.arrivals import watch_exports, watch_landing_folder
 from shelfledger.streaming.refunds import RefundPairs
@@ -118,8 +121,21 @@ def _import(spark: SparkSession, options: Namespace) -> None:
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made report on a folder of tables."""
-    result = REPORTS[options.report](spark, options.data_dir)
-    (write_table(result, options.output) if options.output else result).show()
+    run_report(spark, options.report, options.data_dir, options.output).show()
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run SQL files in turn on a folder of tables. Each can read the results before it by their file names."""
+    steps = [Step(file.stem, file.read_text(encoding="utf-8"), file.stem in options.keep) for file in options.files]
+    with SqlChain(spark, read_tables(spark, options.data_dir)) as chain:
+        result = chain.run(steps)
+        (write_table(result, options.output) if options.output else result).show()
+
+
+def _export_changes(spark: SparkSession, options: Namespace) -> None:
+    """Deliver each region its weekly stock changes. Run again after a stop, it finishes the rest."""
+    goods, moves = (read_table(spark, options.data_dir, name) for name in ("goods", "stock_moves"))
+    resume_export(goods, moves, options.output).show()
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -193,7 +209,12 @@ def _parser() -> ArgumentParser:
     command("import", _import, "table", "path", "data_dir", table=[*CSV_EXPORTS, "landing_files"])
     commands.add_parser("reports", help="List the ready-made reports.")
     report = command("report", _report, "report", "data_dir", report=sorted(REPORTS))
-    report.add_argument("--output", help="new folder for the whole result, as Parquet")
+    report.add_argument("--output", help="new folder for the report's tables or files")
+    sql = command("sql", _sql, "data_dir")
+    sql.add_argument("files", nargs="+", type=Path)
+    sql.add_argument("--keep", action="append", default=[], metavar="NAME", help="compute this result only once")
+    sql.add_argument("--output", help="new folder for the last result, as Parquet")
+    command("export-changes", _export_changes, "data_dir", "output")
 
     command("load", _load, "job", "path", "folder", "name", job=list(_LOADS))
     streams = [*_PAYMENT_STREAMS, "weekly-balances", "uploaded-stock"]

@@ -22,12 +22,13 @@ class HotKeys:
 
     There can be at most two such keys per shuffle partition, which bounds what is collected here and broadcast
     later. On first use, sizes are estimated from a thin probe of the key columns; a small known `row_count` saves
-    even that. False if there are none.
+    even that. `weight` is the number of rows that each will have become where it matters. False if there are none.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], row_count: int | None = None):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], row_count: int | None = None, weight: int = 1):
         self._key_rows = rows.select(*keys)
         self._row_count = row_count
+        self._weight = weight
 
     def __bool__(self) -> bool:
         return bool(self._fingerprints)
@@ -44,7 +45,7 @@ class HotKeys:
     @cached_property
     def _fingerprints(self) -> list[int]:
         spark = self._key_rows.sparkSession
-        least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+        least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS))) / self._weight
         if self._row_count is not None and self._row_count < least_rows:
             return []
 

@@ -100,9 +100,9 @@ def _measure(files: DataFrame) -> DataFrame:
     )
 
 
-def stock_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stores' raw CSV uploads, loaded into one movement table."""
-    return ingest_uploads(read_table(spark, data_dir, "landing_files"), new_path(spark, "uploads"))
+    return ingest_uploads(read_table(spark, data_dir, "landing_files"), output or new_path(spark, "uploads"))
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,14 +67,14 @@ def load_typed_tenders(tenders: DataFrame, folder: str) -> tuple[DataFrame, Data
     return typed, write_table(rejected, f"{folder}/quarantine")
 
 
-def stock_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_validation_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stock movements that the weekly report would drop or misplace, each with its reason."""
     goods, moves = read_table(spark, data_dir, "goods"), read_table(spark, data_dir, "stock_moves")
-    _, quarantine = quarantine_movements(goods, moves, new_path(spark, "checked-movements"))
+    _, quarantine = quarantine_movements(goods, moves, output or new_path(spark, "checked-movements"))
     return quarantine
 
 
-def tender_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def tender_typed_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The payment lines as a typed table, without the unreadable ones."""
-    typed, _ = load_typed_tenders(read_table(spark, data_dir, "tenders"), new_path(spark, "typed-tenders"))
+    typed, _ = load_typed_tenders(read_table(spark, data_dir, "tenders"), output or new_path(spark, "typed-tenders"))
     return typed

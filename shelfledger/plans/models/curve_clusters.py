@@ -41,7 +41,8 @@ def cluster_curves(
 ) -> DataFrame:
     """Each product's k-means cluster, and the distance from its curve to that cluster's mean curve."""
     curves = checkpoint(sales_curves(moves, report_day, min_units))
-    if curves.isEmpty():
+    # Spark's k-means fails unless it has two different points.
+    if curves.select(_SHARES).distinct().limit(2).count() < 2:
         assigned = curves.withColumn("cluster_id", F.lit(0))
     else:
         points = with_features(curves, _SHARES)

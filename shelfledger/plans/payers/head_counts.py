@@ -38,10 +38,10 @@ def households(tenders: DataFrame) -> DataFrame:
     return linked_groups(tenders, PAYER, ["order_unique_id"])
 
 
-def approx_distinct_payers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_payers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The estimated number of different payers per store and month, with totals, from stored summaries."""
     summaries = payer_summaries(read_table(spark, data_dir, "tenders"))
-    return estimate_payers(write_table(summaries, new_path(spark, "payer-summaries")))
+    return estimate_payers(write_table(summaries, output or new_path(spark, "payer-summaries")))
 
 
 def payer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

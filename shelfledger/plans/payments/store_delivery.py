@@ -28,6 +28,6 @@ def deliver_to_stores(tenders: DataFrame, output: str, one_file: bool = True) ->
     )
 
 
-def tender_export_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def tender_export_by_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Control totals of a delivery of one CSV file of payment lines per store."""
-    return deliver_to_stores(read_table(spark, data_dir, "tenders"), new_path(spark, "store-delivery"))
+    return deliver_to_stores(read_table(spark, data_dir, "tenders"), output or new_path(spark, "store-delivery"))

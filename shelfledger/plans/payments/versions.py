@@ -75,6 +75,7 @@ def version_history(tenders: DataFrame) -> DataFrame:
     return history.select("id", F.col("version_no").cast("int"), "valid_from", "valid_to", *shown, "amount", change)
 
 
-def tender_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def tender_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """An audit history of every payment line."""
-    return write_table(version_history(read_table(spark, data_dir, "tenders")), new_path(spark, "version-history"))
+    history = version_history(read_table(spark, data_dir, "tenders"))
+    return write_table(history, output or new_path(spark, "version-history"))

@@ -60,7 +60,7 @@ def export_change_listing(goods: DataFrame, moves: DataFrame, output: str) -> Da
     return listing
 
 
-def sorted_weekly_change_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def sorted_weekly_change_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Weekly stock changes as one numbered listing, sorted across all its files."""
     goods, moves = read_table(spark, data_dir, "goods"), read_table(spark, data_dir, "stock_moves")
-    return export_change_listing(goods, moves, new_path(spark, "change-listing"))
+    return export_change_listing(goods, moves, output or new_path(spark, "change-listing"))

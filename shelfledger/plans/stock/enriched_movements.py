@@ -45,7 +45,7 @@ def read_area(spark: SparkSession, path: str, area: str | None) -> DataFrame:
     return in_folder.where(F.col("area").eqNullSafe(area)).drop(_AREA_FOLDER)
 
 
-def enriched_movements_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_movements_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every stock movement with its product, subcategory and week."""
     enriched = enrich_movements(read_table(spark, data_dir, "goods"), read_table(spark, data_dir, "stock_moves"))
-    return store_by_area(enriched, new_path(spark, "enriched-movements"))
+    return store_by_area(enriched, output or new_path(spark, "enriched-movements"))

@@ -2,6 +2,7 @@
 
 The export folder holds:
 
+    lines/                         the figures, computed once, so that all runs deliver the same ones
     regions/<region>/run-<n>.csv   the finished file of a region, named after the run that wrote it
     manifest/                      one row per finished region, with control totals read back from its file
     _runs/<n>/                     what run n was writing
@@ -15,20 +16,27 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.text import folder_name, with_empty_as_null
-from shelfledger.plans.stock.weekly_balance import SERIES, weekly_changes
+from shelfledger.plans.stock.weekly_balance import CHANGE_SCHEMA, SERIES, weekly_changes
 from shelfledger.sources.csv_files import KEY_FOLDER, read_delivery, write_csv_per_key
 from shelfledger.sources.folders import Folder
-from shelfledger.sources.scratch import materialize
 from shelfledger.sources.stored_table import StoredTable, TableLayout
 
 COMPLETE_MARKER = "_COMPLETE"
 
+_LINES = TableLayout(CHANGE_SCHEMA)
 _MANIFEST = TableLayout("area string, written_in_run int, row_count bigint, net_quantity bigint")
 
 
-def export_lines(goods: DataFrame, moves: DataFrame) -> DataFrame:
-    """The lines to export, stored so that all runs deliver the same figures. CSV makes empty text null."""
-    return materialize(weekly_changes(with_empty_as_null(goods), with_empty_as_null(moves)))
+def export_lines(goods: DataFrame, moves: DataFrame, output: str) -> DataFrame:
+    """The lines of the export in `output`, as its first run stored them. CSV makes empty text null."""
+    lines = StoredTable(moves.sparkSession, f"{output}/lines", _LINES)
+    lines.commit("all", weekly_changes(with_empty_as_null(goods), with_empty_as_null(moves)))
+    return lines.read()
+
+
+def resume_export(goods: DataFrame, moves: DataFrame, output: str) -> DataFrame:
+    """Start the export in `output`, or finish one that has stopped, and return its manifest."""
+    return export_pending_regions(export_lines(goods, moves, output), output)
 
 
 def read_manifest(spark: SparkSession, output: str) -> DataFrame:

@@ -48,9 +48,10 @@ def similar_stores(moves: DataFrame, threshold: Fraction = Fraction(2, 5)) -> Da
     return similar_sets(assortments, threshold).toDF("store_a", "store_b", "shared_styles", "similarity")
 
 
-def store_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A store table with the periods in which each region, owner and store type held."""
-    return write_table(store_periods(read_table(spark, data_dir, "stock_moves")), new_path(spark, "store-history"))
+    periods = store_periods(read_table(spark, data_dir, "stock_moves"))
+    return write_table(periods, output or new_path(spark, "store-history"))
 
 
 def similar_store_assortments(spark: SparkSession, data_dir: str) -> DataFrame:

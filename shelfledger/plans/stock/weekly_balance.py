@@ -1,19 +1,23 @@
 """Weekly stock change and running balance per region and product."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import or_zero
 from shelfledger.functions.dates import iso_year, week_start
+from shelfledger.operators.hot_keys import HotKeys
 from shelfledger.operators.ordered import so_far
 from shelfledger.plans.movements import PRODUCT, readable_movements, typed_movements
 from shelfledger.plans.products import product_codes
 from shelfledger.sources.tables import read_table
 
 SERIES = ["area", "smalllei", "typecolorid"]
-BALANCE_SCHEMA = "area string, smalllei string, typecolorid string, weekofyear int, sumstock bigint, sumsumstock bigint"
+CHANGE_SCHEMA = "area string, smalllei string, typecolorid string, weekofyear int, sumstock bigint"
+BALANCE_SCHEMA = f"{CHANGE_SCHEMA}, sumsumstock bigint"
+
+_WEEKS_PER_YEAR = 53
 
 
 def weekly_changes(goods: DataFrame, moves: DataFrame) -> DataFrame:
@@ -22,32 +26,27 @@ def weekly_changes(goods: DataFrame, moves: DataFrame) -> DataFrame:
     The same week of different years is one group, and movements with an unreadable date form the null week.
     Movements that match no product are left out.
     """
-    return _changes_per(["weekofyear"], goods, typed_movements(moves).withColumn("weekofyear", F.weekofyear("day")))
+    return _changes_per("weekofyear", goods, _with_week_number(moves))
 
 
 def weekly_balances(goods: DataFrame, moves: DataFrame) -> DataFrame:
     """`weekly_changes` with the running balance (sumsumstock), which starts from zero and the null week."""
-    return _with_balance(weekly_changes(goods, moves))
+    return _with_balance(_changes_per("weekofyear", goods, _with_week_number(moves), _by_hash), "weekofyear")
 
 
 def sorted_weekly_balances(goods: DataFrame, moves: DataFrame) -> DataFrame:
-    """`weekly_balances`, ascending by series and week. The running sum and the sort share one shuffle."""
-    in_ranges = weekly_changes(goods, moves).repartitionByRange(*SERIES)
-    return _with_balance(in_ranges).sortWithinPartitions(*SERIES, "weekofyear")
-
-
-def _with_balance(changes: DataFrame) -> DataFrame:
-    return changes.withColumn("sumsumstock", F.sum("sumstock").over(so_far(SERIES, "weekofyear")))
+    """`weekly_balances`, ascending by series and week, at the cost of no further shuffle."""
+    changes = _changes_per("weekofyear", goods, _with_week_number(moves), _by_range)
+    return _with_balance(changes, "weekofyear").sortWithinPartitions(*SERIES, "weekofyear")
 
 
 def calendar_balances(goods: DataFrame, moves: DataFrame) -> DataFrame:
     """The balance on a true calendar: years stay apart, and quiet weeks appear with the balance carried forward."""
-    weekly = _changes_per(["monday"], goods, readable_movements(moves).withColumn("monday", week_start("day")))
+    changes = _changes_per("monday", goods, readable_movements(moves).withColumn("monday", week_start("day")), _by_hash)
     days_to_next = F.datediff(F.lead("monday").over(Window.partitionBy(*SERIES).orderBy("monday")), "monday")
     return (
-        weekly.withColumns(
-            {"sumsumstock": F.sum("sumstock").over(so_far(SERIES, "monday")), "quiet_days": or_zero(days_to_next - 7)}
-        )
+        _with_balance(changes, "monday")
+        .withColumn("quiet_days", or_zero(days_to_next - 7))
         .withColumn("days_later", F.explode(F.sequence(F.lit(0), "quiet_days", F.lit(7))))
         .withColumn("week_start", F.date_add("monday", "days_later"))
         .select(
@@ -61,16 +60,45 @@ def calendar_balances(goods: DataFrame, moves: DataFrame) -> DataFrame:
     )
 
 
-def _changes_per(period: Sequence[str], goods: DataFrame, movements: DataFrame) -> DataFrame:
+def _changes_per(
+    period: str, goods: DataFrame, movements: DataFrame, gather: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The sumstock of each series and period. `gather` brings the rows of a series together for a window."""
+
+    def per_series(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SERIES, period).agg(F.sum("quantity").alias("sumstock"))
+
     # Summing before the join leaves a best-seller one row per region and week, and turns repeated listings into a
     # factor, so neither side brings a hot key to the join.
-    return (
-        movements.groupBy("area", *PRODUCT, *period)
+    per_listing = (
+        movements.groupBy("area", *PRODUCT, period)
         .agg(F.sum("quantity").alias("quantity"))
         .join(product_codes(goods), PRODUCT)
-        .groupBy(*SERIES, *period)
-        .agg(F.sum(F.col("quantity") * F.col("listings")).alias("sumstock"))
+        .select(*SERIES, period, (F.col("quantity") * F.col("listings")).alias("quantity"))
     )
+    if gather is None:
+        return per_series(per_listing)
+    # A code normally stands for one product, so the second sum can share the window's shuffle. A placeholder code on
+    # many products has to be summed before its rows are gathered.
+    if HotKeys(goods, ["smalllei", "typecolorid"], weight=_WEEKS_PER_YEAR):
+        return gather(per_series(per_listing))
+    return per_series(gather(per_listing))
+
+
+def _by_hash(rows: DataFrame) -> DataFrame:
+    return rows.repartition(*SERIES)
+
+
+def _by_range(rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange(*SERIES)
+
+
+def _with_week_number(moves: DataFrame) -> DataFrame:
+    return typed_movements(moves).withColumn("weekofyear", F.weekofyear("day"))
+
+
+def _with_balance(changes: DataFrame, period: str) -> DataFrame:
+    return changes.withColumn("sumsumstock", F.sum("sumstock").over(so_far(SERIES, period)))
 
 
 def weekly_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The ready-made reports by name. Each takes (spark, data_dir) and reads the source tables from that folder."""
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,9 @@ from shelfledger.plans.stock import (
     weekly_balance,
 )
 from shelfledger.plans.students import cohorts, identities
+from shelfledger.sources.tables import write_table
 
-Report = Callable[[SparkSession, str], DataFrame]
-
-REPORTS: dict[str, Report] = {
+REPORTS: dict[str, Callable[..., DataFrame]] = {
     report.__name__: report
     for report in (
         completeness.late_booking_profile,
@@ -92,3 +92,11 @@ REPORTS: dict[str, Report] = {
         identities.student_identity_groups,
     )
 }
+
+
+def run_report(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
+    """A report's result. The new folder `output` takes the tables or files that it writes, or else that result."""
+    report = REPORTS[name]
+    if "output" in inspect.signature(report).parameters:
+        return report(spark, data_dir, output)
+    return write_table(report(spark, data_dir), output) if output else report(spark, data_dir)

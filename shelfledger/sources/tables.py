@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfledger.sources.folders import Folder
 from shelfledger.sources.layouts import CSV_EXPORTS, LANDING_FILES_SCHEMA, text_schema
 
 _KNOWN_SCHEMAS = {name: text_schema(columns) for name, columns in CSV_EXPORTS.items()} | {
@@ -22,6 +23,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Every table in the folder, by name."""
+    names = (entry.removesuffix(".parquet") for entry in Folder(spark, data_dir).names() if entry.endswith(".parquet"))
+    return {name: read_table(spark, data_dir, name) for name in names}
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows to a new folder and return the stored table. An existing folder is an error."""
     rows.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import ColumnOrName, quotient
 from shelfledger.functions.dates import second_number, seconds_between
+from shelfledger.operators.joins import lookup_join
 from shelfledger.operators.ordered import so_far
 from shelfledger.plans.tender_lines import PAYER
 from shelfledger.sources.scratch import temporary_table
@@ -91,9 +92,9 @@ def _recount(spans: DataFrame, orders: StoredTable) -> DataFrame:
     slots = spans.select(
         *_VISITOR, "visit_start", F.explode(F.sequence(_slot("first_at"), _slot("last_at"))).alias("slot")
     )
+    nearby_orders = orders.lookup(slots.select(_period_of_slot().alias("period")))
     return (
-        orders.lookup(slots.select(_period_of_slot().alias("period")))
-        .join(slots, [*_VISITOR, "slot"])
+        lookup_join(nearby_orders, slots, [*_VISITOR, "slot"])
         .groupBy(*_VISITOR, F.col("visit_start").alias("first_at"))
         .agg(F.max("last_at").alias("last_at"), F.count_distinct("order_unique_id").alias("order_count"))
     )

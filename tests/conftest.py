@@ -12,7 +12,12 @@ from tests import variants
 # Small tables take the plans of large ones: a key is hot from 20 rows on, and Spark broadcasts nothing unasked.
 LARGE_DATA_SETTINGS = {HOT_KEY_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
-_VARIANTS = {"awkward": variants.with_awkward_values, "hot": variants.with_hot_keys, "empty": variants.emptied}
+_VARIANTS = {
+    "awkward": variants.with_awkward_values,
+    "hot": variants.with_hot_keys,
+    "crowded": variants.with_crowded_values,
+    "empty": variants.emptied,
+}
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfledger.plans.models import curve_clusters, demand, launches, payer_returns, recommendations
-from shelfledger.sources.layouts import GOODS, STOCK_MOVES
+from shelfledger.sources.layouts import GOODS, STOCK_MOVES, TENDERS
 from shelfledger.sources.tables import read_table
 from tests.builders import source
 from tests.comparison import rows_of, sql_rows
@@ -36,6 +36,22 @@ def assert_facts_and_predictions(result, facts: list[tuple], highest: float = 1e
     assert all(0 <= row[-1] <= highest for row in rows)
 
 
+def test_models_cope_with_a_single_example(spark):
+    goods = source(spark, GOODS, "typeid color smalllei", [("old", "red", "tee"), ("new", "red", "tee")])
+    first_sales = {"old": "20200101", "new": "20201001"}
+    sales = (("east", "S1", style, "red", "sale", day, "-40") for style, day in first_sales.items())
+    moves = source(spark, STOCK_MOVES, "area stockid kuanid color reasonbian selldate numbian", sales)
+    visits = [("P1", "sale", "2020-01-01"), ("P2", "sale", "2020-01-01"), ("P2", "sale", "2020-09-01")]
+    tenders = source(spark, TENDERS, "tender_openid order_type sale_date", visits)
+
+    assert rows_of(launches.predict_launches(goods, moves))[0][3:] == pytest.approx((40, 40))
+    assert rows_of(curve_clusters.cluster_curves(moves)) == [("old", "red", 40, 0, 0)]
+    assert rows_of(recommendations.recommend_styles(recommendations.styles_sold(moves))) == []
+    assert [row[-1] for row in rows_of(payer_returns.predict_returns(tenders))] == pytest.approx([0.5, 0.5], abs=1e-3)
+    forecasts = rows_of(demand.forecast_demand(goods, moves.where("kuanid = 'new'"), weeks=2))
+    assert [row[-1] for row in forecasts] == pytest.approx([40, 40])
+
+
 class TestDemandForecast:
     def test_series_and_actual_units(self, spark, tables):
         facts = f"""SELECT area, smalllei, DATE '2020-10-05' + 7 * week::INTEGER AS monday,

@@ -44,11 +44,32 @@ def test_the_nightly_run_writes_every_result(exports, tmp_path):
     }
 
 
-def test_reports_run_on_imported_exports(spark, exports, tmp_path):
+@pytest.fixture
+def imported(exports, tmp_path):
+    """A folder with the product list and the movements as tables."""
     for table in ("goods", "stock_moves"):
         run("import", table, exports / table, tmp_path / "tables")
-    run("report", "weekly_stock_balance", tmp_path / "tables", "--output", tmp_path / "out")
-    assert rows_of(spark.read.parquet(str(tmp_path / "out")).select("weekofyear", "sumsumstock")) == [(1, 5), (2, 3)]
+    return tmp_path / "tables"
+
+
+def test_a_report_leaves_its_result_or_its_own_files(spark, imported, tmp_path):
+    run("report", "weekly_stock_balance", imported, "--output", tmp_path / "table")
+    assert rows_of(spark.read.parquet(str(tmp_path / "table")).select("weekofyear", "sumsumstock")) == [(1, 5), (2, 3)]
+    run("report", "sorted_weekly_change_export", imported, "--output", tmp_path / "listing")
+    assert [len(csv_lines(file)) for file in data_files(tmp_path / "listing")] == [3]
+
+
+def test_sql_files_read_each_others_results(imported, tmp_path, capsys):
+    (tmp_path / "matched.sql").write_text("SELECT numbian FROM stock_moves JOIN goods ON kuanid = typeid")
+    (tmp_path / "total.sql").write_text("SELECT 1000 + sum(int(numbian)) AS total FROM matched")
+    run("sql", imported, tmp_path / "matched.sql", tmp_path / "total.sql", "--keep", "matched")
+    assert "1003" in capsys.readouterr().out
+
+
+def test_a_finished_export_is_not_written_again(imported, tmp_path):
+    for _ in range(2):
+        run("export-changes", imported, tmp_path / "out")
+    assert [file.name for file in data_files(tmp_path / "out" / "regions")] == ["run-1.csv"]
 
 
 def test_a_load_is_applied_to_its_table(spark, exports, tmp_path):

@@ -1,4 +1,4 @@
-"""Harder versions of the sample tables: awkward values, hot keys, and no rows at all."""
+"""Harder versions of the sample tables: awkward values, hot keys, ties everywhere, and no rows at all."""
 
 import random
 from collections.abc import Callable
@@ -120,7 +120,7 @@ def _awkward_offer(offer: dict, chance: random.Random) -> dict:
 
 
 _HOT_COLUMNS = {
-    "goods": [["smalllei", "midlei"]],
+    "goods": [["smalllei", "midlei", "typecolorid"]],
     "stock_moves": [["area", "stockid"], ["kuanid", "color"], ["stockid", "kuanid", "color"], ["area", "selldate"]],
     "tenders": [
         ["id"],
@@ -141,3 +141,38 @@ def with_hot_keys(name: str, rows: Rows, chance: random.Random) -> Rows:
         hot = {column: model[column] for column in columns}
         rows = [row | hot if chance.random() < 1 / 3 else row for row in rows]
     return rows
+
+
+# A few values for each column, on both sides of the limits that the reports draw.
+_CROWDED_VALUES = {
+    "area": "east west",
+    "stockid": "S1 S2 S3 S4",
+    "store_code": "S1 S2",
+    "kuanid": "K1 K2 K3 K4 K5 K6 K7 K8 K9",
+    "typeid": "K0 K1 K2 K3 K4 K5 K6 K7 K8",
+    "color": "red blue grey",
+    "owner": "us them",
+    "sellmonth": "202010 202011 202012",
+    "selldate": "20191230 20200703 20200704 20201001 20201002 20201130 20201201 20201203 20201204 20201208 20201231",
+    "reasonbian": "sale sale return receipt transfer_in transfer_out count",
+    "numbian": "-2 -1 0 1 2",
+    "id": " ".join(str(number) for number in range(600)),
+    "create_time": "early late",
+    "uuid": "u1 u2",
+    "order_unique_id": " ".join(f"U{number}" for number in range(40)),
+    "order_id": " ".join(f"O{number}" for number in range(60)),
+    "order_type": "sale sale refund",
+    "tender_openid": "P1 P2 P3",
+    "tender_detail_amount": "5 5.0 -5 0",
+    "business_date": "2020-12-01 2020-12-31",
+    "sale_date": "2019-12-01 2020-09-30 2020-12-01 2020-12-31 2021-01-01",
+    "sale_time": "00:00:00 00:02:00 00:04:01 00:34:00 01:04:00 23:30:01 23:59:00",
+}
+
+
+def with_crowded_values(name: str, rows: Rows, chance: random.Random) -> Rows:
+    """Every column drawn from a few values and null, so that ties, equal sums and exact limits are everywhere."""
+    pools = {column: [None, *values.split() * 6] for column, values in _CROWDED_VALUES.items() if column in rows[0]}
+    if name == "tenders":
+        pools["modified_time"] = [None, "2020-11-30 23:59:59", "2020-12-01 00:00:00"]
+    return [row | {column: chance.choice(pool) for column, pool in pools.items()} for row in rows]
