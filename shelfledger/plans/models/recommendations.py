@@ -12,6 +12,7 @@ from shelfledger.operators.hot_keys import HotKeys
 from shelfledger.operators.joins import lookup_join
 from shelfledger.operators.ordered import missing_ranges, sort_and_number
 from shelfledger.operators.similarity import affinities
+from shelfledger.session import shuffle_width
 from shelfledger.sources.scratch import materialize
 from shelfledger.sources.tables import read_table
 
@@ -72,7 +73,9 @@ def _neighbour_votes(members: DataFrame, neighbours: int, hot_stores: HotKeys) -
         .where(F.col("count") <= F.col("peer_count") * _COMPARABLE_RANGE)
     )
     nearest = first_rows(comparable, ["peer"], [F.desc("links"), "owner"], neighbours)
-    voted = lookup_join(members, nearest, ["owner"], hot=hot_stores)
+    # These few rows become many votes, so they must not end up in as few tasks as their own size would need.
+    spread = nearest.repartition(shuffle_width(members.sparkSession), "peer")
+    voted = lookup_join(members, spread, ["owner"], hot=hot_stores)
     return voted.select(F.col("peer").alias("owner"), "item", (F.col("links") * F.col("links")).alias("votes"))
 
 

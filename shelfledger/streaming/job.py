@@ -68,20 +68,24 @@ class StreamJob(ABC):
 
 
 class StatefulJob(StreamJob):
-    """A job that runs wholly on the stream, and stores the rows that each batch emits in one table.
+    """A job that keeps what it must remember in Spark's state store, and its result in one table.
 
     Its state is divided by `spark.sql.shuffle.partitions` as that is set at the first start.
     """
 
     layout: TableLayout
 
+    def changes(self, batch: DataFrame) -> DataFrame:
+        """The rows to store for what a batch emits."""
+        return batch
+
     def apply(self, batch: DataFrame, load: str) -> None:
         table = self.table("result", self.layout)
         if load in table.loads():
             # Spark saves a batch's state only when its rows are read, even if the table already has them.
             batch.write.format("noop").save(mode="append")
         else:
-            table.commit(load, batch)
+            table.commit(load, self.changes(batch))
 
     def result(self) -> DataFrame:
         return self.table("result", self.layout).read()

@@ -8,7 +8,7 @@ from shelfledger.functions.dates import second_number, seconds_between
 from shelfledger.plans.tender_lines import is_order_type
 from shelfledger.sources.stored_table import TableLayout
 from shelfledger.streaming.job import StatefulJob
-from shelfledger.streaming.till_events import distinct_events, timed_lines
+from shelfledger.streaming.till_events import thin_out_copies, timed_lines
 
 RETURN_SECONDS = 30 * 86_400
 # Part of the stored state's key, so it can't change once a job has started.
@@ -35,6 +35,7 @@ class RefundPairs(StatefulJob):
         )
         refunds = (
             _orders(arrivals, "refund")
+            .distinct()
             .toDF("order_id", "refund_order", "refunded_at", "period")
             .withColumn("period", F.explode(F.array("period", F.col("period") - 1)))
             .withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
@@ -44,10 +45,12 @@ class RefundPairs(StatefulJob):
             .withColumn("wait_seconds", seconds_between("sold_at", "refunded_at"))
             .where(F.col("wait_seconds").between(0, RETURN_SECONDS))
             .drop("period", "salt")
+            # Few sales are ever refunded, so remembering the pairs takes far less state than remembering every sale.
+            .distinct()
         )
 
 
 def _orders(tenders: DataFrame, order_type: str) -> DataFrame:
-    """The different (order_id, order_unique_id, at, period) of one type of order."""
-    events = distinct_events(timed_lines(tenders.where(is_order_type(order_type)), "order_id", "order_unique_id"))
+    """The (order_id, order_unique_id, at, period) of one type of order."""
+    events = thin_out_copies(timed_lines(tenders.where(is_order_type(order_type)), "order_id", "order_unique_id"))
     return events.withColumn("period", quotient(second_number("at"), RETURN_SECONDS))

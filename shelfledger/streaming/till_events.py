@@ -16,15 +16,15 @@ def timed_lines(tenders: DataFrame, *required: str, optional: Sequence[str] = ()
     return timed.where(F.col("at").isNotNull()).select(*required, *optional, "at")
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Each different row of a stream, once.
+def thin_out_copies(events: DataFrame) -> DataFrame:
+    """The same rows, without the copies that lie close together in the input.
 
-    On a stream, `distinct` shuffles every copy of a row to the same task. Copies are therefore thinned out first
-    where they are read, so that a till stuck resending one line doesn't hold up the batch.
+    On a stream, `distinct` and joins shuffle every copy of a row to the same task, without combining any first. With
+    this step before them, a till that is stuck resending one line doesn't hold up the batch.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return events.mapInArrow(thin_out, events.schema).distinct()
+    return events.mapInArrow(thin_out, events.schema)

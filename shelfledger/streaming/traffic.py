@@ -6,23 +6,26 @@ from pyspark.sql import functions as F
 from shelfledger.plans.tender_lines import is_order_type
 from shelfledger.sources.stored_table import TableLayout
 from shelfledger.streaming.job import StatefulJob
-from shelfledger.streaming.till_events import distinct_events, timed_lines
+from shelfledger.streaming.till_events import thin_out_copies, timed_lines
 
 
 class StoreTraffic(StatefulJob):
     """Each store's checkouts in the hour from every full quarter of an hour.
 
     A checkout is an order at one time in one store, so split payments, resent lines and corrections count once.
+    Only the checkouts are kept as state; each batch adds the counts of its new ones to the table.
     """
 
-    output_mode = "update"
     layout = TableLayout(
-        "store_code string, period_start timestamp_ntz, checkouts bigint", keys=["store_code", "period_start"]
+        "store_code string, period_start timestamp_ntz, checkouts bigint",
+        keys=["store_code", "period_start"],
+        additive=True,
     )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return (
-            distinct_events(timed_lines(arrivals.where(is_order_type("sale")), "store_code", "order_unique_id"))
-            .groupBy("store_code", F.window("at", "60 minutes", "15 minutes")["start"].alias("period_start"))
-            .agg(F.count("*").alias("checkouts"))
-        )
+        lines = timed_lines(arrivals.where(is_order_type("sale")), "store_code", "order_unique_id")
+        return thin_out_copies(lines).distinct()
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        period_start = F.window("at", "60 minutes", "15 minutes")["start"].alias("period_start")
+        return batch.groupBy("store_code", period_start).agg(F.count("*").alias("checkouts"))
