@@ -29,7 +29,7 @@ from shelfledger.session import build_session
 from shelfledger.sources.csv_files import DELIVERY_FORMAT, SOURCE_FORMAT, CsvFormat, read_export
 from shelfledger.sources.database import Database
 from shelfledger.sources.layouts import CSV_EXPORTS, GOODS, STOCK_MOVES, TENDERS
-from shelfledger.sources.object_store import ObjectStore, attach_store
+from shelfledger.sources.object_store import ObjectStore
 from shelfledger.sources.tables import read_table, read_tables, table_path, write_table
 from shelfledger.sources.text_files import read_landing_folder
 from shelfledger.streaming.arrivals import watch_exports, watch_landing_folder
@@ -63,9 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.command == "watch" and options.job == "weekly-balances" and not options.goods:
         parser.error("weekly-balances needs --goods")
-    spark = build_session(f"shelfledger {options.command}")
-    attach_store(spark, _store(options))
-    options.run(spark, options)
+    options.run(build_session(f"shelfledger {options.command}", _store_settings(options)), options)
 
 
 def _weekly_balance(spark: SparkSession, options: Namespace) -> None:
@@ -159,9 +157,13 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     job.result().show()
 
 
-def _store(options: Namespace) -> ObjectStore | None:
+def _store_settings(options: Namespace) -> dict[str, str]:
+    """The store as start-up settings, so that the shared folder can lie in it too."""
+    if not options.endpoint:
+        return {}
     keys = os.environ.get("AWS_ACCESS_KEY_ID"), os.environ.get("AWS_SECRET_ACCESS_KEY")
-    return ObjectStore(options.endpoint, *keys, region=options.region) if options.endpoint else None
+    store = ObjectStore(options.endpoint, *keys, region=options.region)
+    return {f"spark.hadoop.{name}": value for name, value in store.settings().items()}
 
 
 def _database(options: Namespace) -> Database:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import ColumnOrName, as_column
 
-_READABLE_NAME_LENGTH = 80
+_READABLE_NAME_LENGTH = 40
 
 
 def matches(text: ColumnOrName, pattern: str) -> Column:
@@ -36,12 +36,12 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def folder_name(key: ColumnOrName) -> Column:
-    """A short ASCII folder name of its own for each key, null and empty text included.
+def folder_name(key: ColumnOrName, ascii_only: bool = False) -> Column:
+    """A short folder name of its own for each key, null and empty text included: its letters and digits, and a digest.
 
-    The readable part is only a label. The digest keeps keys apart that are too long for a file name, differ only in
-    case, or use characters that the file system can't store.
+    The digest keeps keys apart that are too long for a file name, or differ only in case or punctuation.
     """
     text = as_column(key).cast("string")
-    label = F.regexp_replace(F.substring(text, 1, _READABLE_NAME_LENGTH), "[^0-9A-Za-z]", "_")
-    return F.coalesce(F.concat(label, F.lit("-"), F.substring(F.sha2(text, 256), 1, 32)), F.lit("null"))
+    unsafe = "[^0-9A-Za-z]" if ascii_only else r"[^0-9\p{L}]"
+    label = F.regexp_replace(F.substring(text, 1, _READABLE_NAME_LENGTH), unsafe, "_")
+    return F.coalesce(F.concat(label, F.lit("-"), F.substring(F.sha2(text, 256), 1, 24)), F.lit("null"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.operators.ordered import sort_and_number
 from shelfledger.plans.stock.weekly_balance import BALANCE_SCHEMA, SERIES, sorted_weekly_balances, weekly_changes
-from shelfledger.session import session_settings, shuffle_width
+from shelfledger.session import SHUFFLE_WIDTH_SETTING, session_settings, shuffle_width
 from shelfledger.sources import layouts
 from shelfledger.sources.csv_files import (
     SOURCE_FORMAT,
@@ -54,7 +54,7 @@ def export_change_listing(goods: DataFrame, moves: DataFrame, output: str) -> Da
     """
     spark = moves.sparkSession
     require_unused(spark, output)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(min(shuffle_width(spark), _MOST_FILES))}):
+    with session_settings(spark, {SHUFFLE_WIDTH_SETTING: str(min(shuffle_width(spark), _MOST_FILES))}):
         listing = sort_and_number(weekly_changes(goods, moves), [*SERIES, "weekofyear"], "line_no")
     write_csv(listing, output)
     return listing

@@ -15,9 +15,9 @@ the next run writes those regions afresh.
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.functions.text import folder_name, with_empty_as_null
+from shelfledger.functions.text import with_empty_as_null
 from shelfledger.plans.stock.weekly_balance import CHANGE_SCHEMA, SERIES, weekly_changes
-from shelfledger.sources.csv_files import KEY_FOLDER, read_delivery, write_csv_per_key
+from shelfledger.sources.csv_files import KEY_FOLDER, key_folder, read_delivery, write_csv_per_key
 from shelfledger.sources.folders import Folder
 from shelfledger.sources.stored_table import StoredTable, TableLayout
 
@@ -55,7 +55,7 @@ def export_pending_regions(lines: DataFrame, output: str, stop_after: int | None
     if not folder.exists(COMPLETE_MARKER):
         run = max(map(int, folder.names("_runs")), default=0) + 1
         folder.mark(f"_runs/{run}/_STARTED")
-        regions = lines.select("area").distinct().select("area", folder_name("area").alias("name")).orderBy("area")
+        regions = lines.select("area").distinct().withColumn("name", key_folder(spark, "area")).orderBy("area")
         pending = [region for region in regions.collect() if not _csv_files(folder, f"regions/{region.name}")]
         chosen = pending[:stop_after]
         _write_regions(lines, folder, run, chosen)
@@ -80,7 +80,7 @@ def _record_regions(lines: DataFrame, folder: Folder, run: int) -> None:
     """Enter every finished file that the manifest lacks, also those of a run that stopped just before this step."""
     spark = lines.sparkSession
     manifest = _manifest(spark, folder.path)
-    recorded = {region for (region,) in manifest.read().select(folder_name("area")).collect()}
+    recorded = {region for (region,) in manifest.read().select(key_folder(spark, "area")).collect()}
     paths = [f"{folder.path}/regions/{region}" for region in folder.names("regions") if region not in recorded]
     writing_run = F.regexp_extract("file", r"run-([0-9]+)", 1).cast("int")
     manifest.commit(

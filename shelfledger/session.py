@@ -5,6 +5,8 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_WIDTH_SETTING = "spark.sql.shuffle.partitions"
+
 # No result depends on these. Master, memory and shuffle width belong to the deployment.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -47,4 +49,4 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_WIDTH_SETTING))

@@ -5,11 +5,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfledger.session import session_settings
+from shelfledger.session import SHUFFLE_WIDTH_SETTING, session_settings, shuffle_width
 from shelfledger.sources.stored_table import StoredTable, TableLayout
 
 # State never expires, so it is kept off the heap, and a batch saves only what it has changed.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -44,18 +44,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result as of the last finished batch. It can be read while the job runs."""
 
-    def start(self, arrivals: DataFrame, every: str | None = "10 minutes") -> StreamingQuery:
-        """Start or resume the job. With `every=None`, it ends once it has worked through what has arrived."""
+    def start(self, arrivals: DataFrame, every: str | None) -> StreamingQuery:
+        """Start or resume the job, with a batch `every` so often. With None, it ends once it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.prepare(arrivals)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda batch, batch_id: self.apply(batch, f"batch-{batch_id}"))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
+            .start()
         )
-        with session_settings(self.spark, _STATE_SETTINGS):
-            return writer.start()
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
         """Work through everything that has arrived since the last run, and return the result."""
@@ -70,11 +69,21 @@ class StreamJob(ABC):
 class StatefulJob(StreamJob):
     """A job that keeps what it must remember in Spark's state store, and its result in one table.
 
-    Its state is divided by `spark.sql.shuffle.partitions` as that is set at the first start.
+    The state keeps the number of partitions that it first started with: `state_partitions`, or else the session's
+    shuffle width. About one per core is right, since each is saved with every batch.
     """
 
     layout: TableLayout
 
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
+        super().__init__(spark, folder)
+        self._state_partitions = state_partitions or shuffle_width(spark)
+
+    def start(self, arrivals: DataFrame, every: str | None) -> StreamingQuery:
+        settings = {name: self.spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        with session_settings(self.spark, settings | {SHUFFLE_WIDTH_SETTING: str(self._state_partitions)}):
+            return super().start(arrivals, every)
+
     def changes(self, batch: DataFrame) -> DataFrame:
         """The rows to store for what a batch emits."""
         return batch

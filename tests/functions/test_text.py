@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfledger.functions import raw_files, text
@@ -13,11 +14,13 @@ def test_case_changes_touch_only_ascii_letters(spark):
     assert evaluate(spark, text.ascii_lower("text"), ["S01I", "AİÉ"]) == {"S01I": "s01i", "AİÉ": "aİÉ"}
 
 
-def test_every_key_gets_a_safe_folder_name_of_its_own(spark):
-    keys = [None, "null", "", " ", "007", "7", "a/b", "a_b", "A_B", "华东", "华北", "..", "x" * 999, "x" * 1000]
-    names = evaluate(spark, text.folder_name("text"), keys).values()
-    assert len({name.lower() for name in names}) == len(keys)
-    assert all(re.fullmatch(r"[\w-]{1,120}", name, re.ASCII) for name in names)
+@pytest.mark.parametrize("ascii_only", [False, True])
+def test_every_key_gets_a_safe_folder_name_of_its_own(spark, ascii_only):
+    keys = [None, "null", "", " ", "007", "7", "a/b", "a_b", "A_B", "华东", "华北", "..", "𠀀" * 999, "𠀀" * 1000]
+    names = evaluate(spark, text.folder_name("text", ascii_only), keys)
+    assert len({name.lower() for name in names.values()}) == len(keys)
+    assert all(re.fullmatch(r"[\w-]+", name) and len(name.encode()) < 200 for name in names.values())
+    assert names["华东"].startswith("__-" if ascii_only else "华东-")
 
 
 def test_fields_of_a_line(spark):
