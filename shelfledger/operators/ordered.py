@@ -177,12 +177,28 @@ def with_running_total(
     return ordinary.unionByName(lookup_join(hot_rows, totals, [*keys, period], null_safe=True))
 
 
-def missing_ranges(rows: DataFrame, keys: Sequence[str], number: str, *, hot: HotKeys | None = None) -> DataFrame:
+def missing_ranges(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """The runs of integers that each group lacks between its lowest and highest: first_missing, last_missing."""
-    present = rows.select(*keys, number).distinct()
-    hot = HotKeys(rows, keys) if hot is None else hot
     return (
-        scan_in_order(present, keys, [number], hot=hot, below=previous(number))
+        scan_in_order(materialize(_run_ends(rows, keys, number)), keys, [number], below=previous(number))
+        .where(F.col("starts_run") & (F.col("below") + 1 < F.col(number)))
         .select(*keys, (F.col("below") + 1).alias("first_missing"), (F.col(number) - 1).alias("last_missing"))
-        .where(F.col("first_missing") <= F.col("last_missing"))
+    )
+
+
+def _run_ends(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """The numbers that start or end a run of consecutive ones, within blocks of 64.
+
+    A block is packed into the bits of one value before the shuffle, so dense numbers cost little to move.
+    """
+    value, bits = F.col(number).cast("bigint"), F.col("bits")
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(value, 64).cast("int"))
+    starts = F.bit_get(bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1))), "bit") == 1
+    ends = F.bit_get(bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1))), "bit") == 1
+    return (
+        rows.groupBy(*keys, (value - F.pmod(value, 64)).alias("block"))
+        .agg(F.bit_or(own_bit).alias("bits"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(starts | ends)
+        .select(*keys, (F.col("block") + F.col("bit")).alias(number), starts.alias("starts_run"))
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelfledger.functions.columns import all_present
 from shelfledger.functions.dates import compact_date
 from shelfledger.operators.groups import first_rows
-from shelfledger.operators.hot_keys import HotKeys
 from shelfledger.operators.joins import lookup_join
 from shelfledger.operators.ordered import missing_ranges, sort_and_number
 from shelfledger.operators.similarity import affinities
@@ -45,11 +44,10 @@ def recommend_styles(sold: DataFrame, places: int = 10, neighbours: int = 10) ->
     # From here on a style goes by its rank in popularity, `item`.
     styles = sort_and_number(known.groupBy("kuanid").count(), [F.desc("count"), "kuanid"], "item")
     members = materialize(lookup_join(known, styles, ["kuanid"]).select("owner", "item"))
-    hot_stores = HotKeys(members, ["owner"])
 
     unsold = (
-        _neighbour_votes(members, neighbours, hot_stores)
-        .unionByName(_most_popular_lacking(members, styles.count(), places, hot_stores).withColumn("votes", F.lit(0)))
+        _neighbour_votes(members, neighbours)
+        .unionByName(_most_popular_lacking(members, styles.count(), places).withColumn("votes", F.lit(0)))
         .groupBy("owner", "item")
         .agg(F.sum("votes").alias("votes"))
         .join(members, ["owner", "item"], "left_anti")
@@ -63,7 +61,7 @@ def recommend_styles(sold: DataFrame, places: int = 10, neighbours: int = 10) ->
     return placed.select(F.col("owner").alias("stockid"), "place", "kuanid", "score")
 
 
-def _neighbour_votes(members: DataFrame, neighbours: int, hot_stores: HotKeys) -> DataFrame:
+def _neighbour_votes(members: DataFrame, neighbours: int) -> DataFrame:
     """One vote per style of each neighbour, which is at most a fixed multiple of the store's own rows."""
     ranges = members.groupBy("owner").count()
     comparable = (
@@ -74,15 +72,15 @@ def _neighbour_votes(members: DataFrame, neighbours: int, hot_stores: HotKeys) -
     )
     nearest = first_rows(comparable, ["peer"], [F.desc("links"), "owner"], neighbours)
     # These few rows become many votes, so they must not end up in as few tasks as their own size would need.
-    spread = nearest.repartition(shuffle_width(members.sparkSession), "peer")
-    voted = lookup_join(members, spread, ["owner"], hot=hot_stores)
+    spread = nearest.repartition(shuffle_width(members.sparkSession), "owner", "peer")
+    voted = lookup_join(members, spread, ["owner"])
     return voted.select(F.col("peer").alias("owner"), "item", (F.col("links") * F.col("links")).alias("votes"))
 
 
-def _most_popular_lacking(members: DataFrame, styles: int, places: int, hot_stores: HotKeys) -> DataFrame:
+def _most_popular_lacking(members: DataFrame, styles: int, places: int) -> DataFrame:
     """At least the `places` most popular styles that each store lacks, read off the first gaps in its own ranks."""
     ends = members.select("owner", F.explode(F.lit([0, styles + 1])).alias("item"))
-    gaps = missing_ranges(members.unionByName(ends), ["owner"], "item", hot=hot_stores)
+    gaps = missing_ranges(members.unionByName(ends), ["owner"], "item")
     ranks = F.sequence("first_missing", F.least("last_missing", F.col("first_missing") + places - 1))
     return first_rows(gaps, ["owner"], ["first_missing"], places).select("owner", F.explode(ranks).alias("item"))
 

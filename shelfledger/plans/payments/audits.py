@@ -9,7 +9,6 @@ from shelfledger.functions.columns import all_present, quotient, with_parsed
 from shelfledger.functions.dates import second_number
 from shelfledger.functions.numbers import serial_number
 from shelfledger.operators.groups import first_rows
-from shelfledger.operators.hot_keys import HotKeys
 from shelfledger.operators.ordered import missing_ranges, previous, scan_in_order
 from shelfledger.plans.tender_lines import PAYER, is_order_type, latest_versions, line_amount, line_time, store_takings
 from shelfledger.sources.scratch import checkpoint
@@ -42,7 +41,7 @@ def find_receipt_gaps(tenders: DataFrame) -> DataFrame:
     """The runs of receipt numbers that each store's export lacks, which show lost uploads."""
     lines = tenders.where(all_present("store_code"))
     receipts = with_parsed(lines, receipt=serial_number("order_no")).where(all_present("receipt"))
-    gaps = missing_ranges(receipts, ["store_code"], "receipt", hot=HotKeys(lines, ["store_code"]))
+    gaps = missing_ranges(receipts, ["store_code"], "receipt")
     return gaps.withColumn("missing_count", F.col("last_missing") - F.col("first_missing") + 1)
 
 

@@ -4,12 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfledger.session import session_settings
 from shelfledger.sources.folders import Folder
 from shelfledger.sources.layouts import CSV_EXPORTS, LANDING_FILES_SCHEMA, text_schema
 
 _KNOWN_SCHEMAS = {name: text_schema(columns) for name, columns in CSV_EXPORTS.items()} | {
     "landing_files": LANDING_FILES_SCHEMA
 }
+# A task that may keep a file open for each subfolder needn't sort its rows by subfolder first.
+_OPEN_FILES_PER_TASK = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,5 +34,6 @@ def read_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows to a new folder and return the stored table. An existing folder is an error."""
-    rows.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
+    with session_settings(rows.sparkSession, _OPEN_FILES_PER_TASK if partition_by else {}):
+        rows.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -79,3 +79,10 @@ def test_missing_ranges(rows):
         for (key, low, _), (_, high, _) in pairwise(group)
         if high > low + 1
     ]
+
+
+def test_missing_ranges_at_the_edges_of_blocks(spark):
+    gaps = [(-65, -64), (-1, 0), (63, 63), (128, 128), (192, 319), (400, 2**63 - 2)]
+    present = {*range(-100, 400), 2**63 - 1} - {number for low, high in gaps[:-1] for number in range(low, high + 1)}
+    numbers = frame(spark, "key int, number bigint", ((1, number) for number in present))
+    assert rows_of(ordered.missing_ranges(numbers, ["key"], "number").drop("key")) == gaps
