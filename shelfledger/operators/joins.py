@@ -31,14 +31,15 @@ def lookup_join(
 ) -> DataFrame:
     """An inner or left join that keeps the hot keys of `facts` spread out.
 
-    A lookup within `spark.sql.autoBroadcastJoinThreshold` is left to Spark to broadcast. Beyond that, a hot key's
+    A side within `spark.sql.autoBroadcastJoinThreshold` is left to Spark to broadcast. Beyond that, a hot key's
     rows are salted by their values and their current partition, so identical rows spread too and a retried task
     salts them the same way. Only the lookup rows of hot keys are repeated. Select the needed columns of `facts` first.
 
     Pass `hot` when the hot keys are cheaper to find in the table that `facts` is derived from.
     """
     hot = HotKeys(facts, keys) if hot is None else hot
-    if not _is_broadcast_size(lookup) and hot:
+    broadcast_sides = (lookup, facts) if how == "inner" else (lookup,)
+    if not any(map(_is_broadcast_size, broadcast_sides)) and hot:
         salts = _SALTS_PER_PARTITION * shuffle_width(facts.sparkSession)
         salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
         facts = facts.withColumn(_SALT, F.when(hot.matches, salt).otherwise(0))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from shelfledger.functions.columns import or_zero
 from shelfledger.functions.dates import iso_year, week_start
 from shelfledger.operators.hot_keys import HotKeys
+from shelfledger.operators.joins import lookup_join
 from shelfledger.operators.ordered import so_far
 from shelfledger.plans.movements import PRODUCT, readable_movements, typed_movements
-from shelfledger.plans.products import product_codes
+from shelfledger.plans.products import listed_products, product_codes
 from shelfledger.sources.tables import read_table
 
 SERIES = ["area", "smalllei", "typecolorid"]
@@ -69,13 +70,10 @@ def _changes_per(
         return rows.groupBy(*SERIES, period).agg(F.sum("quantity").alias("sumstock"))
 
     # Summing before the join leaves a best-seller one row per region and week, and turns repeated listings into a
-    # factor, so neither side brings a hot key to the join.
-    per_listing = (
-        movements.groupBy("area", *PRODUCT, period)
-        .agg(F.sum("quantity").alias("quantity"))
-        .join(product_codes(goods), PRODUCT)
-        .select(*SERIES, period, (F.col("quantity") * F.col("listings")).alias("quantity"))
-    )
+    # factor. Only a key that is listed under very many codes can still be hot.
+    per_product = movements.groupBy("area", *PRODUCT, period).agg(F.sum("quantity").alias("quantity"))
+    matched = lookup_join(product_codes(goods), per_product, PRODUCT, hot=HotKeys(listed_products(goods), PRODUCT))
+    per_listing = matched.select(*SERIES, period, (F.col("quantity") * F.col("listings")).alias("quantity"))
     if gather is None:
         return per_series(per_listing)
     # A code normally stands for one product, so the second sum can share the window's shuffle. A placeholder code on

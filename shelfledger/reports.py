@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.plans.intake import completeness, profiles, uploads, validation
 from shelfledger.plans.models import curve_clusters, demand, launches, payer_returns, recommendations
-from shelfledger.plans.offers import coverage, usage
-from shelfledger.plans.payers import head_counts, loyalty
+from shelfledger.plans.offers import coverage, uplift, usage
+from shelfledger.plans.payers import head_counts, loyalty, store_switches
 from shelfledger.plans.payments import audits, orders, reconciliation, store_delivery, takings, versions
 from shelfledger.plans.sales import categories, life_cycle, rankings
 from shelfledger.plans.stock import (
     area_summary,
     availability,
+    corrections,
     deliveries,
     efficiency,
     enriched_movements,
@@ -45,12 +46,14 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         payer_returns.payer_return_prediction,
         recommendations.store_style_recommendations,
         coverage.campaign_coverage,
+        uplift.campaign_uplift,
         usage.offer_lineage,
         usage.offer_redemptions,
         head_counts.approx_distinct_payers,
         head_counts.payer_groups,
         loyalty.payer_retention,
         loyalty.payer_value_scores,
+        store_switches.payer_store_switches,
         audits.duplicate_charges,
         audits.order_audit_sample,
         audits.receipt_number_gaps,
@@ -74,6 +77,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         availability.stock_ageing,
         availability.stockout_spells,
         availability.weeks_of_cover,
+        corrections.weekly_balance_corrections,
         deliveries.sorted_weekly_change_export,
         efficiency.stock_turnover,
         efficiency.store_shrinkage,

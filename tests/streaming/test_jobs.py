@@ -68,6 +68,23 @@ def test_tender_totals_count_every_line_once(spark, folder, feed):
     assert final == [("d0", "S1", 3, 1), ("d1", "S1", 2, 3), ("d2", None, None, 2), ("d3", "S1", 4, 1)]
 
 
+def test_a_running_job_can_be_read_between_its_batches(spark, folder, tmp_path):
+    inbox, job = tmp_path / "inbox", TenderTotals(spark, folder, state_partitions=2)
+    inbox.mkdir()
+    query = job.start(watch_exports(spark, str(inbox), TENDERS), every="100 milliseconds")
+    try:
+        for count in (1, 2):
+            export_file(tmp_path / "upload", TENDERS, "tender_detail_amount", [("5",)])
+            (tmp_path / "upload").rename(inbox / f"{count}.csv")
+            # The first wait can end with a look at the folder that began before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows_of(job.result()) == [(None, None, 5 * count, count)]
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    finally:
+        query.stop()
+
+
 def test_a_correction_withdraws_the_version_before_it(spark, folder, feed):
     columns = "id modified_time store_code tender_detail_amount"
     early = [("1", "t1", "S1", "10"), ("2", "t5", "S2", "20"), ("3", "t1", "S3", "5"), (None, "t1", "S2", "99")]

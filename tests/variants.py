@@ -120,7 +120,7 @@ def _awkward_offer(offer: dict, chance: random.Random) -> dict:
 
 
 _HOT_COLUMNS = {
-    "goods": [["smalllei", "midlei", "typecolorid"]],
+    "goods": [["smalllei", "midlei", "typecolorid"], ["typeid", "color"]],
     "stock_moves": [["area", "stockid"], ["kuanid", "color"], ["stockid", "kuanid", "color"], ["area", "selldate"]],
     "tenders": [
         ["id"],
