@@ -40,6 +40,11 @@ def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.when(whole > 0, as_column(part).cast("double") / whole.cast("double"))
 
 
+def single_bit(position: Column) -> Column:
+    """The 64-bit value in which only the bit at this position, modulo 64, is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(position, 64).cast("int"))
+
+
 def with_parsed(rows: DataFrame, **parsed: Column) -> DataFrame:
     """Add columns that are computed once per row, however many later filters mention them.
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfledger.functions.columns import ColumnOrName, as_column, or_zero
+from shelfledger.functions.columns import ColumnOrName, as_column, or_zero, single_bit
 from shelfledger.operators.hot_keys import HotKeys
 from shelfledger.operators.joins import lookup_join, null_safe_join
 from shelfledger.sources.scratch import checkpoint, materialize
@@ -192,12 +192,11 @@ def _run_ends(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     A block is packed into the bits of one value before the shuffle, so dense numbers cost little to move.
     """
     value, bits = F.col(number).cast("bigint"), F.col("bits")
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(value, 64).cast("int"))
     starts = F.bit_get(bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1))), "bit") == 1
     ends = F.bit_get(bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1))), "bit") == 1
     return (
         rows.groupBy(*keys, (value - F.pmod(value, 64)).alias("block"))
-        .agg(F.bit_or(own_bit).alias("bits"))
+        .agg(F.bit_or(single_bit(value)).alias("bits"))
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
         .where(starts | ends)
         .select(*keys, (F.col("block") + F.col("bit")).alias(number), starts.alias("starts_run"))

@@ -1,4 +1,4 @@
-"""The dates that the ready-made reports are drawn up for. Every job takes others as arguments."""
+"""The day that the ready-made reports are drawn up for. The functions that they wrap take any other as an argument."""
 
 from datetime import date
 

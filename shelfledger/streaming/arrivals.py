@@ -20,7 +20,7 @@ def watch_exports(
     files_per_batch: int = FILES_PER_BATCH,
     csv_format: CsvFormat = SOURCE_FORMAT,
 ) -> DataFrame:
-    """CSV exports with a header line, as text columns named by position."""
+    """CSV exports with a header line, as text columns named by position. Lines of another width are padded or cut."""
     return _reader(spark, files_per_batch).options(**csv_format.read_options()).schema(text_schema(columns)).csv(folder)
 
 
