@@ -10,6 +10,7 @@ from shelfledger.operators.groups import with_group_values
 from shelfledger.operators.hot_keys import HotKeys
 from shelfledger.operators.joins import lookup_join
 from shelfledger.operators.ordered import group_sum, position, previous, scan_in_order
+from shelfledger.session import shuffle_width
 from shelfledger.sources.scratch import materialize
 
 _OWNERS_PER_BLOCK = 256
@@ -49,11 +50,13 @@ def _candidates(rare: DataFrame, threshold: Fraction) -> DataFrame:
 
     An item with many owners is joined in blocks, which spreads it over many tasks.
     """
+    width = shuffle_width(rare.sparkSession)
     last_block = quotient(F.col("owners") - 1, _OWNERS_PER_BLOCK)
 
     def side(suffix: str, block: Column) -> DataFrame:
         named = (F.col(name).alias(f"{name}_{suffix}") for name in ("owner", "size"))
-        return rare.select("item", block.alias("block"), *named)
+        # The join makes far more rows than it reads, so its tasks must not be merged by the size of its input.
+        return rare.select("item", block.alias("block"), *named).repartition(width, "item", "block")
 
     smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
     return (

@@ -32,8 +32,12 @@ def forecast_demand(
         f"last_{span}": F.log1p(or_zero(F.avg("actual_units").over(by_week.rowsBetween(-span, -1))))
         for span in _LOOK_BACKS
     }
-    rows = with_features(checkpoint(history.withColumns(means)), means)
+    has_past = F.row_number().over(by_week) > 1
+    rows = with_features(checkpoint(history.withColumns({**means, "has_past": has_past})), means)
     training, targets = rows.where(F.col("week").between(-training_weeks, -1)), rows.where(F.col("week") >= 0)
+    # A series' first week would teach that sales follow from no sales, so it is used only for want of anything else.
+    if not training.where("has_past").isEmpty():
+        training = training.where("has_past")
     week_start = F.date_add(date_literal(first_week), F.col("week") * 7).alias("week_start")
     forecast = predict_units(training, targets, "actual_units", "forecast_units", penalty=0.001)
     return forecast.select(*_SERIES, week_start, "actual_units", "forecast_units")
