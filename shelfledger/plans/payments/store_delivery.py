@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.text import with_empty_as_null
+from shelfledger.session import session_settings
 from shelfledger.sources.csv_files import read_delivery, write_csv_per_key
-from shelfledger.sources.scratch import new_path
+from shelfledger.sources.scratch import checkpoint, new_path
 from shelfledger.sources.tables import read_table
 
+# Spark adds 4 MB to each file when it plans a scan, which among many small stores leaves the largest to one task.
+_WEIGH_FILES_BY_SIZE = {"spark.sql.files.openCostInBytes": "64k"}
+
 
 def deliver_to_stores(tenders: DataFrame, output: str, one_file: bool = True) -> DataFrame:
     """Write a file per store code into the new folder `output`, and return control totals read back from the files.
@@ -15,16 +19,17 @@ def deliver_to_stores(tenders: DataFrame, output: str, one_file: bool = True) ->
     The totals are each store's files, rows, null values and characters. CSV makes empty text null.
     """
     write_csv_per_key(with_empty_as_null(tenders).sortWithinPartitions("store_code"), output, "store_code", one_file)
-    nulls_in_row = sum(F.col(name).isNull().cast("int") for name in tenders.columns)
-    return (
-        read_delivery(tenders.sparkSession, output, tenders.schema)
-        .groupBy("store_code")
-        .agg(
-            F.count_distinct("_metadata.file_path").alias("file_count"),
-            F.count("*").alias("row_count"),
-            F.sum(nulls_in_row).alias("null_fields"),
-            F.sum(F.length(F.concat_ws("", *tenders.columns))).alias("char_count"),
-        )
+    with session_settings(tenders.sparkSession, _WEIGH_FILES_BY_SIZE):
+        return checkpoint(_control_totals(read_delivery(tenders.sparkSession, output, tenders.schema)))
+
+
+def _control_totals(delivered: DataFrame) -> DataFrame:
+    nulls_in_row = sum(F.col(name).isNull().cast("int") for name in delivered.columns)
+    return delivered.groupBy("store_code").agg(
+        F.count_distinct("_metadata.file_path").alias("file_count"),
+        F.count("*").alias("row_count"),
+        F.sum(nulls_in_row).alias("null_fields"),
+        F.sum(F.length(F.concat_ws("", *delivered.columns))).alias("char_count"),
     )
 
 
