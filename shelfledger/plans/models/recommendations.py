@@ -86,5 +86,5 @@ def _most_popular_lacking(members: DataFrame, styles: int, places: int) -> DataF
 
 
 def store_style_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten styles for each store that it hasn't sold, learned without the sales in `HOLDOUT_DAYS`."""
+    """Ten styles for each store that it hasn't sold, learned from similar stores with some sales held out."""
     return recommend_styles(styles_sold(read_table(spark, data_dir, "stock_moves"), HOLDOUT_DAYS))
