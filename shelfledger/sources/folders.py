@@ -47,6 +47,11 @@ class Folder:
         """Create an empty file, which appears whole or not at all. An existing file is an error."""
         self._files.create(self._locate(name), False).close()
 
+    def create(self, name: str, content: bytes) -> None:
+        """Create a small file. An existing file is an error."""
+        with closing(self._files.create(self._locate(name), False)) as file:
+            file.write(content)
+
     def publish(self, name: str, new_name: str) -> None:
         """Move a finished file to its final name, which must be free."""
         if self.exists(new_name):
