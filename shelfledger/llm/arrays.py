@@ -37,6 +37,17 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return is_new
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order. Where most differ, sorting is much faster than `np.unique`."""
+    ordered = np.sort(values, axis=None)
+    return ordered[run_starts(ordered)]
+
+
+def is_between(data: np.ndarray, first: str, last: str) -> np.ndarray:
+    """True for the bytes in a range of ASCII characters."""
+    return (data >= ord(first)) & (data <= ord(last))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of unsigned 64-bit values. The constants are those of the SplitMix64 generator."""
     mixed = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

@@ -1,11 +1,11 @@
 """Tokenizing with the `tokenizers` library, which is asked about each distinct word rather than each text.
 
-In byte-level BPE, a space that is followed by anything but white space always starts a new piece, and no merge joins
-two pieces. Texts are cut there, so the ids of their words, put together, are the ids of the whole texts.
+Byte-level BPE splits a text into pieces and never merges across them. Texts are cut only where a piece is sure to
+end, so the ids of their words, put together, are the ids that the library gives for the whole texts.
 """
 
 from functools import cached_property
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from shelfledger.llm.arrays import flat_bytes, flat_values, from_bytes, from_values, offsets_of
+from shelfledger.llm.arrays import flat_bytes, flat_values, from_bytes, from_values, is_between, offsets_of
 from shelfledger.llm.tasks import Columns, plain_text, with_computed
 from shelfledger.llm.vocabulary import Vocabulary
 
 _TEXT_PER_SLICE = 2**22
 _REMEMBERED_BYTES = 2**23
-_WORDS_PER_CALL = 2**12
+_WORDS_PER_CALL = 2**10
+# The first bytes of all white space beyond ASCII, in UTF-8.
+_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
 
 def tokenize_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int | None = None) -> DataFrame:
@@ -27,12 +29,10 @@ def tokenize_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int | No
 
     A null text is empty, and each row is encoded on its own.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_WordTokenizer(vocabulary.source))
+    shared = docs.sparkSession.sparkContext.broadcast(_WordTokenizer(vocabulary))
 
     def tokenize(texts: pa.Array) -> Columns:
-        words, word_offsets = _cut_before_words(texts)
-        ids, id_offsets = flat_values(shared.value.ids_of(words))
-        offsets = id_offsets[word_offsets]
+        ids, offsets = shared.value.tokenize(texts)
         if end_id is not None:
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         return [from_values(ids, offsets)]
@@ -40,40 +40,48 @@ def tokenize_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int | No
     return with_computed(docs, plain_text(), tokenize, "ids array<int>", _TEXT_PER_SLICE)
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    data, offsets = flat_bytes(texts)
-    may_begin_white_space = np.zeros(256, bool)
-    may_begin_white_space[[chr(point).encode()[0] for point in range(0x3001) if chr(point).isspace()]] = True
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == ord(" ")) & ~may_begin_white_space[data[1:]]
-    # What follows a text's last space belongs to the next text.
-    is_cut[offsets[offsets > 0] - 1] = False
-    is_cut[offsets] = True
-    edges = np.flatnonzero(is_cut)
-    return from_bytes(data, edges, pa.string()), np.searchsorted(edges, offsets)
-
-
 class _WordTokenizer:
     """The library's tokenizer, with a bounded memory of the words that a worker has already seen."""
 
-    def __init__(self, source: str):
-        self._source = source
+    def __init__(self, vocabulary: Vocabulary):
+        self._source = vocabulary.source
+        self._token_lengths = np.array([len(token) for token in vocabulary.tokens])
+        self._in_added_token = np.zeros((256, 256), bool)
+        for pair in (pair for token in vocabulary.added for pair in pairwise(token.encode())):
+            self._in_added_token[pair] = True
         self._forget()
 
-    def ids_of(self, words: pa.Array) -> pa.Array:
-        """A list of ids for each word."""
+    def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, with offsets."""
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        known = len(self._words)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        self._words = numbered.dictionary
-        new = (self._words[at : at + _WORDS_PER_CALL] for at in range(known, len(self._words), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode, new)])
-        return self._ids.take(numbered.indices[known:])
+        data, offsets = flat_bytes(texts)
+        edges, known = self._word_edges(data, offsets), len(self._words)
+        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, from_bytes(data, edges, pa.string())]))
+        words = numbered.dictionary
+        new = (words[start : start + _WORDS_PER_CALL] for start in range(known, len(words), _WORDS_PER_CALL))
+        self._words, self._ids = words, pa.concat_arrays([self._ids, *map(self._encode, new)])
+        ids, id_offsets = flat_values(self._ids.take(numbered.indices[known:]))
+        return ids, id_offsets[np.searchsorted(edges, offsets)]
+
+    def _word_edges(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Cuts before the last of some spaces, after a run of ASCII letters, and after a line feed that stands alone."""
+        is_letter = is_between(data | 0x20, "a", "z")
+        is_solid = (data > ord(" ")) & np.logical_and.reduce([data != lead for lead in _WIDE_SPACE_LEADS])
+        is_solid[offsets[offsets < len(data)]] = False
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = (data[:-1] == ord(" ")) & is_solid[1:]
+        is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
+        is_cut[2:-1] |= is_between(data[:-2], "!", "~") & (data[1:-1] == ord("\n")) & is_solid[2:]
+        inner = np.flatnonzero(is_cut)
+        is_cut[inner[self._in_added_token[data[inner - 1], data[inner]]]] = False
+        is_cut[offsets] = True
+        return np.flatnonzero(is_cut)
 
     def _encode(self, words: pa.Array) -> pa.Array:
-        lists = [self._tokenizer.encode(word, add_special_tokens=False).ids for word in words.to_pylist()]
-        return from_values(np.fromiter(chain.from_iterable(lists), np.int32), offsets_of(np.array(list(map(len, lists)))))
+        [encoding] = self._tokenizer.encode_batch_fast([words.to_pylist()], True, add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        return from_values(ids, np.searchsorted(offsets_of(self._token_lengths[ids]), flat_bytes(words)[1]))
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))

@@ -66,7 +66,6 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not any(map(model.get, _MODEL_OPTIONS))
         and not any(token[option] for token in settings["added_tokens"] for option in _ADDED_TOKEN_OPTIONS)
-        and not any(" " in token["content"] for token in settings["added_tokens"])
     )
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfledger.llm.arrays import at_every_byte, flat_bytes, mix, offsets_of, ranges, row_sums, run_starts
+from shelfledger.llm.arrays import at_every_byte, flat_bytes, is_between, mix, offsets_of, ranges, row_sums, run_starts
 
 # 2^64 divided by the golden ratio.
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -43,14 +43,14 @@ class Words:
 def spaced_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space, with A to Z in lower case."""
     data, offsets = flat_bytes(pc.ascii_lower(texts))
-    return _runs(data, offsets, (data != ord(" ")) & ~_between(data, "\t", "\r"))
+    return _runs(data, offsets, (data != ord(" ")) & ~is_between(data, "\t", "\r"))
 
 
 def bare_words(texts: pa.Array) -> Words:
     """The runs of letters and digits in lower case. In scripts without spaces, each character is a word."""
     unpunctuated = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
     data, offsets = flat_bytes(pc.replace_substring_regex(unpunctuated, _UNSPACED_SCRIPTS, r" \0 "))
-    return _runs(data, offsets, _between(data, "a", "z") | _between(data, "0", "9") | (data > 127))
+    return _runs(data, offsets, is_between(data, "a", "z") | is_between(data, "0", "9") | (data > 127))
 
 
 def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -83,10 +83,6 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return values[is_first], offsets_of(row_sums(is_first, offsets))
 
 
-def _between(data: np.ndarray, first: str, last: str) -> np.ndarray:
-    return (data >= ord(first)) & (data <= ord(last))
-
-
 def _runs(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Words:
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = in_word[1:] & in_word[:-1]
