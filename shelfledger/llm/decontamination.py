@@ -37,7 +37,7 @@ class LeakSearch:
 
     shingle_words: int = 5
     similarity: float = 0.8
-    radius: int = 11
+    radius: int = 9
     portion_bytes: int = 2**20
 
 

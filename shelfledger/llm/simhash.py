@@ -1,7 +1,5 @@
 """SimHash fingerprints of sliding windows, and a search for all fingerprints within a Hamming radius."""
 
-from itertools import combinations
-
 import numpy as np
 
 from shelfledger.llm.arrays import offsets_of, ranges
@@ -30,16 +28,16 @@ class WindowHasher:
 class HammingIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet, "Fast Search in Hamming Space", 2012).
 
-    If two fingerprints differ in at most `radius` bits, one of their four blocks differs in at most a quarter as
-    many. Each fingerprint is filed under every such variant of each block, so four lookups miss none.
+    `radius + 1` is shared out among the four blocks of a fingerprint. Two fingerprints within the radius must differ
+    in some block by less than its share. Each is filed under all such variants, so four lookups miss none.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
-        changes = (combinations(range(_BLOCK_BITS), count) for count in range(radius // _BLOCKS + 1))
-        flips = np.array([sum(1 << bit for bit in bits) for some in changes for bits in some], np.uint16)
         self._tables = []
-        for block in _blocks_of(fingerprints):
+        changes = np.arange(2**_BLOCK_BITS, dtype=np.uint16)
+        for number, block in enumerate(_blocks_of(fingerprints)[: radius + 1]):
+            flips = changes[np.bitwise_count(changes) <= (radius - number) // _BLOCKS]
             keys = (block[:, None] ^ flips).ravel()
             counts = np.bincount(keys, minlength=2**_BLOCK_BITS)
             filed = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
