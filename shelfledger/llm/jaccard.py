@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import or_zero, quotient
-from shelfledger.llm.arrays import flat_values, from_values, offsets_of, owners_of, ranges, row_sums, run_starts
+from shelfledger.llm.arrays import distinct, flat_values, from_values, offsets_of, owners_of, ranges, row_sums
 from shelfledger.llm.incidence import Incidence, first_reachable
 from shelfledger.llm.lookups import row_key, stored_lookup, with_row_values
 from shelfledger.llm.tasks import Columns, map_block_pairs, map_blocks, map_slices, plain_text, with_computed
@@ -220,8 +220,7 @@ def _visits(blocks: DataFrame, join: JaccardJoin) -> DataFrame:
     row_schema = blocks.schema.toDDL()
 
     def distinct_shingles(block: pa.Table) -> Columns:
-        shingles = np.sort(join.incidence(block["text"]).shingles)
-        shingles = shingles[run_starts(shingles)]
+        shingles = distinct(join.incidence(block["text"]).shingles)
         return np.full(len(shingles), block["block"][0].as_py()), shingles
 
     def with_probes(block: pa.Table, spread: pa.Table) -> Iterator[Columns]:
@@ -285,7 +284,8 @@ def _multiply(blocks: DataFrame, visits: DataFrame, join: JaccardJoin) -> DataFr
             links[:] = _links(rows, rows, join.percent)
             np.fill_diagonal(links, False)
         elif 0 < split < len(tile):
-            links[:split, split:] = _links(*map(join.incidence, (tile["text"][:split], tile["text"][split:])), join.percent)
+            rows, columns = join.incidence(tile["text"][:split]), join.incidence(tile["text"][split:])
+            links[:split, split:] = _links(rows, columns, join.percent)
             links[split:, :split] = links[:split, split:].T
         linked, copies = np.flatnonzero(links.any(axis=1)), tile["copies"].to_numpy()
         counts = [copies[links[row]].sum() for row in linked]

@@ -13,16 +13,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.llm.arrays import flat_bytes, flat_values, from_bytes, from_values, offsets_of, owners_of, row_sums
+from shelfledger.llm.arrays import (
+    distinct,
+    flat_bytes,
+    flat_values,
+    from_bytes,
+    from_values,
+    offsets_of,
+    owners_of,
+    row_sums,
+)
 from shelfledger.llm.tasks import Columns, map_slices, plain_text, with_computed
 from shelfledger.llm.words import bare_words
 from shelfledger.sources.scratch import temporary_table
 
 # Besides whole words, the features are their first so many bytes, which unite the forms of a word.
 _STEM_BYTES = (4, 6)
-# A feature must be in this many toxic examples, and its G statistic reach the 0.1% point of chi-squared.
-_LEAST_EXAMPLES, _LEAST_EVIDENCE = 2, 10.83
-_STEPS, _STEP_SIZE, _WEIGHT_PENALTY = 400, 0.15, 0.1
+# A feature must be in this many toxic examples, and its G statistic reach the 1% point of chi-squared.
+_LEAST_EXAMPLES, _LEAST_EVIDENCE = 2, 6.63
+_STEPS, _STEP_SIZE, _WEIGHT_PENALTY = 400, 0.15, 0.2
+_FIRST_WEIGHT, _FIRST_BIAS = 2.0, -10.0
+# The chance of a toxic label that no sentence explains. Without it, the fit would blame some rare word for each.
+_LABEL_NOISE = 0.01
 
 
 @dataclass(frozen=True)
@@ -69,8 +81,8 @@ def train_toxicity_model(
         for label in (False, True)
     )
     sampled = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
-    distinct = sampled.groupBy(plain_text()).agg(F.max("toxic").alias("toxic")).select("toxic", "text")
-    with temporary_table(distinct.where(F.col("text").rlike(r"[\p{L}\p{N}]"))) as examples:
+    texts = sampled.groupBy(plain_text()).agg(F.max("toxic").alias("toxic")).select("toxic", "text")
+    with temporary_table(texts.where(F.col("text").rlike(r"[\p{L}\p{N}]"))) as examples:
         features = _telling_features(examples, max_features)
         sketches = _sketches(examples, features)
     stands_for = np.array([max(class_sizes.get(label, 0) / examples_per_class, 1) for label in (False, True)])
@@ -135,7 +147,8 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
     def count(labels: pa.Array, texts: pa.Array) -> Columns:
         features, offsets = _features(texts)
         numbered = pc.dictionary_encode(features.ravel())
-        cells = np.unique(numbered.indices.to_numpy().reshape(features.shape) * np.int64(len(texts)) + owners_of(offsets))
+        numbers = numbered.indices.to_numpy().astype(np.int64).reshape(features.shape)
+        cells = distinct(numbers * len(texts) + owners_of(offsets))
         feature, is_toxic = cells // len(texts), labels.to_numpy(zero_copy_only=False)[cells % len(texts)]
         return numbered.dictionary, np.bincount(feature, is_toxic), np.bincount(feature).astype(np.float64)
 
@@ -187,11 +200,11 @@ def _fit(sketches: pa.Table, feature_count: int, class_weights: np.ndarray) -> t
     is_toxic = sketches["toxic"].to_numpy()
     importance = class_weights[is_toxic.astype(int)]
 
-    values = np.append(np.zeros(feature_count), -8.0 if is_toxic.any() else -30.0)
+    values = np.append(np.full(feature_count, _FIRST_WEIGHT), _FIRST_BIAS)
     momentum, scale = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
         surprise, least = np.logaddexp(0, bags.log_odds(values[:-1], values[-1])), np.logaddexp(0, values[-1])
-        total = bags.totals(surprise) + unmarked * least
+        total = bags.totals(surprise) + unmarked * least + _LABEL_NOISE
         by_total = importance * np.where(is_toxic, np.exp(-total) / np.expm1(-total), 1)
         by_odds = by_total[marked >> 32] * -np.expm1(-surprise)
         gradient = np.append(
