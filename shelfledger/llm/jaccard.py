@@ -115,6 +115,9 @@ def _components(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     )
     placed = stored_lookup(_into_blocks(_linkable(sets, texts, join), join))
     blocks = materialize(texts.join(placed, F.col("row") == F.col("node")).select("block", "node", "copies", "text"))
+    if blocks.count() > placed.count():
+        # A row that the input repeats, id and all, has matched each time.
+        blocks = materialize(blocks.distinct())
     tiles = materialize(_multiply(blocks, _visits(blocks, join), join))
 
     components = connected_components(tiles.select("node", "neighbour"))
