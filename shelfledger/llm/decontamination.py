@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.llm.arrays import mix, ranges
+from shelfledger.llm.arrays import distinct, mix, ranges
 from shelfledger.llm.lookups import row_key, with_row_values
 from shelfledger.llm.simhash import LONGEST_WINDOW, HammingIndex, WindowHasher
 from shelfledger.llm.tasks import Columns, cuts, plain_text, with_computed
@@ -40,20 +40,24 @@ class LeakSearch:
     radius: int = 9
     portion_bytes: int = 2**20
 
+    def __post_init__(self):
+        if self.shingle_words < 1 or self.radius < 0 or not 0 < self.similarity <= 1:
+            raise ValueError("shingles need a word, the radius can't be negative, and similarity is a positive share")
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch | None = None) -> DataFrame:
     """Add `leaks`, an array of (item_id, similarity, first_word) for the items of `benchmark` (item_id, text) found.
 
-    Words are runs of letters and digits, whatever their case, and `first_word` counts them from 0 to where an item
-    fits best; among equal fits, the first. A null or empty text leaks nothing, nor does an item that is null or has
-    fewer words than a shingle. A repeated item counts once, and one without an id is reported with a null id. Rows
-    with a null or repeated doc_id each get the leaks of their own text.
+    Words are runs of letters and digits, whatever their case, and `first_word` counts them from 0 to the first
+    shingle of the item's best fit; among equal fits, the earliest. A null or empty text leaks nothing, nor does an
+    item that is null or has fewer words than a shingle. A repeated item counts once, and one without an id is
+    reported with a null id. Rows with a null or repeated doc_id each get the leaks of their own text.
     """
     spark, search = docs.sparkSession, search or LeakSearch()
     texts, folder = docs.select(row_key().alias("row"), plain_text()), new_path(spark, "leaks")
     for number, items in enumerate(_portions(benchmark, search.portion_bytes)):
         shared = spark.sparkContext.broadcast(_ItemIndex(items, search))
-        found = with_computed(texts, F.col("text"), lambda some, index=shared: index.value.find(some), f"leaks {_LEAKS}")
+        found = with_computed(texts, F.col("text"), lambda some, held=shared: held.value.find(some), f"leaks {_LEAKS}")
         found.select("row", F.explode("leaks").alias("leak")).write.parquet(f"{folder}/portion={number}")
     by_row = spark.read.parquet(folder).groupBy("row").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
     joined, values = with_row_values(docs.drop("leaks"), materialize(by_row))
@@ -112,10 +116,8 @@ class _ItemIndex:
         hashes, best = words.hashes(), {}
         for candidates in self._candidates(hashes, words.offsets):
             for part in cuts(self._sizes[candidates[:, 1]], _CANDIDATES_AT_ONCE):
-                similarities = self._similarities(hashes, words.offsets, *candidates[part].T)
-                passed = similarities >= self._search.similarity
-                for (text, item, start), value in zip(candidates[part][passed].tolist(), similarities[passed].tolist()):
-                    fit = -value, max(start - int(words.offsets[text]), 0)
+                for text, item, similarity, first_word in self._verified(hashes, words.offsets, *candidates[part].T):
+                    fit = -similarity, first_word
                     best[text, item] = min(best.get((text, item), fit), fit)
         leaks = [[] for _ in texts]
         for (text, item), (negated, first_word) in best.items():
@@ -138,21 +140,27 @@ class _ItemIndex:
                     if (is_inside := word + window <= offsets[text + 1]).any():
                         yield np.unique(np.stack([text, items[found], word - skipped[found]], 1)[is_inside], axis=0)
 
-    def _similarities(
+    def _verified(
         self, hashes: np.ndarray, offsets: np.ndarray, text: np.ndarray, item: np.ndarray, start: np.ndarray
-    ) -> np.ndarray:
-        """The share of each item's weight in its stretch, which is an eighth wider on both sides for added words."""
+    ) -> Iterator[tuple[int, int, float, int]]:
+        """Text, item, similarity and first shared word of the candidates whose stretch has enough of the item.
+
+        A stretch is an eighth wider than the item on both sides, which leaves room for added words.
+        """
         width, size = self._search.shingle_words, self._sizes[item]
         first = np.maximum(start - size // 8, offsets[text])
         lengths = np.minimum(start + size + size // 8, offsets[text + 1]) - first
-        owners = np.repeat(np.arange(len(item)), lengths)
-        stretch_shingles = shingles(hashes[ranges(first, lengths)], width)
+        owners, places = np.repeat(np.arange(len(item)), lengths), ranges(first, lengths)
+        stretch_shingles = shingles(hashes[places], width)
         whole = np.flatnonzero(owners[: len(stretch_shingles)] == owners[width - 1 :])
         keys = _shingle_keys(stretch_shingles[whole], item[owners[whole]])
         known = np.searchsorted(self._keys, keys) % len(self._keys)
-        met = np.unique((owners[whole] * len(self._keys) + known)[self._keys[known] == keys])
-        weights = np.bincount(met // len(self._keys), self._weights[met % len(self._keys)], len(item))
-        return weights / self._total_weights[item]
+        shared, known = whole[self._keys[known] == keys], known[self._keys[known] == keys]
+        owner, shingle = np.divmod(distinct(owners[shared] * len(self._keys) + known), len(self._keys))
+        similarities = np.bincount(owner, self._weights[shingle], len(item)) / self._total_weights[item]
+        passed = np.flatnonzero(similarities >= self._search.similarity)
+        first_words = places[shared[np.searchsorted(owners[shared], passed)]] - offsets[text[passed]]
+        return zip(text[passed].tolist(), item[passed].tolist(), similarities[passed].tolist(), first_words.tolist())
 
 
 def _shingle_keys(shingle_hashes: np.ndarray, items: np.ndarray) -> np.ndarray:
