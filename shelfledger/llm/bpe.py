@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 
 from shelfledger.llm.arrays import flat_bytes, flat_values, from_values, offsets_of
 from shelfledger.llm.tasks import Columns, plain_text, with_computed
-from shelfledger.llm.vocabulary import Vocabulary
+from shelfledger.llm.vocabulary import Vocabulary, piece_pattern
 
-# The pieces of byte-level BPE, between which no merge applies.
-_PIECES = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A longer piece than this is a run of one class of characters, and its end can be found from its last few alone.
 _CONTEXT = 3
 _CHUNK = 2**14
@@ -72,6 +70,7 @@ class StreamingEncoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.lookahead = sufficient_lookahead(vocabulary)
+        self._pieces = piece_pattern()
         self._byte_ids = vocabulary.byte_ids
         self._merges = {(left, right): (rank, merged) for rank, (left, right, merged) in enumerate(vocabulary.merges)}
         self._added = vocabulary.added
@@ -85,7 +84,7 @@ class StreamingEncoder:
         # The state: characters whose piece may not have ended, and before them that piece's bytes still in doubt.
         unsplit, doubtful = "", b""
         for text, closing in self._between_added_tokens(chunks):
-            pieces, unsplit, begun = _PIECES.findall(unsplit + text), "", ""
+            pieces, unsplit, begun = self._pieces.findall(unsplit + text), "", ""
             if closing is None and pieces:
                 begun, unsplit = _take_open_end(pieces)
             if doubtful and pieces:

@@ -2,9 +2,15 @@
 
 import json
 import os
+import sys
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
+import regex
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
+
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -58,6 +64,24 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary([spelled.get(number, b"") for number in range(max(spelled) + 1)], byte_ids, merges, added, source)
 
 
+@cache
+def piece_pattern() -> regex.Pattern:
+    """The pattern of the pieces of byte-level BPE, between which no merge applies."""
+    letter, number = _as_the_library_has_it(r"\p{L}"), _as_the_library_has_it(r"\p{N}")
+    # ASCII letters are named first only because that is quicker to test.
+    runs = rf" ?[a-zA-Z{letter}]+| ?{number}+| ?[^\s{letter}{number}]+"
+    return regex.compile(rf"'(?:[stmd]|re|ve|ll)|{runs}|\s+(?!\S)|\s+", regex.VERSION1)
+
+
+def _as_the_library_has_it(character_class: str) -> str:
+    """The class without the characters that are newer than the Unicode tables of the `tokenizers` library."""
+    members = "".join(regex.findall(f"{character_class}+", "".join(map(chr, range(sys.maxunicode + 1)))))
+    newer = set(map(ord, Replace(Regex(f"{character_class}+"), " ").normalize_str(members))) - {ord(" ")}
+    firsts, lasts = (sorted(point for point in newer if point + step not in newer) for step in (-1, 1))
+    spans = "".join(f"{chr(first)}-{chr(last)}" for first, last in zip(firsts, lasts))
+    return f"[{character_class}--[ {spans}]]"
+
+
 def _is_plain_byte_level(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
