@@ -15,10 +15,10 @@ def add_to_balances(table: StoredTable, load: str, changes: DataFrame, change: s
 
     A series is rewritten from its earliest changed period on. Its earlier periods and all other series stay.
     """
-    if load in table.loads():
+    if table.has_load(load):
         return
     *series, period = table.layout.keys
-    if not table.loads():
+    if not table.load_count():
         table.commit(load, changes.withColumn(balance, F.sum(change).over(so_far(series, period))))
         return
     with temporary_table(changes) as arrived:

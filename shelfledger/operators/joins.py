@@ -1,25 +1,20 @@
 """Equi-joins for null keys, hot keys, and sides that are too large to broadcast."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.columns import single_bit
 from shelfledger.operators.hot_keys import HotKeys
 from shelfledger.session import shuffle_width
 
 _SALT = "_salt"
 # Salts are hashed to partitions, so it takes several per partition for the load to even out.
 _SALTS_PER_PARTITION = 4
-# 16 MiB of bits, which let through about 1% of other keys when they hold ten million.
-_FILTER_WORDS = 2**21
-_FILTER_BITS_PER_KEY = 3
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on columns of the same name, in which null matches null."""
+    """An inner, left, semi or anti join on columns of the same name, in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
@@ -55,26 +50,8 @@ def lookup_join(
 
 
 def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that agree with a row of `wanted` on all its columns; null matches null.
-
-    If `wanted` is too large to broadcast, a filter of bounded size first drops most other rows where they lie.
-    """
-    candidates = rows if _is_broadcast_size(wanted) else bloom_filtered(rows, wanted)
-    return null_safe_join(candidates, wanted.distinct(), wanted.columns, "left_semi")
-
-
-def bloom_filtered(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All rows that `semi_join` would keep and a few others, without shuffling any.
-
-    Each wanted key sets a few bits in one of a fixed number of 64-bit words, and those words are broadcast.
-    """
-    digest = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in wanted.columns))
-    word = F.pmod(digest, _FILTER_WORDS)
-    bits = (single_bit(F.shiftright(digest, 32 + 6 * number)) for number in range(_FILTER_BITS_PER_KEY))
-    mask = reduce(lambda some, other: some.bitwiseOR(other), bits)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    has_bits = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
-    return rows.join(F.broadcast(words), has_bits, "left_semi")
+    """The rows that agree with a row of `wanted` on all its columns; null matches null."""
+    return null_safe_join(rows, wanted.distinct(), wanted.columns, "left_semi")
 
 
 def _is_broadcast_size(rows: DataFrame) -> bool:

@@ -35,7 +35,7 @@ def restate_totals(tenders: DataFrame, path: str, load: str) -> None:
 def read_restated_totals(spark: SparkSession, path: str) -> DataFrame:
     """Every total before (previous_amount) and after (amount) the latest load, and whether that rewrote its day."""
     table = StoredTable(spark, path, _TOTALS)
-    rewritten = F.col(LOAD_NO) == len(table.loads())
+    rewritten = F.col(LOAD_NO) == table.load_count()
     previous_amount = F.when(rewritten, F.col("previous_amount")).otherwise(F.col("amount"))
     return table.read(with_load_no=True).select(
         *_KEYS,

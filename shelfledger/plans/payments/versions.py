@@ -14,7 +14,7 @@ from shelfledger.sources.scratch import new_path
 from shelfledger.sources.stored_table import StoredTable, TableLayout
 from shelfledger.sources.tables import read_table, write_table
 
-_LATEST = TableLayout(text_schema(TENDERS), keys=["id"], serial="id")
+_LATEST = TableLayout(text_schema(TENDERS), keys=["id"], cluster="id")
 _QUARANTINE = TableLayout(text_schema(TENDERS))
 
 

@@ -11,6 +11,7 @@ from shelfledger.sources.stored_table import LOAD_NO, StoredTable, TableLayout
 _BALANCES = TableLayout(
     "area string, kuanid string, color string, week_start date, net_change bigint, balance bigint",
     keys=["area", *PRODUCT, "week_start"],
+    cluster="kuanid",
 )
 
 

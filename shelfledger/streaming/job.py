@@ -31,6 +31,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: dict[str, StoredTable] = {}
 
     @abstractmethod
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -62,8 +63,10 @@ class StreamJob(ABC):
         return self.result()
 
     def table(self, name: str, layout: TableLayout) -> StoredTable:
-        """One of the job's tables."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", layout)
+        """One of the job's tables. It is kept, so that a batch looks up only the markers that are new."""
+        if name not in self._tables:
+            self._tables[name] = StoredTable(self.spark, f"{self.folder}/{name}", layout)
+        return self._tables[name]
 
 
 class StatefulJob(StreamJob):
@@ -90,7 +93,7 @@ class StatefulJob(StreamJob):
 
     def apply(self, batch: DataFrame, load: str) -> None:
         table = self.table("result", self.layout)
-        if load in table.loads():
+        if table.has_load(load):
             # Spark saves a batch's state only when its rows are read, even if the table already has them.
             batch.write.format("noop").save(mode="append")
         else:

@@ -5,52 +5,75 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import quotient
 from shelfledger.functions.dates import second_number, seconds_between
+from shelfledger.operators.joins import lookup_join
 from shelfledger.plans.tender_lines import is_order_type
+from shelfledger.sources.scratch import temporary_table
 from shelfledger.sources.stored_table import TableLayout
-from shelfledger.streaming.job import StatefulJob
-from shelfledger.streaming.till_events import thin_out_copies, timed_lines
+from shelfledger.streaming.job import StreamJob
+from shelfledger.streaming.till_events import timed_lines
 
 RETURN_SECONDS = 30 * 86_400
-# Part of the stored state's key, so it can't change once a job has started.
-_SALTS = 8
 
+_MEETING = ["order_id", "order_type", "period"]
 
-class RefundPairs(StatefulJob):
+
+class RefundPairs(StreamJob):
     """Every refund with each sale of the same order_id in the 30 days before it.
 
-    Time is cut into periods as long as the return period, so a refund only searches its own and the one before. The
-    sales of a period are salted as well, in case tills put a single placeholder order_id on many of them.
+    Each distinct sale and refund is stored once, in periods as long as the return period. A batch joins only its new
+    orders, and only against the two periods in which each can have a partner. An order_id that tills use as a
+    placeholder is spread over all tasks.
     """
 
-    layout = TableLayout(
+    _ORDERS = TableLayout(
+        "order_id string, order_unique_id string, order_type string, at timestamp_ntz, period bigint", period="period"
+    )
+    _PAIRS = TableLayout(
         "order_id string, sale_order string, sold_at timestamp_ntz, refund_order string, refunded_at timestamp_ntz,"
         " wait_seconds bigint"
     )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        sales = (
-            _orders(arrivals, "sale")
-            .toDF("order_id", "sale_order", "sold_at", "period")
-            .withColumn("salt", F.pmod(F.hash("sale_order", "sold_at"), _SALTS))
-        )
-        refunds = (
-            _orders(arrivals, "refund")
-            .distinct()
-            .toDF("order_id", "refund_order", "refunded_at", "period")
-            .withColumn("period", F.explode(F.array("period", F.col("period") - 1)))
-            .withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-        )
-        return (
-            sales.join(refunds, ["order_id", "period", "salt"])
-            .withColumn("wait_seconds", seconds_between("sold_at", "refunded_at"))
-            .where(F.col("wait_seconds").between(0, RETURN_SECONDS))
-            .drop("period", "salt")
-            # Few sales are ever refunded, so remembering the pairs takes far less state than remembering every sale.
-            .distinct()
-        )
-
-
-def _orders(tenders: DataFrame, order_type: str) -> DataFrame:
-    """The (order_id, order_unique_id, at, period) of one type of order."""
-    events = thin_out_copies(timed_lines(tenders.where(is_order_type(order_type)), "order_id", "order_unique_id"))
-    return events.withColumn("period", quotient(second_number("at"), RETURN_SECONDS))
+        lines = arrivals.where(is_order_type("sale") | is_order_type("refund"))
+        events = timed_lines(lines, "order_id", "order_unique_id", "order_type")
+        return events.withColumn("period", quotient(second_number("at"), RETURN_SECONDS))
+
+    def apply(self, batch: DataFrame, load: str) -> None:
+        orders = self.table("orders", self._ORDERS)
+        with temporary_table(batch.distinct()) as arrived:
+            known = orders.lookup(arrived.select("period"))
+            orders.commit(load, arrived.join(known, arrived.columns, "left_anti"))
+        seeking = _seeking_partners(orders.read_load(load))
+        self.table("pairs", self._PAIRS).commit(load, _pairs(orders.lookup(seeking.select("period")), seeking))
+
+    def result(self) -> DataFrame:
+        return self.table("pairs", self._PAIRS).read()
+
+    def remembered_orders(self) -> DataFrame:
+        """The sales and refunds that later arrivals can still pair with."""
+        return self.table("orders", self._ORDERS).read().drop("period")
+
+
+def _seeking_partners(new_orders: DataFrame) -> DataFrame:
+    """Each order as `seeker`, beside the type and the periods that its partners would have."""
+    is_sale = is_order_type("sale")
+    return new_orders.select(
+        "order_id",
+        F.when(is_sale, "refund").otherwise("sale").alias("order_type"),
+        F.explode(F.array("period", F.col("period") + F.when(is_sale, 1).otherwise(-1))).alias("period"),
+        F.struct("order_unique_id", "at").alias("seeker"),
+    )
+
+
+def _pairs(stored: DataFrame, seeking: DataFrame) -> DataFrame:
+    found, seeker, found_sale = F.struct("order_unique_id", "at"), F.col("seeker"), is_order_type("sale")
+    sale, refund = F.when(found_sale, found).otherwise(seeker), F.when(found_sale, seeker).otherwise(found)
+    return (
+        lookup_join(stored, seeking, _MEETING)
+        .select("order_id", sale["order_unique_id"], sale["at"], refund["order_unique_id"], refund["at"])
+        .toDF("order_id", "sale_order", "sold_at", "refund_order", "refunded_at")
+        .withColumn("wait_seconds", seconds_between("sold_at", "refunded_at"))
+        .where(F.col("wait_seconds").between(0, RETURN_SECONDS))
+        # Two orders of the same batch find each other twice.
+        .distinct()
+    )

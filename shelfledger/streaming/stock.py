@@ -20,7 +20,7 @@ class WeeklyBalances(StreamJob):
     A late movement restates its own week and all later weeks of its series.
     """
 
-    _BALANCES = TableLayout(BALANCE_SCHEMA, keys=[*SERIES, "weekofyear"])
+    _BALANCES = TableLayout(BALANCE_SCHEMA, keys=[*SERIES, "weekofyear"], cluster="typecolorid")
 
     def __init__(self, spark: SparkSession, folder: str, goods: DataFrame):
         super().__init__(spark, folder)

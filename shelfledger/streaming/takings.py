@@ -38,7 +38,7 @@ class CorrectedTakings(StreamJob):
     A newer version is booked and the one that it replaces is taken back, even from another date or store.
     """
 
-    _LINES = TableLayout(f"{text_schema(TENDERS)}, replaced struct<{text_schema(_BOOKING)}>", keys=["id"], serial="id")
+    _LINES = TableLayout(f"{text_schema(TENDERS)}, replaced struct<{text_schema(_BOOKING)}>", keys=["id"], cluster="id")
     _TOTALS = TableLayout(
         f"sale_date string, store_code string, line_count bigint, amount_count bigint, amount {MONEY_TOTAL}",
         keys=DAY_AND_STORE,

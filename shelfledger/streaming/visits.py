@@ -16,7 +16,7 @@ from shelfledger.streaming.till_events import timed_lines
 PAUSE_SECONDS = 30 * 60
 
 _VISITOR = ["store_code", PAYER]
-# Stored orders are sorted into weeks, so that a batch reads only those near its own rows.
+# Stored orders and visits are sorted into weeks, so that a batch reads only those near its own rows.
 _SLOTS_PER_PERIOD = 7 * 86_400 // PAUSE_SECONDS
 
 
@@ -33,10 +33,13 @@ class PayerVisits(StreamJob):
         " last_at timestamp_ntz, period bigint",
         period="period",
     )
+    # A visit is stored once for each period that it reaches into.
     _VISITS = TableLayout(
-        f"store_code string, {PAYER} string, first_at timestamp_ntz, last_at timestamp_ntz, order_count bigint",
-        keys=[*_VISITOR, "first_at"],
+        f"store_code string, {PAYER} string, first_at timestamp_ntz, last_at timestamp_ntz, order_count bigint,"
+        " period bigint",
+        keys=[*_VISITOR, "first_at", "period"],
         live="last_at IS NOT NULL",
+        period="period",
     )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -48,24 +51,34 @@ class PayerVisits(StreamJob):
             load,
             batch.groupBy(*_VISITOR, "slot", "order_unique_id")
             .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
-            .withColumn("period", _period_of_slot()),
+            .withColumn("period", _period("slot")),
         )
         arrived = orders.read_load(load)
-        with temporary_table(_changed_spans(visits.lookup(arrived.select(*_VISITOR)), arrived)) as spans:
+        slot = F.col("slot")
+        nearby = arrived.select(*_VISITOR, _each_period(slot - 1, slot + 1))
+        stored = visits.lookup(nearby).drop("period").distinct()
+        with temporary_table(_changed_spans(stored, arrived)) as spans:
+            periods = _each_period(_slot("first_at"), _slot("last_at"))
             absorbed = spans.where(~F.col("is_new") & (F.col("first_at") > F.col("visit_start")))
-            ended = absorbed.select(*_VISITOR, "first_at")
-            visits.commit(load, _recount(spans, orders).unionByName(ended, allowMissingColumns=True))
+            ended = absorbed.select(*_VISITOR, "first_at", periods)
+            recounted = _recount(spans, orders).select("*", periods)
+            visits.commit(load, recounted.unionByName(ended, allowMissingColumns=True))
 
     def result(self) -> DataFrame:
-        return self.table("visits", self._VISITS).read()
+        visits = self.table("visits", self._VISITS).read()
+        return visits.where(F.col("period") == _period(_slot("first_at"))).drop("period")
 
 
 def _slot(moment: ColumnOrName) -> Column:
     return quotient(second_number(moment), PAUSE_SECONDS)
 
 
-def _period_of_slot() -> Column:
-    return quotient("slot", _SLOTS_PER_PERIOD)
+def _period(slot: ColumnOrName) -> Column:
+    return quotient(slot, _SLOTS_PER_PERIOD)
+
+
+def _each_period(first_slot: Column, last_slot: Column) -> Column:
+    return F.explode(F.sequence(_period(first_slot), _period(last_slot))).alias("period")
 
 
 def _changed_spans(stored_visits: DataFrame, arrived_orders: DataFrame) -> DataFrame:
@@ -92,7 +105,7 @@ def _recount(spans: DataFrame, orders: StoredTable) -> DataFrame:
     slots = spans.select(
         *_VISITOR, "visit_start", F.explode(F.sequence(_slot("first_at"), _slot("last_at"))).alias("slot")
     )
-    nearby_orders = orders.lookup(slots.select(_period_of_slot().alias("period")))
+    nearby_orders = orders.lookup(slots.select(_period("slot").alias("period")))
     return (
         lookup_join(nearby_orders, slots, [*_VISITOR, "slot"])
         .groupBy(*_VISITOR, F.col("visit_start").alias("first_at"))

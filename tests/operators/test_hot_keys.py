@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.operators.groups import first_rows, with_group_values
 from shelfledger.operators.hot_keys import HotKeys
-from shelfledger.operators.joins import bloom_filtered, lookup_join, semi_join
+from shelfledger.operators.joins import lookup_join, semi_join
 from shelfledger.operators.ordered import position, scan_in_order, with_running_total
 from shelfledger.session import session_settings
 from tests.builders import frame
@@ -42,11 +42,10 @@ def test_salted_join_equals_a_plain_one(spark, facts, null_safe):
     assert rows_of(joined) == in_order((key, number, label) for key, number in _FACTS for label in labels_of(key))
 
 
-def test_the_bloom_filter_keeps_every_wanted_row_and_few_others(spark):
+def test_a_semi_join_keeps_every_wanted_row_once(spark):
     rows = spark.range(400_000).select(F.nullif("id", F.lit(0)).alias("key"))
     wanted = rows.where("key IS NULL OR key < 100000").select(F.col("key").cast("int"))
     assert semi_join(rows, wanted.union(wanted)).count() == 100_000
-    assert bloom_filtered(rows, wanted).count() < 100_300
 
 
 def test_group_values_reach_every_row(facts):
