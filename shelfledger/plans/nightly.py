@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.numbers import MONEY_TOTAL
 from shelfledger.plans.intake.line_count import report_line_count
 from shelfledger.plans.payments.daily_totals import report_tender_totals
-from shelfledger.plans.stock.deliveries import export_weekly_balance
+from shelfledger.plans.stock.deliveries import export_weekly_balance, read_weekly_balance
 from shelfledger.plans.students.cohorts import report_birth_cohorts
 from shelfledger.sources.csv_files import SOURCE_FORMAT, CsvFormat, write_csv
 from shelfledger.sources.folders import require_unused
@@ -31,10 +31,9 @@ def run_nightly(
     """
     attach_store(spark, store)
     require_unused(spark, output)
-    balances = export_weekly_balance(
-        spark, f"{exports}/goods", f"{exports}/stock_moves", f"{output}/weekly_balance", csv_format=csv_format
-    )
-    sheet = [_control_row("weekly_balance", balances, "sumstock")]
+    delivery = f"{output}/weekly_balance"
+    export_weekly_balance(spark, f"{exports}/goods", f"{exports}/stock_moves", delivery, csv_format=csv_format)
+    sheet = [_control_row("weekly_balance", read_weekly_balance(spark, delivery), "sumstock")]
     for job, result in {
         "tender_totals": report_tender_totals(spark, f"{exports}/tenders", csv_format=csv_format),
         "birth_cohorts": report_birth_cohorts(spark, f"{exports}/students", csv_format=csv_format),

@@ -18,7 +18,7 @@ def deliver_to_stores(tenders: DataFrame, output: str, one_file: bool = True) ->
 
     The totals are each store's files, rows, null values and characters. CSV makes empty text null.
     """
-    write_csv_per_key(with_empty_as_null(tenders).sortWithinPartitions("store_code"), output, "store_code", one_file)
+    write_csv_per_key(with_empty_as_null(tenders), output, "store_code", one_file)
     with session_settings(tenders.sparkSession, _WEIGH_FILES_BY_SIZE):
         return checkpoint(_control_totals(read_delivery(tenders.sparkSession, output, tenders.schema)))
 

@@ -34,16 +34,20 @@ def export_weekly_balance(
     store: ObjectStore | None = None,
     csv_format: CsvFormat = SOURCE_FORMAT,
     one_file: bool = True,
-) -> DataFrame:
+) -> None:
     """From the product and movement exports, deliver each region its weekly balances as one sorted CSV file.
 
-    `output` must not exist yet. Returns the rows that the written files hold.
+    `output` must not exist yet. Nothing is read back; `read_weekly_balance` does that.
     """
     attach_store(spark, store)
     require_unused(spark, output)
     goods = read_export(spark, goods_path, layouts.GOODS, csv_format)
     moves = read_export(spark, moves_path, layouts.STOCK_MOVES, csv_format)
     write_csv_per_key(sorted_weekly_balances(goods, moves).toDF(*DELIVERY_HEADER), output, "area", one_file)
+
+
+def read_weekly_balance(spark: SparkSession, output: str) -> DataFrame:
+    """The rows that the files of a delivery hold."""
     return read_delivery(spark, output, BALANCE_SCHEMA)
 
 

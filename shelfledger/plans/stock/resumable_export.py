@@ -2,23 +2,25 @@
 
 The export folder holds:
 
-    lines/                         the figures, computed once, so that all runs deliver the same ones
-    regions/<region>/run-<n>.csv   the finished file of a region, named after the run that wrote it
-    manifest/                      one row per finished region, with control totals read back from its file
-    _runs/<n>/                     what run n was writing
-    _COMPLETE                      present once every region is in the manifest
-
-A file moves to its final place only when it is whole. What a stopped run leaves under `_runs` is never read, and
-the next run writes those regions afresh.
+    lines/                      the figures, computed once, so that all runs deliver the same ones
+    regions/run-<n>/<region>/   the finished file of a region, below the run that wrote it
+    manifest/                   one row per finished region, with control totals read back from its file
+    _runs/<n>/                  what run n was writing
+    _COMPLETE                   present once every region is in the manifest
+
+A run's files move to their final place together, and only when they are whole. What a stopped run leaves under
+`_runs` is never read, and the next run writes those regions afresh. No step handles the regions one by one.
 """
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.text import with_empty_as_null
+from shelfledger.operators.joins import null_safe_join
 from shelfledger.plans.stock.weekly_balance import CHANGE_SCHEMA, SERIES, weekly_changes
-from shelfledger.sources.csv_files import KEY_FOLDER, key_folder, read_delivery, write_csv_per_key
+from shelfledger.sources.csv_files import read_delivery, write_csv_per_key
 from shelfledger.sources.folders import Folder
+from shelfledger.sources.scratch import materialize
 from shelfledger.sources.stored_table import StoredTable, TableLayout
 
 COMPLETE_MARKER = "_COMPLETE"
@@ -54,47 +56,37 @@ def export_pending_regions(lines: DataFrame, output: str, stop_after: int | None
     folder = Folder(spark, output)
     if not folder.exists(COMPLETE_MARKER):
         run = max(map(int, folder.names("_runs")), default=0) + 1
+        # The run before may have stopped between publishing its files and recording them.
+        _record_run(lines, folder, run - 1)
         folder.mark(f"_runs/{run}/_STARTED")
-        regions = lines.select("area").distinct().withColumn("name", key_folder(spark, "area")).orderBy("area")
-        pending = [region for region in regions.collect() if not _csv_files(folder, f"regions/{region.name}")]
-        chosen = pending[:stop_after]
-        _write_regions(lines, folder, run, chosen)
-        _record_regions(lines, folder, run)
-        if chosen == pending:
+        pending = materialize(_pending_regions(lines, output))
+        chosen = pending if stop_after is None else pending.orderBy("area").limit(stop_after)
+        in_order = null_safe_join(lines, chosen, ["area"], "left_semi").orderBy(*SERIES, "weekofyear")
+        write_csv_per_key(in_order, f"{output}/_runs/{run}/files", "area")
+        folder.publish(f"_runs/{run}/files", f"regions/run-{run}")
+        _record_run(lines, folder, run)
+        if stop_after is None or pending.count() <= stop_after:
             folder.mark(COMPLETE_MARKER)
     return read_manifest(spark, output)
 
 
-def _write_regions(lines: DataFrame, folder: Folder, run: int, regions: list[Row]) -> None:
-    staging = f"_runs/{run}/files"
-    area, areas = F.col("area"), [region.area for region in regions]
-    chosen = lines.where(area.isin(areas) | (area.isNull() & F.lit(None in areas)))
-    write_csv_per_key(chosen.orderBy(*SERIES, "weekofyear"), f"{folder.path}/{staging}", "area")
-    for region in regions:
-        written = f"{staging}/{KEY_FOLDER}={region.name}"
-        (file,) = _csv_files(folder, written)
-        folder.publish(f"{written}/{file}", f"regions/{region.name}/run-{run}.csv")
+def _pending_regions(lines: DataFrame, output: str) -> DataFrame:
+    finished = read_manifest(lines.sparkSession, output)
+    return null_safe_join(lines.select("area").distinct(), finished, ["area"], "left_anti")
 
 
-def _record_regions(lines: DataFrame, folder: Folder, run: int) -> None:
-    """Enter every finished file that the manifest lacks, also those of a run that stopped just before this step."""
-    spark = lines.sparkSession
+def _record_run(lines: DataFrame, folder: Folder, run: int) -> None:
+    """Enter the files that a run has published in the manifest, unless it has them already."""
+    spark, name = lines.sparkSession, f"run-{run}"
     manifest = _manifest(spark, folder.path)
-    recorded = {region for (region,) in manifest.read().select(key_folder(spark, "area")).collect()}
-    paths = [f"{folder.path}/regions/{region}" for region in folder.names("regions") if region not in recorded]
-    writing_run = F.regexp_extract("file", r"run-([0-9]+)", 1).cast("int")
-    manifest.commit(
-        f"run-{run}",
-        read_delivery(spark, paths, lines.schema)
-        .groupBy("area", F.col("_metadata.file_name").alias("file"))
-        .agg(F.count("*").alias("row_count"), F.sum("sumstock").alias("net_quantity"))
-        .withColumn("written_in_run", writing_run),
-    )
+    if folder.exists(f"regions/{name}") and not manifest.has_load(name):
+        manifest.commit(
+            name,
+            read_delivery(spark, f"{folder.path}/regions/{name}", lines.schema)
+            .groupBy("area", F.lit(run).alias("written_in_run"))
+            .agg(F.count("*").alias("row_count"), F.sum("sumstock").alias("net_quantity")),
+        )
 
 
 def _manifest(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/manifest", _MANIFEST)
-
-
-def _csv_files(folder: Folder, subfolder: str) -> list[str]:
-    return [name for name in folder.names(subfolder) if name.endswith(".csv")]

@@ -1,9 +1,14 @@
-"""File names, marker files and header lines on any file system that Spark can reach. No rows pass through here."""
+"""File names and marker files on any file system that Spark can reach. No rows pass through here."""
 
+import re
+from collections.abc import Iterator, Sequence
 from contextlib import closing
+from itertools import count, filterfalse, takewhile
 
 from pyspark.sql import SparkSession
 
+_BOOKKEEPING = re.compile(r"_SUCCESS|_spark_metadata|\..*\.crc")
+
 
 class Folder:
     """A folder given by a path or URI, opened with the session's storage settings."""
@@ -29,19 +34,26 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._locate(subfolder)))
 
-    def first_lines(self, uris: list[str]) -> dict[str, str]:
-        """The first line that isn't blank of each of these text files in the folder, which may be compressed."""
-        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._files.getConf())
-        java_io, as_uri = self._jvm.java.io, self._jvm.java.net.URI
-
-        def first_line(file) -> str | None:
-            codec, stream = codecs.getCodec(file), self._files.open(file)
-            text = java_io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
-            with closing(java_io.BufferedReader(text)) as reader:
-                lines = (line.removeprefix("\ufeff").strip(" ") for line in iter(reader.readLine, None))
-                return next(filter(None, lines), None)
-
-        return {uri: line for uri in uris if (line := first_line(self._hadoop_path(as_uri(uri))))}
+    def hidden_files(self) -> Iterator[str]:
+        """The URIs of the files with data that Spark skips for their own or a subfolder's name.
+
+        Checksums and the markers that writers leave don't count. Hadoop does the listing, and returns only findings.
+        """
+        if self._files.isFile(self._locate("")):
+            itself = self._files.getFileStatus(self._locate(""))
+            entries = [itself] if _is_hidden(itself) else []
+        else:
+            levels = takewhile(lambda level: self._matching(f"{level}*"), ("*/" * depth for depth in count()))
+            entries = (entry for level in levels for entry in self._matching(f"{level}[_.]*"))
+        for entry in entries:
+            if not _BOOKKEEPING.fullmatch(entry.getPath().getName()):
+                yield from (_uri(file) for file in self._files_in(entry) if file.getLen())
+
+    def empty_files(self) -> Iterator[tuple[str, int]]:
+        """The URI and the time of the last change, in milliseconds, of each empty file that isn't hidden."""
+        for file in self._files_in(self._files.getFileStatus(self._locate(""))):
+            if not file.getLen():
+                yield _uri(file), file.getModificationTime()
 
     def mark(self, name: str) -> None:
         """Create an empty file, which appears whole or not at all. An existing file is an error."""
@@ -53,19 +65,23 @@ class Folder:
             file.write(content)
 
     def publish(self, name: str, new_name: str) -> None:
-        """Move a finished file to its final name, which must be free."""
+        """Move a finished file or folder to its final name, which must be free."""
         if self.exists(new_name):
             raise FileExistsError(f"{self.path}/{new_name}")
         self._files.mkdirs(self._locate(new_name).getParent())
         if not self._files.rename(self._locate(name), self._locate(new_name)):
             raise OSError(f"could not move {name} to {new_name} in {self.path}")
 
-    def change_suffix(self, stem_pattern: str, suffix: str, new_suffix: str) -> None:
-        """Rename the files that match the glob pattern plus the suffix."""
-        for status in self._files.globStatus(self._locate(stem_pattern + suffix)):
-            file = status.getPath()
-            if not self._files.rename(file, self._hadoop_path(str(file).removesuffix(suffix) + new_suffix)):
-                raise OSError(f"could not rename {file}")
+    def _matching(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._locate(pattern)) or []
+
+    def _files_in(self, entry) -> Iterator:
+        """The entry if it is a file, or else the files below it that no further name hides."""
+        if entry.isFile():
+            yield entry
+        else:
+            for child in filterfalse(_is_hidden, self._files.listStatus(entry.getPath())):
+                yield from self._files_in(child)
 
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -75,3 +91,11 @@ def require_unused(spark: SparkSession, path: str) -> None:
     """Fail before any work is done if an output path is taken."""
     if Folder(spark, path).exists():
         raise FileExistsError(f"{path} already exists")
+
+
+def _uri(entry) -> str:
+    return entry.getPath().toUri().toString()
+
+
+def _is_hidden(entry) -> bool:
+    return entry.getPath().getName().startswith(("_", "."))

@@ -1,8 +1,12 @@
-"""Text files, as lines or as whole bodies."""
+"""Text files, as lines or as whole bodies.
 
-from itertools import islice
+Spark's readers skip every file and folder whose name starts with `_` or `.`. The readers here never lose one silently.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.session import batched_listing, session_settings
@@ -10,44 +14,81 @@ from shelfledger.sources.folders import Folder
 
 WHOLE_FILE_OPTIONS = {"wholetext": True, "recursiveFileLookup": True}
 
-# Opening this many files in turn takes about as long as starting a job.
-_FEW_FILES = 200
-_ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+_ROW_IDS_PER_PARTITION = 2**33
+
+
+class HiddenFileError(ValueError):
+    """An input file holds data, but has a name that Spark's readers skip."""
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row (value) per line of a UTF-8 file, or of all files below a folder. Large files are split over tasks."""
+    """One row (value) per line of a UTF-8 file, or of all files below a folder. Large files are split over tasks.
+
+    Hidden files count too: Hadoop's mount table shows them to the executors under other names.
+    """
+    table = f"hidden{uuid.uuid4().hex}"
+    hidden = {f"{number}{_suffix(file)}": file for number, file in enumerate(Folder(spark, path).hidden_files())}
+    links = {f"fs.viewfs.mounttable.{table}.link./{name}": file for name, file in hidden.items()}
     with batched_listing(spark):
-        return spark.read.text(path, recursiveFileLookup=True)
+        paths = [path, *(f"viewfs://{table}/{name}" for name in hidden)]
+        return spark.read.options(**links).text(paths, recursiveFileLookup=True)
+
 
+def require_no_hidden_files(spark: SparkSession, path: str) -> None:
+    """Fail if Spark would skip data below the path. It could be half an upload, so it isn't read either."""
+    for file in Folder(spark, path).hidden_files():
+        raise HiddenFileError(f"{file} would be skipped for a name that starts with _ or .; rename or move it")
 
-def first_lines(spark: SparkSession, path: str, few_files: int = _FEW_FILES) -> dict[str, str]:
-    """Each file's first line that isn't blank, without outer spaces. The rest of a large file is never read.
 
-    Beyond `few_files`, each file gets a task that stops early, which no DataFrame operator can express.
+def find_first_line(spark: SparkSession, path: str, condition: Callable[[Column], Column]) -> Row | None:
+    """(file, line) of a file whose first line that isn't blank meets the condition, or None if there is none.
+
+    Every file is opened by a task of its own, which reads no further than that line. Only the one finding comes back.
     """
-    lines = spark.read.text(path)
-    if len(files := lines.inputFiles()) <= few_files:
-        return Folder(spark, path).first_lines(files)
-    filled = lines.select("_metadata.file_path", F.trim("value").alias("line")).where(F.col("line") != "")
-    with session_settings(spark, _ONE_TASK_PER_FILE):
-        return dict(filled.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect())
+    found = Observation()
+    with batched_listing(spark), session_settings(spark, _ONE_TASK_PER_FILE):
+        lines = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "")
+        is_first = F.monotonically_increasing_id() % _ROW_IDS_PER_PARTITION == 0
+        finding = F.when(F.col("is_first") & condition(F.col("line")), F.struct("file", "line"))
+        marked = lines.select("_metadata.file_path", F.trim("value"), is_first).toDF("file", "line", "is_first")
+        # Below a count, a limit runs in every partition and stops each after its first row.
+        has_lines = marked.observe(found, F.min(finding).alias("finding")).limit(1).count()
+    return found.get["finding"] if has_lines else None
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row (file_key, landed_at, body) per non-empty file below the folder."""
+    """One row (file_key, landed_at, body) per file below the folder. A hidden file with data is an error."""
+    require_no_hidden_files(spark, folder)
     with batched_listing(spark):
-        return as_landing_files(spark.read.text(folder, **WHOLE_FILE_OPTIONS), folder)
+        filled = as_landing_files(spark.read.text(folder, **WHOLE_FILE_OPTIONS), folder)
+    # A scan gives no row for an empty file, so those are taken from the listing.
+    listed = spark.createDataFrame(list(Folder(spark, folder).empty_files()), "uri string, changed bigint")
+    return filled.union(_described(listed, folder, "uri", F.col("changed") * 1000, F.lit("")))
 
 
 def as_landing_files(whole_texts: DataFrame, folder: str) -> DataFrame:
     """Shape a whole-file scan: the key is the path below the folder, and the time is the last change, in UTC."""
-    depth = Folder(whole_texts.sparkSession, folder).depth
-    below_folder = F.regexp_replace("_metadata.file_path", rf"\A[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
+    changed = F.unix_micros("_metadata.file_modification_time")
+    return _described(whole_texts, folder, "_metadata.file_path", changed, F.col("value"))
+
+
+def _described(files: DataFrame, folder: str, uri: str, microseconds: Column, body: Column) -> DataFrame:
+    depth = Folder(files.sparkSession, folder).depth
+    below_folder = F.regexp_replace(uri, rf"\A[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    since_epoch = F.unix_micros("_metadata.file_modification_time") * F.expr("INTERVAL 1 MICROSECOND")
-    return whole_texts.select(
+    return files.select(
         F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B"))).alias("file_key"),
-        (epoch + since_epoch).alias("landed_at"),
-        F.col("value").alias("body"),
+        (epoch + microseconds * F.expr("INTERVAL 1 MICROSECOND")).alias("landed_at"),
+        body.alias("body"),
     )
+
+
+def _suffix(uri: str) -> str:
+    """The ending by which a compressed file is recognised."""
+    ending = uri.rpartition(".")[2]
+    return f".{ending}" if ending.isalnum() else ""

@@ -1,8 +1,11 @@
 """Streams of the files that arrive in a folder. `files_per_batch` bounds the work of one batch."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -12,6 +15,8 @@ from shelfledger.sources.text_files import WHOLE_FILE_OPTIONS, as_landing_files
 
 FILES_PER_BATCH = 1_000
 
+_RAGGED = "_ragged"
+
 
 def watch_exports(
     spark: SparkSession,
@@ -20,8 +25,19 @@ def watch_exports(
     files_per_batch: int = FILES_PER_BATCH,
     csv_format: CsvFormat = SOURCE_FORMAT,
 ) -> DataFrame:
-    """CSV exports with a header line, as text columns named by position. Lines of another width are padded or cut."""
-    return _reader(spark, files_per_batch).options(**csv_format.read_options()).schema(text_schema(columns)).csv(folder)
+    """CSV exports with a header line, as text columns named by position. Ragged rows are padded or cut.
+
+    A header of another width fails its batch before anything is stored. Once that file is corrected in place, the job
+    resumes. A name that starts with `_` or `.` marks a file as still being written, until it is renamed.
+    """
+    # Headers are read as rows. Spark notes the text of a row of another width only if it parses all the columns.
+    options = {"header": False, "columnPruning": False, "columnNameOfCorruptRecord": _RAGGED}
+    reader = _reader(spark, files_per_batch).options(**csv_format.read_options() | options)
+    rows = reader.schema(text_schema([*columns, _RAGGED])).csv(folder)
+    file, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    is_header = _differs_from_previous(F.xxhash64(file, block)) & (block == 0)
+    refusal = F.raise_error(F.format_string(f"%s should have {len(columns)} columns", file))
+    return rows.where(F.when(~is_header, True).when(F.col(_RAGGED).isNotNull(), refusal)).select(*columns)
 
 
 def watch_table(
@@ -39,3 +55,16 @@ def watch_landing_folder(spark: SparkSession, folder: str, files_per_batch: int
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     # By default Spark ignores a file whose time is a week behind the newest that it has seen.
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def _differs_from_previous(number: Column) -> Column:
+    """True for a task's first row and wherever the number changes. A stream has no window function to tell that."""
+
+    @F.arrow_udf("boolean")
+    def differs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = None
+        for numbers in (batch.to_numpy() for batch in batches):
+            yield pa.array(np.append(numbers[:1] != last, numbers[1:] != numbers[:-1]))
+            last = numbers[-1]
+
+    return differs.asNondeterministic()(number)

@@ -10,7 +10,7 @@ import pytest
 from shelfledger.sources import scratch
 from shelfledger.sources.folders import Folder
 from shelfledger.sources.object_store import ObjectStore, attach_store
-from shelfledger.sources.text_files import first_lines, read_landing_folder
+from shelfledger.sources.text_files import HiddenFileError, find_first_line, read_landing_folder, read_lines
 from tests.comparison import rows_of
 
 # The address and keys are made up for the test.
@@ -26,14 +26,38 @@ def test_landing_files_keep_their_key_time_and_text(spark, tmp_path):
     assert found == [("stock/a+b 100%.csv", datetime(1970, 1, 2), "one\r\ntwo")]
 
 
-@pytest.mark.parametrize("few_files", [0, 10], ids=["by_tasks", "in_turn"])
-def test_first_lines(spark, tmp_path, few_files):
+def test_empty_uploads_are_landing_files_too(spark, tmp_path):
+    (tmp_path / "stock").mkdir()
+    for name in ("stock/a b.csv", "_SUCCESS"):
+        (tmp_path / name).touch()
+        os.utime(tmp_path / name, (0, 86_400))
+    assert rows_of(read_landing_folder(spark, str(tmp_path))) == [("stock/a b.csv", datetime(1970, 1, 2), "")]
+    (tmp_path / "stock" / "_b.csv").write_text("data")
+    with pytest.raises(HiddenFileError, match="_b.csv"):
+        read_landing_folder(spark, str(tmp_path))
+
+
+def test_lines_of_hidden_files_count(spark, tmp_path):
+    for name in ("a.txt", "_b.txt", ".c.txt", "day/_d e", "_old/day/f.txt", "_old/.g.txt"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("one\ntwo")
+    (tmp_path / ".h.gz").write_bytes(gzip.compress(b"one\ntwo"))
+    spark.range(0).selectExpr("'none'").write.text(str(tmp_path / "written"))
+    assert rows_of(read_lines(spark, str(tmp_path))) == [("one",)] * 7 + [("two",)] * 7
+    assert rows_of(read_lines(spark, str(tmp_path / "_b.txt"))) == [("one",), ("two",)]
+
+
+def test_first_lines(spark, tmp_path):
     (tmp_path / "a b.csv").write_text("\ufeff \r\n\r 华东 \r" + "more\n" * 500_000, encoding="utf-8")
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"packed"))
     (tmp_path / "d.csv").write_text("one\u2028line\x85", encoding="utf-8")
     (tmp_path / "blank.csv").write_text("\n \n")
-    found = {file.rsplit("/", 1)[1]: line for file, line in first_lines(spark, str(tmp_path), few_files).items()}
-    assert found == {"a%20b.csv": "华东", "c.csv.gz": "packed", "d.csv": "one\u2028line\x85"}
+    # This file is cut short on purpose: reading it to its end would fail.
+    (tmp_path / "e.csv.gz").write_bytes(gzip.compress(b"start\n" + os.urandom(2**20).hex("\n").encode())[:-100])
+    expected = {"a%20b.csv": "华东", "c.csv.gz": "packed", "d.csv": "one\u2028line\x85", "e.csv.gz": "start"}
+    for name, text in expected.items():
+        assert find_first_line(spark, str(tmp_path), lambda line, text=text: line == text).file.endswith(name)
+    assert find_first_line(spark, str(tmp_path), lambda line: ~line.isin(*expected.values())) is None
 
 
 def test_store_settings_reach_hadoop(spark):

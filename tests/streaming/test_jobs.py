@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from shelfledger.session import session_settings
 from shelfledger.sources.layouts import GOODS, STOCK_MOVES, TENDERS
 from shelfledger.streaming.arrivals import watch_exports, watch_landing_folder
 from shelfledger.streaming.job import StreamJob
@@ -132,6 +133,32 @@ def test_a_late_line_unites_two_visits(spark, folder, feed):
     assert final == [("S1", "P", at(first), at(last), orders) for first, last, orders in visits]
 
 
+def test_a_visit_can_grow_across_the_turn_of_a_week(spark, folder, feed):
+    columns = "store_code tender_openid order_unique_id sale_date sale_time"
+    sunday, monday = "2020-03-08", "2020-03-09"
+    early = [*(("S1", payer, "A", sunday, "23:50:00") for payer in "PQ"), ("S1", "Q", "C", monday, "00:10:00")]
+    late = [("S1", "P", "D", monday, "00:05:00"), ("S1", "Q", "E", sunday, "23:25:00")]
+    assert feed(PayerVisits(spark, folder), columns, early, late)[1] == [
+        ("S1", "P", at("23:50"), at("00:05", monday), 2),
+        ("S1", "Q", at("23:25"), at("00:10", monday), 3),
+    ]
+
+
+def test_a_file_of_another_width_stops_the_stream_until_it_is_corrected(spark, folder, tmp_path):
+    inbox, job = tmp_path / "inbox", TenderTotals(spark, folder)
+    export_file(inbox / "day" / "good.csv", TENDERS, "tender_detail_amount", [("1",)] * 3_000)
+    with (inbox / "day" / "good.csv").open("a") as file:
+        file.write("a,short,row\n")
+    export_file(inbox / "odd.csv", TENDERS[1:], "tender_detail_amount", [("5",)])
+    arrivals = watch_exports(spark, str(inbox), TENDERS)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        with pytest.raises(StreamingQueryException, match="odd.csv should have 25 columns"):
+            job.catch_up(arrivals)
+        assert job.result().isEmpty()
+        export_file(inbox / "odd.csv", TENDERS, "tender_detail_amount", [("5",)])
+        assert rows_of(job.catch_up(arrivals)) == [(None, None, 3_005, 3_002)]
+
+
 def test_a_refund_pairs_with_its_sale_whichever_comes_first(spark, folder, feed):
     columns = "order_id order_unique_id order_type sale_date sale_time"
     early = [
@@ -145,7 +172,9 @@ def test_a_refund_pairs_with_its_sale_whichever_comes_first(spark, folder, feed)
         ("1", "too early", "refund", "2020-03-01", "11:59:59"),
         ("2", "sold", "sale", "2020-03-08", "02:30:00"),
     ]
-    midway, final = feed(RefundPairs(spark, folder), columns, early, late)
+    job = RefundPairs(spark, folder)
+    midway, final = feed(job, columns, early, late * 2)
+    assert job.remembered_orders().count() == len(late)
     assert midway == []
     assert final == [
         ("1", "sold", at("12:00", "2020-03-01"), "just in time", at("12:00", "2020-03-31"), 30 * 86_400),
