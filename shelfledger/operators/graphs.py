@@ -12,7 +12,7 @@ from shelfledger.functions.columns import all_present
 from shelfledger.operators.groups import with_group_values
 from shelfledger.operators.hot_keys import HotKeys
 from shelfledger.operators.joins import lookup_join
-from shelfledger.sources.scratch import materialize
+from shelfledger.sources.scratch import Passes
 
 
 def linked_groups(rows: DataFrame, member: str, shared: Sequence[str]) -> DataFrame:
@@ -46,17 +46,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The component is named after that lowest node. This alternates the large-star and small-star steps of Kiveris
     et al., "Connected Components in MapReduce and Beyond" (2014), under which the edges never grow in number.
     """
-    edges, edge_count, moved = _store_pass(edges.where(F.col("node") != F.col("neighbour")).distinct(), F.lit(True))
+    passes, proper = Passes(), edges.where(F.col("node") != F.col("neighbour")).distinct()
+    edges, edge_count, moved = _store_pass(passes, proper, F.lit(True))
     while moved:
-        edges, edge_count, moved = _store_pass(_tighten(edges, edge_count), F.col("moved"))
+        edges, edge_count, moved = _store_pass(passes, _tighten(edges, edge_count), F.col("moved"))
     return edges.select("node", F.col("neighbour").alias("component"))
 
 
-def _store_pass(rows: DataFrame, is_unsettled: Column) -> tuple[DataFrame, int, int]:
+def _store_pass(passes: Passes, rows: DataFrame, is_unsettled: Column) -> tuple[DataFrame, int, int]:
     """The rows as a stored table, their number, and the number that need another pass, counted while writing."""
     counts = Observation()
-    stored = materialize(rows.observe(counts, F.count("*").alias("all"), F.count_if(is_unsettled).alias("unsettled")))
-    return stored, counts.get["all"], counts.get["unsettled"]
+    stored = passes.store(rows.observe(counts, F.count("*").alias("all"), F.count_if(is_unsettled).alias("open")))
+    return stored, counts.get["all"], counts.get["open"]
 
 
 def _tighten(edges: DataFrame, edge_count: int) -> DataFrame:
@@ -95,13 +96,13 @@ def trace_ancestors(rows: DataFrame, key: str, parent: str) -> DataFrame:
         F.lit(0).cast("bigint").alias("depth"),
         F.when(F.col(parent).isNull(), "rooted").alias("ending"),
     )
-    is_open = F.col("ending").isNull()
-    chains, _, open_count = _store_pass(unwalked, is_open)
+    passes, is_open = Passes(), F.col("ending").isNull()
+    chains, _, open_count = _store_pass(passes, unwalked, is_open)
     open_before = None
     while open_count not in (0, open_before):
         walked = chains.where(~is_open).unionByName(_jump(chains.where(is_open), chains, open_count))
         open_before = open_count
-        chains, _, open_count = _store_pass(walked, is_open)
+        chains, _, open_count = _store_pass(passes, walked, is_open)
     return chains.select(
         F.col("node").alias(key),
         F.coalesce("ending", F.lit("circular")).alias("ending"),

@@ -39,33 +39,39 @@ def uploaded_movements(files: DataFrame) -> DataFrame:
     Columns go by position, whatever the header calls them. Short lines are padded and long ones cut. `numbian` is an
     integer, and all else stays text.
     """
+    return _parsed_uploads(files).where(has_movement_header()).drop("header_fields")
+
+
+def ingest_uploads(files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write `table=movements` and `table=rejected_files` into the new `folder`, in one pass, and return both.
+
+    The rejected files are the CSV files of another width, with that width, which is null if they have no header.
+    """
+    destination = F.when(has_movement_header(), "movements").otherwise("rejected_files")
+    stored = write_table(_parsed_uploads(files).withColumn("table", destination), folder, ["table"])
+    movements, rejected = (stored.where(F.col("table") == name) for name in ("movements", "rejected_files"))
+    return movements.drop("table", "header_fields"), rejected.select("file_key", "header_fields")
+
+
+def _parsed_uploads(files: DataFrame) -> DataFrame:
+    """`uploaded_movements` with `header_fields`, and one row without values for each CSV file of another width."""
+    all_lines = F.when(has_movement_header(), raw_files.split_lines("text"))
+    is_data = (F.col("line_no") > F.col("header_line_no")) & ~raw_files.is_blank("line")
     lines = (
         with_header(files.where(is_csv()))
-        .where(has_movement_header())
         .withColumn("header_line_no", raw_files.header_line_no("text"))
-        .select("file_key", "header_line_no", F.posexplode(raw_files.split_lines("text")).alias("index", "line"))
+        .select("file_key", "header_fields", "header_line_no", F.posexplode_outer(all_lines).alias("index", "line"))
         .withColumn("line_no", F.col("index").cast("bigint") + 1)
-        .where((F.col("line_no") > F.col("header_line_no")) & ~raw_files.is_blank("line"))
+        .where(is_data | F.col("line").isNull())
     )
     values = (raw_files.field_value(F.get("fields", index)).alias(name) for index, name in enumerate(STOCK_MOVES))
     return (
         with_parsed(lines, fields=raw_files.split_fields("line"))
-        .select("file_key", "line_no", *values)
+        .select("file_key", "header_fields", "line_no", *values)
         .withColumn("numbian", whole_number("numbian"))
     )
 
 
-def rejected_uploads(files: DataFrame) -> DataFrame:
-    """The CSV files that give no movements, with their header width, which is null if they have no header."""
-    return with_header(files.where(is_csv())).where(~has_movement_header()).select("file_key", "header_fields")
-
-
-def ingest_uploads(files: DataFrame, folder: str) -> DataFrame:
-    """Write the tables `movements` and `rejected_files` below `folder`, and return the first."""
-    write_table(rejected_uploads(files), f"{folder}/rejected_files")
-    return write_table(uploaded_movements(files), f"{folder}/movements")
-
-
 def audit_files(files: DataFrame) -> DataFrame:
     """Each file's size, lines, header width and ragged lines, and the earliest file that it is a copy of."""
     measured = checkpoint(_measure(files))
@@ -102,7 +108,8 @@ def _measure(files: DataFrame) -> DataFrame:
 
 def stock_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stores' raw CSV uploads, loaded into one movement table."""
-    return ingest_uploads(read_table(spark, data_dir, "landing_files"), output or new_path(spark, "uploads"))
+    movements, _ = ingest_uploads(read_table(spark, data_dir, "landing_files"), output or new_path(spark, "uploads"))
+    return movements
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

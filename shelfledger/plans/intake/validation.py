@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from shelfledger.functions.columns import all_present, with_parsed
 from shelfledger.functions.dates import compact_date, date_and_time, repaired_date
 from shelfledger.functions.numbers import whole_number
-from shelfledger.functions.text import ascii_upper, empty_as_null
+from shelfledger.functions.text import empty_as_null
 from shelfledger.operators.joins import lookup_join
 from shelfledger.plans.movements import PRODUCT
 from shelfledger.plans.products import listed_products
-from shelfledger.plans.tender_lines import line_amount
+from shelfledger.plans.tender_lines import clean_store_code, line_amount
 from shelfledger.sources.scratch import new_path
 from shelfledger.sources.tables import read_table, write_table
 
@@ -35,8 +35,8 @@ def quarantine_movements(goods: DataFrame, moves: DataFrame, folder: str) -> tup
     return clean.drop("problem"), quarantine
 
 
-def type_tenders(tenders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The readable payment lines in proper types, and all others unchanged, with their `problem`.
+def check_tenders(tenders: DataFrame) -> DataFrame:
+    """Every payment line with its `store`, `sold_at` and `amount`, and the first `problem` in reading them, or null.
 
     Known date spellings are repaired, and store codes are trimmed and upper-cased.
     """
@@ -44,27 +44,35 @@ def type_tenders(tenders: DataFrame) -> tuple[DataFrame, DataFrame]:
         tenders,
         sale_day=repaired_date("sale_date"),
         amount=line_amount(),
-        store=ascii_upper(empty_as_null(F.trim("store_code"))),
+        store=clean_store_code(),
     )
-    checked = with_parsed(parsed, sold_at=date_and_time("sale_day", "sale_time")).withColumn(
+    return with_parsed(parsed, sold_at=date_and_time("sale_day", "sale_time")).withColumn(
         "problem",
         F.when(F.col("sale_day").isNull(), "bad_date")
         .when(F.col("sold_at").isNull(), "bad_time")
         .when(F.col("amount").isNull(), "bad_amount")
         .when(F.col("store").isNull(), "missing_store"),
     )
-    accepted = checked.where(F.col("problem").isNull()).select(
-        "id", "order_unique_id", "order_type", F.col("store").alias("store_code"), "sold_at", "amount"
-    )
-    return accepted, checked.where(all_present("problem")).select(*tenders.columns, "problem")
 
 
 def load_typed_tenders(tenders: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write the tables `typed`, with a subfolder per sale_month, and `quarantine` below `folder`, and return both."""
-    accepted, rejected = type_tenders(tenders)
-    by_month = accepted.withColumn("sale_month", F.substring(F.col("sold_at").cast("date").cast("string"), 1, 7))
-    typed = write_table(by_month, f"{folder}/typed", ["sale_month"]).drop("sale_month")
-    return typed, write_table(rejected, f"{folder}/quarantine")
+    """Write `table=typed`, with a subfolder per sale_month, and `table=quarantine` in one pass, and return both.
+
+    The quarantine holds the unreadable lines unchanged, with their `problem`. `folder` must not exist yet.
+    """
+    is_typed, shared = F.col("problem").isNull(), ["id", "order_unique_id", "order_type"]
+    routed = check_tenders(tenders).select(
+        *shared,
+        F.when(is_typed, F.col("store")).otherwise(F.col("store_code")).alias("store_code"),
+        *(F.when(is_typed, F.col(name)).alias(name) for name in ("sold_at", "amount")),
+        *(F.when(~is_typed, F.col(name)).alias(name) for name in tenders.drop(*shared, "store_code").columns),
+        "problem",
+        F.when(is_typed, "typed").otherwise("quarantine").alias("table"),
+        F.when(is_typed, F.substring(F.col("sale_day").cast("string"), 1, 7)).otherwise("all").alias("sale_month"),
+    )
+    stored = write_table(routed, folder, ["table", "sale_month"])
+    typed, quarantine = (stored.where(F.col("table") == name) for name in ("typed", "quarantine"))
+    return typed.select(*shared, "store_code", "sold_at", "amount"), quarantine.select(*tenders.columns, "problem")
 
 
 def stock_validation_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

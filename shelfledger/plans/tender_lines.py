@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shelfledger.functions.columns import all_present, with_parsed
 from shelfledger.functions.dates import date_and_time, iso_date
 from shelfledger.functions.numbers import money
+from shelfledger.functions.text import ascii_upper, empty_as_null
 from shelfledger.operators.groups import first_rows
 from shelfledger.sources.layouts import TENDERS, leading_columns
+from shelfledger.sources.scratch import materialize
 
 PAYER = "tender_openid"
 
@@ -29,6 +31,16 @@ def is_order_type(order_type: str) -> Column:
     return F.col("order_type") == order_type
 
 
+def clean_store_code() -> Column:
+    """The store code trimmed and in upper case, and null if nothing is left."""
+    return ascii_upper(empty_as_null(F.trim("store_code")))
+
+
+def with_clean_store_code(tenders: DataFrame) -> DataFrame:
+    """The lines with one spelling for each store."""
+    return tenders.withColumn("store_code", clean_store_code())
+
+
 def dated_lines(tenders: DataFrame) -> DataFrame:
     """The lines with a readable sale date, as `sale_day`."""
     return with_parsed(tenders, sale_day=iso_date("sale_date")).where(all_present("sale_day"))
@@ -60,6 +72,24 @@ def version_columns(wanted: Sequence[str] = TENDERS) -> list[str]:
 
 
 def latest_versions(tenders: DataFrame, columns: Sequence[str] = TENDERS) -> DataFrame:
-    """The given columns of the latest version of each line. Lines without an id are left out."""
-    newest_first = [F.desc(name) for name in version_columns(columns)]
-    return first_rows(tenders.where(all_present("id")), ["id"], newest_first).select(*columns)
+    """The given columns of the latest version of each line. Lines without an id are left out.
+
+    Only the wanted columns are shuffled. The others are compared just for the few lines whose latest versions share
+    their time and yet differ in what is wanted.
+    """
+    lines = tenders.where(all_present("id"))
+    if set(version_columns(columns)) <= {"modified_time", *columns}:
+        return _greatest_versions(lines, columns)
+    wanted = F.struct(*columns).alias("wanted")
+    digest = F.xxhash64(wanted, *map(F.isnull, columns))
+    latest = F.max(F.struct("modified_time", digest.alias("digest"), wanted))
+    # Among the versions of the latest time, this picks the one with the lowest digest instead of the highest.
+    rival = F.max(F.struct("modified_time", F.bitwise_not(digest).alias("digest")))
+    is_disputed = latest["digest"] != F.bitwise_not(rival["digest"])
+    chosen = materialize(lines.groupBy("id").agg(latest["wanted"].alias("wanted"), is_disputed.alias("disputed")))
+    disputed = lines.join(materialize(chosen.where("disputed").select("id")), "id", "left_semi")
+    return chosen.where("NOT disputed").select("wanted.*").union(_greatest_versions(disputed, columns))
+
+
+def _greatest_versions(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return first_rows(lines, ["id"], [F.desc(name) for name in version_columns(columns)]).select(*columns)

@@ -58,8 +58,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 class _TemporaryFolder(Folder):
     """A folder under a fresh name of its own, which is the only kind that the library ever removes."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, new_path(spark, "temporary"))
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, new_path(spark, purpose))
 
     def discard(self) -> None:
         self._files.delete(self._locate(""), True)
@@ -68,8 +68,24 @@ class _TemporaryFolder(Folder):
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for jobs that run without end: the table is gone after the block."""
-    folder = _TemporaryFolder(rows.sparkSession)
+    folder = _TemporaryFolder(rows.sparkSession, "temporary")
     try:
         yield write_table(rows, folder.path)
     finally:
         folder.discard()
+
+
+class Passes:
+    """Stores the passes of an iteration, each of which reads only the one before, and keeps just the latest."""
+
+    def __init__(self) -> None:
+        self._latest: _TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`. The table of the previous call is gone afterwards."""
+        folder = _TemporaryFolder(rows.sparkSession, "pass")
+        stored = write_table(rows, folder.path)
+        if self._latest:
+            self._latest.discard()
+        self._latest = folder
+        return stored

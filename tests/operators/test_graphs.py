@@ -6,6 +6,8 @@ from itertools import pairwise
 import pytest
 
 from shelfledger.operators.graphs import linked_groups, trace_ancestors
+from shelfledger.sources.folders import Folder
+from shelfledger.sources.scratch import shared_folder
 from tests.builders import frame
 from tests.comparison import in_order, rows_of
 
@@ -38,3 +40,11 @@ def test_chains_end_at_a_root_a_missing_parent_or_never(spark):
         (101, "orphaned", 100, 1),
         *((node, "circular", None, None) for node, _ in circular),
     ]
+
+
+def test_only_the_last_pass_is_left_in_storage(spark):
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names())
+    traced = trace_ancestors(spark.range(40).selectExpr("id", "nullif(id - 1, -1) AS parent"), "id", "parent")
+    assert len(set(shared.names()) - before) == 1
+    assert traced.where("root = 0").count() == 40

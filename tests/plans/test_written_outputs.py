@@ -65,19 +65,33 @@ def test_unreadable_payment_lines_are_quarantined_unchanged(spark, tmp_path):
     ]
     accepted = [("5", " s1", "2019/2/3", "10:00:00", "1"), ("6", "S1", "20200101", "00:00:00", "2")]
     tenders = source(spark, TENDERS, columns, [row[:-1] for row in rejected] + accepted)
-    typed, quarantine = load_typed_tenders(tenders, str(tmp_path))
+    typed, quarantine = load_typed_tenders(tenders, str(tmp_path / "out"))
     assert rows_of(quarantine.select(*columns.split(), "problem")) == rejected
     repaired = [("S1", datetime(2019, 2, 3, 10)), ("S1", datetime(2020, 1, 1))]
     assert rows_of(typed.select("store_code", "sold_at")) == repaired
-    assert {file.parent.name for file in data_files(tmp_path / "typed")} == {"sale_month=2019-02", "sale_month=2020-01"}
+    months = {file.parent.name for file in data_files(tmp_path / "out" / "table=typed")}
+    assert months == {"sale_month=2019-02", "sale_month=2020-01"}
 
 
 def test_rejected_uploads_are_listed_with_their_width(spark, tmp_path):
     bodies = {"good.csv": "," * 9 + "\neast", "narrow.csv": "a,b\n1,2", "empty.csv": "", "log.txt": "started"}
     files = frame(spark, LANDING_FILES_SCHEMA, ((key, datetime(2020, 1, 1), body) for key, body in bodies.items()))
-    movements = ingest_uploads(files, str(tmp_path))
+    movements, rejected = ingest_uploads(files, str(tmp_path / "out"))
     assert rows_of(movements.select("file_key", "line_no", "area")) == [("good.csv", 2, "east")]
-    assert rows_of(spark.read.parquet(str(tmp_path / "rejected_files"))) == [("empty.csv", None), ("narrow.csv", 2)]
+    assert rows_of(rejected) == [("empty.csv", None), ("narrow.csv", 2)]
+
+
+@pytest.mark.parametrize(("load", "table"), [(ingest_uploads, "landing_files"), (load_typed_tenders, "tenders")])
+def test_a_load_with_two_outputs_reads_its_input_once(spark, variant_dirs, tmp_path, load, table):
+    rows, seen = read_table(spark, variant_dirs["awkward"], table), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    assert all(rows_of(output) for output in load(rows.mapInArrow(counting, rows.schema), str(tmp_path / "out")))
+    assert seen.value == rows.count()
 
 
 def test_store_codes_that_differ_only_in_case_or_spaces_get_separate_files(spark, tmp_path):
@@ -100,7 +114,7 @@ def test_an_export_that_crashed_is_finished_without_touching_finished_files(spar
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="broke"):
         patch.setattr(Folder, "publish", publish_and_crash)
-        resumable_export.export_pending_regions(lines, str(output))
+        resumable_export.export_pending_regions(lines, str(output), stop_after=1)
     (finished,) = data_files(output / "regions")
     written_at = finished.stat().st_mtime_ns
     assert not (output / resumable_export.COMPLETE_MARKER).exists()
