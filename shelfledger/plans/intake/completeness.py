@@ -31,7 +31,7 @@ def booking_delays(moves: DataFrame) -> DataFrame:
 def find_silent_tills(moves: DataFrame, tenders: DataFrame) -> DataFrame:
     """The spells in which a store booked sales of goods but sent no payment line, which suggest lost uploads.
 
-    A spell lasts until the store's next day with a payment line. Days without either don't end it.
+    A spell is a run of consecutive days. A day with a payment line ends it, and so does a day without sales.
     """
     selling = sales(moves).select(F.col("stockid").alias("store_code"), "day", "units")
     paying = dated_lines(tenders).select("store_code", F.col("sale_day").alias("day"))
@@ -41,8 +41,8 @@ def find_silent_tills(moves: DataFrame, tenders: DataFrame) -> DataFrame:
         .where(all_present("store_code"))
         .groupBy("store_code", "day")
         .agg(F.max(is_payment).alias("paid"), F.sum("units").alias("units"))
-        .withColumn("spell", F.count_if("paid").over(so_far(["store_code"], "day")))
         .where(~F.col("paid"))
+        .withColumn("spell", F.unix_date("day") - F.count("*").over(so_far(["store_code"], "day")))
         .groupBy("store_code", "spell")
         .agg(
             F.min("day").alias("first_day"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.columns import all_present, ratio
 from shelfledger.functions.dates import month_start
 from shelfledger.operators.groups import with_group_values
-from shelfledger.plans.tender_lines import is_order_type, store_takings
+from shelfledger.plans.tender_lines import is_order_type, latest_versions, store_takings, with_clean_store_code
 from shelfledger.sources.scratch import materialize
 from shelfledger.sources.tables import read_table
 
@@ -17,10 +17,12 @@ def measure_uplift(tenders: DataFrame) -> DataFrame:
     """Each campaign's takings against what as many ordinary payments brought in the same stores and months.
 
     Comparing within a store and month keeps a campaign from taking credit for a dear store or a busy season. Only
-    positive sale lines count, and only where the store had such lines without a campaign that month.
+    positive sale lines count, and only where the store had such lines without a campaign that month. Each line counts
+    once, in its latest version.
     """
+    latest = latest_versions(tenders, ["store_code", "sale_date", "order_type", "tender_detail_amount", "activity_id"])
     totals = materialize(
-        store_takings(tenders.where(is_order_type("sale")))
+        store_takings(with_clean_store_code(latest).where(is_order_type("sale")))
         .where(F.col("amount") > 0)
         .groupBy("store_code", month_start("sale_day").alias("month_start"), "activity_id")
         .agg(F.count("*").alias("line_count"), F.sum("amount").alias("amount"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.functions.columns import all_present
+from shelfledger.functions.columns import all_present, or_zero
 from shelfledger.functions.dates import month_start
 from shelfledger.operators.graphs import linked_groups
 from shelfledger.plans.tender_lines import PAYER, dated_lines
@@ -27,10 +27,12 @@ def payer_summaries(tenders: DataFrame) -> DataFrame:
 
 def estimate_payers(summaries: DataFrame) -> DataFrame:
     """Different payers per store and month, per store, per month and overall; null stands for 'all'."""
-    payers = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return summaries.cube("store_code", "month_start").agg(
-        F.sum("line_count").alias("line_count"), payers.alias("payers")
-    )
+    store, month = "store_code", "month_start"
+    payers = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("payers")
+    figures = or_zero(F.sum("line_count")).alias("line_count"), payers
+    parts = summaries.groupingSets([[store, month], [store], [month]], store, month).agg(*figures)
+    # Unlike the total of a cube, a plain aggregate has its one row even if there are no summaries.
+    return parts.unionByName(summaries.agg(*figures), allowMissingColumns=True)
 
 
 def households(tenders: DataFrame) -> DataFrame:

@@ -6,23 +6,25 @@ from pyspark.sql import functions as F
 from shelfledger.functions.columns import all_present, with_parsed
 from shelfledger.operators.hot_keys import HotKeys
 from shelfledger.operators.ordered import previous, scan_in_order
-from shelfledger.plans.tender_lines import PAYER, is_order_type, line_time
+from shelfledger.plans.tender_lines import PAYER, is_order_type, latest_versions, line_time, with_clean_store_code
 from shelfledger.sources.tables import read_table
 
 
 def count_switches(tenders: DataFrame) -> DataFrame:
     """How often, and for how many payers, a purchase in one store was followed by the next in another.
 
-    Purchases at the same time are taken in the order of their store codes.
+    Only the latest version of a line counts, and a store code is the same however it is cased or padded. Purchases at
+    the same time are taken in the order of their store codes.
     """
-    lines = tenders.where(is_order_type("sale") & all_present(PAYER, "store_code"))
+    latest = latest_versions(tenders, [PAYER, "store_code", "order_type", "sale_date", "sale_time"])
+    lines = with_clean_store_code(latest).where(is_order_type("sale") & all_present(PAYER, "store_code"))
     checkouts = (
         with_parsed(lines, at=line_time())
         .where(all_present("at"))
         .select(PAYER, "at", F.col("store_code").alias("to_store"))
         .distinct()
     )
-    hot = HotKeys(lines, [PAYER])
+    hot = HotKeys(tenders.where(all_present(PAYER)), [PAYER])
     return (
         scan_in_order(checkouts, [PAYER], ["at", "to_store"], hot=hot, from_store=previous("to_store"))
         .where(F.col("from_store") != F.col("to_store"))

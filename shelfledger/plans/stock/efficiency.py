@@ -1,25 +1,32 @@
 """How well stores use their stock: how fast it turns over, and how much of it is lost."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import all_present, ratio, sum_where
-from shelfledger.functions.dates import month_start
+from shelfledger.functions.dates import date_literal, month_number, month_start
 from shelfledger.operators.groups import with_group_values
 from shelfledger.operators.ordered import so_far
+from shelfledger.plans.fiscal_calendar import REPORT_DAY
 from shelfledger.plans.movements import net_units_sold, readable_movements
 from shelfledger.sources.scratch import checkpoint
 from shelfledger.sources.tables import read_table
 
 
-def monthly_turnover(moves: DataFrame) -> DataFrame:
-    """Per store and month with movements: units sold net of returns, the mean daily closing stock, and their ratio.
+def monthly_turnover(moves: DataFrame, report_day: date = REPORT_DAY) -> DataFrame:
+    """Per store and month: units sold net of returns, the mean daily closing stock, and their ratio.
 
-    A movement is part of the stock from its own day to the month's end, so the mean needs no row per day.
+    A month appears if the store had movements or held stock in it, the latter until its last movement or the report
+    day, whichever is later. A movement is part of the stock from its own day on, so the mean needs no row per day.
     """
     days_in_stock = F.datediff(F.last_day("day"), "day").cast("bigint") + 1
-    opening = F.sum("change").over(so_far(["stockid"], "month_start")) - F.col("change")
-    days = F.dayofmonth(F.last_day("month_start"))
+    days, closing = F.dayofmonth(F.last_day("month_start")), F.col("closing")
+    next_month = F.lead("month_start").over(Window.partitionBy("stockid").orderBy("month_start"))
+    end = F.coalesce(month_number(next_month), month_number(date_literal(report_day)) + 1)
+    quiet_months = F.greatest(F.when(closing > 0, end - month_number("month_start") - 1), F.lit(0))
+    mean_stock, has_moved = ((closing - F.col("change")) * days + F.col("unit_days")) / days, F.col("later") == 0
     return (
         readable_movements(moves.where(all_present("stockid")))
         .groupBy("stockid", month_start("day").alias("month_start"))
@@ -28,8 +35,16 @@ def monthly_turnover(moves: DataFrame) -> DataFrame:
             F.sum("quantity").alias("change"),
             F.sum(F.col("quantity") * days_in_stock).alias("unit_days"),
         )
-        .withColumn("mean_stock", (opening * days + F.col("unit_days")) / days)
-        .select("stockid", "month_start", "net_sold", "mean_stock", ratio("net_sold", "mean_stock").alias("turnover"))
+        .withColumn("closing", F.sum("change").over(so_far(["stockid"], "month_start")))
+        .withColumn("quiet_months", quiet_months)
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "quiet_months")))
+        .select(
+            "stockid",
+            F.add_months("month_start", "later").alias("month_start"),
+            F.when(has_moved, F.col("net_sold")).otherwise(0).alias("net_sold"),
+            F.when(has_moved, mean_stock).otherwise(closing).alias("mean_stock"),
+        )
+        .withColumn("turnover", ratio("net_sold", "mean_stock"))
     )
 
 
@@ -57,9 +72,9 @@ def losses_by_store(moves: DataFrame) -> DataFrame:
     )
 
 
-def stock_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_turnover(spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY) -> DataFrame:
     """How many times each store sold its average stock in each month."""
-    return monthly_turnover(read_table(spark, data_dir, "stock_moves"))
+    return monthly_turnover(read_table(spark, data_dir, "stock_moves"), report_day)
 
 
 def store_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,22 @@ WITH daily AS (
     WHERE stockid IS NOT NULL
     GROUP BY stockid, move_day
 ),
-months AS (
-    SELECT stockid, date_trunc('month', move_day)::DATE AS month_start, sum(sold)::BIGINT AS net_sold
+calendar AS (
+    SELECT stockid, unnest(generate_series(
+        date_trunc('month', min(move_day)), greatest(max(move_day), DATE '2020-12-31'), INTERVAL 1 MONTH
+    ))::DATE AS month_start
     FROM daily
+    GROUP BY stockid
+),
+months AS (
+    SELECT stockid, month_start, sum(sold)::BIGINT AS net_sold
+    FROM (
+        SELECT stockid, date_trunc('month', move_day)::DATE AS month_start, sold FROM daily
+        UNION ALL
+        SELECT calendar.stockid, month_start, 0
+        FROM calendar ASOF JOIN daily ON calendar.stockid = daily.stockid AND month_start > move_day
+        WHERE closing > 0
+    )
     GROUP BY ALL
 ),
 every_day AS (

@@ -74,6 +74,13 @@ ranked_versions AS (
 latest_lines AS (
     SELECT * FROM ranked_versions WHERE recency = 1
 ),
+clean_latest_lines AS (
+    SELECT * REPLACE (
+        nullif(translate(trim(store_code, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '')
+            AS store_code
+    )
+    FROM latest_lines
+),
 student_cohorts AS (
     SELECT *,
         CASE TRY_CAST(regexp_extract(birth, '^ *([+-]?[0-9]+)([.][0-9]*)? *$', 1) AS INTEGER) // 10

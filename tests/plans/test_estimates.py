@@ -20,7 +20,7 @@ def test_payer_estimates_on_the_tables(spark, tables):
     exact = sql_rows(
         """SELECT store_code, month_start, count(*), count(DISTINCT tender_openid) FROM payment_lines
         WHERE store_code IS NOT NULL AND tender_openid IS NOT NULL AND sale_day IS NOT NULL
-        GROUP BY CUBE (store_code, month_start) HAVING count(*) > 0""",
+        GROUP BY CUBE (store_code, month_start)""",
         tables,
     )
     estimated = rows_of(head_counts.approx_distinct_payers(spark, tables))
