@@ -1,12 +1,13 @@
 """Weekly demand per region and subcategory, one week ahead."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import all_present, or_zero
 from shelfledger.functions.dates import date_literal
+from shelfledger.plans.fiscal_calendar import REPORT_DAY
 from shelfledger.plans.models.fitting import predict_units, with_features
 from shelfledger.plans.movements import PRODUCT, sales
 from shelfledger.plans.products import listed_products
@@ -16,26 +17,28 @@ from shelfledger.sources.tables import read_table
 _SERIES = ["area", "smalllei"]
 # The model sees the mean of the last 1, 2, 4 and 13 weeks.
 _LOOK_BACKS = (1, 2, 4, 13)
+# A longer silence than this is a break in the record, such as follows a reset date, rather than weeks without demand.
+_QUIET_WEEKS = 52
 
 
 def forecast_demand(
-    goods: DataFrame, moves: DataFrame, first_week: date = date(2020, 10, 5), weeks: int = 12, training_weeks: int = 104
+    goods: DataFrame, moves: DataFrame, first_week: date = date(2020, 10, 5), weeks: int = 12
 ) -> DataFrame:
     """Actual and forecast units for `weeks` weeks from the Monday `first_week`, for every series that sold before.
 
-    One autoregression is fitted across all series on the `training_weeks` before `first_week`. Each forecast then
-    uses only the weeks before its own.
+    One autoregression is fitted across all series on all sales before `first_week`. Each forecast then uses
+    only the weeks before its own.
     """
-    history = _weekly_units(goods, moves, first_week, range(-training_weeks - max(_LOOK_BACKS), weeks))
+    history = _weekly_units(goods, moves, first_week, weeks)
     by_week = Window.partitionBy(*_SERIES).orderBy("week")
     means = {
-        f"last_{span}": F.log1p(or_zero(F.avg("actual_units").over(by_week.rowsBetween(-span, -1))))
+        f"last_{span}": F.log1p(or_zero(F.avg("actual_units").over(by_week.rangeBetween(-span, -1))))
         for span in _LOOK_BACKS
     }
-    has_past = F.row_number().over(by_week) > 1
+    has_past = F.lag("week").over(by_week).eqNullSafe(F.col("week") - 1)
     rows = with_features(checkpoint(history.withColumns({**means, "has_past": has_past})), means)
-    training, targets = rows.where(F.col("week").between(-training_weeks, -1)), rows.where(F.col("week") >= 0)
-    # A series' first week would teach that sales follow from no sales, so it is used only for want of anything else.
+    training, targets = rows.where(F.col("week") < 0), rows.where(F.col("week") >= 0)
+    # A week without a past would teach that sales follow from none, so it is an example only for want of others.
     if not training.where("has_past").isEmpty():
         training = training.where("has_past")
     week_start = F.date_add(date_literal(first_week), F.col("week") * 7).alias("week_start")
@@ -43,27 +46,28 @@ def forecast_demand(
     return forecast.select(*_SERIES, week_start, "actual_units", "forecast_units")
 
 
-def _weekly_units(goods: DataFrame, moves: DataFrame, week_zero: date, weeks: range) -> DataFrame:
-    """For series that sold before week 0, their units in each of the weeks since their first sale, quiet ones too."""
+def _weekly_units(goods: DataFrame, moves: DataFrame, week_zero: date, weeks: int) -> DataFrame:
+    """For series that sold before week 0: every week with sales, the quiet weeks after it, and `weeks` from week 0."""
     subcategories = listed_products(goods).groupBy(*PRODUCT).agg(F.min("smalllei").alias("smalllei"))
-    # All weeks before the range share one number: they only tell that the series had begun.
-    week = F.greatest(F.floor(F.datediff("day", date_literal(week_zero)) / 7), F.lit(weeks.start - 1)).cast("int")
+    week = F.floor(F.datediff("day", date_literal(week_zero)) / 7).cast("int")
+    stretches = F.transform(F.map_keys("sold"), lambda at: F.sequence(at, F.least(at + _QUIET_WEEKS, F.lit(weeks - 1))))
     return (
         sales(moves.where(all_present("area")))
         .groupBy("area", *PRODUCT, week.alias("week"))
         .agg(F.sum("units").alias("units"))
-        .where(F.col("week") < weeks.stop)
+        .where(F.col("week") < weeks)
         .join(subcategories.where(all_present("smalllei")), PRODUCT)
         .groupBy(*_SERIES, "week")
         .agg(F.sum("units").alias("units"))
         .groupBy(*_SERIES)
         .agg(F.min("week").alias("began"), F.map_from_entries(F.collect_list(F.struct("week", "units"))).alias("sold"))
         .where(F.col("began") < 0)
-        .withColumn("week", F.explode(F.sequence(F.greatest("began", F.lit(weeks.start)), F.lit(weeks.stop - 1))))
+        .withColumn("week", F.explode(F.array_union(F.flatten(stretches), F.lit(list(range(weeks))))))
         .select(*_SERIES, "week", or_zero(F.try_element_at("sold", "week")).alias("actual_units"))
     )
 
 
-def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's unit sales per subcategory, forecast one week ahead over twelve weeks."""
-    return forecast_demand(read_table(spark, data_dir, "goods"), read_table(spark, data_dir, "stock_moves"))
+def weekly_demand_forecast(spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY) -> DataFrame:
+    """Each region's unit sales per subcategory, forecast one week ahead over the last twelve full weeks."""
+    first_week = report_day - timedelta(weeks=12, days=report_day.isoweekday() % 7 - 1)
+    return forecast_demand(read_table(spark, data_dir, "goods"), read_table(spark, data_dir, "stock_moves"), first_week)

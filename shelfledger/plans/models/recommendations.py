@@ -17,8 +17,8 @@ from shelfledger.sources.tables import read_table
 
 # Styles that a store first sold on these days of a month are withheld, to measure how many the model finds.
 HOLDOUT_DAYS = (7, 17, 27)
-# A store with many times the range, such as the online store, overlaps with everybody and says nothing about taste.
-_COMPARABLE_RANGE = 3
+# Popularity only breaks ties and fills places that no neighbour votes for.
+_POPULARITY_WEIGHT = 1e-9
 
 
 def styles_sold(moves: DataFrame, holdout_days: Sequence[int] = ()) -> DataFrame:
@@ -35,8 +35,8 @@ def styles_sold(moves: DataFrame, holdout_days: Sequence[int] = ()) -> DataFrame
 def recommend_styles(sold: DataFrame, places: int = 10, neighbours: int = 10) -> DataFrame:
     """Each store's best `places` among all the styles that only other stores have sold.
 
-    This is a nearest-neighbour model. A style scores the squared affinity of each of the store's `neighbours` that
-    sells it, plus a fraction below 1 that grows with the number of stores selling it. Every style has a score, and
+    This is a nearest-neighbour model. A style scores the likeness of each of the store's `neighbours` that
+    sells it, plus a trifle that grows with the number of stores selling it. Every style has a score, and
     the best are found exactly without pairing stores with styles: each is either sold by a neighbour or among the
     most popular that the store lacks.
     """
@@ -49,32 +49,35 @@ def recommend_styles(sold: DataFrame, places: int = 10, neighbours: int = 10) ->
         _neighbour_votes(members, neighbours)
         .unionByName(_most_popular_lacking(members, styles.count(), places).withColumn("votes", F.lit(0)))
         .groupBy("owner", "item")
-        .agg(F.sum("votes").alias("votes"))
+        .agg(F.sum(F.col("votes").cast("decimal(24,18)")).cast("double").alias("votes"))
         .join(members, ["owner", "item"], "left_anti")
     )
     best = (
         first_rows(unsold, ["owner"], [F.desc("votes"), "item"], places)
         .join(styles, "item")
-        .withColumn("score", F.col("votes") + F.col("count") / (F.col("count") + 1))
+        .withColumn("score", F.col("votes") + _POPULARITY_WEIGHT * F.col("count") / (F.col("count") + 1))
     )
     placed = first_rows(best, ["owner"], [F.desc("score"), "kuanid"], places, "place")
     return placed.select(F.col("owner").alias("stockid"), "place", "kuanid", "score")
 
 
 def _neighbour_votes(members: DataFrame, neighbours: int) -> DataFrame:
-    """One vote per style of each neighbour, which is at most a fixed multiple of the store's own rows."""
+    """One vote per style of each neighbour, weighted by likeness: the squared affinity over both stores' ranges.
+
+    A store of any size can vote. But one that sells everything, such as the online store, shares styles with all and
+    is like none, so its range isn't handed out to everybody.
+    """
     ranges = members.groupBy("owner").count()
-    comparable = (
+    alike = (
         affinities(members)
         .join(ranges, "owner")
         .join(ranges.toDF("peer", "peer_count"), "peer")
-        .where(F.col("count") <= F.col("peer_count") * _COMPARABLE_RANGE)
+        .select("owner", "peer", (F.col("links") ** 2 / F.col("count") / F.col("peer_count")).alias("votes"))
     )
-    nearest = first_rows(comparable, ["peer"], [F.desc("links"), "owner"], neighbours)
+    nearest = first_rows(alike, ["peer"], [F.desc("votes"), "owner"], neighbours)
     # These few rows become many votes, so they must not end up in as few tasks as their own size would need.
     spread = nearest.repartition(shuffle_width(members.sparkSession), "owner", "peer")
-    voted = lookup_join(members, spread, ["owner"])
-    return voted.select(F.col("peer").alias("owner"), "item", (F.col("links") * F.col("links")).alias("votes"))
+    return lookup_join(members, spread, ["owner"]).select(F.col("peer").alias("owner"), "item", "votes")
 
 
 def _most_popular_lacking(members: DataFrame, styles: int, places: int) -> DataFrame:

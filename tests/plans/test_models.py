@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -75,6 +76,18 @@ class TestDemandForecast:
         )
         assert cut == pytest.approx(full)
 
+    def test_sales_of_long_ago_teach_the_model(self, spark):
+        goods = source(spark, GOODS, "typeid color smalllei", [("K1", "red", "tee")])
+
+        def forecast(old_units: list[int]) -> float:
+            old = ((date(2015, 1, 5) + timedelta(weeks=week), units) for week, units in enumerate(old_units))
+            recent = ((date(2020, 9, 28) - timedelta(weeks=week), 20 + week % 3) for week in range(30))
+            sales = (("east", "K1", "red", "sale", f"{day:%Y%m%d}", f"-{units}") for day, units in (*old, *recent))
+            moves = source(spark, STOCK_MOVES, "area kuanid color reasonbian selldate numbian", sales)
+            return demand.forecast_demand(goods, moves, weeks=1).first().forecast_units
+
+        assert forecast([10, 40] * 25) != pytest.approx(forecast([30, 120] * 25), rel=0.01)
+
 
 class TestLaunchPrediction:
     def test_products_and_actual_units(self, spark, tables):
@@ -172,6 +185,13 @@ class TestRecommendations:
         assert rows == sorted(rows, key=lambda row: (row[0], -row[3], row[2]))
         assert len({(store, style) for store, _, style, _ in rows if style in styles - known[store]}) == len(rows)
 
+    def test_a_much_larger_store_can_vote(self, spark):
+        ranges = {"small": ["big0", "big1"], "large": [f"big{number}" for number in range(50)]}
+        ranges |= {f"other{number}": ["popular"] for number in range(5)}
+        sold = source(spark, STOCK_MOVES, "stockid kuanid", ((store, s) for store in ranges for s in ranges[store]))
+        [best] = recommendations.recommend_styles(sold, places=1).where("stockid = 'small'").collect()
+        assert best.kuanid.startswith("big")
+
     def test_they_find_more_withheld_sales_than_popularity_does(self, spark, large_sample):
         known, hidden = self.known_and_hidden(large_sample)
         stores = Counter(style for sold in known.values() for style in sold)
