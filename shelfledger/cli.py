@@ -5,14 +5,18 @@ AWS_SECRET_ACCESS_KEY for an object store, and SHELFLEDGER_DB_PASSWORD for a dat
 """
 
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from shelfledger.operators.sql_chain import SqlChain, Step
+from shelfledger.plans.catalogue.master_records import publish_products
+from shelfledger.plans.direct_sql import DatabaseTable, Export
+from shelfledger.plans.intake.archive import LandingArchive
 from shelfledger.plans.intake.line_count import report_line_count
 from shelfledger.plans.nightly import run_nightly
 from shelfledger.plans.offers.extracts import extract_table, preview_table
@@ -24,7 +28,7 @@ from shelfledger.plans.stock.deliveries import export_weekly_balance
 from shelfledger.plans.stock.incremental_balance import load_movements
 from shelfledger.plans.stock.resumable_export import resume_export
 from shelfledger.plans.students.cohorts import report_birth_cohorts
-from shelfledger.reports import REPORTS, run_report
+from shelfledger.reports import REPORTS, is_dated, run_report
 from shelfledger.session import build_session
 from shelfledger.sources.csv_files import DELIVERY_FORMAT, SOURCE_FORMAT, CsvFormat, read_export
 from shelfledger.sources.database import Database
@@ -63,6 +67,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.command == "watch" and options.job == "weekly-balances" and not options.goods:
         parser.error("weekly-balances needs --goods")
+    if options.command == "report" and options.report_day and not is_dated(options.report):
+        parser.error(f"{options.report} isn't drawn up for a particular day")
+    if options.command == "sql" and options.db_table and not options.url:
+        parser.error("--db-table needs --url")
     options.run(build_session(f"shelfledger {options.command}", _store_settings(options)), options)
 
 
@@ -119,13 +127,16 @@ def _import(spark: SparkSession, options: Namespace) -> None:
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made report on a folder of tables."""
-    run_report(spark, options.report, options.data_dir, options.output).show()
+    run_report(spark, options.report, options.data_dir, options.output, options.report_day).show()
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Run SQL files in turn on a folder of tables. Each can read the results before it by their file names."""
+    """Run SQL files in turn on tables, exports and a database. Each can read earlier results by file name."""
     steps = [Step(file.stem, file.read_text(encoding="utf-8"), file.stem in options.keep) for file in options.files]
-    with SqlChain(spark, read_tables(spark, options.data_dir)) as chain:
+    sources = {name: Export(path, CSV_EXPORTS[name], _csv_format(options)) for name, path in options.csv}
+    sources |= {name: DatabaseTable(_database(options), table) for name, table in options.db_table}
+    tables = read_tables(spark, options.tables) if options.tables else {}
+    with SqlChain(spark, tables | {name: source.read(spark) for name, source in sources.items()}) as chain:
         result = chain.run(steps)
         (write_table(result, options.output) if options.output else result).show()
 
@@ -136,6 +147,20 @@ def _export_changes(spark: SparkSession, options: Namespace) -> None:
     resume_export(goods, moves, options.output).show()
 
 
+def _publish_products(spark: SparkSession, options: Namespace) -> None:
+    """Replace a database table with one merged record for each product of an export."""
+    goods = read_export(spark, options.goods, GOODS, _csv_format(options))
+    publish_products(goods, _database(options), options.table, options.quarantine)
+
+
+def _archive(spark: SparkSession, options: Namespace) -> None:
+    """Pack the landing files that an archive lacks into a few large files per month."""
+    archive = LandingArchive(spark, options.folder)
+    archive.add(read_table(spark, options.data_dir, "landing_files"), options.pack_mb * 2**20)
+    if options.verify:
+        archive.verify().show()
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Apply one CSV export to a stored table. A load name counts once."""
     layout, apply = _LOADS[options.job]
@@ -174,6 +199,19 @@ def _csv_format(options: Namespace) -> CsvFormat:
     return replace(DELIVERY_FORMAT if options.standard_quotes else SOURCE_FORMAT, delimiter=options.delimiter)
 
 
+def _named(argument: str) -> tuple[str, str]:
+    name, _, value = argument.partition("=")
+    if not name or not value:
+        raise ArgumentTypeError(f"{argument!r} isn't of the form NAME=VALUE")
+    return name, value
+
+
+def _named_export(argument: str) -> tuple[str, str]:
+    if _named(argument)[0] not in CSV_EXPORTS:
+        raise ArgumentTypeError(f"the name must be one of {', '.join(CSV_EXPORTS)}")
+    return _named(argument)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="shelfledger", description=__doc__)
     parser.add_argument("--endpoint", help="address of the S3-compatible store behind s3a:// paths")
@@ -187,8 +225,9 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         for argument in arguments:
             known = choices.get(argument)
-            subparser.add_argument(argument, choices=known, metavar=argument, help=known and ", ".join(known))
-        if "url" in arguments:
+            listed = known and ", ".join(known)
+            subparser.add_argument(argument, choices=known, metavar=argument.lstrip("-"), help=listed)
+        if {"url", "--url"} & set(arguments):
             subparser.add_argument("--driver-class", help="JDBC class, if the URL doesn't imply it")
             subparser.add_argument("--user", help="database login")
         return subparser
@@ -207,16 +246,24 @@ def _parser() -> ArgumentParser:
     extract.add_argument("--key", help="integer column by which the connections share the table")
     extract.add_argument("--connections", type=int, default=8)
     command("sync-offers", _sync_offers, "url", "table", "folder")
+    command("publish-products", _publish_products, "goods", "url", "table", "quarantine")
 
     command("import", _import, "table", "path", "data_dir", table=[*CSV_EXPORTS, "landing_files"])
     commands.add_parser("reports", help="List the ready-made reports.")
     report = command("report", _report, "report", "data_dir", report=sorted(REPORTS))
     report.add_argument("--output", help="new folder for the report's tables or files")
-    sql = command("sql", _sql, "data_dir")
+    report.add_argument("--report-day", type=date.fromisoformat, help="the day that a dated report is drawn up for")
+    sql = command("sql", _sql, "--url")
     sql.add_argument("files", nargs="+", type=Path)
+    sql.add_argument("--tables", metavar="FOLDER", help="Parquet tables, each under its own name")
+    sql.add_argument("--csv", action="append", default=[], type=_named_export, metavar="NAME=PATH", help="an export")
+    sql.add_argument("--db-table", action="append", default=[], type=_named, metavar="NAME=TABLE", help="one at --url")
     sql.add_argument("--keep", action="append", default=[], metavar="NAME", help="compute this result only once")
     sql.add_argument("--output", help="new folder for the last result, as Parquet")
     command("export-changes", _export_changes, "data_dir", "output")
+    archive = command("archive", _archive, "data_dir", "folder")
+    archive.add_argument("--pack-mb", type=int, default=1024, help="target size of a pack before compression")
+    archive.add_argument("--verify", action="store_true", help="also check the earlier packs against the manifest")
 
     command("load", _load, "job", "path", "folder", "name", job=list(_LOADS))
     streams = [*_PAYMENT_STREAMS, "weekly-balances", "uploaded-stock"]

@@ -1,5 +1,10 @@
-"""The day that the ready-made reports are drawn up for. The functions that they wrap take any other as an argument."""
+"""The day that dated reports are drawn up for unless they are given another."""
 
-from datetime import date
+from datetime import date, timedelta
 
 REPORT_DAY = date(2020, 12, 31)
+
+
+def last_quarter_end(day: date) -> date:
+    """The last day of the quarter before that of the day."""
+    return date(day.year, day.month - (day.month - 1) % 3, 1) - timedelta(1)

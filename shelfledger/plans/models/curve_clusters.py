@@ -57,6 +57,6 @@ def cluster_curves(
     return placed.select(*PRODUCT, "total_units", "cluster_id", distance.alias("distance"))
 
 
-def sales_curve_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_curve_clusters(spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY) -> DataFrame:
     """Products in four clusters by the shape of their sales over the first half year."""
-    return cluster_curves(read_table(spark, data_dir, "stock_moves"))
+    return cluster_curves(read_table(spark, data_dir, "stock_moves"), report_day)

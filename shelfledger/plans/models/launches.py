@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.columns import all_present, or_zero, sum_where
 from shelfledger.functions.dates import date_literal
 from shelfledger.functions.numbers import plain_decimal, whole_number
+from shelfledger.plans.fiscal_calendar import REPORT_DAY
 from shelfledger.plans.models.fitting import clamp, predict_units, with_features
 from shelfledger.plans.movements import PRODUCT, sales
 from shelfledger.plans.products import product_master
@@ -104,9 +105,11 @@ def _on_one_line(x: Column, z: Column) -> Column:
     return reduced(scatter(x, x) * scatter(z, z) - scatter(x, z) * scatter(x, z)) == 0
 
 
-def launch_sales_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def launch_sales_prediction(spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY) -> DataFrame:
     """New products' first eight weeks of sales, predicted from their scores, price and other attributes."""
-    return predict_launches(read_table(spark, data_dir, "goods"), read_table(spark, data_dir, "stock_moves"))
+    goods, moves = read_table(spark, data_dir, "goods"), read_table(spark, data_dir, "stock_moves")
+    # The launches of the last half year whose eight weeks are over.
+    return predict_launches(goods, moves, report_day - timedelta(183), report_day - timedelta(55))
 
 
 def score_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Which payers will buy again."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.dates import date_literal
+from shelfledger.plans.fiscal_calendar import REPORT_DAY
 from shelfledger.plans.models.fitting import predict_probability, with_features
 from shelfledger.plans.tender_lines import PAYER, purchases
 from shelfledger.sources.scratch import checkpoint
@@ -47,6 +48,6 @@ def predict_returns(tenders: DataFrame, cutoff: date = date(2020, 10, 1), horizo
     return predicted.select(PAYER, "visit_days", "came_back", "probability")
 
 
-def payer_return_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def payer_return_prediction(spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY) -> DataFrame:
     """Each payer's probability of buying again within 90 days."""
-    return predict_returns(read_table(spark, data_dir, "tenders"))
+    return predict_returns(read_table(spark, data_dir, "tenders"), report_day - timedelta(weeks=13))

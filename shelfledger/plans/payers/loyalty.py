@@ -78,6 +78,6 @@ def payer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention_by_cohort(read_table(spark, data_dir, "tenders"))
 
 
-def payer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def payer_value_scores(spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY) -> DataFrame:
     """Every payer scored from 1 to 5 for how recently, how often and how much they buy."""
-    return score_payers(read_table(spark, data_dir, "tenders"))
+    return score_payers(read_table(spark, data_dir, "tenders"), report_day)

@@ -97,11 +97,11 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_stockouts(read_table(spark, data_dir, "stock_moves"))
 
 
-def weeks_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+def weeks_of_cover(spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY) -> DataFrame:
     """How long each store's stock will last, and which stock no longer sells."""
-    return stock_cover(read_table(spark, data_dir, "stock_moves"))
+    return stock_cover(read_table(spark, data_dir, "stock_moves"), report_day)
 
 
-def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_ageing(spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY) -> DataFrame:
     """Each store's stock on hand in age bands."""
-    return stock_by_age(read_table(spark, data_dir, "stock_moves"))
+    return stock_by_age(read_table(spark, data_dir, "stock_moves"), report_day)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.columns import sum_where
 from shelfledger.functions.dates import date_literal, week_start
 from shelfledger.operators.ordered import so_far
+from shelfledger.plans.fiscal_calendar import REPORT_DAY, last_quarter_end
 from shelfledger.plans.movements import PRODUCT, readable_movements
 from shelfledger.sources.tables import read_table
 
@@ -32,6 +33,6 @@ def corrections_since(moves: DataFrame, closing_day: date = date(2020, 9, 30)) -
     )
 
 
-def weekly_balance_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly balances up to the close of September 2020 that later bookings have changed."""
-    return corrections_since(read_table(spark, data_dir, "stock_moves"))
+def weekly_balance_corrections(spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY) -> DataFrame:
+    """Weekly balances up to the close of the last quarter that later bookings have changed."""
+    return corrections_since(read_table(spark, data_dir, "stock_moves"), last_quarter_end(report_day))

@@ -38,6 +38,6 @@ def propose_orders(
     )
 
 
-def reorder_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+def reorder_proposals(spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY) -> DataFrame:
     """What each store should order to last two weeks, with a safety margin for uneven demand."""
-    return propose_orders(read_table(spark, data_dir, "stock_moves"))
+    return propose_orders(read_table(spark, data_dir, "stock_moves"), report_day)

@@ -126,6 +126,6 @@ def transfer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_transfers(read_table(spark, data_dir, "stock_moves"))
 
 
-def store_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_rebalancing_plan(spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY) -> DataFrame:
     """Proposed transfers from stores with spare stock to stores of the same region that are short."""
-    return plan_rebalancing(read_table(spark, data_dir, "stock_moves"))
+    return plan_rebalancing(read_table(spark, data_dir, "stock_moves"), report_day)

@@ -2,15 +2,18 @@
 
 import inspect
 from collections.abc import Callable
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfledger.plans.catalogue import comparables
 from shelfledger.plans.intake import completeness, profiles, uploads, validation
 from shelfledger.plans.models import curve_clusters, demand, launches, payer_returns, recommendations
 from shelfledger.plans.offers import coverage, uplift, usage
 from shelfledger.plans.payers import head_counts, loyalty, store_switches
 from shelfledger.plans.payments import audits, orders, reconciliation, store_delivery, takings, versions
-from shelfledger.plans.sales import categories, life_cycle, rankings
+from shelfledger.plans.sales import categories, life_cycle, life_stages, rankings
 from shelfledger.plans.stock import (
     area_summary,
     availability,
@@ -71,6 +74,8 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         categories.category_sales_rollup,
         categories.sell_through_by_wave,
         life_cycle.sales_curves_by_age,
+        life_stages.product_life_stages,
+        comparables.comparable_products,
         rankings.product_abc_classes,
         rankings.top_products_by_area_week,
         area_summary.area_summary_sql,
@@ -98,9 +103,16 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def run_report(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
+def is_dated(name: str) -> bool:
+    """Whether the report is drawn up for a particular day."""
+    return "report_day" in inspect.signature(REPORTS[name]).parameters
+
+
+def run_report(
+    spark: SparkSession, name: str, data_dir: str, output: str | None = None, report_day: date | None = None
+) -> DataFrame:
     """A report's result. The new folder `output` takes the tables or files that it writes, or else that result."""
-    report = REPORTS[name]
+    report = partial(REPORTS[name], report_day=report_day) if report_day else REPORTS[name]
     if "output" in inspect.signature(report).parameters:
-        return report(spark, data_dir, output)
+        return report(spark, data_dir, output=output)
     return write_table(report(spark, data_dir), output) if output else report(spark, data_dir)

@@ -17,9 +17,9 @@ pytestmark = pytest.mark.usefixtures("spark")
 def exports(tmp_path):
     """A folder with one small export of each kind."""
     folder = tmp_path / "exports"
-    moves = [("east", "K1", "red", "20190101", "5"), ("east", "K1", "red", "20190108", "-2")]
+    moves = [("east", "S1", "K1", "red", "20190101", "5"), ("east", "S1", "K1", "red", "20190108", "-2")]
     export_file(folder / "goods" / "a.csv", GOODS, "typeid color smalllei typecolorid", [("K1", "red", "tee", "K1-R")])
-    export_file(folder / "stock_moves" / "a.csv", STOCK_MOVES, "area kuanid color selldate numbian", moves)
+    export_file(folder / "stock_moves" / "a.csv", STOCK_MOVES, "area stockid kuanid color selldate numbian", moves)
     export_file(folder / "tenders" / "a.csv", TENDERS, "tender_detail_amount", [("1.25",), ("2",)])
     export_file(folder / "students" / "a.csv", STUDENTS, "id birth", [("1", "1985")])
     export_file(folder / "landing" / "a.csv", STOCK_MOVES, "area", [("east",)])
@@ -62,14 +62,45 @@ def test_a_report_leaves_its_result_or_its_own_files(spark, imported, tmp_path):
 def test_sql_files_read_each_others_results(imported, tmp_path, capsys):
     (tmp_path / "matched.sql").write_text("SELECT numbian FROM stock_moves JOIN goods ON kuanid = typeid")
     (tmp_path / "total.sql").write_text("SELECT 1000 + sum(int(numbian)) AS total FROM matched")
-    run("sql", imported, tmp_path / "matched.sql", tmp_path / "total.sql", "--keep", "matched")
+    run("sql", "--tables", imported, tmp_path / "matched.sql", tmp_path / "total.sql", "--keep", "matched")
     assert "1003" in capsys.readouterr().out
 
 
+def test_sql_reads_an_export_and_a_database_table_directly(spark, exports, tmp_path, capsys):
+    database = database_with(spark.range(3, 9), "numbers")
+    (tmp_path / "total.sql").write_text("SELECT 1000 + sum(id) AS total FROM stock_moves JOIN known ON numbian = id")
+    sources = "--csv", f"stock_moves={exports / 'stock_moves'}", "--url", database.url, "--db-table", "known=numbers"
+    run("sql", tmp_path / "total.sql", *sources)
+    assert "1005" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("day", "on_hand"), [("2019-01-07", 5), ("2031-01-01", 3)])
+def test_a_dated_report_is_drawn_up_for_any_day(spark, imported, tmp_path, day, on_hand):
+    run("report", "weeks_of_cover", imported, "--report-day", day, "--output", tmp_path / "cover")
+    assert rows_of(spark.read.parquet(str(tmp_path / "cover")).select("on_hand")) == [(on_hand,)]
+
+
+@pytest.mark.parametrize(
+    "arguments", ["report tender_mix tables --report-day 2021-01-01", "sql a.sql --db-table a=b", "sql a.sql --csv a=b"]
+)
+def test_options_that_cannot_apply_are_refused(arguments):
+    with pytest.raises(SystemExit):
+        run(*arguments.split())
+
+
+def test_products_are_published_and_uploads_archived(spark, exports, tmp_path, capsys):
+    database = database_with(spark.range(1), "other")
+    run("publish-products", exports / "goods", database.url, "products", tmp_path / "rejected")
+    assert rows_of(database.read(spark, "products").select("typecolorid")) == [("K1-R",)]
+    run("import", "landing_files", exports / "landing", tmp_path / "tables")
+    run("archive", tmp_path / "tables", tmp_path / "archive", "--verify")
+    assert "a.csv" in capsys.readouterr().out
+
+
 def test_a_finished_export_is_not_written_again(imported, tmp_path):
     for _ in range(2):
         run("export-changes", imported, tmp_path / "out")
-    assert [file.name for file in data_files(tmp_path / "out" / "regions")] == ["run-1.csv"]
+    assert [file.parents[1].name for file in data_files(tmp_path / "out" / "regions")] == ["run-1"]
 
 
 def test_a_load_is_applied_to_its_table(spark, exports, tmp_path):
