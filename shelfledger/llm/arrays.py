@@ -92,6 +92,19 @@ def from_values(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
+def packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Rows of ids as bytes, four to an id and little-endian. Spark moves these far faster than arrays."""
+    return from_bytes(ids.astype("<i4", copy=False).view(np.uint8), 4 * offsets, pa.binary())
+
+
+def unpacked(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and offsets of `packed` rows."""
+    data, offsets = flat_bytes(rows)
+    if (offsets % 4).any():
+        raise ValueError("packed ids take four bytes each")
+    return data.view("<i4"), offsets // 4
+
+
 def lengths_of(column: pa.Array) -> np.ndarray:
     """The number of elements of each list, or of bytes of each text; 0 for null."""
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length

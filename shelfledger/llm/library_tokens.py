@@ -9,16 +9,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from shelfledger.llm.arrays import flat_bytes, flat_values, from_bytes, from_values, is_between, offsets_of
+from shelfledger.llm.arrays import flat_bytes, from_bytes, is_between, offsets_of, packed, ranges
 from shelfledger.llm.tasks import Columns, plain_text, with_computed
 from shelfledger.llm.vocabulary import Vocabulary
+from shelfledger.llm.words import Words
 
-_TEXT_PER_SLICE = 2**22
-_REMEMBERED_BYTES = 2**23
+# A worker's memory of words takes 64 MiB.
+_SLOTS, _REMEMBERED_IDS = 2**21, 2**23
 _WORDS_PER_CALL = 2**10
 # The first bytes of all white space beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -27,7 +27,7 @@ _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 def tokenize_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int | None = None) -> DataFrame:
     """Add `ids`: the library's tokens for the whole text, without special tokens of its own, and then `end_id`.
 
-    A null text is empty, and each row is encoded on its own.
+    They are packed as little-endian 32-bit integers. A null text is empty, and each row is encoded on its own.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_WordTokenizer(vocabulary))
 
@@ -35,9 +35,9 @@ def tokenize_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int | No
         ids, offsets = shared.value.tokenize(texts)
         if end_id is not None:
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-        return [from_values(ids, offsets)]
+        return [packed(ids, offsets)]
 
-    return with_computed(docs, plain_text(), tokenize, "ids array<int>", _TEXT_PER_SLICE)
+    return with_computed(docs, plain_text(), tokenize, "ids binary")
 
 
 class _WordTokenizer:
@@ -49,23 +49,30 @@ class _WordTokenizer:
         self._in_added_token = np.zeros((256, 256), bool)
         for pair in (pair for token in vocabulary.added for pair in pairwise(token.encode())):
             self._in_added_token[pair] = True
-        self._forget()
+        # A slot has a word's hash, and its ids as start << 32 | count. Each worker allocates its own.
+        self._slots, self._ids, self._used = np.empty((0, 2), np.int64), np.empty(0, np.int32), 0
 
     def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, with offsets."""
-        if self._words.nbytes > _REMEMBERED_BYTES:
-            self._forget()
         data, offsets = flat_bytes(texts)
-        edges, known = self._word_edges(data, offsets), len(self._words)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, from_bytes(data, edges, pa.string())]))
-        words = numbered.dictionary
-        new = (words[start : start + _WORDS_PER_CALL] for start in range(known, len(words), _WORDS_PER_CALL))
-        self._words, self._ids = words, pa.concat_arrays([self._ids, *map(self._encode, new)])
-        ids, id_offsets = flat_values(self._ids.take(numbered.indices[known:]))
-        return ids, id_offsets[np.searchsorted(edges, offsets)]
+        if self._used + len(data) >= len(self._ids):
+            self._slots, self._used = np.zeros((_SLOTS, 2), np.int64), 0
+            self._ids = np.empty(max(_REMEMBERED_IDS, len(data)), np.int32)
+        edges = self._word_edges(data, offsets)
+        words = Words(data, edges[:-1], np.diff(edges), np.searchsorted(edges, offsets))
+        hashes = words.hashes().view(np.int64)
+        remembered, places = self._slots.take(hashes & (_SLOTS - 1), axis=0).T
+
+        unknown = np.flatnonzero(remembered != hashes)
+        new, firsts, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        new_places = self._learn(from_bytes(data, edges, pa.string()).take(unknown[firsts]))
+        self._slots[new & (_SLOTS - 1)] = np.stack([new, new_places], axis=1)
+        places[unknown] = new_places[which]
+        counts = places & (2**32 - 1)
+        return self._ids.take(ranges(places >> 32, counts)), offsets_of(counts)[words.offsets]
 
     def _word_edges(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Cuts before the last of some spaces, after a run of ASCII letters, and after a line feed that stands alone."""
+        """Cuts before the last of some spaces, after a run of ASCII letters, and after a lone line feed."""
         is_letter = is_between(data | 0x20, "a", "z")
         is_solid = (data > ord(" ")) & np.logical_and.reduce([data != lead for lead in _WIDE_SPACE_LEADS])
         is_solid[offsets[offsets < len(data)]] = False
@@ -78,13 +85,16 @@ class _WordTokenizer:
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _encode(self, words: pa.Array) -> pa.Array:
-        [encoding] = self._tokenizer.encode_batch_fast([words.to_pylist()], True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
-        return from_values(ids, np.searchsorted(offsets_of(self._token_lengths[ids]), flat_bytes(words)[1]))
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Ask the library for the words' ids, keep them, and return their places."""
+        first, strings = self._used, words.to_pylist()
+        for start in range(0, len(strings), _WORDS_PER_CALL):
+            some = [strings[start : start + _WORDS_PER_CALL]]
+            ids = self._tokenizer.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)[0].ids
+            self._ids[self._used : self._used + len(ids)] = ids
+            self._used += len(ids)
+        offsets = np.searchsorted(offsets_of(self._token_lengths[self._ids[first : self._used]]), flat_bytes(words)[1])
+        return (first + offsets[:-1]) << 32 | np.diff(offsets)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

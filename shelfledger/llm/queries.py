@@ -3,14 +3,10 @@
 Long outputs, such as token ids and spans, are reduced to digests.
 """
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.llm.arrays import flat_values
+from shelfledger.functions.columns import quotient
 from shelfledger.llm.bpe import decode_documents, encode_documents
 from shelfledger.llm.chat import CHATML, ChatTemplate, format_conversations, unescape
 from shelfledger.llm.credentials import RULES, scan_secrets
@@ -20,7 +16,6 @@ from shelfledger.llm.language import identify_language, train_language_model
 from shelfledger.llm.library_tokens import tokenize_documents
 from shelfledger.llm.neighbours import nearest_neighbours
 from shelfledger.llm.sharding import shard_documents
-from shelfledger.llm.tasks import Columns, map_slices
 from shelfledger.llm.token_files import read_token_files, write_token_files
 from shelfledger.llm.toxicity import score_toxicity, train_toxicity_model
 from shelfledger.llm.vocabulary import read_vocabulary
@@ -122,14 +117,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's position, length and checksum, as read back from freshly written token files."""
-
-    def checksums(doc_ids: pa.Array, starts: pa.Array, lists: pa.Array) -> Columns:
-        ids, offsets = flat_values(lists)
-        return doc_ids, starts, np.diff(offsets), list(map(zlib.crc32, np.split(ids.astype("<u4"), offsets[1:-1])))
-
     path = new_path(spark, "tokens")
     write_token_files(tokenize_documents(_texts(spark, data_dir), read_vocabulary(), END_OF_DOCUMENT), path)
-    return map_slices(read_token_files(spark, path), checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return read_token_files(spark, path).select(
+        "doc_id", "start", quotient(F.octet_length("ids"), 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from shelfledger.llm.arrays import flat_bytes, flat_values, from_bytes, from_values, offsets_of, ranges
+from pyspark.sql.types import BinaryType
+
+from shelfledger.functions.columns import quotient
+from shelfledger.llm.arrays import (
+    flat_bytes,
+    flat_values,
+    from_bytes,
+    from_values,
+    offsets_of,
+    packed,
+    ranges,
+    unpacked,
+)
 from shelfledger.llm.huffman import HuffmanCode, limited_code_lengths
 from shelfledger.llm.splitters import Target, find_splitters
-from shelfledger.llm.tasks import Columns, map_slices
-from shelfledger.session import shuffle_width
+from shelfledger.llm.tasks import Columns, map_slices, with_computed
+from shelfledger.session import session_settings, shuffle_width
 from shelfledger.sources.folders import require_unused
 from shelfledger.sources.scratch import temporary_table
 
@@ -24,23 +35,26 @@ _DOCUMENTS = "doc_id long, start long, n_tokens long, checkpoints array<long>, b
 _CODE = "ids array<int>, code_bits array<int>, block_tokens int"
 _ID_LIMIT = 2**22
 _FILE_TOLERANCE = 0.05
+_COUNTED_AT_ONCE = 2**23
+# Packed ids are half zeros, of which the default codec makes too little.
+_COMPRESSION = {"spark.sql.parquet.compression.codec": "zstd"}
 _LAST_POSITION = int(np.iinfo(np.int64).max)
 
 
 def write_token_files(tokens: DataFrame, path: str, max_code_bits: int = 18, block_tokens: int = 128) -> None:
     """Write rows of (doc_id, ids) to a new token folder, with about as many files as a shuffle has partitions.
 
-    The code is the best for the counts of all ids among those with no word longer than `max_code_bits`. Documents
-    are coded where they lie, and only the coded form is shuffled into order.
+    `ids` is an array, or bytes of little-endian 32-bit integers. The code is the best for the counts of all ids among
+    those with no word longer than `max_code_bits`. Documents are coded where they lie, and only the coded form is
+    shuffled into order.
 
     A null array is empty, null ids are skipped, and an id outside 0 to 2^22 - 1 is an error. Rows without a doc_id
     come first, and rows that share one are all written, in the order of their bits. Other columns are ignored.
     """
     spark = tokens.sparkSession
     require_unused(spark, path)
-    ids = F.coalesce(F.array_compact("ids"), F.array()).cast("array<int>")
-    rows = tokens.select(F.col("doc_id").cast("long"), ids.alias("ids")).withColumn("weight", F.size("ids"))
-    with temporary_table(rows) as stored:
+    rows = _with_packed_ids(tokens).withColumn("weight", quotient(F.octet_length("ids"), 4))
+    with session_settings(spark, _COMPRESSION), temporary_table(rows) as stored:
         code = _fit_code(stored, max_code_bits, block_tokens)
         _coded_in_order(stored, code).write.parquet(f"{path}/documents")
     table = pa.table({"ids": [code.symbols], "code_bits": [code.lengths], "block_tokens": [block_tokens]})
@@ -48,7 +62,7 @@ def write_token_files(tokens: DataFrame, path: str, max_code_bits: int = 18, blo
 
 
 def read_token_files(spark: SparkSession, path: str, first: int = 0, end: int = _LAST_POSITION) -> DataFrame:
-    """A token folder as rows of (doc_id, start, ids).
+    """A token folder as rows of (doc_id, start, ids), with the ids as bytes of little-endian 32-bit integers.
 
     With `first` or `end`, only the ids at those positions of the whole stream come back, from the documents that have
     any. Only their files are read and only their blocks decoded, and `start` is the position of the first id given.
@@ -66,24 +80,32 @@ def read_token_files(spark: SparkSession, path: str, first: int = 0, end: int =
         positions = 8 * byte_offsets[owners] + marks[mark_offsets[owners] + numbers]
         ids = code.decode(data, positions, np.minimum(high[owners] - size * numbers, size))
         unwanted = ranges(offsets_of(high - low + low % size)[:-1], low % size)
-        return doc_ids, starts + low, from_values(np.delete(ids, unwanted), offsets_of(high - low))
+        return doc_ids, starts + low, packed(np.delete(ids, unwanted) if len(unwanted) else ids, offsets_of(high - low))
 
     start, last = F.col("start"), F.col("start") + F.greatest(F.col("n_tokens") - 1, F.lit(0))
     stored = spark.read.schema(_DOCUMENTS).parquet(f"{path}/documents").where((start < end) & (last >= first))
-    return map_slices(stored, decode, "doc_id long, start long, ids array<int>")
+    return map_slices(stored, decode, "doc_id long, start long, ids binary")
+
+
+def _with_packed_ids(tokens: DataFrame) -> DataFrame:
+    given = tokens.select(F.col("doc_id").cast("long"), F.col("ids").alias("given"))
+    if given.schema["given"].dataType == BinaryType():
+        return given.select("doc_id", F.coalesce("given", F.lit(b"")).alias("ids"))
+    ids = F.array_compact("given").cast("array<int>")
+    return with_computed(given, ids, lambda lists: [packed(*flat_values(lists))], "ids binary").drop("given")
 
 
 def _fit_code(tokens: DataFrame, max_code_bits: int, block_tokens: int) -> HuffmanCode:
     """The code for the corpus. The range of the ids bounds the counts that are collected."""
 
     def count(lists: pa.Array) -> Columns:
-        ids, _ = flat_values(lists)
+        ids, _ = unpacked(lists)
         if ids.min(initial=0) < 0 or ids.max(initial=0) >= _ID_LIMIT:
             raise ValueError(f"token ids must be from 0 to {_ID_LIMIT - 1}")
         counts = np.bincount(ids)
         return np.flatnonzero(counts), counts[counts > 0]
 
-    counts = map_slices(tokens.select("ids"), count, "id int, count long", 2**22).groupBy("id").sum("count")
+    counts = map_slices(tokens.select("ids"), count, "id int, count long", _COUNTED_AT_ONCE).groupBy("id").sum("count")
     ids, totals = (column.to_numpy() for column in counts.toArrow().sort_by("id").columns)
     return HuffmanCode(ids, limited_code_lengths(totals, max_code_bits), block_tokens)
 
@@ -97,7 +119,7 @@ def _coded_in_order(tokens: DataFrame, code: HuffmanCode) -> DataFrame:
     file_starts = np.array([0, *(splitter.weight_below for splitter in splitters)])
 
     def encode(keys: pa.Array, doc_ids: pa.Array, lists: pa.Array) -> Columns:
-        ids, offsets = flat_values(lists)
+        ids, offsets = unpacked(lists)
         data, byte_offsets, marks = code.encode(ids, offsets)
         file, counts = np.searchsorted(first_keys, keys.to_numpy(), side="right"), np.diff(offsets)
         checkpoints = from_values(marks, offsets_of(code.block_counts(counts)))

@@ -96,13 +96,15 @@ def test_tokenizing_word_by_word_gives_the_ids_of_whole_texts(spark, vocabulary,
     rows = records(tokenize_documents(with_clashes(documents(spark, ODD_ROWS + awkward), "ids"), vocabulary, end_id=2))
     assert len(rows) == len(ODD_ROWS + awkward)
     for row in rows:
-        assert row["ids"] == [*library.encode(row["text"] or "", add_special_tokens=False).ids, 2]
+        expected = [*library.encode(row["text"] or "", add_special_tokens=False).ids, 2]
+        assert np.frombuffer(row["ids"], "<u4").tolist() == expected
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, " ")]])
 def test_tables_with_next_to_nothing(spark, vocabulary, rows):
     docs = documents(spark, rows)
-    assert records(encode_documents(docs, vocabulary)) == records(tokenize_documents(docs, vocabulary))
+    by_words = [np.frombuffer(row.ids, "<u4").tolist() for row in tokenize_documents(docs, vocabulary).collect()]
+    assert [row.ids for row in encode_documents(docs, vocabulary).collect()] == by_words
 
 
 def test_other_kinds_of_tokenizer_are_refused(vocabulary, tmp_path):

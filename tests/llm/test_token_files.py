@@ -18,6 +18,11 @@ from tests.llm.corpora import with_clashes
 _TOKENS = "doc_id long, ids array<int>"
 
 
+def _read(spark, path, *stretch: int) -> list[tuple]:
+    rows = rows_of(read_token_files(spark, str(path), *stretch))
+    return [(doc_id, start, np.frombuffer(ids, "<u4").tolist()) for doc_id, start, ids in rows]
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.integers(0, 12).map(lambda power: 2**power), min_size=1, max_size=7), st.integers(3, 5))
 def test_code_lengths_are_the_best_within_the_limit(counts, limit):
@@ -50,7 +55,7 @@ def corpus(spark, tmp_path_factory):
 def test_documents_come_back_with_their_positions(spark, corpus):
     path, rows = corpus
     starts = itertools.accumulate((len(ids) for _, ids in rows), initial=0)
-    assert rows_of(read_token_files(spark, str(path))) == [(key, start, ids) for (key, ids), start in zip(rows, starts)]
+    assert _read(spark, path) == [(key, start, ids) for (key, ids), start in zip(rows, starts)]
 
 
 def test_files_are_ordered_and_close_to_the_entropy(corpus):
@@ -64,7 +69,7 @@ def test_files_are_ordered_and_close_to_the_entropy(corpus):
 @pytest.mark.parametrize(("first", "end"), [(0, 1), (1000, 30_000), (200_001, 200_130), (444_000, 10**9)])
 def test_any_stretch_of_the_stream_can_be_read(spark, corpus, first, end):
     path, rows = corpus
-    read = rows_of(read_token_files(spark, str(path), first, end))
+    read = _read(spark, path, first, end)
     assert read[0][1] == first
     assert [token for *_, ids in read for token in ids] == [token for _, ids in rows for token in ids][first:end]
 
@@ -79,7 +84,7 @@ def test_any_stretch_of_the_stream_can_be_read(spark, corpus, first, end):
 )
 def test_odd_rows(spark, tmp_path, rows, expected):
     write_token_files(frame(spark, _TOKENS, rows), str(tmp_path / "tokens"))
-    assert rows_of(read_token_files(spark, str(tmp_path / "tokens"))) == in_order(expected)
+    assert _read(spark, tmp_path / "tokens") == in_order(expected)
 
 
 def test_bad_ids_and_taken_folders_are_refused(spark, tmp_path):
