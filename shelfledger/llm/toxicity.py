@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.llm.arrays import (
@@ -24,13 +24,15 @@ from shelfledger.llm.arrays import (
     row_sums,
 )
 from shelfledger.llm.tasks import Columns, map_slices, plain_text, with_computed
-from shelfledger.llm.words import bare_words
+from shelfledger.llm.words import bare_words, shingle_sets, smallest_shingles
 from shelfledger.sources.scratch import temporary_table
 
 # Besides whole words, the features are their first so many bytes, which unite the forms of a word.
 _STEM_BYTES = (4, 6)
-# A feature must be in this many toxic examples, and its G statistic reach the 1% point of chi-squared.
-_LEAST_EXAMPLES, _LEAST_EVIDENCE = 2, 6.63
+# A feature must be in so many toxic examples, and so many times as common in them as in clean ones. Its G statistic
+# must reach the 1% point of chi-squared.
+_LEAST_EXAMPLES, _LEAST_LIFT, _LEAST_EVIDENCE = 2, 3, 6.63
+_SHINGLE_WORDS, _ANCHORS = 5, 8
 _STEPS, _STEP_SIZE, _WEIGHT_PENALTY = 400, 0.15, 0.2
 _FIRST_WEIGHT, _FIRST_BIAS = 2.0, -10.0
 # The chance of a toxic label that no sentence explains. Without it, the fit would blame some rare word for each.
@@ -62,16 +64,21 @@ class _Bags:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, examples_per_class: int = 20_000, max_features: int = 5_000
+    docs: DataFrame,
+    labels: DataFrame,
+    examples_per_class: int = 20_000,
+    max_features: int = 5_000,
+    max_occurrences: int = 2_000_000,
 ) -> ToxicityModel:
     """Fit sentence scores to `labels` (doc_id, toxic 0 or 1), on the whole texts of a bounded sample.
 
     The sample has at most `examples_per_class` ids of each class, chosen by hash, and is weighted back to the true
-    class sizes. Spark picks the `max_features` features that lean most clearly towards toxic texts, and only the
-    places where those occur are collected for the fit.
+    class sizes. Spark picks the features that lean most clearly towards toxic texts, up to `max_features` with
+    `max_occurrences` in the sample, and only the places of those occurrences are collected for the fit.
 
-    Labels other than 0 and 1, null ids and texts without words teach nothing. An id or text that is labelled several
-    times counts once, as toxic if any label says so. Without toxic examples, every score is close to 0.
+    Labels other than 0 and 1, null ids and texts without words teach nothing. An id with several labels is toxic if
+    any says so. Copies and near copies of one class are one example, or else every word of a much copied text would
+    look like the cause of its label. Without toxic examples, every score is close to 0.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     classes = known.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) == 1).alias("toxic"))
@@ -81,9 +88,10 @@ def train_toxicity_model(
         for label in (False, True)
     )
     sampled = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
-    texts = sampled.groupBy(plain_text()).agg(F.max("toxic").alias("toxic")).select("toxic", "text")
-    with temporary_table(texts.where(F.col("text").rlike(r"[\p{L}\p{N}]"))) as examples:
-        features = _telling_features(examples, max_features)
+    texts = sampled.select("toxic", plain_text()).where(F.col("text").rlike(r"[\p{L}\p{N}]"))
+    with temporary_table(texts.distinct()) as sample, temporary_table(_originals(sample)) as originals:
+        examples = sample.join(F.broadcast(originals), _example_key() == F.col("key"), "left_semi")
+        features = _telling_features(examples, max_features, max_occurrences)
         sketches = _sketches(examples, features)
     stands_for = np.array([max(class_sizes.get(label, 0) / examples_per_class, 1) for label in (False, True)])
     return ToxicityModel(features, *_fit(sketches, len(features), stands_for / stands_for.min()))
@@ -141,7 +149,28 @@ def _as_bags(sentences: pa.Array, offsets: np.ndarray, known: np.ndarray) -> tup
     return _Bags(offsets, sentence, numbers[kind, word]), np.diff(word_offsets) > 0
 
 
-def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
+def _example_key() -> Column:
+    return F.xxhash64("toxic", "text").alias("key")
+
+
+def _originals(sample: DataFrame) -> DataFrame:
+    """The keys of the examples that don't share most of their smallest shingles with earlier ones of their class."""
+
+    def anchors(texts: pa.Array) -> Columns:
+        return [smallest_shingles(*shingle_sets(texts, _SHINGLE_WORDS), _ANCHORS)]
+
+    anchored = with_computed(sample, F.col("text"), anchors, "anchors array<long>").select(
+        "toxic", F.struct(_example_key(), F.size("anchors").alias("size")).alias("example"), "anchors"
+    )
+    earliest = (
+        anchored.withColumn("anchor", F.explode("anchors"))
+        .groupBy("toxic", "anchor")
+        .agg(F.min("example").alias("example"))
+    )
+    return earliest.groupBy("example").count().where(2 * F.col("count") >= F.col("example.size")).select("example.key")
+
+
+def _telling_features(examples: DataFrame, max_features: int, max_occurrences: int) -> np.ndarray:
     """The features whose share of toxic examples exceeds their share of clean ones most significantly."""
 
     def count(labels: pa.Array, texts: pa.Array) -> Columns:
@@ -150,7 +179,7 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
         numbers = numbered.indices.to_numpy().astype(np.int64).reshape(features.shape)
         cells = distinct(numbers * len(texts) + owners_of(offsets))
         feature, is_toxic = cells // len(texts), labels.to_numpy(zero_copy_only=False)[cells % len(texts)]
-        return numbered.dictionary, np.bincount(feature, is_toxic), np.bincount(feature).astype(np.float64)
+        return numbered.dictionary, np.bincount(feature, is_toxic), np.bincount(feature), np.bincount(numbers.ravel())
 
     all_toxic, everything = examples.agg(F.count_if("toxic"), F.count("*")).first()
     if all_toxic in (0, everything):
@@ -163,15 +192,17 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
         (everything - present - all_toxic + toxic, (everything - present) * (1 - share)),
     ]
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / due)).otherwise(0) for seen, due in observed_and_expected)
+    leans_toxic = toxic / all_toxic >= _LEAST_LIFT * (present - toxic) / (everything - all_toxic)
     chosen = (
-        map_slices(examples, count, "feature long, toxic double, present double")
+        map_slices(examples, count, "feature long, toxic double, present double, occurrences long")
         .groupBy("feature")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("present").alias("present"))
-        .where((toxic >= _LEAST_EXAMPLES) & (toxic > present * share) & (evidence >= _LEAST_EVIDENCE))
+        .agg(*(F.sum(name).alias(name) for name in ("toxic", "present", "occurrences")))
+        .where((toxic >= _LEAST_EXAMPLES) & leans_toxic & (evidence >= _LEAST_EVIDENCE))
         .orderBy(evidence.desc(), "feature")
-        .take(limit)
+        .take(max_features)
     )
-    return np.array([row.feature for row in chosen], np.int64).view(np.uint64)
+    fits = np.cumsum([row.occurrences for row in chosen]) <= max_occurrences
+    return np.array([row.feature for row in chosen], np.int64).view(np.uint64)[fits]
 
 
 def _sketches(examples: DataFrame, features: np.ndarray) -> pa.Table:
@@ -185,7 +216,7 @@ def _sketches(examples: DataFrame, features: np.ndarray) -> pa.Table:
         return keys, labels, row_sums(has_words, bags.offsets), *occurrences
 
     schema = "key long, toxic boolean, sentences long, sentence array<int>, feature array<int>"
-    return map_slices(examples.select(F.xxhash64("text"), "toxic", "text"), sketch, schema).toArrow().sort_by("key")
+    return map_slices(examples.select(_example_key(), "toxic", "text"), sketch, schema).toArrow().sort_by("key")
 
 
 def _fit(sketches: pa.Table, feature_count: int, class_weights: np.ndarray) -> tuple[np.ndarray, float]:

@@ -6,7 +6,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfledger.llm.arrays import at_every_byte, flat_bytes, is_between, mix, offsets_of, ranges, row_sums, run_starts
+from shelfledger.llm.arrays import (
+    at_every_byte,
+    flat_bytes,
+    from_values,
+    is_between,
+    mix,
+    offsets_of,
+    ranges,
+    row_sums,
+    run_starts,
+)
 
 # 2^64 divided by the golden ratio.
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -83,6 +93,12 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return values[is_first], offsets_of(row_sums(is_first, offsets))
 
 
+def smallest_shingles(values: np.ndarray, offsets: np.ndarray, count: int) -> pa.Array:
+    """The first few of each of `shingle_sets`. They are a uniform sample, so near copies have nearly the same."""
+    counts = np.minimum(np.diff(offsets), count)
+    return from_values(values[ranges(offsets[:-1], counts)].view(np.int64), offsets_of(counts))
+
+
 def _runs(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Words:
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = in_word[1:] & in_word[:-1]
