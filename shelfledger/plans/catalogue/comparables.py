@@ -50,9 +50,9 @@ def find_comparables(goods: DataFrame, places: int = 5) -> DataFrame:
         .select(*products.columns, "level", F.zip_with(_cell(), "step", F.try_add).alias("cell"))
     )
     oldest = first_rows(candidates, ["smalllei"], _OLDEST_FIRST, places).withColumn("level", F.lit(_OLDEST_LEVEL))
-    offered = gridded.union(oldest.withColumn("cell", _cell())).select(*_CELL, F.struct(*products.columns).alias("match"))
+    offered = gridded.union(oldest.withColumn("cell", _cell()))
     pairs = (
-        lookup_join(searches, offered, _CELL)
+        lookup_join(searches, offered.select(*_CELL, F.struct(*products.columns).alias("match")), _CELL)
         .where(F.col("match.year") < F.col("year"))
         .select(
             *_KEY,

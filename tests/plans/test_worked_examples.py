@@ -101,7 +101,8 @@ def test_an_order_covers_the_lead_time_and_its_uncertainty(spark):
     sales = [(store, "sale", *sale) for store in ("S1", "S2") for sale in (("20201224", "-2"), ("20201225", "-6"))]
     receipts = [("S1", "receipt", "20200101", "13"), ("S2", "receipt", "20200101", "30")]
     moves = moves_of(spark, "stockid reasonbian selldate numbian", sales + receipts)
-    assert rows_of(propose_orders(moves, recent_weeks=2, lead_weeks=4, safety=1.5)) == [("S1", "K1", "red", 5, 4, 22, 17)]
+    proposed = propose_orders(moves, recent_weeks=2, lead_weeks=4, safety=1.5)
+    assert rows_of(proposed) == [("S1", "K1", "red", 5, 4, 22, 17)]
 
 
 def test_booking_delays_count_calendar_months(spark):
@@ -113,7 +114,8 @@ def test_booking_delays_count_calendar_months(spark):
 def test_gaps_and_overlaps_of_a_campaign(spark):
     periods = [("A", date(2020, 1, first), date(2020, 1, last)) for first, last in [(1, 5), (6, 10), (9, 12), (16, 20)]]
     found = rows_of(find_gaps_and_overlaps(frame(spark, "activity_id string, valid_from date, valid_to date", periods)))
-    assert [(first.day, last.day, *rest) for _, first, last, *rest in found] == [(9, 10, 2, "overlap"), (13, 15, 0, "gap")]
+    stretches = [(first.day, last.day, *rest) for _, first, last, *rest in found]
+    assert stretches == [(9, 10, 2, "overlap"), (13, 15, 0, "gap")]
 
 
 @pytest.mark.parametrize("late_month", ["202010", None])

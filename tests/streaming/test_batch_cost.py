@@ -23,7 +23,8 @@ def _texts(spark, count: int, **columns: str) -> DataFrame:
 
 
 def _moves(spark, count: int) -> DataFrame:
-    return _texts(spark, count, area="'east'", kuanid="id * 7919 % 100000", color="'red'", selldate="20200101", numbian="1")
+    style = f"id * 7919 % {_STORED_ROWS}"
+    return _texts(spark, count, area="'east'", kuanid=style, color="'red'", selldate="20200101", numbian="1")
 
 
 def _tenders(spark, count: int) -> DataFrame:
