@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import or_zero, quotient
+from shelfledger.llm.lookups import row_key, with_row_values
 from shelfledger.sources.scratch import materialize
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -71,7 +72,6 @@ RULES = (
 )
 
 _PARAGRAPH_BREAK = r"\n[ \t\r]*+\n"
-_DOCUMENT = ["doc_id", "text_hash"]
 _SPANS = "array<struct<start: int, end: int, kind: string, linked: array<string>>>"
 
 
@@ -88,16 +88,11 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = 20
     found = materialize(
         _link(materialize(_parts(docs, rules)), reach)
         .where(~F.col("weak") | (F.size("linked") > 0))
-        .groupBy(*_DOCUMENT)
+        .groupBy("row")
         .agg(F.sort_array(F.collect_list(order))["span"].alias("spans"))
     )
-    # All that is joined sits in the one column that the result takes anyway, so no other name can clash.
-    is_own = F.col("doc_id").eqNullSafe(F.col("secrets.doc_id")) & (F.xxhash64("text") == F.col("secrets.text_hash"))
-    return (
-        docs.drop("secrets")
-        .join(found.select(F.struct("*").alias("secrets")), is_own, "left")
-        .withColumn("secrets", F.coalesce("secrets.spans", F.array().cast(_SPANS)))
-    )
+    joined, values = with_row_values(docs.drop("secrets"), found)
+    return joined.withColumn("secrets", F.coalesce(F.col(values)["spans"], F.array().cast(_SPANS))).drop(values)
 
 
 def redacted(text: Column, secrets: Column, mask: str = "[REDACTED]") -> Column:
@@ -133,17 +128,15 @@ def _parts(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         events = F.sort_array(F.concat(spans, _spans(text, _PARAGRAPH_BREAK, -1)))
         return F.when(F.size(spans) > 0, _once(numbered, events))
 
-    traits = {
-        name: F.lit([getattr(rule, name) for rule in rules])[F.col("rule")] for name in ("kind", "role", "weak")
-    }
+    traits = {name: F.lit([getattr(rule, name) for rule in rules])[F.col("rule")] for name in ("kind", "role", "weak")}
     return (
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-        .select(*_DOCUMENT, F.inline(_once(with_scopes, matches)))
+        docs.select(row_key().alias("row"), "text")
+        .select("row", F.inline(_once(with_scopes, matches)))
         .where(F.col("rule") >= 0)
         .withColumns(traits)
-        .groupBy(*_DOCUMENT, "scope", "start", "end", "role")
+        .groupBy("row", "scope", "start", "end", "role")
         .agg(F.min(F.struct("weak", "rule", "kind")).alias("strongest"))
-        .select(*_DOCUMENT, "scope", "start", "end", "role", "strongest.*")
+        .select("row", "scope", "start", "end", "role", "strongest.*")
     )
 
 
@@ -159,7 +152,7 @@ def _link(parts: DataFrame, reach: int) -> DataFrame:
         return parts.withColumn("cell", F.explode(F.sequence(quotient(first, reach + 1), quotient(last, reach + 1))))
 
     complements = [
-        *(F.col(f"part.{key}").eqNullSafe(F.col(f"other.{key}")) for key in [*_DOCUMENT, "scope", "cell"]),
+        *(F.col(f"part.{key}") == F.col(f"other.{key}") for key in ("row", "scope", "cell")),
         (F.col("part.role") == SECRET) != (F.col("other.role") == SECRET),
         F.col("other.start") <= F.col("part.end") + reach,
         F.col("part.start") <= F.col("other.end") + reach,

@@ -20,7 +20,7 @@ def stored_lookup(narrow_rows: DataFrame) -> DataFrame:
     """Store rows of a small, fixed width for a join, and count them on the way.
 
     Up to `spark.shelfledger.broadcastLookupRows` are broadcast, which saves shuffling the texts that they meet.
-    More take a shuffle join of two plain scans, in which adaptive execution can split a hot key.
+    More take an ordinary shuffle join.
     """
     limit = int(narrow_rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
     counted = Observation()
@@ -30,5 +30,7 @@ def stored_lookup(narrow_rows: DataFrame) -> DataFrame:
 
 def with_row_values(docs: DataFrame, values: DataFrame) -> tuple[DataFrame, str]:
     """The documents with one more column, and its unused name. It holds the row of `values` with their `row` key."""
-    name = f"values_{uuid.uuid4().hex}"
-    return docs.join(values.select(F.struct("*").alias(name)), row_key() == F.col(name)["row"], "left"), name
+    key, name = (f"{purpose}_{uuid.uuid4().hex}" for purpose in ("key", "values"))
+    # With the key as a column, texts that nobody reads afterwards stay out of the shuffle.
+    keyed, packed = docs.withColumn(key, row_key()), values.select(F.struct("*").alias(name))
+    return keyed.join(packed, F.col(key) == F.col(name)["row"], "left").drop(key), name

@@ -27,7 +27,8 @@ def _found(spark, texts) -> dict[str, list[tuple]]:
 
 def test_strong_spans_match_plain_patterns_on_odd_rows(spark):
     chance = random.Random(0)
-    atoms = ["token", "API_Key", "ſecret", "passwd", *"=:\"' \n😀é", "=", "abc", "abcdef", "AKIA", _ACCESS, _HEX[:12]]
+    atoms = ["token", "API_Key", "ſecret", "passwd", *"==:\"' \n😀é"]
+    atoms += ["abc", "abcdef", "AKIA", _ACCESS, _HEX[:12]]
     awkward = [(number % 500 or None, "".join(chance.choices(atoms, k=number % 40))) for number in range(1500)]
     given = [*ODD_ROWS, *awkward, *awkward[:50], (0, "token=token =abcdefg"), (0, f"{LONG_TEXT} {_ACCESS}")]
     scanned = scan_secrets(with_clashes(documents(spark, given), "secrets start kind text_hash spans"))
@@ -47,7 +48,7 @@ def test_weak_parts_count_only_beside_a_complement(spark):
         "user=ann\n \npwd=abc": [],
         "user=ann\npwd=abc": [("login", "user=ann"), ("passphrase", "pwd=abc")],
         f"{_OPAQUE} {_ACCESS}": [("opaque", _OPAQUE), ("access", _ACCESS)],
-        "password=abcdefg host: db.example.org.": [("assign", "password=abcdefg"), ("endpoint", "host: db.example.org")],
+        "password=abcdefg host: example.org.": [("assign", "password=abcdefg"), ("endpoint", "host: example.org")],
         "db://ann:pw@example.org:1/x": [("endpoint", "db://ann:pw@example.org:1"), ("userinfo", "//ann:pw@")],
         f"{_HEX}{' ' * 200}login=ann": [("hex", _HEX), ("login", "login=ann")],
         f"{_HEX}{' ' * 201}login=ann": [("hex", _HEX)],
