@@ -16,13 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.llm.arrays import from_values, mix, offsets_of, owners_of
+from shelfledger.llm.arrays import from_values, mix, offsets_of
 from shelfledger.llm.tasks import Columns, map_blocks, map_slices, plain_text, with_computed
 
 UNDETERMINED = "und"
 
 _LETTER_BITS = 21
-_TRIGRAMS_PER_PRODUCT = 1024
+_LETTERS_AT_ONCE, _TRIGRAMS_PER_PRODUCT = 2**20, 1024
 # Each language's trigrams are bundled in this many parts, so that no task holds all those of a large language.
 _PROFILE_PARTS = 64
 
@@ -101,8 +101,7 @@ def text_profiles(texts: pa.Array, dimensions: int) -> np.ndarray:
 
     Weights are rounded to quarters. That makes the sums exact, so a profile doesn't depend on the texts beside it.
     """
-    owners, columns, trigrams = _trigrams(texts)
-    cells, counts = np.unique(columns * len(texts) + owners, return_counts=True)
+    trigrams, cells, counts = _trigram_counts(texts, np.arange(len(texts)))
     profiles = np.zeros((len(texts), dimensions))
     for some in _products(len(trigrams)):
         start, end = np.searchsorted(cells, [some.start * len(texts), some.stop * len(texts)])
@@ -113,24 +112,31 @@ def text_profiles(texts: pa.Array, dimensions: int) -> np.ndarray:
 
 
 def _count_trigrams(languages: pa.Array, texts: pa.Array) -> Columns:
-    owners, columns, trigrams = _trigrams(texts)
     labels = languages.dictionary_encode()
-    cells, counts = np.unique(columns * len(texts) + labels.indices.to_numpy()[owners], return_counts=True)
+    trigrams, cells, counts = _trigram_counts(texts, labels.indices.to_numpy())
     return labels.dictionary.take(cells % len(texts)), trigrams[cells // len(texts)], counts
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each letter, its text and the number of the trigram around it; and the distinct trigrams so numbered.
+def _trigram_counts(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct trigrams, the ascending cells (trigram's index * texts + text's group), and each cell's count.
 
-    A trigram is three lower-case code points in one integer, with 0 for whatever isn't a letter.
+    There is a trigram around each letter: three lower-case code points in one integer, with 0 for any non-letter.
     """
-    strings = texts.to_pylist()
-    letters = _letter_table()[np.frombuffer(f" {' '.join(strings)}  ".encode("utf-32-le"), np.uint32)]
-    is_letter = letters[1:-1] != 0
-    around = (letters[:-2] << 2 * _LETTER_BITS | letters[1:-1] << _LETTER_BITS | letters[2:])[is_letter]
-    numbered = pc.dictionary_encode(pa.array(around))
-    owners = owners_of(offsets_of(np.array([len(string) + 1 for string in strings])))[is_letter]
-    return owners, numbered.indices.to_numpy().astype(np.int64), numbered.dictionary.to_numpy()
+    joined, offsets = f" {' '.join(texts.to_pylist())}  ", offsets_of(pc.utf8_length(texts).to_numpy() + 1)
+    trigrams, counted = np.empty(0, np.int64), []
+    for start in range(0, offsets[-1], _LETTERS_AT_ONCE):
+        end = start + _LETTERS_AT_ONCE
+        letters = _letter_table().take(np.frombuffer(joined[start : end + 2].encode("utf-32-le"), np.uint32))
+        places = np.flatnonzero(letters[1:-1])
+        around = (letters[:-2] << 2 * _LETTER_BITS | letters[1:-1] << _LETTER_BITS | letters[2:]).take(places)
+        numbered = pc.dictionary_encode(np.append(trigrams, around))
+        cells = numbered.indices.to_numpy()[len(trigrams) :] * np.int64(len(texts))
+        cells += np.repeat(groups, np.diff(offsets.clip(start, end))).take(places)
+        counted.append(np.unique(cells, return_counts=True))
+        trigrams = numbered.dictionary.to_numpy()
+    cells, counts = map(np.concatenate, zip(*counted))
+    cells, which = np.unique(cells, return_inverse=True)
+    return trigrams, cells, np.bincount(which, counts).astype(np.int64)
 
 
 @cache
