@@ -20,7 +20,7 @@ from shelfledger.llm.tasks import Columns, map_block_pairs
 from shelfledger.operators.groups import first_rows
 
 _RADIUS_SAMPLE = 9
-# Each widening is by the square of the factor before it, so outliers need few rounds too.
+# Each widening is by the square of the factor before it, so outliers need few steps too.
 _FIRST_WIDENING, _LARGEST_WIDENING = 1.05, 16.0
 
 
@@ -31,7 +31,7 @@ class CollisionHashing:
     projections: the number of sorted arrays.
     half_width: how far a window reaches to either side of the query, in search radii.
     recall: the least chance that a vector within the radius is verified. It sets the collision threshold.
-    block_rows: the mean number of vectors or queries in a block.
+    block_rows: the mean number of vectors in a block. A block of queries has four times as many, as it needs no index.
     """
 
     projections: int = 192
@@ -64,7 +64,8 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError("k must be at least 1")
     hashing = hashing or CollisionHashing()
-    vector_blocks, query_blocks = (max(1, -(-rows.count() // hashing.block_rows)) for rows in (vectors, queries))
+    vector_blocks = vectors.count() // hashing.block_rows + 1
+    query_blocks = queries.count() // (4 * hashing.block_rows) + 1
 
     def search(block: pa.Table, asked: pa.Table) -> Iterator[Columns]:
         index = CollisionIndex(*_as_matrix(block), k, hashing)

@@ -28,7 +28,7 @@ def test_recall_over_several_blocks(spark, spread):
     chance = np.random.default_rng(0)
     points = chance.standard_normal((3000, 32)) + spread * chance.standard_normal((7, 32))[np.arange(3000) % 7]
     vectors = frame(spark, _VECTORS, enumerate(points.tolist()))
-    found = rows_of(nearest_neighbours(vectors, vectors.where("vec_id % 5 = 0"), hashing=CollisionHashing(block_rows=500)))
+    found = rows_of(nearest_neighbours(vectors, vectors.where("vec_id % 5 = 0"), 10, CollisionHashing(block_rows=140)))
     assert [row[:2] for row in found] == [(query, rank) for query in range(0, 3000, 5) for rank in range(1, 11)]
     assert recall(found, points) >= 0.95
 
