@@ -42,8 +42,8 @@ class Incidence:
         sparse = np.flatnonzero(pairs * _DENSE_FROM <= counts.size)
         for some in (sparse[part] for part in cuts(pairs[sparse], _SPARSE_PAIRS_AT_ONCE)):
             facing = np.repeat(there[some], own.heights[here[some]])
-            cells = np.repeat(own.rows_in(here[some]) * counts.shape[1], theirs.heights[facing]) + theirs.rows_in(facing)
-            np.add.at(counts.ravel(), cells, np.int32(1))
+            rows = np.repeat(own.rows_in(here[some]), theirs.heights[facing])
+            np.add.at(counts.ravel(), rows * counts.shape[1] + theirs.rows_in(facing), np.int32(1))
         return counts
 
     @cached_property
@@ -73,11 +73,11 @@ class _Columns:
         return matrix
 
 
-def first_reachable(links: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix of flags, the first row that it reaches through them, itself included."""
+def first_reachable(links: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of flags, the first row in `order` that it reaches, itself included."""
     first = np.arange(len(links))
     is_open = links.any(axis=1)
-    for row in np.flatnonzero(is_open):
+    for row in order[is_open[order]]:
         frontier = [row] if is_open[row] else []
         while len(frontier):
             first[frontier], is_open[frontier] = row, False

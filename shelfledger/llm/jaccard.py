@@ -7,15 +7,12 @@ parts of that product which bounds derived from the set sizes can't rule out:
 2. A row can lack only so many of a partner's shingles. Rows with more shingles than that which no other row has are
    dropped; in most corpora that is most of them.
 3. The rest are cut into blocks of bounded size, ordered so that similar rows tend to share one.
-4. A row visits another block only if they share one of their rarest shingles and their sizes allow a link.
-5. Each tile of the product is one task's work. It accumulates the overlaps, applies the threshold, and emits a link
-   count and one edge per row, never the pairs. Connected components of those edges are the groups.
+4. Only the tiles of the product whose blocks share a rare shingle are computed; see `tiles`.
 
-Shingles are compared by 64-bit hash, and sets by 128-bit hash.
+Shingles are compared by 64-bit hash, and sets by 128-bit hash. A set is named after its first row, its `node`.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +21,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.functions.columns import or_zero, quotient
-from shelfledger.llm.arrays import distinct, flat_values, from_values, offsets_of, owners_of, ranges, row_sums
-from shelfledger.llm.incidence import Incidence, first_reachable
+from shelfledger.functions.columns import or_zero
+from shelfledger.llm import tiles
+from shelfledger.llm.arrays import flat_values, from_values, offsets_of, owners_of, row_sums
 from shelfledger.llm.lookups import row_key, stored_lookup, with_row_values
-from shelfledger.llm.tasks import Columns, map_block_pairs, map_blocks, map_slices, plain_text, with_computed
-from shelfledger.llm.words import shingle_sets
+from shelfledger.llm.tasks import Columns, map_blocks, map_slices, plain_text, with_computed
+from shelfledger.llm.tiles import JaccardJoin
+from shelfledger.llm.words import smallest_shingles
 from shelfledger.operators.graphs import connected_components
-from shelfledger.operators.ordered import running_sum, scan_in_slices
+from shelfledger.operators.joins import lookup_join
 from shelfledger.session import shuffle_width
 from shelfledger.sources.scratch import materialize
 
@@ -39,40 +37,18 @@ _ENTRIES_PER_COLUMN_BLOCK = 2**21
 _TEXT_PER_TRANSPOSITION = 2**22
 _ALWAYS_SHARED = 0
 _ANCHORS = 8
-_BLOCKS_PER_PRODUCT = 1024
 
 
-@dataclass(frozen=True)
-class JaccardJoin:
-    """Documents link if they share at least `percent` of the union of their sets of `shingle_words`-word shingles.
+class _Matrix(NamedTuple):
+    """Each document's set, the distinct sets, and the blocks of those that may link."""
 
-    A block has at most `block_rows` rows, and fewer than `block_shingles` shingles besides those of its last row.
-    """
-
-    shingle_words: int = 5
-    percent: int = 80
-    block_rows: int = 2048
-    block_shingles: int = 2**19
-
-    def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.percent <= 100:
-            raise ValueError("shingles need at least one word, and the percentage must be from 1 to 100")
-
-    def incidence(self, texts: pa.Array | pa.ChunkedArray) -> Incidence:
-        """The matrix rows of these texts."""
-        return Incidence(*shingle_sets(texts, self.shingle_words))
-
-    def spare(self, sizes: np.ndarray) -> np.ndarray:
-        """How many of a set's shingles a partner may lack."""
-        return sizes * (100 - self.percent) // 100
+    summaries: DataFrame
+    sets: DataFrame
+    blocks: DataFrame
 
-    def is_screened(self, shingles: np.ndarray) -> np.ndarray:
-        """The columns that step 2 looks at: a share of all that is twice the share which a partner may lack."""
-        return shingles <= min(2**64 - 1, 2**64 * 2 * (100 - self.percent) // 100)
 
-
-def link_similar_documents(docs: DataFrame, join: JaccardJoin | None = None) -> DataFrame:
-    """One row per document: doc_id, n_shingles, n_links, and component_id, the smallest doc_id that links reach.
+def group_similar_documents(docs: DataFrame, join: JaccardJoin | None = None) -> DataFrame:
+    """One row per document: doc_id, n_shingles, and component_id, the smallest doc_id that its links reach.
 
     Words are the runs between ASCII white space, with A to Z in lower case. A text with too few words for a shingle
     has its whole sequence as one; a null text or one without words has none and links with nothing. A link exactly
@@ -80,62 +56,122 @@ def link_similar_documents(docs: DataFrame, join: JaccardJoin | None = None) ->
     null id counts as larger than all others. Other columns are ignored.
     """
     return _components(docs, join or JaccardJoin()).select(
-        F.col("row.doc_id"), "n_shingles", F.col("component.doc_id").alias("component_id"), "n_links"
+        "row.doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "row")["doc_id"].alias("component_id")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin | None = None) -> DataFrame:
-    """The first document of each component of `link_similar_documents`, with all its columns.
+    """The first document of each group of `group_similar_documents`, with all its columns.
 
     Texts without words all stay. Of rows that agree in both doc_id and text, any one stays.
     """
-    verdicts = (
+    surplus = stored_lookup(
         _components(docs, join or JaccardJoin())
-        .where(F.col("n_links") > 0)
+        .where(F.col("component").isNotNull())
         .groupBy("row")
         .agg(F.count_if(F.col("row") == F.col("component")).alias("firsts"))
         .where(F.col("firsts") != 1)
     )
-    verdicts = stored_lookup(verdicts)
-    judged, verdict = with_row_values(docs, verdicts)
-    kept = judged.where(F.col(verdict).isNull())
-    if not verdicts.where(F.col("firsts") > 1).isEmpty():
-        kept = kept.union(judged.where(F.col(verdict)["firsts"] > 1).dropDuplicates([verdict]))
-    return kept.drop(verdict)
+    marked, mark = with_row_values(docs, surplus)
+    kept = marked.where(F.col(mark).isNull())
+    if not surplus.where(F.col("firsts") > 1).isEmpty():
+        kept = kept.union(marked.where(F.col(mark)["firsts"] > 1).dropDuplicates([mark]))
+    return kept.drop(mark)
+
+
+def count_links(docs: DataFrame, join: JaccardJoin | None = None) -> DataFrame:
+    """One row per document, as in `group_similar_documents`: doc_id, and n_links, the documents that it links with.
+
+    Unlike the groups, the counts need every tile, so their cost grows with the square of a group of near copies.
+    """
+    join = join or JaccardJoin()
+    summaries, sets, blocks = _matrix(docs, join)
+    probing = materialize(tiles.with_probes(blocks, join))
+    found = tiles.multiply(blocks, tiles.visits(probing, tiles.all_meetings(probing, F.col("block")), join), join)
+    linked = (
+        sets.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .select("digest", F.when(F.col("size") > 0, F.col("copies") - 1 + or_zero("links")).alias("n_links"))
+        .where(F.col("n_links") > 0)
+    )
+    counted = lookup_join(summaries, materialize(linked), ["digest"], "left")
+    return counted.select("row.doc_id", or_zero("n_links").alias("n_links"))
 
 
 def _components(docs: DataFrame, join: JaccardJoin) -> DataFrame:
-    """row, n_shingles, n_links and component for every document. A set is named after its first row, its `node`."""
+    """Every document's row, size and component, which is null if it links with nothing.
+
+    First each block is multiplied only with itself and its nearest kin, which is enough to join up a large group of
+    near copies. The other tiles are computed only where they could still join two components, so such a group costs
+    in proportion to its size rather than its square.
+    """
+    summaries, sets, blocks = _matrix(docs, join)
+    probing = materialize(tiles.with_probes(blocks, join))
+    near = tiles.multiply(blocks, tiles.visits(probing, tiles.nearest_meetings(probing), join), join)
+    components = connected_components(near.select("node", "neighbour"))
+    unsettled = materialize(_unsettled(probing, components))
+    if not unsettled.isEmpty():
+        bridges = materialize(_bridges(unsettled, join))
+        if not bridges.isEmpty():
+            components = connected_components(bridges.union(components))
+    linked = (
+        sets.join(components, "node", "left")
+        .withColumn("component", F.coalesce("component", F.when(F.col("copies") > 1, F.col("node"))))
+        .where((F.col("size") > 0) & F.col("component").isNotNull())
+    )
+    return lookup_join(summaries, materialize(linked.select("digest", "component")), ["digest"], "left")
+
+
+def _unsettled(probing: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows, with their component, that share a probe with another component and with blocks they haven't met."""
+    rows = probing.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    probes = rows.select("node", "component", "block", F.explode("probes").alias("shingle"))
+    contested = (
+        probes.groupBy("shingle", "block")
+        .agg(F.min("component").alias("first"), F.max("component").alias("last"))
+        .groupBy("shingle")
+        .agg(((F.min("first") != F.max("last")) & (F.count("*") > 2)).alias("is_contested"))
+        .where("is_contested")
+    )
+    contesting = lookup_join(probes.select("node", "shingle"), materialize(contested), ["shingle"])
+    return rows.join(contesting.select("node").distinct(), "node", "left_semi")
+
+
+def _bridges(unsettled: DataFrame, join: JaccardJoin) -> DataFrame:
+    """(node, neighbour) edges between components.
+
+    The rows are cut into new blocks with the largest components first. Those then fill blocks of their own, which
+    needn't meet each other, and the stray rows that must be compared with them are packed into few blocks.
+    """
+    narrow = unsettled.select("node", "component", "block", "size")
+    sized = lookup_join(narrow, materialize(narrow.groupBy("component").count()), ["component"])
+    order = [-F.col("count"), F.when(F.col("count") == 1, F.col("block")), "component"]
+    placed = tiles.cut_into_blocks(sized, order, join)
+    of_block = Window.partitionBy("block")
+    is_pure = F.min("component").over(of_block) == F.max("component").over(of_block)
+    rows = materialize(
+        unsettled.drop("block")
+        .join(placed.select("node", "block", is_pure.alias("is_pure")), "node")
+        .withColumn("node", F.col("component"))
+    )
+    family = F.struct(F.when(F.col("is_pure"), F.col("component")), F.when(~F.col("is_pure"), F.col("block")))
+    found = tiles.multiply(rows.where("NOT is_pure"), tiles.visits(rows, tiles.all_meetings(rows, family), join), join)
+    return found.where(F.col("node") != F.col("neighbour")).select("node", "neighbour")
+
+
+def _matrix(docs: DataFrame, join: JaccardJoin) -> _Matrix:
     texts = docs.select(row_key().alias("row"), plain_text())
     summaries = materialize(_summarize(texts, join))
     sets = materialize(
-        summaries.groupBy("digest", "n_shingles", "must_share", "anchors").agg(
+        summaries.groupBy("digest", "size", "must_share", "anchors").agg(
             F.min("row").alias("node"), F.count("*").alias("copies")
         )
     )
-    placed = stored_lookup(_into_blocks(_linkable(sets, texts, join), join))
-    blocks = materialize(texts.join(placed, F.col("row") == F.col("node")).select("block", "node", "copies", "text"))
+    placed = stored_lookup(_into_blocks(materialize(_linkable(sets, texts, join)), join))
+    blocks = materialize(texts.join(placed, F.col("row") == F.col("node")).select(tiles.ROW))
     if blocks.count() > placed.count():
         # A row that the input repeats, id and all, has matched each time.
         blocks = materialize(blocks.distinct())
-    tiles = materialize(_multiply(blocks, _visits(blocks, join), join))
-
-    components = connected_components(tiles.select("node", "neighbour"))
-    links = tiles.groupBy("node").agg(F.sum("links").alias("links"))
-    linked_sets = (
-        sets.where(F.col("n_shingles") > 0)
-        .join(links, "node", "left")
-        .join(components, "node", "left")
-        .select(
-            "digest",
-            (F.col("copies") - 1 + or_zero("links")).alias("n_links"),
-            F.coalesce("component", "node").alias("component"),
-        )
-        .where(F.col("n_links") > 0)
-    )
-    return summaries.join(stored_lookup(linked_sets), "digest", "left").select(
-        "row", "n_shingles", or_zero("n_links").alias("n_links"), F.coalesce("component", "row").alias("component")
-    )
+    return _Matrix(summaries.select("row", "digest", "size"), sets, blocks)
 
 
 def _summarize(texts: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -144,12 +180,10 @@ def _summarize(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     def summarize(some: pa.Array) -> Columns:
         rows = join.incidence(some)
         digests = [xxhash.xxh3_128_digest(row) for row in np.split(rows.shingles, rows.offsets[1:-1])]
-        must_share = row_sums(join.is_screened(rows.shingles), rows.offsets) - join.spare(rows.sizes)
-        counts = np.minimum(rows.sizes, _ANCHORS)
-        anchors = rows.shingles[ranges(rows.offsets[:-1], counts)].view(np.int64)
-        return digests, rows.sizes, must_share, from_values(anchors, offsets_of(counts))
+        must_share = row_sums(_is_screened(rows.shingles, join), rows.offsets) - join.spare(rows.sizes)
+        return digests, rows.sizes, must_share, smallest_shingles(rows.shingles, rows.offsets, _ANCHORS)
 
-    schema = "digest binary, n_shingles long, must_share long, anchors array<long>"
+    schema = "digest binary, size long, must_share long, anchors array<long>"
     return with_computed(texts, F.col("text"), summarize, schema).drop("text")
 
 
@@ -159,13 +193,13 @@ def _linkable(sets: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame
     Entries travel as a short fingerprint and the doc_id. Clashes of either only add to the counts, so they can keep
     a set needlessly but never lose one.
     """
-    entries = sets.agg(or_zero(F.sum(F.col("n_shingles") * F.col("copies")))).first()[0]
+    entries = sets.agg(or_zero(F.sum(F.col("size") * F.col("copies")))).first()[0]
     screened = entries * min(100, 2 * (100 - join.percent)) // 100
     column_blocks = max(shuffle_width(sets.sparkSession), screened // _ENTRIES_PER_COLUMN_BLOCK)
 
     def transpose(ids: pa.Array, some: pa.Array) -> Columns:
         rows = join.incidence(some)
-        chosen = np.flatnonzero(join.is_screened(rows.shingles))
+        chosen = np.flatnonzero(_is_screened(rows.shingles, join))
         chosen = chosen[np.argsort(rows.shingles[chosen])]
         shingles, owners = rows.shingles[chosen], ids.to_numpy()[owners_of(rows.offsets)[chosen]]
         # Two entries prove that a shingle is shared. Further ones are marked so and dealt evenly, so none is hot.
@@ -187,13 +221,18 @@ def _linkable(sets: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame
     columns = map_slices(owned, transpose, schema, _TEXT_PER_TRANSPOSITION)
     shared = map_blocks(columns, ["column_block"], shared_entries, "owner long").groupBy("owner").count()
     return (
-        sets.where(F.col("n_shingles") > 0)
+        sets.where(F.col("size") > 0)
         .join(shared, _owner("node") == F.col("owner"), "left")
         .where(or_zero("count") >= F.col("must_share"))
-        .select("node", "copies", "n_shingles", "anchors")
+        .select("node", "copies", "size", "anchors")
     )
 
 
+def _is_screened(shingles: np.ndarray, join: JaccardJoin) -> np.ndarray:
+    """The columns that are searched for unshared shingles: twice the share of all that a partner may lack."""
+    return shingles <= min(2**64 - 1, 2**64 * 2 * (100 - join.percent) // 100)
+
+
 def _owner(key: str) -> Column:
     doc_id = F.col(key)["doc_id"]
     return F.coalesce(doc_id.try_cast("long"), F.xxhash64(doc_id))
@@ -201,108 +240,11 @@ def _owner(key: str) -> Column:
 
 def _into_blocks(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """node, copies and block. Near copies have nearly the same anchors, so sets go by their most common anchors."""
-    anchors = materialize(sets).withColumn("anchor", F.explode("anchors"))
-    popularity = stored_lookup(anchors.groupBy("anchor").count().where(F.col("count") > 1))
+    anchors = sets.withColumn("anchor", F.explode("anchors"))
+    popularity = materialize(anchors.groupBy("anchor").count().where(F.col("count") > 1))
     ordered = (
-        anchors.join(popularity, "anchor", "left")
-        .groupBy("node", "copies", "n_shingles")
+        lookup_join(anchors, popularity, ["anchor"], "left")
+        .groupBy("node", "copies", "size")
         .agg(F.sort_array(F.collect_list(F.struct((-or_zero("count")).alias("rarity"), "anchor"))).alias("place"))
-        .withColumn("load", F.greatest("n_shingles", F.lit(-(-join.block_shingles // join.block_rows))))
-    )
-    return scan_in_slices(ordered, [], ["place", "node"], through=running_sum("load")).select(
-        "node", "copies", quotient(F.col("through") - F.col("load"), join.block_shingles).alias("block")
-    )
-
-
-def _visits(blocks: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The rows of `blocks`, once for each `other` block in which they may have a partner.
-
-    Shingles are ranked by the number of blocks that have them. Two linked sets share one of their first `spare + 1`
-    shingles in any such order. Of those, only the ones that occur beyond the set's own block are its probes.
-    """
-    row_schema = blocks.schema.toDDL()
-
-    def distinct_shingles(block: pa.Table) -> Columns:
-        shingles = distinct(join.incidence(block["text"]).shingles)
-        return np.full(len(shingles), block["block"][0].as_py()), shingles
-
-    def with_probes(block: pa.Table, spread: pa.Table) -> Iterator[Columns]:
-        rows = join.incidence(block["text"])
-        shingles, owners = rows.shingles.view(np.int64), owners_of(rows.offsets)
-        ranks = spread["blocks"].take(pc.index_in(shingles, spread["shingle"])).fill_null(1).to_numpy()
-        order = np.argsort(owners << 32 | ranks, kind="stable")
-        prefix = order[ranges(rows.offsets[:-1], join.spare(rows.sizes) + 1)]
-        probes = prefix[ranks[prefix] > 1]
-        counts = np.bincount(owners[probes], minlength=len(block))
-        described = [*block.columns, pa.array(rows.sizes), from_values(shingles[probes], offsets_of(counts))]
-        yield [column.filter(counts > 0) for column in described]
-
-    def visiting(block: pa.Table, offers: pa.Table) -> Iterator[Columns]:
-        probes, sizes = Incidence(*flat_values(block["probes"])), block["size"].to_numpy()[:, None]
-        for some in offers.to_batches(_BLOCKS_PER_PRODUCT):
-            meets = probes.overlaps(Incidence(*flat_values(some["probes"]))) > 0
-            meets &= 100 * sizes >= join.percent * some["smallest"].to_numpy()
-            meets &= join.percent * sizes <= 100 * some["largest"].to_numpy()
-            for other, is_visitor in zip(some["other"].to_numpy(), meets.T):
-                visitors = block.drop_columns(["size", "probes"]).filter(is_visitor)
-                yield *visitors.columns, np.full(len(visitors), other)
-
-    # These windows hold one row per block at most.
-    same_shingle = Window.partitionBy("shingle")
-    spread = (
-        map_blocks(blocks.select("block", "text"), ["block"], distinct_shingles, "block long, shingle long")
-        .withColumn("blocks", F.count("*").over(same_shingle))
-        .where(F.col("blocks") > 1)
-    )
-    probing = materialize(
-        map_block_pairs(blocks, spread, ["block"], with_probes, f"{row_schema}, size long, probes array<long>")
-    )
-    offered = probing.select("block", "size", F.explode("probes").alias("shingle")).groupBy("shingle", "block")
-    here = offered.agg(F.min("size").alias("own_smallest"), F.max("size").alias("own_largest"))
-    there = here.toDF("shingle", "other", "smallest", "largest")
-    offers = (
-        here.join(there, "shingle")
-        .where(F.col("block") != F.col("other"))
-        .where(100 * F.col("own_largest") >= join.percent * F.col("smallest"))
-        .where(100 * F.col("largest") >= join.percent * F.col("own_smallest"))
-        .groupBy("block", "other")
-        .agg(
-            F.collect_list("shingle").alias("probes"),
-            F.min("smallest").alias("smallest"),
-            F.max("largest").alias("largest"),
-        )
-    )
-    return map_block_pairs(probing, offers, ["block"], visiting, f"{row_schema}, other long")
-
-
-def _multiply(blocks: DataFrame, visits: DataFrame, join: JaccardJoin) -> DataFrame:
-    """For each tile and each set that links in it: node, the documents it links with there, and a neighbour."""
-
-    def multiply(tile: pa.Table) -> Columns:
-        tile = tile.sort_by("block")
-        split = pc.sum(pc.equal(tile["block"], tile["low"])).as_py()
-        links = np.zeros((len(tile), len(tile)), bool)
-        if tile["low"][0] == tile["high"][0]:
-            rows = join.incidence(tile["text"])
-            links[:] = _links(rows, rows, join.percent)
-            np.fill_diagonal(links, False)
-        elif 0 < split < len(tile):
-            rows, columns = join.incidence(tile["text"][:split]), join.incidence(tile["text"][split:])
-            links[:split, split:] = _links(rows, columns, join.percent)
-            links[split:, :split] = links[:split, split:].T
-        linked, copies = np.flatnonzero(links.any(axis=1)), tile["copies"].to_numpy()
-        counts = [copies[links[row]].sum() for row in linked]
-        return tile["node"].take(linked), counts, tile["node"].take(first_reachable(links)[linked])
-
-    node = blocks.schema["node"].dataType.simpleString()
-    placed = blocks.withColumn("other", F.col("block")).unionByName(visits)
-    tiles = placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
-    return map_blocks(tiles, ["low", "high"], multiply, f"node {node}, links long, neighbour {node}")
-
-
-def _links(left: Incidence, right: Incidence, percent: int) -> np.ndarray:
-    """Where overlap / (size + size - overlap) reaches the percentage, in whole numbers."""
-    overlaps, sizes = left.overlaps(right), right.sizes
-    return np.array(
-        [(100 + percent) * row.astype(np.int64) >= percent * (size + sizes) for size, row in zip(left.sizes, overlaps)]
     )
+    return tiles.cut_into_blocks(ordered, ["place"], join).select("node", "copies", "block")

@@ -11,7 +11,7 @@ from shelfledger.llm.bpe import decode_documents, encode_documents
 from shelfledger.llm.chat import CHATML, ChatTemplate, format_conversations, unescape
 from shelfledger.llm.credentials import RULES, scan_secrets
 from shelfledger.llm.decontamination import find_leaks
-from shelfledger.llm.jaccard import JaccardJoin, link_similar_documents
+from shelfledger.llm.jaccard import JaccardJoin, group_similar_documents
 from shelfledger.llm.language import identify_language, train_language_model
 from shelfledger.llm.library_tokens import tokenize_documents
 from shelfledger.llm.neighbours import nearest_neighbours
@@ -71,8 +71,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group and number of links, where 85% of the four-word shingles of two texts make a link."""
-    return link_similar_documents(_texts(spark, data_dir), JaccardJoin(shingle_words=4, percent=85))
+    """Every document's group of near copies, where 85% of the four-word shingles of two texts make a link."""
+    return group_similar_documents(_texts(spark, data_dir), JaccardJoin(shingle_words=4, percent=85))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

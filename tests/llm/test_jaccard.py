@@ -6,9 +6,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from shelfledger.llm import tiles
 from shelfledger.llm.arrays import offsets_of
 from shelfledger.llm.incidence import Incidence
-from shelfledger.llm.jaccard import JaccardJoin, drop_near_duplicates, link_similar_documents
+from shelfledger.llm.jaccard import JaccardJoin, count_links, drop_near_duplicates, group_similar_documents
 from shelfledger.llm.lookups import BROADCAST_ROWS_SETTING
 from shelfledger.session import session_settings
 from tests.comparison import in_order, rows_of
@@ -17,8 +18,8 @@ from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, reworded, w
 _JOIN = JaccardJoin(shingle_words=4, percent=85)
 
 
-def all_pairs(rows: list[tuple], join: JaccardJoin) -> list[tuple]:
-    """doc_id, n_shingles, component_id and n_links, the obvious way."""
+def all_pairs(rows: list[tuple], join: JaccardJoin, counting: bool = False) -> list[tuple]:
+    """doc_id, n_shingles and component_id, or else doc_id and n_links, the obvious way."""
     width, split = join.shingle_words, [(text or "").encode().lower().split() for _, text in rows]
     sets = [{tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))} for w in split]
     groups, links = [{place} for place in range(len(rows))], [0] * len(rows)
@@ -29,7 +30,8 @@ def all_pairs(rows: list[tuple], join: JaccardJoin) -> list[tuple]:
             for place in united:
                 groups[place] = united
     firsts = [min((rows[at][0] for at in group if rows[at][0] is not None), default=None) for group in groups]
-    return in_order(zip([doc_id for doc_id, _ in rows], map(len, sets), firsts, links))
+    ids = [doc_id for doc_id, _ in rows]
+    return in_order(zip(ids, links) if counting else zip(ids, map(len, sets), firsts))
 
 
 def _tangled_corpus() -> list[tuple]:
@@ -56,28 +58,49 @@ def test_the_product_counts_shared_columns():
 @pytest.mark.parametrize("join", [_JOIN, JaccardJoin(2, 40, block_rows=50), JaccardJoin(1, 100)])
 def test_links_and_components_are_exact(spark, join):
     rows = _tangled_corpus()
-    assert rows_of(link_similar_documents(documents(spark, rows), join)) == all_pairs(rows, join)
+    assert rows_of(group_similar_documents(documents(spark, rows), join)) == all_pairs(rows, join)
+    assert rows_of(count_links(documents(spark, rows), join)) == all_pairs(rows, join, counting=True)
 
 
 def test_many_small_blocks_and_shuffle_joins_lose_no_link(spark, large_data_plans):
     rows, join = _tangled_corpus(), replace(_JOIN, block_rows=16)
     expected = all_pairs(rows, join)
     with session_settings(spark, {BROADCAST_ROWS_SETTING: "0"}):
-        assert rows_of(link_similar_documents(documents(spark, rows), join)) == expected
+        assert rows_of(group_similar_documents(documents(spark, rows), join)) == expected
+        assert rows_of(count_links(documents(spark, rows), join)) == all_pairs(rows, join, counting=True)
         kept = drop_near_duplicates(documents(spark, rows), join)
         assert rows_of(kept.select("doc_id")) == in_order({(row[2],) for row in expected})
 
 
+def test_links_between_far_apart_blocks_are_found(spark):
+    chance, join = random.Random(0), JaccardJoin(1, 65, block_rows=8)
+    rows = [(number, " ".join(map(str, chance.sample(range(30), 10)))) for number in range(400)]
+    assert rows_of(group_similar_documents(documents(spark, rows), join)) == all_pairs(rows, join)
+
+
+def test_a_large_group_of_near_copies_costs_in_proportion_to_its_size(spark, monkeypatch):
+    chance, base, join = random.Random(0), prose(0, 200), replace(_JOIN, block_rows=20)
+    # One in a hundred differs too much to link, and has to be compared with all the others.
+    changes = {number: 8 if number % 100 == 1 else 1 for number in range(2000)}
+    rows = [(number, reworded(base, chance.sample(range(0, 200, 4), n), number)) for number, n in changes.items()]
+    visits, moved = tiles.visits, []
+    monkeypatch.setattr(tiles, "visits", lambda *given: moved.append(visits(*given).count()) or visits(*given))
+    found = rows_of(group_similar_documents(documents(spark, rows), join).drop("n_shingles"))
+    assert found == [(number, number if n > 1 else 0) for number, n in changes.items()]
+    assert sum(moved) < 10 * len(rows)
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = prose(0, 23).split()
     rows = [(1, " ".join(words)), (2, " ".join(words[:20])), (3, " ".join(words[4:]))]
-    assert rows_of(link_similar_documents(documents(spark, rows), _JOIN)) == [(1, 20, 1, 1), (2, 17, 1, 1), (3, 16, 3, 0)]
+    assert rows_of(group_similar_documents(documents(spark, rows), _JOIN)) == [(1, 20, 1), (2, 17, 1), (3, 16, 3)]
 
 
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (20, reworded(LONG_TEXT, [-1])), (21, "ONE"), (None, "one"), (22, "É"), (23, "é")]
     docs = with_clashes(documents(spark, rows), "row node digest n_shingles component_id block count")
-    assert rows_of(link_similar_documents(docs, _JOIN)) == all_pairs(rows, _JOIN)
+    assert rows_of(group_similar_documents(docs, _JOIN)) == all_pairs(rows, _JOIN)
+    assert rows_of(count_links(docs, _JOIN)) == all_pairs(rows, _JOIN, counting=True)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
@@ -89,4 +112,4 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 
 def test_an_empty_table(spark):
-    assert link_similar_documents(documents(spark, [])).isEmpty()
+    assert group_similar_documents(documents(spark, [])).isEmpty()
