@@ -16,26 +16,20 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.llm.arrays import flat_bytes, flat_values, from_values, offsets_of
+from shelfledger.llm.arrays import flat_bytes, flat_values, from_values, unpacked
 from shelfledger.llm.tasks import Columns, plain_text, with_computed
 from shelfledger.llm.vocabulary import Vocabulary, piece_pattern
 
 # A longer piece than this is a run of one class of characters, and its end can be found from its last few alone.
 _CONTEXT = 3
 _CHUNK = 2**14
-_REMEMBERED_PIECES, _LONGEST_REMEMBERED = 2**18, 32
+_REMEMBERED_PIECES, _LONGEST_REMEMBERED = 2**19, 32
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `ids`, the tokens of the whole text. A null or empty text has none, and each row is encoded on its own."""
-    shared = docs.sparkSession.sparkContext.broadcast(StreamingEncoder(vocabulary))
-
-    def encode(texts: pa.Array) -> Columns:
-        packed = [b"".join(shared.value.encode(_chunks(text))) for text in texts.to_pylist()]
-        offsets = offsets_of(np.array([len(ids) // 4 for ids in packed]))
-        return [from_values(np.frombuffer(b"".join(packed), np.int32), offsets)]
-
-    return with_computed(docs, plain_text(), encode, "ids array<int>")
+    encoder = docs.sparkSession.sparkContext.broadcast(StreamingEncoder(vocabulary))
+    return with_computed(docs, plain_text(), lambda texts: [_encode_all(texts, encoder.value)], "ids array<int>")
 
 
 def decode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -43,13 +37,20 @@ def decode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null array is empty, null and unknown ids are skipped, and bytes that aren't UTF-8 become U+FFFD.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(StreamingDecoder(vocabulary))
+    decoder = docs.sparkSession.sparkContext.broadcast(StreamingDecoder(vocabulary))
+    return with_computed(docs, F.col("ids"), lambda lists: [_decode_all(lists, decoder.value)], "decoded string")
+
 
-    def decode(lists: pa.Array) -> Columns:
-        ids, offsets = flat_values(lists, null=-1)
-        return [["".join(shared.value.decode(_chunks(row))) for row in np.split(ids, offsets[1:-1])]]
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode_documents` and then `decode_documents` in one worker, which spares the ids a trip through the JVM."""
+    shared = docs.sparkSession.sparkContext.broadcast((StreamingEncoder(vocabulary), StreamingDecoder(vocabulary)))
 
-    return with_computed(docs, F.col("ids"), decode, "decoded string")
+    def round_trip(texts: pa.Array) -> Columns:
+        encoder, decoder = shared.value
+        ids = _encode_all(texts, encoder)
+        return ids, _decode_all(ids, decoder)
+
+    return with_computed(docs, plain_text(), round_trip, "ids array<int>, decoded string")
 
 
 def sufficient_lookahead(vocabulary: Vocabulary) -> int:
@@ -71,13 +72,11 @@ class StreamingEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self.lookahead = sufficient_lookahead(vocabulary)
         self._pieces = piece_pattern()
-        self._byte_ids = vocabulary.byte_ids
-        self._merges = {(left, right): (rank, merged) for rank, (left, right, merged) in enumerate(vocabulary.merges)}
         self._added = vocabulary.added
         longest_first = sorted(vocabulary.added, key=len, reverse=True)
         self._added_pattern = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
         self._longest_added = max(map(len, longest_first), default=1)
-        self._piece_ids = _Memo(self._encode_piece)
+        self._piece_ids = _PieceIds(vocabulary)
 
     def encode(self, chunks: Iterable[str]) -> Iterator[bytes]:
         """Yield the ids that each chunk settles, and at last the rest."""
@@ -88,12 +87,12 @@ class StreamingEncoder:
             if closing is None and pieces:
                 begun, unsplit = _take_open_end(pieces)
             if doubtful and pieces:
-                yield _packed(self._merge(doubtful + pieces.pop(0).encode()))
+                yield _packed(self._piece_ids.merge(doubtful + pieces.pop(0).encode()))
                 doubtful = b""
             yield b"".join(map(self._piece_ids.__getitem__, pieces)) + (closing or b"")
             doubtful += begun.encode()
             if len(doubtful) > 2 * self.lookahead:
-                tokens = self._merge(doubtful)
+                tokens = self._piece_ids.merge(doubtful)
                 stable = max(at for at in range(len(doubtful) - self.lookahead) if tokens[at] is not None)
                 yield _packed(tokens[:stable])
                 doubtful = doubtful[stable:]
@@ -112,10 +111,26 @@ class StreamingEncoder:
             yield held[done:decided], b"" if is_last else None
             held = held[decided:]
 
-    def _encode_piece(self, piece: str) -> bytes:
-        return _packed(self._merge(piece.encode()))
 
-    def _merge(self, data: bytes) -> list[int | None]:
+class _PieceIds(dict):
+    """The packed ids of any whole piece. Those of a bounded number of short pieces are remembered."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self._byte_ids = vocabulary.byte_ids
+        self._merges = {(left, right): (rank, merged) for rank, (left, right, merged) in enumerate(vocabulary.merges)}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = _packed(self.merge(piece.encode()))
+        if len(self) == _REMEMBERED_PIECES:
+            # Common pieces turn up early, so the later half holds the rarer ones.
+            for _ in range(_REMEMBERED_PIECES // 2):
+                self.popitem()
+        if len(piece) <= _LONGEST_REMEMBERED:
+            self[piece] = ids
+        return ids
+
+    def merge(self, data: bytes) -> list[int | None]:
         """Apply the merges by rank, leftmost first. Each token stands at its first byte, with None at its others."""
         tokens, merge_of = [*map(self._byte_ids.__getitem__, data), None], self._merges.get
         after, before = list(range(1, len(data) + 2)), list(range(-1, len(data)))
@@ -150,20 +165,14 @@ class StreamingDecoder:
         yield machine.decode(b"", final=True)
 
 
-class _Memo(dict):
-    """The results of a function for a bounded number of short pieces."""
+def _encode_all(texts: pa.Array, encoder: StreamingEncoder) -> pa.Array:
+    packed = [b"".join(encoder.encode(_chunks(text))) for text in texts.to_pylist()]
+    return from_values(*unpacked(pa.array(packed, pa.binary())))
 
-    def __init__(self, compute: Callable[[str], bytes]):
-        super().__init__()
-        self._compute = compute
 
-    def __missing__(self, piece: str) -> bytes:
-        result = self._compute(piece)
-        if len(self) == _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_REMEMBERED:
-            self[piece] = result
-        return result
+def _decode_all(lists: pa.Array, decoder: StreamingDecoder) -> list[str]:
+    ids, offsets = flat_values(lists, null=-1)
+    return ["".join(decoder.decode(_chunks(row))) for row in np.split(ids, offsets[1:-1])]
 
 
 def _take_open_end(pieces: list[str]) -> tuple[str, str]:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import quotient
-from shelfledger.llm.bpe import decode_documents, encode_documents
+from shelfledger.llm.bpe import encode_and_decode
 from shelfledger.llm.chat import CHATML, ChatTemplate, format_conversations, unescape
 from shelfledger.llm.credentials import RULES, scan_secrets
 from shelfledger.llm.decontamination import find_leaks
@@ -91,8 +91,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    vocabulary = read_vocabulary()
-    return decode_documents(encode_documents(_texts(spark, data_dir), vocabulary), vocabulary).select(
+    return encode_and_decode(_texts(spark, data_dir), read_vocabulary()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
