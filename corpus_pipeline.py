@@ -3,17 +3,23 @@
 Each stage takes (spark, docs, sf_dir). All but the last return the columns that they were given, extra ones
 included and whatever their names. An empty table stays empty. `run` stores every stage's result in the shared folder
 before the next one reads it, so a lost executor costs part of one stage.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.llm.bpe import decode_documents, encode_documents
+from shelfledger.llm.bpe import encode_and_decode
 from shelfledger.llm.credentials import redacted, scan_secrets
 from shelfledger.llm.decontamination import find_leaks
 from shelfledger.llm.jaccard import drop_near_duplicates
 from shelfledger.llm.language import identify_language, train_language_model
 from shelfledger.llm.vocabulary import read_vocabulary
+from shelfledger.session import build_session
+from shelfledger.sources.folders import require_unused
 from shelfledger.sources.scratch import materialize
 from shelfledger.sources.tables import read_table
 
@@ -22,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the texts that resemble one of the languages that the documents' own `lang` labels teach.
 
     Null texts and those without letters go, as do those no nearer to any language than chance explains. A row's own
-    label, null or not, plays no part in its verdict. If no row has a label, nothing can be told, and only texts
+    label, null or not, plays no part in the choice. If no row has a label, nothing can be told, and only texts
     without letters go.
     """
     model = train_language_model(docs)
@@ -47,13 +53,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret and the parts linked to it, and correct `n_chars`. Rows without any stay as they are."""
-    text = redacted(F.col("text"), F.col("secrets"))
     masked = F.col("given").withField("text", F.col("masked"))
     if "n_chars" in docs.columns:
         masked = masked.withField("n_chars", F.length("masked").cast(docs.schema["n_chars"].dataType))
     return (
         scan_secrets(_wrapped(docs))
-        .withColumn("masked", text)
+        .withColumn("masked", redacted(F.col("text"), F.col("secrets")))
         .select(F.when(F.size("secrets") > 0, masked).otherwise(F.col("given")).alias("row"))
         .select("row.*")
     )
@@ -61,9 +66,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `ids`, `n_tokens`, and `round_trip`, which says that the ids decode to the text. A null text has no ids."""
-    vocabulary = read_vocabulary()
     given = _wrapped(docs.drop("ids", "n_tokens", "round_trip"))
-    return decode_documents(encode_documents(given, vocabulary), vocabulary).select(
+    return encode_and_decode(given, read_vocabulary()).select(
         "given.*",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -88,6 +92,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the tokenized documents")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    require_unused(spark, options.output)
+    run(spark, options.tables).write.parquet(options.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What the operators read, beside the whole row as `given`, where none of their results can replace a column."""
     return docs.select("doc_id", "text", F.struct("*").alias("given"))
+
+
+if __name__ == "__main__":
+    main()
