@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import random
 import tracemalloc
 
 import numpy as np
@@ -59,6 +60,30 @@ def test_the_lookahead_covers_a_chain_of_merges():
         assert _streamed(StreamingEncoder(chained), text, 1) == [ord("x")] * lead + [260, 258, 256, 97, 259, 257]
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_the_lookahead_suffices_for_random_merge_lists(seed):
+    chance, tokens, merges = random.Random(seed), [bytes([byte]) for byte in range(256)], []
+    while len(merges) < 2 + seed % 7:
+        left, right = chance.choices([*b"ab", *range(256, len(tokens))], k=2)
+        if tokens[left] + tokens[right] not in tokens and len(tokens[left] + tokens[right]) <= 4:
+            merges.append((left, right, len(tokens)))
+            tokens.append(tokens[left] + tokens[right])
+
+    def merged_in_turn(text: str) -> list[int]:
+        for left, right, merged in merges:
+            text = text.replace(chr(left) + chr(right), chr(merged))
+        return list(map(ord, text))
+
+    encoder = StreamingEncoder(Vocabulary(tokens, list(range(256)), merges, {}, ""))
+    text = b"".join(chance.choices([b"a", b"b", *tokens[256:]], k=400)).decode()
+    final = merged_in_turn(text)
+    ends = np.cumsum([len(tokens[token]) for token in final])
+    for known in range(len(text)):
+        stable = np.searchsorted(ends, known - encoder.lookahead, side="right")
+        assert merged_in_turn(text[:known])[:stable] == final[:stable]
+    assert _streamed(encoder, text, 1) == final
+
+
 def test_an_endless_word_takes_constant_memory(encoder):
     runs = encoder.encode(itertools.repeat("lookahead" * 50))
     tracemalloc.start()
