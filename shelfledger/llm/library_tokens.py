@@ -9,6 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -19,7 +20,7 @@ from shelfledger.llm.words import Words
 
 # A worker's memory of words takes 64 MiB.
 _SLOTS, _REMEMBERED_IDS = 2**21, 2**23
-_WORDS_PER_CALL = 2**10
+_WORDS_PER_STRING, _STRINGS_PER_CALL = 64, 256
 # The first bytes of all white space beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -87,13 +88,18 @@ class _WordTokenizer:
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Ask the library for the words' ids, keep them, and return their places."""
-        first, strings = self._used, words.to_pylist()
-        for start in range(0, len(strings), _WORDS_PER_CALL):
-            some = [strings[start : start + _WORDS_PER_CALL]]
-            ids = self._tokenizer.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)[0].ids
+        (data, edges), first = flat_bytes(words), self._used
+        # The library is quicker on long strings, and a word that starts with a space and a letter can follow any other.
+        can_follow = pc.match_substring_regex(words, "^ [a-zA-Z]").to_numpy(zero_copy_only=False)
+        can_follow = can_follow & ~self._in_added_token[data[edges[:-1] - 1], ord(" ")]
+        can_follow[::_WORDS_PER_STRING] = False
+        strings = from_bytes(data, edges[np.append(~can_follow, True)], pa.string()).to_pylist()
+        for start in range(0, len(strings), _STRINGS_PER_CALL):
+            some = strings[start : start + _STRINGS_PER_CALL]
+            ids = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
             self._ids[self._used : self._used + len(ids)] = ids
             self._used += len(ids)
-        offsets = np.searchsorted(offsets_of(self._token_lengths[self._ids[first : self._used]]), flat_bytes(words)[1])
+        offsets = np.searchsorted(offsets_of(self._token_lengths[self._ids[first : self._used]]), edges)
         return (first + offsets[:-1]) << 32 | np.diff(offsets)
 
     @cached_property
