@@ -54,14 +54,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch | None
     reported with a null id. Rows with a null or repeated doc_id each get the leaks of their own text.
     """
     spark, search = docs.sparkSession, search or LeakSearch()
-    texts, folder = docs.select(row_key().alias("row"), plain_text()), new_path(spark, "leaks")
-    for number, items in enumerate(_portions(benchmark, search.portion_bytes)):
-        shared = spark.sparkContext.broadcast(_ItemIndex(items, search))
-        found = with_computed(texts, F.col("text"), lambda some, held=shared: held.value.find(some), f"leaks {_LEAKS}")
-        found.select("row", F.explode("leaks").alias("leak")).write.parquet(f"{folder}/portion={number}")
-    by_row = spark.read.parquet(folder).groupBy("row").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
-    joined, values = with_row_values(docs.drop("leaks"), materialize(by_row))
-    return joined.withColumn("leaks", F.coalesce(F.col(values)["leaks"], F.array().cast(_LEAKS))).drop(values)
+    indexes = (_ItemIndex(items, search) for items in _portions(benchmark, search.portion_bytes))
+    # The first portion is searched as the result is read, with no shuffle. Any others leave their findings in tables.
+    result, tables = _with_leaks(docs, next(indexes)), []
+    for index in indexes:
+        tables.append(new_path(spark, "leaks"))
+        found = _with_leaks(docs.select(row_key().alias("row"), "text"), index)
+        found.select("row", F.explode("leaks").alias("leak")).write.parquet(tables[-1])
+    if tables:
+        by_row = materialize(spark.read.parquet(*tables).groupBy("row").agg(F.collect_set("leak").alias("leaks")))
+        joined, more = with_row_values(result, by_row)
+        result = joined.withColumn("leaks", F.coalesce(F.concat("leaks", F.col(more)["leaks"]), "leaks")).drop(more)
+    return result.withColumn("leaks", F.sort_array(F.array_distinct("leaks")))
 
 
 def window_shape(item_words: int) -> tuple[int, int]:
@@ -74,6 +78,11 @@ def window_shape(item_words: int) -> tuple[int, int]:
     return min(item_words - stride + 1, LONGEST_WINDOW) // stride * stride, stride
 
 
+def _with_leaks(docs: DataFrame, index: "_ItemIndex") -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+    return with_computed(docs, plain_text(), lambda texts: shared.value.find(texts), f"leaks {_LEAKS}")
+
+
 def _portions(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[int | None, str]]]:
     """The distinct items in at least one list. Each has less than `limit` bytes without its last item."""
     portion, size = [], 0

@@ -44,7 +44,7 @@ def test_some_window_always_lies_inside_an_item():
 def test_exact_copies_are_found_at_every_size_and_place(spark, search):
     items = [(size, prose(size, size)) for size in [5, 6, 15, 16, 17, 31, 32, 47, 64, 130, 255, 700]]
     cases = [(item, lead) for item in items for lead in range(17)]
-    texts = [f"{prose(1000, lead)} {text.upper().replace(' ', ', ')} {prose(1001, lead % 3)}" for (_, text), lead in cases]
+    texts = [f"{prose(0, lead)} {text.upper().replace(' ', ', ')} {prose(1, lead % 3)}" for (_, text), lead in cases]
     assert _leaks(spark, texts, items, search) == [[(item_id, 1.0, lead)] for (item_id, _), lead in cases]
 
 
