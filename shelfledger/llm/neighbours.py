@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.llm.arrays import flat_values
+from shelfledger.llm.arrays import flat_values, ranges
 from shelfledger.llm.tasks import Columns, map_block_pairs
 from shelfledger.operators.groups import first_rows
 
 _RADIUS_SAMPLE = 9
+_NARROW_SHARE = 0.05
 # Each widening is by the square of the factor before it, so outliers need few steps too.
 _FIRST_WIDENING, _LARGEST_WIDENING = 1.05, 16.0
 
@@ -97,7 +98,8 @@ class CollisionIndex:
         projected = self._directions @ points.T
         order = np.argsort(projected, axis=1)
         self._sorted = np.take_along_axis(projected, order, axis=1)
-        self._places = np.empty(order.shape, np.min_scalar_type(len(ids)))
+        self._rows = order.astype(np.min_scalar_type(len(ids)))
+        self._places = np.empty_like(self._rows)
         np.put_along_axis(self._places, order, np.arange(len(ids)), axis=1)
 
         sample = points[np.linspace(0, len(ids) - 1, _RADIUS_SAMPLE).astype(int)]
@@ -127,9 +129,13 @@ class CollisionIndex:
     def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
         """In how many arrays each vector lies in the query's window. A larger radius rehashes nothing."""
         reach = self._hashing.half_width * radius
-        first, end = self._count_below(np.stack([centres - reach, centres + reach])).astype(self._places.dtype)
-        # Places before the window wrap around to large numbers, so one comparison tests both ends.
-        inside = self._places - first[:, None] < (end - first)[:, None]
+        first, end = self._count_below(np.stack([centres - reach, centres + reach]))
+        if (end - first).mean() < _NARROW_SHARE * len(self._ids):
+            entries = ranges(np.arange(len(first)) * len(self._ids) + first, end - first)
+            return np.bincount(self._rows.take(entries), minlength=len(self._ids))
+        # Wide windows are quicker to test than to walk. Places before a window wrap around to large numbers.
+        first, width = (values.astype(self._places.dtype)[:, None] for values in (first, end - first))
+        inside = self._places - first < width
         return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(centres)))
 
     def _count_below(self, limits: np.ndarray) -> np.ndarray:

@@ -33,12 +33,14 @@ def test_recall_over_several_blocks(spark, spread):
     assert recall(found, points) >= 0.95
 
 
-def test_only_frequent_colliders_are_verified():
-    points = np.random.default_rng(0).standard_normal((8000, 64))
+@pytest.mark.parametrize(("spread", "verified_share"), [(0, 0.5), (100, 0.01)])
+def test_only_frequent_colliders_are_verified(spread, verified_share):
+    chance = np.random.default_rng(0)
+    points = chance.standard_normal((8000, 64)) + spread * chance.standard_normal((200, 64))[np.arange(8000) % 200]
     index = CollisionIndex(np.arange(8000), points, 10, CollisionHashing())
     found = [(query, 0, *pair) for query in range(50) for pair in zip(*index.search(query, points[query]))]
     assert recall(found, points) >= 0.95
-    assert index.verified < 0.5 * 50 * 8000
+    assert index.verified < verified_share * 50 * 8000
 
 
 def test_ties_among_very_many_copies_go_to_the_smaller_id(spark):
