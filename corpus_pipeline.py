@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter by language, deduplicate, decontaminate, redact secrets and tokenize.
 
 Each stage takes (spark, docs, sf_dir). All but the last return the columns that they were given, extra ones
-included and whatever their names. An empty table stays empty. `run` stores every stage's result in the shared folder
-before the next one reads it, so a lost executor costs part of one stage.
+included and whatever their names. An empty table stays empty. `run` writes every stage's result to the shared folder
+as Parquet and keeps it until the next is written, so a lost executor costs part of one stage.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
@@ -20,7 +20,7 @@ from shelfledger.llm.language import identify_language, train_language_model
 from shelfledger.llm.vocabulary import read_vocabulary
 from shelfledger.session import build_session
 from shelfledger.sources.folders import require_unused
-from shelfledger.sources.scratch import materialize
+from shelfledger.sources.scratch import Passes
 from shelfledger.sources.tables import read_table
 
 
@@ -86,9 +86,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents` table."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, stored = read_table(spark, sf_dir, "documents"), Passes()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = stored.store(stage(spark, docs, sf_dir))
     return docs
 
 
