@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import quotient
 from shelfledger.functions.dates import date_literal, month_start
-from shelfledger.sources.scratch import temporary_table
+from shelfledger.sources.scratch import materialize, temporary_table
 from shelfledger.sources.stored_table import LOAD_NO, StoredTable, TableLayout
 
 _FILE = "file_key string, landed_at timestamp_ntz, archive_month date"
@@ -42,8 +42,11 @@ class LandingArchive:
             month_start(F.col("landed_at").cast("date")).alias("archive_month"),
             F.col("body").cast("binary").alias("content"),
         )
-        missing = arrived.join(self._manifest.read().select("file_key"), "file_key", "left_anti")
-        with temporary_table(missing.withColumn("size", F.length("content"))) as new:
+        if self._manifest.load_count():
+            # Comparing the keys first leaves the bodies where they lie whenever the new files are few.
+            missing = materialize(files.select("file_key").join(self._manifest.read(), "file_key", "left_anti"))
+            arrived = arrived.join(missing, "file_key", "left_semi")
+        with temporary_table(arrived.withColumn("size", F.length("content"))) as new:
             packs = new.groupBy("archive_month").agg((quotient(F.sum("size"), pack_bytes) + 1).alias("packs"))
             if pack_count := packs.agg(F.sum("packs")).first()[0]:
                 run = uuid.uuid4().hex
