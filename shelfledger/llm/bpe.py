@@ -7,12 +7,12 @@ state has a fixed size, even within a word of a gigabyte.
 
 import codecs
 import heapq
+import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,10 +71,11 @@ class StreamingEncoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.lookahead = sufficient_lookahead(vocabulary)
-        self._pieces = piece_pattern()
+        # Python tests a class twice as fast if it has no character beyond 16 bits, and most texts have none.
+        self._narrow_pieces, self._any_pieces = piece_pattern(0xFFFF), piece_pattern()
         self._added = vocabulary.added
         longest_first = sorted(vocabulary.added, key=len, reverse=True)
-        self._added_pattern = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
+        self._added_pattern = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._longest_added = max(map(len, longest_first), default=1)
         self._piece_ids = _PieceIds(vocabulary)
 
@@ -83,7 +84,7 @@ class StreamingEncoder:
         # The state: characters whose piece may not have ended, and before them that piece's bytes still in doubt.
         unsplit, doubtful = "", b""
         for text, closing in self._between_added_tokens(chunks):
-            pieces, unsplit, begun = self._pieces.findall(unsplit + text), "", ""
+            pieces, unsplit, begun = self._split(unsplit + text), "", ""
             if closing is None and pieces:
                 begun, unsplit = _take_open_end(pieces)
             if doubtful and pieces:
@@ -97,6 +98,10 @@ class StreamingEncoder:
                 yield _packed(tokens[:stable])
                 doubtful = doubtful[stable:]
 
+    def _split(self, text: str) -> list[str]:
+        is_narrow = len(text.encode("utf-16-le")) == 2 * len(text)
+        return (self._narrow_pieces if is_narrow else self._any_pieces).findall(text)
+
     def _between_added_tokens(self, chunks: Iterable[str]) -> Iterator[tuple[str, bytes | None]]:
         """Ordinary text, each time with the id of the added token that ends it, or None if it may go on."""
         held = ""

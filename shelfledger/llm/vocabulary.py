@@ -2,14 +2,15 @@
 
 import json
 import os
+import re
 import sys
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 from pathlib import Path
 
-import regex
 from tokenizers import Regex
-from tokenizers.normalizers import Replace
+from tokenizers.pre_tokenizers import Split
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -17,6 +18,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Options that change how a text is cut or merged, none of which plain byte-level BPE uses.
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
+# Every letter, digit and space lies in the first four planes of Unicode, and none among the surrogates.
+_TEXT_CODE_POINTS = range(0xD800), range(0xE000, 0x40000)
 
 
 @dataclass(frozen=True)
@@ -64,22 +67,22 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary([spelled.get(number, b"") for number in range(max(spelled) + 1)], byte_ids, merges, added, source)
 
 
+def piece_pattern(last_code_point: int = sys.maxunicode) -> re.Pattern:
+    """The pattern of the pieces of byte-level BPE, between which no merge applies, for texts up to this character."""
+    letter, number, space = (
+        "".join(rf"\U{first:08x}-\U{last:08x}" for first, last in _spans_of(name) if first <= last_code_point)
+        for name in (r"\p{L}", r"\p{N}", r"\s")
+    )
+    runs = f" ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
+    return re.compile(f"'(?:[stmd]|re|ve|ll)|{runs}|[{space}]+(?![^{space}])|[{space}]+")
+
+
 @cache
-def piece_pattern() -> regex.Pattern:
-    """The pattern of the pieces of byte-level BPE, between which no merge applies."""
-    letter, number = _as_the_library_has_it(r"\p{L}"), _as_the_library_has_it(r"\p{N}")
-    # ASCII letters are named first only because that is quicker to test.
-    runs = rf" ?[a-zA-Z{letter}]+| ?{number}+| ?[^\s{letter}{number}]+"
-    return regex.compile(rf"'(?:[stmd]|re|ve|ll)|{runs}|\s+(?!\S)|\s+", regex.VERSION1)
-
-
-def _as_the_library_has_it(character_class: str) -> str:
-    """The class without the characters that are newer than the Unicode tables of the `tokenizers` library."""
-    members = "".join(regex.findall(f"{character_class}+", "".join(map(chr, range(sys.maxunicode + 1)))))
-    newer = set(map(ord, Replace(Regex(f"{character_class}+"), " ").normalize_str(members))) - {ord(" ")}
-    firsts, lasts = (sorted(point for point in newer if point + step not in newer) for step in (-1, 1))
-    spans = "".join(f"{chr(first)}-{chr(last)}" for first, last in zip(firsts, lasts))
-    return f"[{character_class}--[ {spans}]]"
+def _spans_of(character_class: str) -> list[tuple[int, int]]:
+    """The runs of code points in a class, by the Unicode tables of the `tokenizers` library rather than Python's."""
+    everything = "".join(map(chr, chain(*_TEXT_CODE_POINTS)))
+    runs = Split(Regex(f"[^{character_class}]+"), "removed").pre_tokenize_str(everything)
+    return [(ord(run[0]), ord(run[-1])) for run, _ in runs]
 
 
 def _is_plain_byte_level(settings: dict) -> bool:

@@ -44,7 +44,7 @@ def test_any_cutting_gives_the_library_ids(encoder, library, text, size):
 
 
 def test_every_character_is_classed_as_by_the_library(encoder, library):
-    points = itertools.chain(range(0xD800), range(0xE000, 0x34000))
+    points = itertools.chain(range(0xD800), range(0xE000, 0x34000), range(0x34000, 0x110000, 61))
     text = "".join(f"{chr(point)}'s" for point in points)
     assert _streamed(encoder, text, 10_000) == library.encode(text, add_special_tokens=False).ids
 
