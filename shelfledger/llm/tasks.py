@@ -1,6 +1,8 @@
 """Running vectorized Python inside Spark tasks, on slices of bounded size.
 
-A slice never divides a row, so a task's working memory follows the slice size or its longest text.
+A slice never divides a row, so a task's working memory follows the slice size or its longest text. Spark's
+default batches of 64 MB would be held several times over, off the heap and in Python. So where a session hasn't set
+`spark.sql.execution.arrow.maxBytesPerBatch`, it is set to 4 MB.
 """
 
 import io
@@ -26,6 +28,7 @@ Columns = Sequence[pa.Array | pa.ChunkedArray | np.ndarray | list]
 SLICE_SIZE = 2**19
 # Charging each row this much bounds the number of rows in a slice as well.
 _ROW_CHARGE = 256
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def plain_text() -> Column:
@@ -99,6 +102,7 @@ def map_block_pairs(
 def _prepare(spark: SparkSession, schema: str) -> tuple[StructType, Callable[[Columns], pa.RecordBatch]]:
     """The schema's fields, and a function that gives computed columns their names and types."""
     _ship_library(spark)
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, "4m"))
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
