@@ -1,8 +1,10 @@
-"""The day that dated reports are drawn up for unless they are given another."""
+"""Days with a meaning, such as the one that dated reports are drawn up for unless they are given another."""
 
 from datetime import date, timedelta
 
 REPORT_DAY = date(2020, 12, 31)
+# What a store system sends after its clock has been reset.
+RESET_DAY = date(2000, 1, 1)
 
 
 def last_quarter_end(day: date) -> date:

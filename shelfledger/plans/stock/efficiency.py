@@ -9,7 +9,7 @@ from shelfledger.functions.columns import all_present, ratio, sum_where
 from shelfledger.functions.dates import date_literal, month_number, month_start
 from shelfledger.operators.groups import with_group_values
 from shelfledger.operators.ordered import so_far
-from shelfledger.plans.fiscal_calendar import REPORT_DAY
+from shelfledger.plans.fiscal_calendar import REPORT_DAY, RESET_DAY
 from shelfledger.plans.movements import net_units_sold, readable_movements
 from shelfledger.sources.scratch import checkpoint
 from shelfledger.sources.tables import read_table
@@ -25,7 +25,9 @@ def monthly_turnover(moves: DataFrame, report_day: date = REPORT_DAY) -> DataFra
     days, closing = F.dayofmonth(F.last_day("month_start")), F.col("closing")
     next_month = F.lead("month_start").over(Window.partitionBy("stockid").orderBy("month_start"))
     end = F.coalesce(month_number(next_month), month_number(date_literal(report_day)) + 1)
-    quiet_months = F.greatest(F.when(closing > 0, end - month_number("month_start") - 1), F.lit(0))
+    # A movement with a reset date is part of the stock, but doesn't show that the store has held it ever since.
+    holds_stock = (closing > 0) & (F.col("month_start") != date_literal(RESET_DAY))
+    quiet_months = F.greatest(F.when(holds_stock, end - month_number("month_start") - 1), F.lit(0))
     mean_stock, has_moved = ((closing - F.col("change")) * days + F.col("unit_days")) / days, F.col("later") == 0
     return (
         readable_movements(moves.where(all_present("stockid")))

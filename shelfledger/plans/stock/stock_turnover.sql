@@ -19,7 +19,7 @@ months AS (
         UNION ALL
         SELECT calendar.stockid, month_start, 0
         FROM calendar ASOF JOIN daily ON calendar.stockid = daily.stockid AND month_start > move_day
-        WHERE closing > 0
+        WHERE closing > 0 AND date_trunc('month', move_day) <> DATE '2000-01-01'
     )
     GROUP BY ALL
 ),

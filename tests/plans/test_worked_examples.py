@@ -66,6 +66,7 @@ def test_stock_that_never_moves_has_no_turnover(spark):
         ("S1", "sale", "20200616", "-20"),
         ("S2", "receipt", "20200401", "4"),
         ("S2", "sale", "20200416", "-4"),
+        ("reset", "receipt", "20000101", "7"),
     ]
     turnover = monthly_turnover(moves_of(spark, "stockid reasonbian selldate numbian", movements), date(2020, 7, 31))
     assert [(store, month.month, *figures) for store, month, *figures in rows_of(turnover)] == [
@@ -74,6 +75,7 @@ def test_stock_that_never_moves_has_no_turnover(spark):
         ("S1", 6, 20, 20, 1),
         ("S1", 7, 0, 10, 0),
         ("S2", 4, 4, 2, 2),
+        ("reset", 1, 0, 7, 0),
     ]
 
 
