@@ -6,10 +6,12 @@ import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfledger.llm import library_tokens
 from shelfledger.llm.bpe import (
     StreamingDecoder,
     StreamingEncoder,
@@ -20,7 +22,7 @@ from shelfledger.llm.bpe import (
 from shelfledger.llm.library_tokens import tokenize_documents
 from shelfledger.llm.vocabulary import Vocabulary, read_vocabulary
 from tests.builders import frame
-from tests.llm.corpora import ODD_ROWS, documents, records, with_clashes
+from tests.llm.corpora import ODD_ROWS, documents, prose, records, with_clashes
 
 _ATOMS = [*"'lrevst aé1.\n\t\x1c\x85  商😀", "  ", "\r\n", "the", "<|endoftext|>", "<|endof", "<", "'ll"]
 _RUNS = ["a" * 300, "ab" * 170, " " * 290, "=" * 333, "-" * 401, "'" * 270, "90" * 150, "ÃÂ" * 140, "\n" * 280]
@@ -37,7 +39,7 @@ def _streamed(encoder: StreamingEncoder, text: str, size: int) -> list[int]:
     return np.frombuffer(b"".join(encoder.encode(chunks)), np.int32).tolist()
 
 
-@settings(database=None, deadline=None, max_examples=400)
+@settings(derandomize=True, deadline=None, max_examples=400)
 @given(text=_TEXTS, size=st.sampled_from([1, 2, 3, 7, 50, 10_000]))
 def test_any_cutting_gives_the_library_ids(encoder, library, text, size):
     assert _streamed(encoder, text, size) == library.encode(text, add_special_tokens=False).ids
@@ -94,7 +96,7 @@ def test_an_endless_word_takes_constant_memory(encoder):
     assert peak < 150_000
 
 
-@settings(database=None, deadline=None)
+@settings(derandomize=True, deadline=None)
 @given(ids=st.lists(st.integers(0, 255) | st.integers(0, 50_300), max_size=30))
 def test_decoding_id_by_id_gives_the_library_text(vocabulary, library, ids):
     decoded = StreamingDecoder(vocabulary).decode(np.array([number]) for number in ids)
@@ -125,6 +127,14 @@ def test_tokenizing_word_by_word_gives_the_ids_of_whole_texts(spark, vocabulary,
         assert np.frombuffer(row["ids"], "<u4").tolist() == expected
 
 
+def test_a_full_memory_of_words_is_started_afresh(vocabulary, library, monkeypatch):
+    monkeypatch.setattr(library_tokens, "_SLOTS", 64)
+    monkeypatch.setattr(library_tokens, "_REMEMBERED_IDS", 3_000)
+    tokenizer = library_tokens._WordTokenizer(vocabulary)
+    for text in (prose(number % 7, 100 * (number % 6)) for number in range(40)):
+        assert tokenizer.tokenize(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, " ")]])
 def test_tables_with_next_to_nothing(spark, vocabulary, rows):
     docs = documents(spark, rows)

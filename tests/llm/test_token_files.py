@@ -23,7 +23,7 @@ def _read(spark, path, *stretch: int) -> list[tuple]:
     return [(doc_id, start, np.frombuffer(ids, "<u4").tolist()) for doc_id, start, ids in rows]
 
 
-@settings(database=None, deadline=None)
+@settings(derandomize=True, deadline=None)
 @given(st.lists(st.integers(0, 12).map(lambda power: 2**power), min_size=1, max_size=7), st.integers(3, 5))
 def test_code_lengths_are_the_best_within_the_limit(counts, limit):
     lengths = limited_code_lengths(np.array(counts), limit)

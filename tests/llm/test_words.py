@@ -10,7 +10,7 @@ _WORDS = ["a", "A", "é", "É", "a\x00", "abcdefgh", "abcdefghi", "abcdefghabcde
 _TEXTS = st.lists(st.lists(st.sampled_from(_WORDS), max_size=30).map("".join), min_size=1, max_size=6)
 
 
-@settings(database=None, deadline=None)
+@settings(derandomize=True, deadline=None)
 @given(_TEXTS)
 def test_hashes_are_equal_exactly_where_words_are(texts):
     words = [word for text in texts for word in text.encode().lower().split()]
@@ -18,7 +18,7 @@ def test_hashes_are_equal_exactly_where_words_are(texts):
     assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
 
 
-@settings(database=None, deadline=None)
+@settings(derandomize=True, deadline=None)
 @given(_TEXTS, st.integers(1, 5))
 def test_shingle_sets_overlap_as_sets_of_tuples_do(texts, width):
     split = [text.encode().lower().split() for text in texts]
