@@ -2,7 +2,8 @@
 
 Some patterns are telling enough to be reported wherever they occur. Others, such as a user name, a host or a random
 looking word, are common in harmless text. Those are reported only if an interval join finds a complementary part close
-by in the same paragraph. Everything here is built from Spark's own functions.
+by in the same paragraph. No paragraph leaves its document, so the join runs on each row's sorted intervals, and the
+corpus is read once and never shuffled. Everything here is built from Spark's own functions.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,9 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.columns import or_zero, quotient
-from shelfledger.llm.lookups import row_key, with_row_values
-from shelfledger.sources.scratch import materialize
+from shelfledger.functions.columns import or_zero
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
@@ -72,7 +71,6 @@ RULES = (
 )
 
 _PARAGRAPH_BREAK = r"\n[ \t\r]*+\n"
-_SPANS = "array<struct<start: int, end: int, kind: string, linked: array<string>>>"
 
 
 def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = 200) -> DataFrame:
@@ -82,17 +80,24 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = 20
     other if they start in the same paragraph and at most `reach` characters lie between them; `linked` lists the
     kinds that complement a span. A weak span that repeats a strong one exactly is left out.
 
-    A null or empty text has no spans. Rows with a null or repeated doc_id each get the spans of their own text.
+    A null or empty text has no spans. Each row is judged on its own text, so `docs` may be a stream, and repeated rows
+    all get their spans. Other columns stay as they are.
     """
-    order = F.struct("start", "rule", F.struct("start", "end", "kind", "linked").alias("span"))
-    found = materialize(
-        _link(materialize(_parts(docs, rules)), reach)
-        .where(~F.col("weak") | (F.size("linked") > 0))
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list(order))["span"].alias("spans"))
-    )
-    joined, values = with_row_values(docs.drop("secrets"), found)
-    return joined.withColumn("secrets", F.coalesce(F.col(values)["spans"], F.array().cast(_SPANS))).drop(values)
+    if not rules or reach < 0:
+        raise ValueError("a scan needs at least one rule, and the reach can't be negative")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+    def in_order(part: Column) -> Column:
+        span = F.struct(*(part[name].alias(name) for name in ("start", "end", "kind", "linked")))
+        return F.struct(part["start"], part["rule"], span.alias("span"))
+
+    def reported(matches: Column) -> Column:
+        linked = _link(_parts(matches, _spans(text, _PARAGRAPH_BREAK), rules), reach)
+        kept = F.filter(linked, lambda part: ~part["weak"] | (F.size(part["linked"]) > 0))
+        return F.when(F.size(matches) > 0, F.sort_array(F.transform(kept, in_order))["span"]).otherwise(F.array())
+
+    # Spark would repeat a plain projection in every later filter, but it runs a generator once.
+    return docs.drop("secrets").select("*", F.explode(F.array(_once(reported, _matches(text, rules)))).alias("secrets"))
 
 
 def redacted(text: Column, secrets: Column, mask: str = "[REDACTED]") -> Column:
@@ -114,59 +119,80 @@ def redacted(text: Column, secrets: Column, mask: str = "[REDACTED]") -> Column:
     return F.when(F.size(secrets) > 0, masked).otherwise(text)
 
 
-def _parts(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per match of any rule, with its document and the number of the paragraph in which it starts."""
-    text = F.col("text").cast("string")
-    matches = F.concat(*(_spans(text, rule.pattern, number, rule.condition) for number, rule in enumerate(rules)))
+def _matches(text: Column, rules: Sequence[Rule]) -> Column:
+    """The spans of all rules. Weak identifiers and endpoints are sought only if there is a secret to complement."""
+    always, beside_secrets = [], []
+    for number, rule in enumerate(rules):
+        needs_secret = rule.weak and rule.role != SECRET
+        (beside_secrets if needs_secret else always).append(_spans(text, rule.pattern, number, rule.condition))
+    is_secret = F.lit([rule.role == SECRET for rule in rules])
+
+    def completed(found: Column) -> Column:
+        has_secret = F.exists(found, lambda span: is_secret[span["rule"]])
+        return F.when(has_secret, F.concat(found, *beside_secrets)).otherwise(found)
+
+    return _once(completed, F.concat(*(always or beside_secrets)))
+
 
-    def numbered(events: Column) -> Column:
-        is_break = F.transform(events, lambda event: (event["rule"] < 0).cast("int"))
-        scopes = _running(is_break, F.try_add)
-        return F.zip_with(events, scopes, lambda event, scope: event.withField("scope", scope))
+def _parts(matches: Column, breaks: Column, rules: Sequence[Rule]) -> Column:
+    """The matches by start, with the traits of their rule and as `scope` the paragraph in which they start.
 
-    def with_scopes(spans: Column) -> Column:
-        events = F.sort_array(F.concat(spans, _spans(text, _PARAGRAPH_BREAK, -1)))
-        return F.when(F.size(spans) > 0, _once(numbered, events))
+    Of those that agree in span and role, only the strongest stays.
+    """
+
+    def described(breaks: Column) -> Column:
+        def part(match: Column) -> Column:
+            role, weak, kind = (
+                F.lit([getattr(rule, name) for rule in rules])[match["rule"]].alias(name)
+                for name in ("role", "weak", "kind")
+            )
+            start, end, rule = (match[name].alias(name) for name in ("start", "end", "rule"))
+            scope = _count_leading(breaks, lambda gap: gap["start"] < match["start"])
+            return F.struct(start, end, role, weak, rule, kind, scope.alias("scope"))
+
+        return F.sort_array(F.transform(matches, part))
 
-    traits = {name: F.lit([getattr(rule, name) for rule in rules])[F.col("rule")] for name in ("kind", "role", "weak")}
-    return (
-        docs.select(row_key().alias("row"), "text")
-        .select("row", F.inline(_once(with_scopes, matches)))
-        .where(F.col("rule") >= 0)
-        .withColumns(traits)
-        .groupBy("row", "scope", "start", "end", "role")
-        .agg(F.min(F.struct("weak", "rule", "kind")).alias("strongest"))
-        .select("row", "scope", "start", "end", "role", "strongest.*")
-    )
+    def strongest(parts: Column) -> Column:
+        def place(part: Column) -> Column:
+            return F.struct(*(part[name].alias(name) for name in ("start", "end", "role")))
 
+        return F.filter(parts, lambda part, index: (index == 0) | (place(part) != place(F.get(parts, index - 1))))
 
-def _link(parts: DataFrame, reach: int) -> DataFrame:
-    """Add `linked` to every part.
+    return _once(strongest, _once(described, breaks))
 
-    Intervals meet in the cells of a grid as wide as the reach. Matches of one kind don't overlap, so the width bounds
-    the parts in a cell, and the join stays linear even in a text that is nothing but credentials.
+
+def _link(parts: Column, reach: int) -> Column:
+    """The interval join: add `linked` to every part.
+
+    Matches of one rule don't overlap, so they ascend in start, end and scope alike. A binary search thus finds the
+    first that isn't too early for a part, and if that one is too late, so are the rest. No pairs are formed, even in
+    a text that is nothing but credentials.
     """
 
-    def in_cells(margin: int) -> DataFrame:
-        first, last = F.greatest(F.col("start") - margin, F.lit(0)), F.col("end") + margin
-        return parts.withColumn("cell", F.explode(F.sequence(quotient(first, reach + 1), quotient(last, reach + 1))))
-
-    complements = [
-        *(F.col(f"part.{key}") == F.col(f"other.{key}") for key in ("row", "scope", "cell")),
-        (F.col("part.role") == SECRET) != (F.col("other.role") == SECRET),
-        F.col("other.start") <= F.col("part.end") + reach,
-        F.col("part.start") <= F.col("other.end") + reach,
-    ]
-    return (
-        in_cells(0)
-        .alias("part")
-        .join(in_cells(reach).alias("other"), complements, "left")
-        .groupBy(*(f"part.{name}" for name in parts.columns))
-        .agg(F.sort_array(F.collect_set("other.kind")).alias("linked"))
-    )
-
-
-def _spans(text: Column, pattern: str, rule: int, condition: str = "") -> Column:
+    def with_links(part: Column, by_rule: Column) -> Column:
+        def is_too_early(other: Column) -> Column:
+            return (other["scope"] < part["scope"]) | (part["start"] - other["end"] > reach)
+
+        def complements(other: Column) -> Column:
+            is_near = (other["scope"] == part["scope"]) & (other["start"] - part["end"] <= reach)
+            return is_near & ((part["role"] == SECRET) != (other["role"] == SECRET))
+
+        firsts = F.transform(by_rule, lambda others: F.get(others, _count_leading(others, is_too_early)))
+        return part.withField("linked", F.sort_array(F.array_distinct(F.filter(firsts, complements)["kind"])))
+
+    def joined(parts: Column) -> Column:
+        def of_rule(rule: Column) -> Column:
+            return F.filter(parts, lambda part: part["rule"] == rule)
+
+        def probed(by_rule: Column) -> Column:
+            return F.transform(parts, lambda part: with_links(part, by_rule))
+
+        return _once(probed, F.transform(F.array_distinct(parts["rule"]), of_rule))
+
+    return _once(joined, parts)
+
+
+def _spans(text: Column, pattern: str, rule: int = -1, condition: str = "") -> Column:
     """(start, end, rule) of a pattern's matches. The lengths of the matches and the gaps add up to the offsets."""
 
     def span(match: Column, end: Column) -> Column:
@@ -181,6 +207,16 @@ def _spans(text: Column, pattern: str, rule: int, condition: str = "") -> Column
     return _once(located, F.regexp_extract_all(text, F.lit(pattern), 0))
 
 
+def _count_leading(values: Column, holds: Callable[[Column], Column]) -> Column:
+    """For how many elements a condition holds, by binary search. Those must come first in the array."""
+
+    def step(count: Column, power: Column) -> Column:
+        tried = count + F.pow(F.lit(2), power).cast("int")
+        return F.when(holds(F.get(values, tried - 1)), tried).otherwise(count)
+
+    return F.aggregate(F.sequence(F.log2(F.size(values) + 1).cast("int"), F.lit(0)), F.lit(0), step)
+
+
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running sums or maxima of an array of non-negative numbers, in steps that each look twice as far back."""
 

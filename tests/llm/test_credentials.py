@@ -3,10 +3,11 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from shelfledger.llm.credentials import redacted, scan_secrets
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, records, runs_python, with_clashes
+from shelfledger.llm.credentials import RULES, SECRET, redacted, scan_secrets
+from tests.llm.corpora import DOCUMENTS, LONG_TEXT, ODD_ROWS, documents, records, runs_python, with_clashes
 
 _ACCESS, _HEX, _OPAQUE = "AKIA" + "MADEUP00" * 2, "0123456789abcdef" * 2, "MadeUp0" * 5
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -20,6 +21,23 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda span: span[1])
 
 
+def _linked_by_all_pairs(text: str, reach: int) -> list[tuple]:
+    """Every reported span with its complements, found by comparing each part with all others."""
+    parts = {}
+    for rule in sorted(RULES, key=lambda rule: rule.weak):
+        for match in re.finditer(rule.pattern, text, re.A):
+            if re.search(rule.condition, match[0]):
+                scope = len(re.findall(r"\n[ \t\r]*\n", text[: match.start()]))
+                parts.setdefault((*match.span(), rule.role), (*match.span(), scope, rule))
+    spans = []
+    for start, end, scope, rule in sorted(parts.values(), key=lambda part: (part[0], RULES.index(part[3]))):
+        near = (other for a, b, at, other in parts.values() if at == scope and max(a - end, start - b) <= reach)
+        linked = sorted({other.kind for other in near if (other.role == SECRET) != (rule.role == SECRET)})
+        if linked or not rule.weak:
+            spans.append((start, end, rule.kind, linked))
+    return spans
+
+
 def _found(spark, texts) -> dict[str, list[tuple]]:
     rows = records(scan_secrets(documents(spark, enumerate(texts))))
     return {r["text"]: [(s["kind"], r["text"][s["start"] : s["end"]]) for s in r["secrets"]] for r in rows}
@@ -61,6 +79,40 @@ def test_spans_name_their_complements(spark):
     assert [span["linked"] for span in row["secrets"]] == [["opaque"], ["access", "endpoint"], ["opaque"]]
 
 
+@pytest.mark.parametrize("reach", [0, 25, 2**31 - 1])
+def test_links_equal_those_of_all_pairs(spark, reach):
+    chance = random.Random(reach)
+    atoms = [_ACCESS, _HEX, _OPAQUE, "user=ann", "pwd=abc", "password=abcdefg", "host=a.example"]
+    atoms += ["db://ann:pw@b.example", *"      ,😀\n", "\n\n", "\n \r\n", "some filler words between them"]
+    texts = ["".join(chance.choices(atoms, k=number % 90)) for number in range(900)]
+    for row in scan_secrets(documents(spark, enumerate(texts)), reach=reach).collect():
+        assert [tuple(span) for span in row.secrets] == _linked_by_all_pairs(row.text, reach)
+
+
+def test_rules_of_one_side_alone_report_only_strong_spans(spark):
+    docs = documents(spark, [(1, f"user=ann pwd=abc {_HEX}")])
+    for kinds, expected in {("login",): [], ("hex", "passphrase"): ["hex"]}.items():
+        scanned = scan_secrets(docs, [rule for rule in RULES if rule.kind in kinds])
+        assert [span.kind for span in scanned.first().secrets] == expected
+
+
+def test_a_filtered_scan_reads_and_searches_once_and_shuffles_nothing(spark, tmp_path, capsys):
+    documents(spark, [(1, _HEX)]).write.parquet(f"{tmp_path}/docs")
+    scan_secrets(spark.read.parquet(f"{tmp_path}/docs")).where(F.size("secrets") > 0).explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(word) for word in ("FileScan", "Generate", "Exchange")] == [1, 1, 0]
+    assert sum("regexp_extract_all" in line for line in plan.splitlines()) == 1
+
+
+def test_a_stream_is_scanned_as_it_arrives(spark, tmp_path):
+    documents(spark, [(1, "user=ann pwd=abc"), (2, None)]).write.parquet(f"{tmp_path}/inbox")
+    scanned = scan_secrets(spark.readStream.schema(DOCUMENTS).parquet(f"{tmp_path}/inbox"))
+    writer = scanned.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True)
+    writer.start(f"{tmp_path}/scanned").awaitTermination()
+    kinds = spark.read.parquet(f"{tmp_path}/scanned").select("doc_id", "secrets.kind")
+    assert dict(kinds.collect()) == {1: ["login", "passphrase"], 2: []}
+
+
 def test_redaction_masks_overlapping_spans_once(spark):
     expected = {
         None: None,
