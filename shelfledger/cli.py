@@ -21,6 +21,7 @@ from shelfledger.plans.intake.line_count import report_line_count
 from shelfledger.plans.nightly import run_nightly
 from shelfledger.plans.offers.extracts import extract_table, preview_table
 from shelfledger.plans.offers.sync import OfferCopy
+from shelfledger.plans.payers.erasure import PaymentMonths, store_payments
 from shelfledger.plans.payments.daily_totals import report_tender_totals
 from shelfledger.plans.payments.restatement import restate_totals
 from shelfledger.plans.payments.versions import upsert_tenders
@@ -46,6 +47,7 @@ from shelfledger.streaming.visits import PayerVisits
 _LOADS = {
     "latest-tenders": (TENDERS, upsert_tenders),
     "daily-totals": (TENDERS, restate_totals),
+    "payment-months": (TENDERS, store_payments),
     "stock-balances": (STOCK_MOVES, load_movements),
 }
 _PAYMENT_STREAMS = {
@@ -167,6 +169,16 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     apply(read_export(spark, options.path, layout, _csv_format(options)), options.folder, options.name)
 
 
+def _erase_payers(spark: SparkSession, options: Namespace) -> None:
+    """Erase the payers not seen since a day from the stored payment months, and list the folders left to delete."""
+    table = PaymentMonths(spark, options.folder)
+    table.erase_dormant(options.cutoff)
+    for month, erased_rows in table.erased_rows().orderBy("month_start").collect():
+        print(f"{month or 'undated'}: {erased_rows} erased")
+    if replaced := table.replaced_folders():
+        print("These folders may still hold the accounts. Delete them to complete the erasure:", *replaced, sep="\n")
+
+
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Keep a stored result current from the files that arrive in a folder."""
     csv_format = _csv_format(options)
@@ -266,6 +278,8 @@ def _parser() -> ArgumentParser:
     archive.add_argument("--verify", action="store_true", help="also check the earlier packs against the manifest")
 
     command("load", _load, "job", "path", "folder", "name", job=list(_LOADS))
+    erase = command("erase-payers", _erase_payers, "folder")
+    erase.add_argument("cutoff", type=date.fromisoformat, help="payers with a line on or after this day stay")
     streams = [*_PAYMENT_STREAMS, "weekly-balances", "uploaded-stock"]
     watch = command("watch", _watch, "job", "source", "folder", job=streams)
     watch.add_argument("--goods", help="the product export, for weekly-balances")

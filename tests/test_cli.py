@@ -108,6 +108,17 @@ def test_a_load_is_applied_to_its_table(spark, exports, tmp_path):
     assert rows_of(read_balances(spark, str(tmp_path / "balances")).select("balance")) == [(3,), (5,)]
 
 
+def test_an_erasure_reports_its_counts_and_the_folders_left_to_delete(tmp_path, capsys):
+    # The accounts are made up for the test.
+    lines = [("gone", "2019-05-06"), ("here", "2020-05-06")]
+    export = export_file(tmp_path / "a.csv", TENDERS, "tender_openid sale_date", lines)
+    run("load", "payment-months", export, tmp_path / "table", "history")
+    run("erase-payers", tmp_path / "table", "2020-01-01")
+    *counts, _, folder = capsys.readouterr().out.splitlines()
+    assert counts == ["2019-05-01: 1 erased", "2020-05-01: 0 erased"]
+    assert folder.endswith("month_start=2019-05-01")
+
+
 def test_watching_without_an_interval_ends_when_it_has_caught_up(exports, tmp_path, capsys):
     run("watch", "tender-totals", exports / "tenders", tmp_path / "job")
     assert "3.25" in capsys.readouterr().out
