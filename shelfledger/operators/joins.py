@@ -28,6 +28,7 @@ def lookup_join(
     *,
     hot: HotKeys | None = None,
     null_safe: bool = False,
+    broadcast: bool = True,
 ) -> DataFrame:
     """An inner or left join that keeps the hot keys of `facts` spread out.
 
@@ -35,20 +36,28 @@ def lookup_join(
     rows are salted by their values and their current partition, so identical rows spread too and a retried task
     salts them the same way. Only the lookup rows of hot keys are repeated. Select the needed columns of `facts` first.
 
-    Pass `hot` when the hot keys are cheaper to find in the table that `facts` is derived from.
+    Pass `hot` when the hot keys are cheaper to find in the table that `facts` is derived from. Pass
+    `broadcast=False` when a side is exploded: Spark sizes it by the rows that it came from, however many they become.
     """
     hot = HotKeys(facts, keys) if hot is None else hot
     broadcast_sides = (lookup, facts) if how == "inner" else (lookup,)
-    if not any(map(_is_broadcast_size, broadcast_sides)) and hot:
+    if not (broadcast and any(map(_is_broadcast_size, broadcast_sides))) and hot:
         salts = _SALTS_PER_PARTITION * shuffle_width(facts.sparkSession)
         salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
         facts = facts.withColumn(_SALT, F.when(hot.matches, salt).otherwise(0))
         lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(hot.matches, salts - 1).otherwise(0))))
         keys = [*keys, _SALT]
+    if not broadcast:
+        lookup = lookup.hint("merge")
     joined = null_safe_join(facts, lookup, keys, how) if null_safe else facts.join(lookup, list(keys), how)
     return joined.drop(_SALT)
 
 
+def spread_evenly(rows: DataFrame) -> DataFrame:
+    """The rows dealt over all shuffle partitions, so that a small file isn't exploded by the one task that reads it."""
+    return rows.repartition(shuffle_width(rows.sparkSession))
+
+
 def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that agree with a row of `wanted` on all its columns; null matches null."""
     return null_safe_join(rows, wanted.distinct(), wanted.columns, "left_semi")

@@ -10,15 +10,17 @@ from shelfledger.functions.columns import all_present
 from shelfledger.functions.numbers import plain_decimal
 from shelfledger.functions.text import matches
 from shelfledger.operators.groups import first_rows
-from shelfledger.operators.joins import lookup_join
+from shelfledger.operators.joins import lookup_join, spread_evenly
 from shelfledger.plans.products import product_master
 from shelfledger.sources.scratch import materialize
 from shelfledger.sources.tables import read_table
 
 _KEY = ["typeid", "color"]
 _AXES = ["ordering", "operations", "price"]
-_CELL = ["smalllei", "level", "cell"]
+# Sorts compare their first column fastest, and the hash settles nearly every comparison.
+_CELL = ["cell_hash", "smalllei", "level", "cell"]
 _OLDEST_FIRST = ["year", *_KEY]
+_NEAREST_FIRST = ["distance", "match_typeid", "match_color"]
 # The cells of level n are 2^n wide. The finest are narrower than the step of a score.
 _FINEST_LEVEL = -7
 # One more level has a single cell with a subcategory's oldest few, for the products that have no more candidates.
@@ -31,37 +33,61 @@ def find_comparables(goods: DataFrame, places: int = 5) -> DataFrame:
     Distance is Euclidean over the two scores and 5 * ln(1 + price). Products aren't compared with their whole
     subcategory. Each takes the finest grid in which its own cell has enough candidates, and searches that cell and
     the 26 around it. That is exact unless its matches lie further away than a cell is wide, which is rare.
+
+    The grids have a row for each product and level, so they are shuffled and never broadcast.
     """
     products = materialize(_points(goods))
     # Of the products at one point, the oldest few serve everybody that any of them could.
     candidates = materialize(first_rows(products, ["smalllei", *_AXES], _OLDEST_FIRST, places))
     extent = products.agg(F.max(F.greatest(*_AXES))).first()[0] or 1
     levels = F.explode(F.lit(list(range(_FINEST_LEVEL, math.frexp(extent)[1] + 1))))
-    gridded = candidates.withColumn("level", levels).withColumn("cell", _cell())
+    gridded = _in_cell(spread_evenly(candidates).withColumn("level", levels), _cell())
 
     last_needed = first_rows(gridded, _CELL, ["year"], places, "place").where(F.col("place") == places)
-    own_cells = products.withColumn("level", levels).withColumn("cell", _cell())
-    searches = materialize(
-        lookup_join(own_cells, last_needed.select(*_CELL, F.col("year").alias("enough_after")), _CELL, "left")
+    full_cells = last_needed.select(*_CELL, F.col("year").alias("enough_after"))
+    own_cells = _in_cell(spread_evenly(products).withColumn("level", levels), _cell())
+    levelled = materialize(
+        lookup_join(own_cells, full_cells, _CELL, "left", broadcast=False)
         .groupBy(*products.columns)
         .agg(F.min(F.when(F.col("year") > F.col("enough_after"), F.col("level"))).alias("level"))
         .fillna({"level": _OLDEST_LEVEL})
-        .withColumn("step", F.explode(F.lit([list(step) for step in product((-1, 0, 1), repeat=len(_AXES))])))
-        .select(*products.columns, "level", F.zip_with(_cell(), "step", F.try_add).alias("cell"))
     )
     oldest = first_rows(candidates, ["smalllei"], _OLDEST_FIRST, places).withColumn("level", F.lit(_OLDEST_LEVEL))
-    offered = gridded.union(oldest.withColumn("cell", _cell()))
-    pairs = (
-        lookup_join(searches, offered.select(*_CELL, F.struct(*products.columns).alias("match")), _CELL)
+    offered = gridded.union(_in_cell(oldest, _cell())).select(*_CELL, F.struct(*products.columns).alias("match"))
+
+    in_own_cell = _pairs(_in_cell(levelled, _cell()), offered)
+    at_home = materialize(first_rows(in_own_cell, _KEY, _NEAREST_FIRST, places, "place"))
+    # Nothing beyond the last match in a product's own cell can take a place, which leaves few pairs to sort.
+    reaches = at_home.where(F.col("place") == places).select(*levelled.columns, F.col("distance").alias("reach"))
+    nearby = _pairs(_cells_within_reach(reaches), offered).where(F.col("distance") <= F.col("reach"))
+    pairs = at_home.select(*_KEY, *_NEAREST_FIRST).union(nearby.select(*_KEY, *_NEAREST_FIRST))
+    nearest = first_rows(pairs, _KEY, _NEAREST_FIRST, places, "place")
+    return nearest.select(*_KEY, "place", "match_typeid", "match_color", "distance")
+
+
+def _pairs(searches: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each search with the key and the distance of every older product in its cell."""
+    return (
+        lookup_join(searches, offered, _CELL, broadcast=False)
         .where(F.col("match.year") < F.col("year"))
-        .select(
-            *_KEY,
-            *(F.col(f"match.{name}").alias(f"match_{name}") for name in _KEY),
-            F.sqrt(sum((F.col(axis) - F.col(f"match.{axis}")) ** 2 for axis in _AXES)).alias("distance"),
-        )
+        .withColumns({f"match_{name}": F.col(f"match.{name}") for name in _KEY})
+        .withColumn("distance", F.sqrt(sum((F.col(axis) - F.col(f"match.{axis}")) ** 2 for axis in _AXES)))
+        .drop("cell_hash", "cell", "match")
     )
-    nearest = first_rows(pairs, _KEY, ["distance", "match_typeid", "match_color"], places, "place")
-    return nearest.select(*_KEY, "place", "match_typeid", "match_color", "distance")
+
+
+def _cells_within_reach(products: DataFrame) -> DataFrame:
+    """Each product in those of the 26 cells around its own that are no further away than its `reach`."""
+    steps = [list(step) for step in product((-1, 0, 1), repeat=len(_AXES)) if any(step)]
+    width = F.pow(F.lit(2), "level")
+
+    def gap(axis: str, step: Column) -> Column:
+        offset = F.col(axis) - F.floor(F.col(axis) / width) * width
+        return F.when(step < 0, offset).when(step > 0, width - offset).otherwise(0)
+
+    distance = F.sqrt(sum(gap(axis, F.col("step")[number]) ** 2 for number, axis in enumerate(_AXES)))
+    near = spread_evenly(products).withColumn("step", F.explode(F.lit(steps))).where(distance <= F.col("reach"))
+    return _in_cell(near, F.zip_with(_cell(), "step", F.try_add)).drop("step")
 
 
 def _points(goods: DataFrame) -> DataFrame:
@@ -85,6 +111,10 @@ def _cell() -> Column:
     return F.array(*(F.floor(F.col(axis) / F.pow(F.lit(2), "level")) for axis in _AXES))
 
 
+def _in_cell(rows: DataFrame, cell: Column) -> DataFrame:
+    return rows.withColumn("cell", cell).withColumn("cell_hash", F.xxhash64("smalllei", "level", "cell"))
+
+
 def comparable_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every product, the five most alike products of its subcategory from earlier years."""
     return find_comparables(read_table(spark, data_dir, "goods"))
