@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import ColumnOrName, quotient
 from shelfledger.functions.dates import date_literal
+from shelfledger.operators.joins import spread_evenly
 
 _FAN_OUT = 16
 # Block lengths in days. Sixteen of the longest span more than the years 0001 to 9999.
@@ -23,10 +24,11 @@ def best_covering_period(
 
     A period is cut into a few dozen aligned blocks of 1, 16, 256, ... days, and each block keeps only its best
     period. A day then looks up the six blocks that it lies in. The work is linear in days plus periods, however many
-    periods of one key overlap.
+    periods of one key overlap. Spark sizes the blocks by the far fewer periods, so it is told to cut them in many tasks
+    and never to broadcast them.
     """
     block_days = F.explode(F.lit(_BLOCK_DAYS)).alias("block_days")
-    spans = periods.select(
+    spans = spread_evenly(periods).select(
         *keys,
         rank,
         _day_number(F.greatest(first, date_literal(date.min))).alias("start"),
@@ -45,7 +47,7 @@ def best_covering_period(
         .distinct()
         .select("*", block_days)
         .withColumn("block", quotient(_day_number(day), F.col("block_days")))
-        .join(best_of_block, [*keys, "block_days", "block"])
+        .join(best_of_block.hint("merge"), [*keys, "block_days", "block"])
         .groupBy(*keys, day)
         .agg(F.max(rank).alias(rank))
     )

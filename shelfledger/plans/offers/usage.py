@@ -44,7 +44,7 @@ def count_redemptions(offers: DataFrame, tenders: DataFrame) -> DataFrame:
         payments, ranked, ["activity_id"], day="sale_day", first="valid_from", last="valid_to", rank="offer"
     )
     used = (
-        lookup_join(payments, offer_of_day, ["activity_id", "sale_day"])
+        lookup_join(payments, offer_of_day, ["activity_id", "sale_day"], broadcast=False)
         .groupBy("offer.offer_id")
         .agg(
             F.count("*").alias("line_count"),

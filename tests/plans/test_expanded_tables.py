@@ -1,12 +1,16 @@
 """Tables that a job multiplies from a small input are never gathered in one place."""
 
+import re
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from shelfledger.plans.catalogue.comparables import find_comparables
-from shelfledger.sources.layouts import GOODS
-from tests.builders import source
+from shelfledger.plans.offers.usage import count_redemptions
+from shelfledger.session import shuffle_width
+from shelfledger.sources.layouts import GOODS, TENDERS
+from tests.builders import frame, source
 from tests.comparison import rows_of
 
 
@@ -31,3 +35,15 @@ def test_the_grids_of_comparable_products_are_never_broadcast(spark):
     assert [row[3] for row in found] == ["a", "across", "b", "c", "d"]
     assert "Join" in plans
     assert plans.count("BroadcastExchange") == 0
+
+
+def test_the_blocks_of_offer_periods_are_cut_by_many_tasks_and_never_broadcast(spark):
+    periods = [(1, "A1", None, None, 5), (2, "A1", date(2020, 3, 1), date(2020, 3, 31), 1)]
+    offers = frame(spark, "offer_id bigint, activity_id string, valid_from date, valid_to date, max_uses int", periods)
+    days = ["2020-02-29", "2020-03-01", "2020-03-31"]
+    columns = "order_type activity_id sale_date order_unique_id tender_detail_amount"
+    tenders = source(spark, TENDERS, columns, [("sale", "A1", day, f"order {day}", "2.5") for day in days])
+    found, plans = _rows_and_plans(spark, lambda: count_redemptions(offers, tenders))
+    assert found == [(1, 1, 1, 2.5, False), (2, 2, 2, 5.0, True)]
+    assert re.findall(r"HashedRelationBroadcastMode\(.*string", plans) == []
+    assert plans.count(f"RoundRobinPartitioning({shuffle_width(spark)})") > 0
