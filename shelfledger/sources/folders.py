@@ -45,7 +45,8 @@ class Folder:
             itself = self._files.getFileStatus(self._locate(""))
             entries = [itself] if _is_hidden(itself) else []
         else:
-            levels = takewhile(lambda level: self._matching(level + _FOLDER_ITSELF), ("*/" * depth for depth in count()))
+            patterns = ("*/" * depth for depth in count())
+            levels = takewhile(lambda level: self._matching(level + _FOLDER_ITSELF), patterns)
             entries = (entry for level in levels for entry in self._matching(f"{level}[_.]*"))
         for entry in entries:
             if not _BOOKKEEPING.fullmatch(entry.getPath().getName()):
