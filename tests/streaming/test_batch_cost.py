@@ -1,8 +1,10 @@
 """A small batch reads a small part of a large stored table."""
 
 from collections.abc import Callable
+from contextlib import suppress
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +39,15 @@ def _rows_read_by_a_small_batch(spark, rows: Callable, apply: Callable[[DataFram
     def rows_read() -> int:
         context = spark.sparkContext._jsc.sc()
         context.listenerBus().waitUntilEmpty()
-        tracker = spark.sparkContext.statusTracker()
-        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+        tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
+        jobs, stages = tracker.getJobIdsForGroup(group), []
+        for stage_id in {stage_id for job in jobs for stage_id in tracker.getJobInfo(job).stageIds}:
+            # A long session forgets skipped stages first. They read nothing, but every task that ran must be counted.
+            with suppress(Py4JJavaError):
+                stages.append(store.lastStageAttempt(stage_id))
+        tasks_run = sum(store.job(job).numCompletedTasks() for job in jobs)
+        assert sum(stage.numCompleteTasks() for stage in stages) == tasks_run
+        return sum(stage.inputRecords() for stage in stages)
 
     with session_settings(spark, _SMALL_ROW_GROUPS):
         apply(rows(spark, _STORED_ROWS), "history")
